@@ -1,0 +1,20 @@
+"""No job fails on tables without rows."""
+
+import pytest
+
+from tagloom import catalog
+from tests.support import write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", sorted(catalog.jobs()))
+def test_empty_tables_give_empty_results(spark, empty_dir, name):
+    rows = catalog.jobs()[name](spark, empty_dir).collect()
+    if name == "tag_quality_report":
+        assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0)] * 5
+    else:
+        assert rows == []

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import ColumnOrName, as_column
 
 PREFERRED_OS = "iOS"
-
-# Entries of ``common`` that differ between two sends of the same event.
-SESSION_KEYS = ("sid", "mid", "is_new")
+SEARCH_ITEM_TYPE = "keyword"
 
 
 def os_family(os: ColumnOrName) -> Column:
@@ -30,17 +28,7 @@ def primary_os_of_group(os: ColumnOrName) -> Column:
 
 def search_keyword(item: ColumnOrName, item_type: ColumnOrName) -> Column:
     """A page's item if it is a search term, otherwise null."""
-    return F.when(as_column(item_type) == "keyword", as_column(item))
-
-
-def device_info(common: ColumnOrName, *also_without: str) -> Column:
-    """The non-null entries of ``common`` that describe the device, sorted by key."""
-    left_out = [*SESSION_KEYS, *also_without]
-    entries = F.filter(
-        F.map_entries(common),
-        lambda entry: entry["value"].isNotNull() & ~entry["key"].isin(left_out),
-    )
-    return F.sort_array(entries)
+    return F.when(as_column(item_type) == SEARCH_ITEM_TYPE, as_column(item))
 
 
 def comma_joined(values: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ def long_sql(text: str) -> str:
 
 def number_sql(text: str) -> str:
     """SQL that reads the SQL expression ``text`` as an exact number."""
-    return f"try_cast(regexp_substr({text}, r'{NUMBER_PATTERN}') AS DECIMAL(20, 6))"
+    return f"try_cast(regexp_extract({text}, r'{NUMBER_PATTERN}', 0) AS DECIMAL(20, 6))"
 
 
 def to_long(name: str) -> Column:

@@ -42,7 +42,9 @@ def window_end(millis: ColumnOrName, length_ms: int) -> Column:
 
 def to_timestamp(millis: ColumnOrName, earliest_ms: int = FIRST_MS) -> Column:
     """Epoch milliseconds as a timestamp, held within the range that a timestamp covers."""
-    return F.timestamp_millis(F.least(F.greatest(millis, F.lit(earliest_ms)), F.lit(LAST_MS)))
+    millis = as_column(millis)
+    held = F.when(millis < earliest_ms, earliest_ms).when(millis > LAST_MS, LAST_MS)
+    return F.timestamp_millis(held.otherwise(millis))
 
 
 def _wall_clock(millis: ColumnOrName, time_zone: str) -> Column:

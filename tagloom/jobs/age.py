@@ -35,7 +35,7 @@ def search_age_scores(
 ) -> DataFrame:
     """Score each user for the six age bands by the intent of their searches in the last 30 days."""
     shop = Shop(spark, source, run_date)
-    recent = age.of_known_users(shop.sends, "ts", shop.lookback)
+    recent = age.of_known_users(shop.search_sends, "ts", shop.lookback)
     return age.search_scores(recent, broadcast_if_files_small(shop.intents), weight)
 
 

@@ -27,4 +27,4 @@ def approx_frequent_search_terms(
     spark: SparkSession, source: Source, *, min_share: float = estimates.MIN_TERM_SHARE
 ) -> DataFrame:
     """Find the terms with a noticeable share of all searches, as candidates for the dictionary."""
-    return estimates.frequent_terms(Shop(spark, source).events, min_share)
+    return estimates.frequent_terms(Shop(spark, source).searches, min_share)

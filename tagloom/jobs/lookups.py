@@ -27,4 +27,4 @@ def lookup_miss_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show which SKUs, categories and search terms go unscored because a lookup lacks them."""
     shop = Shop(spark, source)
     lookups = map(broadcast_if_files_small, (shop.skus, shop.categories, shop.intents))
-    return dimensions.lookup_misses(shop.order_lines("uid", "sku_id"), shop.events, *lookups)
+    return dimensions.lookup_misses(shop.order_lines("uid", "sku_id"), shop.searches, *lookups)

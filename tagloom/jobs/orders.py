@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.functions.times import UTC
 from tagloom.plans import age, orders, users
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
+from tagloom.session import side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
@@ -41,18 +42,23 @@ def order_scores_backfill(
 ) -> DataFrame:
     """Rebuild all order lines from the stored feed, with brand, category and 24 age scores."""
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
-    candidates = orders.line_candidates(
-        outputs.set_faults_aside("order_records", orders.screened_orders(shop.feed, time_zone)),
-        outputs.set_faults_aside("order_detail_records", orders.screened_details(shop.feed)),
+    feed = shop.feed
+    records = side_by_side(
+        spark,
+        lambda: outputs.set_faults_aside("order_records", orders.screened_orders(feed, time_zone)),
+        lambda: outputs.set_faults_aside("order_detail_records", orders.screened_details(feed)),
     )
-    lines = shop.with_product_and_category(orders.order_lines(candidates))
+    lines = shop.with_product_and_category(orders.order_lines(orders.line_candidates(*records)))
     return outputs.write("order_scores", age.scored_lines(lines, weights))
 
 
 def order_lines_user_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Attach to each order line the buyer's birthday and gender as they stood at the time."""
     shop = Shop(spark, source)
-    return orders.lines_with_buyer(shop.order_lines("uid"), users.user_versions(shop.user_changes))
+    lines, versions = side_by_side(
+        spark, lambda: shop.order_lines("uid"), lambda: users.user_versions(shop.user_changes)
+    )
+    return orders.lines_with_buyer(lines, versions)
 
 
 def order_join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from tagloom.functions.times import UTC
 from tagloom.operators.compare import count_on_both_sides
 from tagloom.periods import DAY_MS, DEFAULT_RUN_DATE, DEFAULT_YEAR, epoch_day
 from tagloom.plans import changes, monitoring, user_tags, users
-from tagloom.session import materialize
+from tagloom.session import materialize, side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
@@ -28,13 +28,13 @@ def user_tags_backfill(
     """Rebuild all demographic tag rows from the stored change feed."""
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
     main = users.screened_users(shop.feed, shop.inputs.birthdays)
-    tags = user_tags.user_tags(
-        outputs.set_faults_aside("user_records", main),
-        outputs.set_faults_aside("user_sup_records", users.screened_supplements(shop.feed)),
-        year,
-        time_zone,
+    supplements = users.screened_supplements(shop.feed)
+    records = side_by_side(
+        spark,
+        lambda: outputs.set_faults_aside("user_records", main),
+        lambda: outputs.set_faults_aside("user_sup_records", supplements),
     )
-    return outputs.write("user_tags", tags)
+    return outputs.write("user_tags", user_tags.user_tags(*records, year, time_zone))
 
 
 def tag_table_upsert(
@@ -79,7 +79,7 @@ def tag_table_publish(
     """
     outputs = Outputs.of(spark, target)
     current = user_tags.newest_tags(Shop(spark, source, run_date).user_tags)
-    messages = materialize(user_tags.tag_messages(current))
+    messages = materialize(user_tags.tag_messages(current.drop("user_seq", "sup_seq")))
     fits = f"octet_length(value) <= {max_message_bytes}"
     outputs.write_for_date("oversized_tag_messages", messages.where(f"NOT {fits}"), run_date)
     topic = outputs.topic("current_tags")
@@ -122,12 +122,14 @@ def layered_direct_reconcile(
     raw = outputs.write("layers/raw", changes.routed(shop.feed).drop("table_name"), ["route"])
     main = users.user_records(raw.where(f"route = '{changes.USER_TABLE}'"), shop.inputs.birthdays)
     supplements = users.supplement_records(raw.where(f"route = '{changes.SUPPLEMENT_TABLE}'"))
-    layered = user_tags.user_tags(
-        outputs.write("layers/users", main),
-        outputs.write("layers/supplements", supplements),
-        run_date.year,
+    typed = side_by_side(
+        spark,
+        lambda: outputs.write("layers/users", main),
+        lambda: outputs.write("layers/supplements", supplements),
+    )
+    layered = outputs.write("layers/tags", user_tags.user_tags(*typed, run_date.year))
+    counted = materialize(
+        count_on_both_sides(shop.user_tags, layered, ("direct_rows", "layered_rows"))
     )
-    stored = outputs.write("layers/tags", layered)
-    counted = materialize(count_on_both_sides(shop.user_tags, stored, ("direct_rows", "layered_rows")))
     outputs.write("layers/differences", monitoring.unmatched_rows(counted))
     return monitoring.reconciliation_by_day(counted)

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import long_sql, number_sql
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED = """concat('{"pair":[', value, ',null]}')"""
+
+_PARSER_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'suspect')"""
+
+_WELL_FORMED = """size(parsed.pair) = 2 AND parsed.pair[1] IS NULL
+    AND (parsed.suspect IS NULL OR try_parse_json(parsed.suspect) IS NOT NULL)"""
 
 # Spark reads any JSON value into a string field. Text of these forms may have been an object,
 # an array, a boolean or a decimal that lost digits, so its JSON type is looked up.
@@ -71,6 +79,13 @@ def entries(path: str, value_type: str = "string") -> Field:
     return Field(path, f"map<string, {value_type}>", _parsed(path))
 
 
+def fingerprint(path: str, ignoring: Iterable[str]) -> Field:
+    """A 64-bit hash of an object's non-null entries as text, whatever their order and escapes."""
+    ignored = ", ".join(f"'{key}'" for key in ignoring)
+    kept = f"map_filter({_parsed(path)}, (k, v) -> v IS NOT NULL AND k NOT IN ({ignored}))"
+    return Field(path, "map<string, string>", f"xxhash64(sort_array(map_entries({kept})))")
+
+
 def is_object(path: str) -> Field:
     """Whether the field holds an object."""
     return Field(path, None, f"{_parsed(path)} IS NOT NULL")
@@ -97,21 +112,23 @@ def parse_messages(messages: DataFrame, **fields: Field) -> DataFrame:
     """Add ``readable`` and the named fields to messages whose text is in ``value``.
 
     A message is readable if it is exactly one well-formed JSON object. ``from_json`` alone cannot
-    tell, as it ignores trailing text and treats a field of the wrong type like broken syntax. So
-    the text is parsed as the first of two array elements, and must leave the second intact.
+    tell. It ignores trailing text, so the message is parsed as the first of two array elements and
+    must leave the second intact. And it reports a field of the wrong type like broken syntax, so
+    the few messages that it reports get a second, strict parse.
     """
     schema = _struct_type((field.path.split("."), field.parsed_as) for field in fields.values())
-    pair = F.from_json(F.expr("concat('[', value, ',null]')"), f"array<{schema}>", _STANDARD_JSON)
-    return (
-        # Filters are not pushed through a generator, so they cannot repeat the parse.
-        messages.select("*", F.explode_outer(F.array(pair)).alias("_pair"))
-        .selectExpr("*", "IF(size(_pair) = 2 AND _pair[1] IS NULL, _pair[0], NULL) AS _message")
-        .selectExpr(
-            "* EXCEPT (_pair, _message)",
-            "_message IS NOT NULL AS readable",
-            *(f"{field.sql} AS `{name}`" for name, field in fields.items()),
-        )
-    )
+    parsed = f"from_json({_WRAPPED}, 'pair array<{schema}>, suspect string', {_PARSER_OPTIONS})"
+    message = _let("parsed", parsed, f"CASE WHEN {_WELL_FORMED} THEN parsed.pair[0] END")
+    typed = "".join(f", {field.sql} AS `{name}`" for name, field in fields.items())
+    row = _let("_message", message, f"struct(_message IS NOT NULL AS readable{typed})")
+    # The generator keeps Spark from copying the parse into later filters, and from compiling all
+    # the fields into one method that is too long for the JVM to optimize.
+    return messages.selectExpr("*", f"inline_outer(array({row}))")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and names it in ``body``: a fold over nothing."""
+    return f"aggregate(array(), {value}, (start, unused) -> start, {name} -> {body})"
 
 
 def require_readable(parsed: DataFrame) -> DataFrame:
@@ -130,4 +147,4 @@ def may_hold_sql(name: str) -> str:
     It spares parsing most messages of a mixed topic. ``name`` must be plain ASCII; a message could
     also spell it with escapes, so any message with an escaped ASCII character passes too.
     """
-    return rf"""(contains(value, '"{name}"') OR contains(value, r'\u00'))"""
+    return rf"""(contains(value, '{name}"') OR contains(value, r'\u00'))"""

@@ -132,6 +132,7 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     cut_keys: DataFrame | None
+    tasks: int | None
 
     @classmethod
     def of(
@@ -143,15 +144,18 @@ class Timeline:
     ) -> "Timeline":
         """Materialize ``rows`` and slice them. The cuts affect the speed, never the result."""
         rows = materialize(rows)
-        positions = rows.select(*keys, *order)
-        cuts = _sample_cuts(positions, min_slice_rows or MIN_SLICE_ROWS)
-        cuts = _of_heavy_keys(cuts, keys)
+        positions, count = rows.selectExpr(*keys, *order), rows.count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most_slices = max(1, count // (min_slice_rows or MIN_SLICE_ROWS))
+        slices = min(partitions * SLICES_PER_PARTITION, most_slices, MAX_SLICES)
+        tasks = min(partitions, most_slices)
+        cuts = _of_heavy_keys(_sample_cuts(positions, count, slices), keys)
         if not cuts:
-            return cls(rows.withColumn("_slice", F.lit(0)), keys, order, None)
+            return cls(rows, keys, order, None, tasks)
         cut_array = constant(cuts, ArrayType(positions.schema))
-        slice_number = _count_at_or_below(cut_array, len(cuts), F.struct(*keys, *order))
         cut_keys = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cut_array))
-        return cls(rows.withColumn("_slice", slice_number), keys, order, cut_keys.select(*keys))
+        sliced = _with_slice(rows, F.struct(*keys, *order), cut_array, len(cuts))
+        return cls(sliced, keys, order, cut_keys.selectExpr(*keys), tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -164,25 +168,25 @@ class Timeline:
 
     def running(self, **measures: Running) -> "Timeline":
         """Add one column per measure, replacing any column of the same name."""
+        piece = list(self.keys) if self.cut_keys is None else [*self.keys, "_slice"]
         own = {
             name: measure.over(
                 as_column(measure.value),
-                _frame([*self.keys, "_slice"], self.order, measure.backward, measure.inclusive),
+                _frame(piece, self.order, measure.backward, measure.inclusive),
             )
             for name, measure in measures.items()
         }
-        within = self.sliced.withColumns(own)
-        if self.cut_keys is None:
-            return replace(self, sliced=within)
-        # At most two rows are carried per cut, which bounds their size unless they hold arrays.
-        growing = any(isinstance(measure, Distinct | Gathered) for measure in measures.values())
-        carried = (broadcast_if_small if growing else F.broadcast)(self._carried(measures))
-        combined = {
-            name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
-            for name, measure in measures.items()
-        }
-        joined = within.join(carried, _same("_carried", [*self.keys, "_slice"]), "left")
-        return replace(self, sliced=joined.withColumns(combined).drop("_carried"))
+        # A fixed number of tasks stops Spark from merging slices that are small but costly.
+        spread = self.sliced.repartition(self.tasks, *piece) if self.tasks and piece else self.sliced
+        within = spread.withColumns(own)
+        if self.cut_keys is not None:
+            combined = {
+                name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
+                for name, measure in measures.items()
+            }
+            joined = within.join(self._carried(measures), _same("_carried", piece), "left")
+            within = joined.withColumns(combined).drop("_carried")
+        return replace(self, sliced=within, tasks=None)
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a key that spans a cut, the measures over its other slices."""
@@ -197,11 +201,16 @@ class Timeline:
                 for name, measure in measures.items()
             )
         )
-        carried = {
-            name: measure.carry(F.col(name), _frame(self.keys, ["_slice"], measure.backward, False))
-            for name, measure in measures.items()
-        }
-        return summaries.withColumns(carried).select(F.struct("*").alias("_carried"))
+        carried = summaries.withColumns(
+            {
+                name: each.carry(F.col(name), _frame(self.keys, ["_slice"], each.backward, False))
+                for name, each in measures.items()
+            }
+        ).select(F.struct("*").alias("_carried"))
+        # At most two rows are carried per cut, which bounds their size unless they hold arrays.
+        if any(isinstance(measure, Distinct | Gathered) for measure in measures.values()):
+            return broadcast_if_small(carried)
+        return F.broadcast(carried)
 
 
 def _frame(
@@ -219,11 +228,8 @@ def _same(struct: str, names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` <=> {struct}.`{name}`" for name in names))
 
 
-def _sample_cuts(positions: DataFrame, min_slice_rows: int) -> list[dict]:
+def _sample_cuts(positions: DataFrame, count: int, slices: int) -> list[dict]:
     """Sorted positions that split the rows about evenly, from a sample of bounded size."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = positions.count()
-    slices = min(partitions * SLICES_PER_PARTITION, count // min_slice_rows, MAX_SLICES)
     if slices < 2:
         return []
     sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
@@ -239,13 +245,15 @@ def _of_heavy_keys(cuts: list[dict], keys: Sequence[str]) -> list[dict]:
     return [cut for run in runs if len(run) > 1 for cut in run]
 
 
-def _count_at_or_below(sorted_array: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at or below a value, by binary search."""
-    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(
-        constant(strides, "array<int>"),
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.try_element_at(sorted_array, below + stride) <= value, below + stride
-        ).otherwise(below),
-    )
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, count: int) -> DataFrame:
+    """Add ``_slice``: how many of the sorted cuts are at or before a row, by binary search.
+
+    One projection per step compiles to a few comparisons, where a lambda would be interpreted.
+    """
+    below = F.col("_slice")
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        probe = below + (1 << bit)
+        is_past = F.try_element_at(cuts, probe) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(is_past, probe).otherwise(below))
+    return rows.drop("_position")

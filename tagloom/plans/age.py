@@ -25,7 +25,7 @@ from tagloom.plans.age_model import (
     Weights,
     spread_sql,
 )
-from tagloom.plans.behavior import mean_search_scores
+from tagloom.plans.behavior import with_search_scores
 from tagloom.plans.dimensions import with_intent
 from tagloom.session import materialize
 
@@ -83,12 +83,12 @@ def search_scores(events: DataFrame, intents: DataFrame, weight: float) -> DataF
         .groupBy("uid")
         # A user cannot have more found terms than the lookup has rows.
         .agg(F.expr("count(*) AS terms"), F.expr("collect_list(found) AS found"))
-        .withColumn("scores", mean_search_scores("found", weight))
+        .transform(with_search_scores, weight)
         .selectExpr(
             "uid",
             "terms",
             "bigint(size(found)) AS found_terms",
-            *spread_sql("scores", SEARCH.prefix),
+            *spread_sql(SEARCH.name, SEARCH.prefix),
         )
     )
 
@@ -152,39 +152,37 @@ def social_scores(actions: DataFrame, weight: float, dimension: Dimension = SOCI
     return _counts_and_mean(actions, F.col("action"), dimension, weight, "{}s")
 
 
-def user_coefficients(sends: DataFrame, lines: DataFrame, intents: DataFrame) -> DataFrame:
-    """Each user's mean, unweighted coefficients: one array of six per dimension, by its name.
+def log_coefficients(sends: DataFrame, intents: DataFrame) -> DataFrame:
+    """Each user's unweighted device and search coefficients, as an array of six per dimension.
 
-    Each input is reduced in one aggregation. Resent events cannot change a user's systems or
-    terms, so ``sends`` need not be deduplicated first.
+    Resent events cannot change a user's systems or terms, so they need not be removed first.
     """
-    from_log = (
+    return (
         with_intent(sends, intents)
         .groupBy("uid")
         .agg(primary_os_of_group("os").alias("judge_os"), F.expr("collect_set(found) AS found"))
-        .select(
-            "uid",
-            DEVICE.scores("judge_os").alias(DEVICE.name),
-            mean_search_scores("found").alias(SEARCH.name),
-        )
+        .transform(with_search_scores)
+        .select("uid", DEVICE.scores("judge_os").alias(DEVICE.name), SEARCH.name)
     )
-    from_orders = (
+
+
+def order_coefficients(lines: DataFrame) -> DataFrame:
+    """Each buyer's mean unweighted coefficients for time, price, brand and category, in one pass."""
+    return (
         _with_line_vectors(lines, dict.fromkeys(RUNNING_WEIGHTS, 1.0))
         .groupBy("uid")
         .agg(*(_mean_vector(dimension.name) for dimension in _LINE_DIMENSIONS))
     )
-    return from_log.join(from_orders, "uid", "full")
 
 
-def with_social_coefficients(coefficients: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add the social dimension, and the users who have nothing but that."""
-    social = (
+def social_coefficients(actions: DataFrame) -> DataFrame:
+    """The mean unweighted social coefficients of each user who reviewed or shared."""
+    return (
         actions.withColumn(SOCIAL.name, SOCIAL.scores("action"))
         .where(F.isnotnull(SOCIAL.name))
         .groupBy("uid")
         .agg(_mean_vector(SOCIAL.name))
     )
-    return coefficients.join(social, "uid", "full")
 
 
 def with_verdict(coefficients: DataFrame, weights: Weights, band: str = "band") -> DataFrame:
@@ -215,7 +213,7 @@ def with_verdict(coefficients: DataFrame, weights: Weights, band: str = "band")
 def inferred_bands(coefficients: DataFrame, weights: Weights = RUNNING_WEIGHTS) -> DataFrame:
     """Each user's six totals and the age band that their behaviour points to."""
     return with_verdict(coefficients, weights).selectExpr(
-        "uid", "dimensions", *spread_sql("total"), "band"
+        "uid", "dimensions", *spread_sql("total", "total"), "band"
     )
 
 

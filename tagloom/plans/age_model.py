@@ -28,17 +28,15 @@ RUNNING_WEIGHTS: Weights = {
 # The weights as the tag system was designed, with a seventh, social dimension.
 DESIGN_WEIGHTS: Weights = {**RUNNING_WEIGHTS, "device": 0.05, "search": 0.10, "social": 0.10}
 
-NO_EVIDENCE = (0.0,) * len(AGE_BANDS)
-
 
 def band_columns(prefix: str) -> list[str]:
     """The six column names for a prefix, from ``prefix_18_24`` to ``prefix_50``."""
     return [f"{prefix}_{band.rstrip('+').replace('-', '_')}" for band in AGE_BANDS]
 
 
-def spread_sql(vector: str, prefix: str | None = None) -> list[str]:
+def spread_sql(vector: str, prefix: str) -> list[str]:
     """SQL that spreads an array column of six values over six columns, one per band."""
-    return [f"{vector}[{i}] AS {name}" for i, name in enumerate(band_columns(prefix or vector))]
+    return [f"{vector}[{i}] AS {name}" for i, name in enumerate(band_columns(prefix))]
 
 
 def weighted(coefficient: float, weight: float) -> float:
@@ -59,14 +57,17 @@ class Dimension:
     coefficients: Mapping[str, Sequence[float]]
     default: Sequence[float] | None = None
 
-    def scores(self, feature: ColumnOrName, weight: float = 1.0) -> Column:
-        """The six scores of a feature value as an array, or null."""
-        feature = as_column(feature)
-        table = {
+    def weighted_table(self, weight: float) -> dict[str, list[float]]:
+        """The six scores of every listed feature value."""
+        return {
             value: [weighted(coefficient, weight) for coefficient in row]
             for value, row in self.coefficients.items()
         }
-        listed = mapped(feature, table, "array<double>")
+
+    def scores(self, feature: ColumnOrName, weight: float = 1.0) -> Column:
+        """The six scores of a feature value as an array, or null."""
+        feature = as_column(feature)
+        listed = mapped(feature, self.weighted_table(weight), "array<double>")
         if self.default is None:
             return listed
         default = [weighted(coefficient, weight) for coefficient in self.default]

@@ -1,21 +1,13 @@
 """Cumulative visitor profiles from device events, with their device and search age scores."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import constant
 from tagloom.functions.devices import comma_joined, primary_os
 from tagloom.functions.times import window_end
 from tagloom.operators.timeline import Distinct, Gathered, Timeline, Total
 from tagloom.periods import MINUTE_MS
-from tagloom.plans.age_model import (
-    DEVICE,
-    NO_EVIDENCE,
-    RUNNING_WEIGHTS,
-    SEARCH,
-    Weights,
-    spread_sql,
-)
+from tagloom.plans.age_model import DEVICE, RUNNING_WEIGHTS, SEARCH, Weights, spread_sql
 from tagloom.plans.dimensions import with_intent
 from tagloom.plans.page_log import DEVICE_ATTRIBUTES
 from tagloom.session import materialize
@@ -102,18 +94,19 @@ def live_profiles(events: DataFrame, intents: DataFrame, period_ms: int = SNAPSH
     return profiles.withColumn("window_end", window_end(now, period_ms))
 
 
-def mean_search_scores(found: str, weight: float = 1.0) -> Column:
-    """The mean scores of an array of found terms. A term without a listed intent scores zeros."""
-    zeros = constant(NO_EVIDENCE, "array<double>")
-    terms = F.expr(f"greatest(size({found}), 1)")
-    return F.aggregate(
-        # Adding in a fixed order makes the floating-point result repeatable.
-        F.sort_array(f"{found}.search_category"),
-        zeros,
-        lambda totals, intent: F.zip_with(
-            totals, F.coalesce(SEARCH.scores(intent, weight), zeros), lambda a, b: a + b
-        ),
-        lambda totals: F.transform(totals, lambda total: total / terms),
+def with_search_scores(rows: DataFrame, weight: float = 1.0) -> DataFrame:
+    """Add ``search``: the mean scores of the ``found`` terms. An unlisted intent scores zeros."""
+    table = SEARCH.weighted_table(weight)
+    intents = F.col("found.search_category")
+    terms = F.size(intents)
+    counts = F.array(*(terms - F.size(F.array_remove(intents, intent)) for intent in table))
+    totals = (
+        " + ".join(f"_terms[{i}] * {score}D" for i, score in enumerate(band_scores))
+        for band_scores in zip(*table.values(), strict=True)
+    )
+    means = ", ".join(f"({total}) / greatest(size(found), 1)" for total in totals)
+    return rows.withColumn("_terms", counts).selectExpr(
+        "* EXCEPT (_terms)", f"array({means}) AS {SEARCH.name}"
     )
 
 
@@ -126,10 +119,10 @@ def scored_profiles(profiles: DataFrame, weights: Weights = RUNNING_WEIGHTS) ->
         )
         for name in ("b1_category", "search_category")
     }
-    scored = profiles.withColumn("judge_os", primary_os("os")).withColumns(
+    searched = with_search_scores(profiles, weights[SEARCH.name])
+    scored = searched.withColumn("judge_os", primary_os("os")).withColumns(
         {
-            DEVICE.prefix: DEVICE.scores("judge_os", weights[DEVICE.name]),
-            SEARCH.prefix: mean_search_scores("found", weights[SEARCH.name]),
+            DEVICE.name: DEVICE.scores("judge_os", weights[DEVICE.name]),
             **findings,
             **{name: comma_joined(name) for name in PROFILE_SETS},
         }
@@ -141,6 +134,6 @@ def scored_profiles(profiles: DataFrame, weights: Weights = RUNNING_WEIGHTS) ->
         *PROFILE_SETS,
         "judge_os",
         *findings,
-        *spread_sql(DEVICE.prefix),
-        *spread_sql(SEARCH.prefix),
+        *spread_sql(DEVICE.name, DEVICE.prefix),
+        *spread_sql(SEARCH.name, SEARCH.prefix),
     )

@@ -45,7 +45,7 @@ def table_changes(feed: DataFrame, table: str, **fields: Field) -> DataFrame:
     Adds ``has_source`` and ``is_delete``. Messages that plainly name another table are not parsed.
     """
     candidates = feed.where(
-        f"""value IS NULL OR {may_hold_sql(table)} OR NOT contains(value, '"table"')"""
+        f"""value IS NULL OR {may_hold_sql(table)} OR NOT contains(value, 'table"')"""
     )
     parsed = parse_changes(
         candidates,

@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import first_label
-from tagloom.functions.devices import device_info, os_family, search_keyword
+from tagloom.functions.devices import SEARCH_ITEM_TYPE, os_family, search_keyword
 from tagloom.functions.text import ANONYMOUS_UID
 from tagloom.operators.messages import (
     Field,
-    entries,
+    fingerprint,
     is_object,
     long,
+    may_hold_sql,
     parse_messages,
     require_readable,
+    sound,
     text,
 )
 
 DEVICE_ATTRIBUTES = ("os", "ch", "md", "ba")
 
+# Entries of ``common`` that may differ between two sends of the same event.
+SESSION_KEYS = ("sid", "mid", "is_new")
+
 # Messages that agree in these columns are sends of one event. ``device_hash`` stands for the rest
 # of the device info, and only has to tell apart messages that agree in everything else.
 EVENT_IDENTITY = ("uid", "ts", *DEVICE_ATTRIBUTES, "search_item", "device_hash")
@@ -53,7 +58,7 @@ def screened_sends(log: DataFrame) -> DataFrame:
     """Each message as a device and search event, with its ``fault``. Resent events still repeat."""
     parsed = parse_log(
         log,
-        common=entries("common"),
+        device_hash=fingerprint("common", ignoring=(*SESSION_KEYS, "os")),
         item=text("page.item"),
         item_type=text("page.item_type"),
         **{name: text(f"common.{name}") for name in DEVICE_ATTRIBUTES},
@@ -64,11 +69,16 @@ def screened_sends(log: DataFrame) -> DataFrame:
             "uid": F.coalesce("uid", F.lit(ANONYMOUS_UID)),
             "os": os_family("os"),
             "search_item": search_keyword("item", "item_type"),
-            "device_hash": F.xxhash64(device_info("common", *DEVICE_ATTRIBUTES)),
         }
     ).selectExpr("seq", *EVENT_IDENTITY, "fault", "value")
 
 
+def search_sends(log: DataFrame) -> DataFrame:
+    """The sound messages that are searches. Messages that cannot be one are not parsed."""
+    candidates = log.where(may_hold_sql(SEARCH_ITEM_TYPE))
+    return sound(screened_sends(candidates)).where("search_item IS NOT NULL")
+
+
 def distinct_events(sends: DataFrame) -> DataFrame:
     """One row per event, however often it was sent. In a batch, ``seq`` is its first send's."""
     if sends.isStreaming:

@@ -46,30 +46,30 @@ def profile_rules() -> dict[str, Column]:
     }
 
 
-def user_profiles(
-    users: DataFrame,
-    inferred: DataFrame,
-    genders: DataFrame,
-    weights: DataFrame,
-    heights: DataFrame,
+def with_simple_tags(
+    users: DataFrame, genders: DataFrame, weights: DataFrame, heights: DataFrame
 ) -> DataFrame:
-    """One row per current user with their tags, and without names or contact details."""
-    declared = users.withColumnRenamed("gender", "declared_gender")
+    """Current users with all their tags but age, and without names or contact details."""
     return (
-        with_zodiac_tag(with_age_tag(declared, inferred))
+        with_zodiac_tag(users)
+        .selectExpr("uid", "age_group", "gender AS declared_gender", "constellation")
         .join(genders.select("uid", "gender"), "uid", "left")
         .join(weights.select("uid", "weight_kg"), "uid", "left")
         .join(heights.select("uid", "height_cm"), "uid", "left")
-        .selectExpr(
-            "uid",
-            "age_band",
-            "basis AS age_basis",
-            "gender",
-            "declared_gender",
-            "weight_kg",
-            "height_cm",
-            "constellation",
-        )
+    )
+
+
+def user_profiles(tagged: DataFrame, inferred: DataFrame) -> DataFrame:
+    """The users of :func:`with_simple_tags`, completed with their age tag."""
+    return with_age_tag(tagged, inferred).selectExpr(
+        "uid",
+        "age_band",
+        "basis AS age_basis",
+        "gender",
+        "declared_gender",
+        "weight_kg",
+        "height_cm",
+        "constellation",
     )
 
 

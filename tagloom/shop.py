@@ -23,6 +23,7 @@ from tagloom.plans import (
     users,
 )
 from tagloom.plans.age_model import RUNNING_WEIGHTS, SOCIAL, Weights
+from tagloom.session import materialize, side_by_side
 from tagloom.sources.inputs import Inputs, Source, read_messages, read_stream, read_table
 
 
@@ -137,6 +138,16 @@ class Shop:
         """The distinct device and search events."""
         return page_log.distinct_events(self.sends)
 
+    @cached_property
+    def search_sends(self) -> DataFrame:
+        """The usable log messages that are searches, resent ones included."""
+        return page_log.search_sends(self.log)
+
+    @cached_property
+    def searches(self) -> DataFrame:
+        """The distinct events that are searches."""
+        return page_log.distinct_events(self.search_sends)
+
     def clean_actions(self, lookback: Lookback) -> DataFrame:
         """The clean actions of some whole days. Only those days are read."""
         recent = self.table("user_actions").where(lookback.holds_timestamp("ts"))
@@ -160,28 +171,41 @@ class Shop:
     @cached_property
     def age_coefficients(self) -> DataFrame:
         """Every recently active user's coefficients in the six dimensions of the age model."""
-        lines = self.recent_lines("pay_time_slot", "total_amount", "sku_id")
-        return age.user_coefficients(
-            age.of_known_users(self.sends, "ts", self.lookback),
-            self.with_product_and_category(lines),
-            broadcast_if_files_small(self.intents),
+        from_log, from_orders = side_by_side(
+            self.spark, self._log_coefficients, self._order_coefficients
         )
+        return from_log.join(from_orders, "uid", "full")
+
+    def _log_coefficients(self) -> DataFrame:
+        recent = age.of_known_users(self.sends, "ts", self.lookback)
+        return materialize(age.log_coefficients(recent, broadcast_if_files_small(self.intents)))
+
+    def _order_coefficients(self) -> DataFrame:
+        lines = self.recent_lines("pay_time_slot", "total_amount", "sku_id")
+        return age.order_coefficients(self.with_product_and_category(lines))
 
     def inferred_bands(self, weights: Weights = RUNNING_WEIGHTS) -> DataFrame:
         """The age band that each user's behaviour points to. Social actions count if weighted."""
         coefficients = self.age_coefficients
         if weights.get(SOCIAL.name):
-            coefficients = age.with_social_coefficients(coefficients, self.recent_actions)
+            social = age.social_coefficients(self.recent_actions)
+            coefficients = coefficients.join(social, "uid", "full")
         return age.inferred_bands(coefficients, weights)
 
     def profiles(self, weights: Weights = RUNNING_WEIGHTS) -> DataFrame:
         """All five tags of every current user."""
+        tagged, inferred = side_by_side(
+            self.spark, self._users_with_simple_tags, lambda: self.inferred_bands(weights)
+        )
+        return profiles.user_profiles(tagged, inferred)
+
+    def _users_with_simple_tags(self) -> DataFrame:
         body = self.table("body_measurements")
         weighed = measurements.weight_candidates(body, self.run_date)
-        return profiles.user_profiles(
+        tagged = profiles.with_simple_tags(
             self.current_users,
-            self.inferred_bands(weights),
             self.gender_tags,
             latest_per_key(weighed, ["uid"], measurements.RECORD_ORDER),
             heights.height_tags(body, self.run_date),
         )
+        return materialize(tagged)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.times import UTC
 from tagloom.periods import DEFAULT_YEAR
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
+from tagloom.session import side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
@@ -32,13 +33,16 @@ def tagging_application(
     before it writes anything. ``echo`` prints the first rows of each batch under its branch's name.
     """
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
-    tags = UserTagBranch(shop, outputs, year, time_zone, echo)
-    profiles = BehaviorBranch(shop, outputs, weights, echo)
-    lines = OrderBranch(shop, outputs, weights, time_zone, echo)
+    branches = side_by_side(
+        spark,
+        lambda: UserTagBranch(shop, outputs, year, time_zone, echo),
+        lambda: BehaviorBranch(shop, outputs, weights, echo),
+        lambda: OrderBranch(shop, outputs, weights, time_zone, echo),
+    )
     with Streams(outputs, follow) as streams:
-        for branch in (tags, profiles, lines):
+        for branch in branches:
             branch.start(streams)
-    return _deliveries(tags.published(), profiles.published(), lines.published())
+    return _deliveries(*(branch.published() for branch in branches))
 
 
 def _deliveries(tags: DataFrame, profiles: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ ones are published at once as provisional, and decided again with the next micro
 """
 
 import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,24 @@ SETTLING_MS = orders.PAIRING_MS + orders.DISORDER_MS
 MEMORY_MS = orders.REPEATED_LINES.ttl_ms
 
 
+@dataclass(frozen=True)
+class _Memory:
+    """What one micro-batch leaves for the next.
+
+    ``waiting`` names the batch that stored the undecided pairs, if any. ``horizons`` lists the
+    batches whose settled lines may still suppress repeats, each with its horizon.
+    """
+
+    waiting: Sequence[int] = ()
+    horizons: Sequence[tuple[int, int]] = ()
+
+    def after(self, batch: int, horizon: int) -> "_Memory":
+        """Add a batch, and forget those whose lines are all an hour behind its horizon."""
+        recent = [(number, end) for number, end in self.horizons if end > horizon - MEMORY_MS]
+        has_advanced = all(end < horizon for _, end in recent)
+        return _Memory([batch], [*recent, (batch, horizon)] if has_advanced else recent)
+
+
 class OrderBranch:
     """Pairs, deduplicates, enriches and scores order lines, and writes them batch by batch."""
 
@@ -56,14 +76,21 @@ class OrderBranch:
         return self._lines.read(batches).where(current).drop("settled", "batch")
 
     def _publish(self, new_pairs: DataFrame, batch: int) -> None:
-        horizons = self._horizons(batch - 1)
-        waiting = self._waiting.read([batch - 1] if batch else []).drop("batch")
-        pairs = new_pairs.unionByName(waiting)
+        spark, memory = self._outputs.spark, _Memory()
+        if batch > 0:
+            memory = _Memory(**json.loads(files.read_text(spark, self._memory_path(batch - 1))))
+        if not new_pairs.isEmpty():
+            memory = self._decide(new_pairs, batch, memory)
+            if self._echo:
+                print_rows(self._lines.read([batch]).drop("batch"), self.name)
+        files.write_text(spark, self._memory_path(batch), json.dumps(asdict(memory)))
+
+    def _decide(self, new_pairs: DataFrame, batch: int, memory: _Memory) -> _Memory:
+        pairs = new_pairs.unionByName(self._waiting.read(memory.waiting).drop("batch"))
         newest = pairs.selectExpr(f"greatest(max(ts_ms), {FIRST_MS})").first()[0]
         horizon = newest - SETTLING_MS
-
         remembered = (
-            self._lines.read(list(horizons))
+            self._lines.read([number for number, _ in memory.horizons])
             .where("settled")
             .join(pairs.select("detail_id").distinct(), "detail_id", "left_semi")
             .selectExpr(*orders.REPEATED_LINES.columns, "batch")
@@ -71,29 +98,16 @@ class OrderBranch:
         kept = orders.order_lines(pairs.unionByName(remembered, allowMissingColumns=True))
         self._lines.write(batch, self._scored(kept.where("batch IS NULL").drop("batch"), horizon))
         self._waiting.write(batch, pairs.where(f"ts_ms > {horizon}"))
-
-        # A batch is forgotten once all the lines that it settled are an hour behind the horizon.
-        recent = {number: end for number, end in horizons.items() if end > horizon - MEMORY_MS}
-        if horizon not in recent.values():
-            recent[batch] = horizon
-        files.write_text(self._outputs.spark, self._horizons_path(batch), json.dumps(recent))
-        if self._echo:
-            print_rows(self._lines.read([batch]).drop("batch"), self.name)
+        return memory.after(batch, horizon)
 
     def _scored(self, lines: DataFrame, horizon: int) -> DataFrame:
         branded = dimensions.with_product(lines, self._skus)
-        scored = age.scored_lines(dimensions.with_category(branded, self._categories), self._weights)
+        enriched = dimensions.with_category(branded, self._categories)
+        scored = age.scored_lines(enriched, self._weights)
         return scored.withColumn("settled", F.expr(f"ts_ms <= {horizon}"))
 
-    def _horizons(self, batch: int) -> dict[int, int]:
-        """After ``batch``, the batches whose lines may still suppress repeats, with their horizons."""
-        if batch < 0:
-            return {}
-        stored = json.loads(files.read_text(self._outputs.spark, self._horizons_path(batch)))
-        return {int(number): horizon for number, horizon in stored.items()}
-
-    def _horizons_path(self, batch: int) -> str:
-        return self._outputs.path("live_order_scores", "horizons", f"{batch}.json")
+    def _memory_path(self, batch: int) -> str:
+        return self._outputs.path("live_order_scores", "memory", f"{batch}.json")
 
 
 def order_scores_stream(

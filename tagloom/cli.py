@@ -45,8 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagloom", description="Run a user-tagging job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(catalog.jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_common_options(command)
         for parameter in _options_of(job):
             flag = f"--{parameter.name.replace('_', '-')}"

@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +21,11 @@ def constant(value: Any, data_type: str | ArrayType) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, default=str)), data_type)
 
 
+def literal_rows(spark: SparkSession, structs: Column) -> DataFrame:
+    """A constant array of structs as a table, without the Python workers that a list would need."""
+    return spark.range(1, numPartitions=1).select(F.inline(structs))
+
+
 def mapped(key: ColumnOrName, table: Mapping[str, Any], value_type: str) -> Column:
     """The entry of a small rule table for ``key``, or null if it has none."""
     return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), as_column(key))

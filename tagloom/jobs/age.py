@@ -107,6 +107,13 @@ def age_band_inference(
     return Shop(spark, source, run_date).inferred_bands(weights)
 
 
+def age_band_with_social(
+    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Infer each user's age band from all seven dimensions, with the weights as designed."""
+    return age_band_inference(spark, source, run_date=run_date, weights=DESIGN_WEIGHTS)
+
+
 def age_tag_daily(
     spark: SparkSession,
     source: Source,
@@ -150,7 +157,7 @@ def age_model_confusion(
 def age_coefficient_refit(
     spark: SparkSession, source: Source, target: Target = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Re-estimate the coefficients of time slots, brands and categories from buyers of known age."""
+    """Re-estimate the time slot, brand and category coefficients from buyers of known age."""
     shop = Shop(spark, source, run_date)
     lines = shop.with_product_and_category(shop.order_lines("uid", "pay_time_slot", "sku_id"))
     refitted = age.refitted_coefficients(lines, shop.current_users)

@@ -22,7 +22,8 @@ def measurement_cleaning(
     placeholder_heights: Sequence[int] = measurements.PLACEHOLDER_HEIGHTS,
 ) -> DataFrame:
     """Convert heights and weights to cm and kg, and store the sound and the unusable ones apart."""
-    marked = measurements.distinct_measurements(read_table(spark, source, _TABLE), placeholder_heights)
+    records = read_table(spark, source, _TABLE)
+    marked = measurements.distinct_measurements(records, placeholder_heights)
     stored = Outputs.of(spark, target).write_apart("measurements", marked, "status = 'ok'")
     return stored.drop("outcome")
 

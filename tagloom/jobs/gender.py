@@ -42,7 +42,7 @@ def gender_tag_history(
 def gender_tag_changes(
     spark: SparkSession, source: Source, target: Target = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Deliver only the users whose gender tag was added, removed or changed since the day before."""
+    """Deliver the users whose gender tag was added, removed or changed since the day before."""
     shop, day_before = Shop(spark, source), run_date - timedelta(days=1)
     clean = shop.clean_actions(Lookback.spanning(day_before, run_date))
     scored = materialize(shop.with_gender_scores(clean))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.functions.times import UTC
 from tagloom.plans import age, orders, users
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
-from tagloom.session import side_by_side
+from tagloom.session import materialize_all, side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
@@ -24,7 +24,7 @@ def order_detail_records(spark: SparkSession, source: Source) -> DataFrame:
 def order_detail_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Match every order record with the detail records captured within two minutes of it."""
     shop = Shop(spark, source)
-    return orders.order_pairs(shop.order_records, shop.detail_records)
+    return orders.order_pairs(*materialize_all(shop.order_records, shop.detail_records))
 
 
 def order_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: user_band_scores
 WITH totals AS (
-    SELECT uid, band_number, band, sum(score) AS total, max(total) OVER (PARTITION BY uid) AS highest
+    SELECT uid, band_number, band, sum(score) AS total,
+           max(total) OVER (PARTITION BY uid) AS highest
     FROM user_band_scores
     GROUP BY uid, band_number, band
 ), evidence AS (

@@ -1,5 +1,6 @@
 -- The weighted scores of the age model by dimension and feature. A null feature is the default.
-SELECT dimension, unnest(features) AS feature, [(c * weight)::DOUBLE FOR c IN coefficients] AS scores
+SELECT dimension, unnest(features) AS feature,
+       [(c * weight)::DOUBLE FOR c IN coefficients] AS scores
 FROM (VALUES
     ('device', 0.10, ['iOS'], [0.7, 0.6, 0.5, 0.4, 0.3, 0.2]),
     ('device', 0.10, ['Android'], [0.8, 0.7, 0.6, 0.5, 0.4, 0.3]),

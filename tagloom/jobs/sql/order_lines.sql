@@ -10,4 +10,5 @@ WITH walked AS (
     WHERE detail_id IS NOT NULL
     GROUP BY detail_id
 )
-SELECT pairs.* FROM order_detail_pairs pairs JOIN walked ON order_seq = line.o AND detail_seq = line.d
+SELECT pairs.*
+FROM order_detail_pairs pairs JOIN walked ON order_seq = line.o AND detail_seq = line.d

@@ -9,7 +9,8 @@ WITH enriched AS (
     LEFT JOIN category_dimension ON id = c3id
 ), scored AS (
     SELECT * EXCLUDE (price_band),
-           (SELECT scores FROM age_scores WHERE dimension = 'time' AND feature = pay_time_slot) AS t,
+           (SELECT scores FROM age_scores
+            WHERE dimension = 'time' AND feature = pay_time_slot) AS t,
            (SELECT scores FROM age_scores WHERE dimension = 'price' AND feature = price_band) AS p,
            (SELECT scores FROM age_scores
             WHERE dimension = 'brand' AND tname <> '' AND coalesce(feature, tname) = tname

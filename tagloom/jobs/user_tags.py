@@ -8,7 +8,7 @@ from tagloom.functions.times import UTC
 from tagloom.operators.compare import count_on_both_sides
 from tagloom.periods import DAY_MS, DEFAULT_RUN_DATE, DEFAULT_YEAR, epoch_day
 from tagloom.plans import changes, monitoring, user_tags, users
-from tagloom.session import materialize, side_by_side
+from tagloom.session import materialize, materialize_all, side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
@@ -42,25 +42,26 @@ def tag_table_upsert(
     source: Source,
     target: Target = None,
     *,
-    first_load_before: date = FIRST_LOAD_BEFORE,
     year: int = DEFAULT_YEAR,
+    first_load_before: date = FIRST_LOAD_BEFORE,
 ) -> DataFrame:
     """Maintain one tag row per user, in which newer rows overwrite older ones.
 
-    Rows that had arrived before ``first_load_before`` make the first table, unless one is stored
-    already. The later ones are merged into it.
+    The records that had arrived before ``first_load_before`` make the first table, unless one is
+    stored already. The tag rows that later records add to those are then merged into it.
     """
-    shop = Shop(spark, source)
-    arriving = materialize(user_tags.arriving_tags(shop.user_records, shop.supplement_records, year))
-    is_early = f"arrived_ms < {epoch_day(first_load_before) * DAY_MS}"
-    early = arriving.where(is_early).drop("arrived_ms")
-    later = arriving.where(f"NOT {is_early}").drop("arrived_ms")
+    records = Shop(spark, source).tag_records
+    is_early = f"ingest_ms < {epoch_day(first_load_before) * DAY_MS}"
+    first, newest = materialize_all(
+        user_tags.newest_tags(*(side.where(is_early) for side in records), year),
+        user_tags.newest_tags(*records, year),
+    )
     table = Outputs.of(spark, target).keyed_table(
-        "current_tags", later.schema, ["user_id"], user_tags.TAG_ORDER
+        "current_tags", first.schema, ["user_id"], user_tags.TAG_ORDER
     )
     if not table.store.batches():
-        table.merge(early)
-    table.merge(later)
+        table.merge(first)
+    table.merge(newest.join(table.read(), ["user_seq", "sup_seq"], "left_anti"))
     return table.read().selectExpr("user_id", "* EXCEPT (user_id)")
 
 
@@ -78,7 +79,7 @@ def tag_table_publish(
     Oversized messages are set aside. Returns the topic as a consumer reads it.
     """
     outputs = Outputs.of(spark, target)
-    current = user_tags.newest_tags(Shop(spark, source, run_date).user_tags)
+    current = user_tags.newest_tags(*Shop(spark, source).tag_records, run_date.year)
     messages = materialize(user_tags.tag_messages(current.drop("user_seq", "sup_seq")))
     fits = f"octet_length(value) <= {max_message_bytes}"
     outputs.write_for_date("oversized_tag_messages", messages.where(f"NOT {fits}"), run_date)
@@ -93,6 +94,15 @@ def user_join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     return user_tags.untagged_users(shop.user_records, shop.supplement_records)
 
 
+def user_tags_latest(
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, time_zone: str = UTC
+) -> DataFrame:
+    """Tag every user from their latest records, also those whom the 30-minute limit leaves out."""
+    shop = Shop(spark, source)
+    records = (shop.user_records, shop.supplement_records)
+    return user_tags.tags_from_latest_records(*records, year, time_zone)
+
+
 def tag_quality_report(
     spark: SparkSession, source: Source, target: Target = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -119,17 +129,19 @@ def layered_direct_reconcile(
 ) -> DataFrame:
     """Build the tags through stored raw, typed and tag layers, and compare with a direct build."""
     shop, outputs = Shop(spark, source, run_date), Outputs.of(spark, target)
+    builds = side_by_side(spark, lambda: shop.user_tags, lambda: _tags_by_layers(shop, outputs))
+    counted = materialize(count_on_both_sides(*builds, ("direct_rows", "layered_rows")))
+    outputs.write("layers/differences", monitoring.unmatched_rows(counted))
+    return monitoring.reconciliation_by_day(counted)
+
+
+def _tags_by_layers(shop: Shop, outputs: Outputs) -> DataFrame:
     raw = outputs.write("layers/raw", changes.routed(shop.feed).drop("table_name"), ["route"])
     main = users.user_records(raw.where(f"route = '{changes.USER_TABLE}'"), shop.inputs.birthdays)
     supplements = users.supplement_records(raw.where(f"route = '{changes.SUPPLEMENT_TABLE}'"))
     typed = side_by_side(
-        spark,
+        shop.spark,
         lambda: outputs.write("layers/users", main),
         lambda: outputs.write("layers/supplements", supplements),
     )
-    layered = outputs.write("layers/tags", user_tags.user_tags(*typed, run_date.year))
-    counted = materialize(
-        count_on_both_sides(shop.user_tags, layered, ("direct_rows", "layered_rows"))
-    )
-    outputs.write("layers/differences", monitoring.unmatched_rows(counted))
-    return monitoring.reconciliation_by_day(counted)
+    return outputs.write("layers/tags", user_tags.user_tags(*typed, shop.run_date.year))

@@ -9,9 +9,8 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tagloom.functions.columns import constant, mapped
+from tagloom.functions.columns import constant, literal_rows, mapped
 from tagloom.functions.demographics import AGE_BANDS
 from tagloom.plans.age import known_adults, with_verdict
 from tagloom.plans.age_model import RUNNING_WEIGHTS
@@ -47,7 +46,7 @@ class _Point:
 
 
 def tuned_weights(coefficients: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per dimension with its best weight and the loss before and after; none without users."""
+    """Each dimension's best weight, with the loss before and after. No users give no rows."""
     examples = materialize(_examples(coefficients, users))
     count = examples.count()
     rows = []
@@ -59,7 +58,7 @@ def tuned_weights(coefficients: DataFrame, users: DataFrame) -> DataFrame:
             {"dimension": name, "weight": float(weight), **losses}
             for name, weight in zip(_NAMES, best.weights, strict=True)
         ]
-    return users.sparkSession.range(1, numPartitions=1).select(F.inline(constant(rows, _RESULT_TYPE)))
+    return literal_rows(users.sparkSession, constant(rows, _RESULT_TYPE))
 
 
 def _examples(coefficients: DataFrame, users: DataFrame) -> DataFrame:

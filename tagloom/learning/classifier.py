@@ -26,7 +26,7 @@ HELD_OUT = f"uid % {HOLD_OUT_EVERY} = 0"
 
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model with its vocabulary and the labels it saw. One label or none need no model."""
+    """A trained model with its vocabulary and the labels it saw. It takes two to need a model."""
 
     vocabulary: Sequence[str]
     labels: Sequence[str]
@@ -104,6 +104,5 @@ def likeliest_label() -> Column:
 
 def held_out_accuracy(predictions: DataFrame) -> dict[str, int | float | None]:
     """The number of ``test_users`` and the share of them that is ``predicted`` right."""
-    tested = predictions.where("split = 'test'")
-    scores = tested.selectExpr("count(*) AS test_users", "avg(int(predicted <=> label)) AS accuracy")
-    return scores.first().asDict()
+    scores = ("count(*) AS test_users", "avg(int(predicted <=> label)) AS accuracy")
+    return predictions.where("split = 'test'").selectExpr(*scores).first().asDict()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.session import materialize
+from tagloom.session import store
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -12,15 +12,17 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     Each node has at most one link, and chains neither loop nor meet. Every pass doubles both the
     stride of the links and the length of chain that is known.
     """
-    reached = materialize(starts)
+    reached = store(starts)
     strides = links.where("next IS NOT NULL")
     while True:
-        found = materialize(strides.join(reached, "node", "left_semi").selectExpr("next AS node"))
+        found = strides.join(reached, "node", "left_semi").selectExpr("next AS node")
+        onward = strides.selectExpr("node AS next", "next AS beyond")
+        doubled = strides.join(onward, "next").selectExpr("node", "beyond AS next")
+        both = store(doubled.unionByName(found, allowMissingColumns=True))
+        found, strides = both.where("next IS NULL").drop("next"), both.where("next IS NOT NULL")
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
-        onward = strides.selectExpr("node AS next", "next AS beyond")
-        strides = materialize(strides.join(onward, "next").selectExpr("node", "beyond AS next"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,16 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes whose only edges lead to themselves get no row.
     """
     passes: list[DataFrame] = []
-    edges = materialize(edges.where("a != b"))
+    edges = store(edges.where("a != b"))
     while not edges.isEmpty():
         ranked = [f"struct(xxhash64({end}, {len(passes)}) AS rank, {end} AS node)" for end in "ab"]
-        labels = materialize(
+        labels = store(
             edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS first")
             .groupBy("node")
             .agg(F.expr("min(first).node AS component"))
         )
         passes.append(labels)
-        edges = materialize(
+        edges = store(
             edges.join(labels.toDF("a", "label_a"), "a")
             .join(labels.toDF("b", "label_b"), "b")
             .where("label_a != label_b")

@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.times import to_timestamp
+from tagloom.functions.times import period_number, to_timestamp
+from tagloom.operators.broadcasts import broadcast_if_small
+from tagloom.operators.compare import count_on_both_sides
+from tagloom.operators.latest import latest_per_key
 from tagloom.operators.timeline import Nearest, Timeline
+from tagloom.session import shuffle_partitions
 
 # A time bucket is this many intervals wide. Wider buckets copy fewer right rows into a second
 # bucket (here a quarter), and narrower ones compare fewer rows that do not match.
 INTERVALS_PER_BUCKET = 8
 
+PAIRS_PER_SALT = 50_000
+SALTS_PER_TASK = 4
+
 
 def interval_join(
     left: DataFrame,
@@ -20,6 +27,7 @@ def interval_join(
     times: tuple[str, str],
     within_ms: int,
     disorder_ms: int = 0,
+    salted: bool = True,
 ) -> DataFrame:
     """Pair rows with the same key whose times are at most ``within_ms`` apart, bounds included.
 
@@ -27,34 +35,79 @@ def interval_join(
     a time bucket, so a busy key is spread over many tasks and only nearby rows are compared.
 
     On streams, rows may arrive up to ``disorder_ms`` out of order, and are held only while a
-    partner can still come.
+    partner can still come. On batches, ``salted`` also spreads a key's burst within one bucket.
+    It reads both sides twice, so they should be stored or materialized.
     """
     left_time, right_time = times
-    left = left.selectExpr(
-        "*", f"{left_time} DIV {within_ms} DIV {INTERVALS_PER_BUCKET} AS _bucket"
-    )
     first, last = (
         f"({right_time} DIV {within_ms} {step}) DIV {INTERVALS_PER_BUCKET}"
         for step in ("- 1", "+ 1")
     )
-    right = right.withColumnRenamed(key, "_right_key").selectExpr(
-        "*", f"explode(sequence({first}, {last})) AS _right_bucket"
-    )
-    condition = (
-        f"{key} = _right_key AND _bucket = _right_bucket"
-        f" AND try_subtract({left_time}, {right_time}) BETWEEN {-within_ms} AND {within_ms}"
-    )
+    left = left.selectExpr("*", f"{left_time} DIV {within_ms} DIV {INTERVALS_PER_BUCKET} _bucket")
+    right = right.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
+    conditions = [f"try_subtract({left_time}, {right_time}) BETWEEN {-within_ms} AND {within_ms}"]
     if left.isStreaming and right.isStreaming:
         left = with_watermark(left, left_time, disorder_ms, "_left_at")
         right = with_watermark(right, right_time, disorder_ms, "_right_at")
         interval = f"INTERVAL {within_ms} MILLISECONDS"
-        condition += f" AND _right_at >= _left_at - {interval}"
-        condition += f" AND _right_at <= _left_at + {interval}"
+        conditions += [f"_right_at >= _left_at - {interval}", f"_right_at <= _left_at + {interval}"]
     else:
+        if salted:
+            left, right = _salt_crowded_buckets(left, right, [key, "_bucket"])
         # Both sides grow with the data, and a compressed topic's size says little about theirs.
         right = right.hint("merge")
-    joined = left.join(right, F.expr(condition))
-    return joined.drop("_right_key", "_bucket", "_right_bucket", "_left_at", "_right_at")
+    shared = {name: f"_right_{name}" for name in (key, "_bucket", "_salt") if name in left.columns}
+    conditions += [f"{name} = {renamed}" for name, renamed in shared.items()]
+    joined = left.join(right.withColumnsRenamed(shared), F.expr(" AND ".join(conditions)))
+    return joined.drop("_bucket", "_salt", "_left_at", "_right_at", *shared.values())
+
+
+def _salt_crowded_buckets(
+    left: DataFrame, right: DataFrame, bucket: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Where one bucket holds too many pairs, deal out its larger side and copy its smaller one.
+
+    Spark's own skew handling goes by bytes, and misses a few thousand rows that all meet.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    salts = f"int(least(double(lefts) * rights / {PAIRS_PER_SALT}, {SALTS_PER_TASK * tasks}))"
+    crowded = (
+        count_on_both_sides(left.select(*bucket), right.select(*bucket), ("lefts", "rights"))
+        .selectExpr(*bucket, f"{salts} AS _salts", "lefts >= rights AS _left_is_larger")
+        .where("_salts > 1")
+    )
+    if crowded.isEmpty():
+        return left, right
+    crowded = broadcast_if_small(crowded)
+
+    def with_salt(side: DataFrame, is_larger: str) -> DataFrame:
+        salt = f"""CASE WHEN _salts IS NULL THEN array(0)
+            WHEN {is_larger} THEN array(pmod(hash(*), _salts)) ELSE sequence(0, _salts - 1) END"""
+        return (
+            side.join(crowded, bucket, "left")
+            .selectExpr(*side.columns, f"explode({salt}) AS _salt")
+            .repartition(tasks, *bucket, "_salt")
+        )
+
+    return with_salt(left, "_left_is_larger"), with_salt(right, "NOT _left_is_larger")
+
+
+def latest_with_partner(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], within_ms: int, tie: str
+) -> DataFrame:
+    """Each key's latest left row that :func:`interval_join` would pair, without forming all pairs.
+
+    A row that reaches any right row of a period one interval long also reaches that period's first
+    or last. So those two stand in for the rest, and no left row meets more than six.
+    """
+    left_time, right_time = times
+    stand_ins = (
+        right.groupBy(key, period_number(right_time, within_ms))
+        .agg(F.expr(f"array_distinct(array(min({right_time}), max({right_time}))) AS _ends"))
+        .selectExpr(key, "explode(_ends) AS _end")
+    )
+    paired = interval_join(left, stand_ins, key, (left_time, "_end"), within_ms, salted=False)
+    return latest_per_key(paired.drop("_end"), [key], [left_time, tie])
 
 
 def with_watermark(rows: DataFrame, millis: str, disorder_ms: int, name: str) -> DataFrame:

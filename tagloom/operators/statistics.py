@@ -14,7 +14,8 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number each key's rows from 1 by ``order``; without keys, all rows."""
-    return Timeline.of(rows, keys, order).running(**{name: Total(F.lit(1))}).rows
+    timeline = Timeline.of(rows.withColumn("_one", F.lit(1)), keys or ["_one"], order)
+    return timeline.running(**{name: Total("_one")}).rows.drop("_one")
 
 
 def smallest(rows: DataFrame, column: str, limit: int) -> DataFrame:

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tagloom.functions.columns import ColumnOrName, as_column, constant
+from tagloom.functions.columns import ColumnOrName, as_column, constant, literal_rows
 from tagloom.operators.broadcasts import broadcast_if_small
-from tagloom.session import materialize
+from tagloom.session import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS = 1000
 MAX_SLICES = 20_000
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 20
+SLICES_PER_TASK = 8
+SAMPLES_PER_SLICE = 10
 
 
 @dataclass(frozen=True)
@@ -123,6 +123,10 @@ class Gathered(Running):
     def combine(self, carried: Column, own: Column) -> Column:
         return F.coalesce(F.concat(carried, own), own)
 
+    def carry(self, summary: Column, earlier_slices: WindowSpec) -> Column:
+        # Sorting once per slice leaves little to do for a caller who sorts every row's array.
+        return F.sort_array(self.over(summary, earlier_slices))
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -140,20 +144,27 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        min_slice_rows: int | None = None,
+        weight: str = "1",
     ) -> "Timeline":
-        """Materialize ``rows`` and slice them. The cuts affect the speed, never the result."""
+        """Materialize ``rows`` and slice them. The cuts affect the speed, never the result.
+
+        Slices are equal in ``weight``, SQL for a whole number that says how costly a row is.
+        """
         rows = materialize(rows)
-        positions, count = rows.selectExpr(*keys, *order), rows.count()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        most_slices = max(1, count // (min_slice_rows or MIN_SLICE_ROWS))
-        slices = min(partitions * SLICES_PER_PARTITION, most_slices, MAX_SLICES)
-        tasks = min(partitions, most_slices)
-        cuts = _of_heavy_keys(_sample_cuts(positions, count, slices), keys)
+        positions = rows.selectExpr(*keys, *order)
+        total = rows.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+        partitions = shuffle_partitions(rows.sparkSession)
+        slices = max(1, min(partitions * SLICES_PER_TASK, total // MIN_SLICE_ROWS, MAX_SLICES))
+        tasks = min(partitions, slices)
+        cuts = []
+        if slices > 1:
+            draws = f"{weight} * {slices * SAMPLES_PER_SLICE / total}D"
+            sample = _sorted_sample(rows, positions.columns, draws)
+            cuts = _of_heavy_keys(sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE], keys)
         if not cuts:
             return cls(rows, keys, order, None, tasks)
         cut_array = constant(cuts, ArrayType(positions.schema))
-        cut_keys = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cut_array))
+        cut_keys = literal_rows(rows.sparkSession, cut_array)
         sliced = _with_slice(rows, F.struct(*keys, *order), cut_array, len(cuts))
         return cls(sliced, keys, order, cut_keys.selectExpr(*keys), tasks)
 
@@ -177,7 +188,7 @@ class Timeline:
             for name, measure in measures.items()
         }
         # A fixed number of tasks stops Spark from merging slices that are small but costly.
-        spread = self.sliced.repartition(self.tasks, *piece) if self.tasks and piece else self.sliced
+        spread = self.sliced.repartition(self.tasks, *piece) if self.tasks else self.sliced
         within = spread.withColumns(own)
         if self.cut_keys is not None:
             combined = {
@@ -190,10 +201,8 @@ class Timeline:
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a key that spans a cut, the measures over its other slices."""
-        spanning = self.sliced
-        if self.keys:
-            cut_keys = F.broadcast(self.cut_keys.select(F.struct("*").alias("_cut")))
-            spanning = spanning.join(cut_keys, _same("_cut", self.keys), "left_semi")
+        cut_keys = F.broadcast(self.cut_keys.select(F.struct("*").alias("_cut")))
+        spanning = self.sliced.join(cut_keys, _same("_cut", self.keys), "left_semi")
         position = F.struct(*self.order)
         summaries = spanning.groupBy(*self.keys, "_slice").agg(
             *(
@@ -228,15 +237,14 @@ def _same(struct: str, names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` <=> {struct}.`{name}`" for name in names))
 
 
-def _sample_cuts(positions: DataFrame, count: int, slices: int) -> list[dict]:
-    """Sorted positions that split the rows about evenly, from a sample of bounded size."""
-    if slices < 2:
-        return []
-    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-    in_order = F.to_json(F.sort_array(F.collect_list(F.struct("*"))))
-    sampled = json.loads(sample.select(in_order).first()[0])
-    step = max(1, len(sampled) // slices)
-    return sampled[step::step]
+def _sorted_sample(rows: DataFrame, columns: Sequence[str], draws: str) -> list[dict]:
+    """Sampled positions in order. Each row is drawn ``draws`` times on average."""
+    drawn = (
+        rows.withColumn("_times", F.expr(f"int({draws} + rand(0))"))
+        .where("_times > 0")
+        .select(F.explode(F.array_repeat(F.struct(*columns), F.col("_times"))).alias("position"))
+    )
+    return json.loads(drawn.selectExpr("to_json(sort_array(collect_list(position)))").first()[0])
 
 
 def _of_heavy_keys(cuts: list[dict], keys: Sequence[str]) -> list[dict]:

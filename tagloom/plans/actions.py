@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import first_label
-from tagloom.functions.times import period_number, window_end
+from tagloom.functions.times import period_number
 from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.periods import MINUTE_MS
 
@@ -55,20 +55,26 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     return marked_actions(actions).where("status = 'ok'").drop("copies", "status")
 
 
-def activity_windows(actions: DataFrame, window_ms: int = SURGE_WINDOW_MS) -> DataFrame:
+def activity_windows(
+    actions: DataFrame, window_ms: int = SURGE_WINDOW_MS, max_lateness_ms: int | None = None
+) -> DataFrame:
     """Per user and window, the distinct ``actions`` in it and the ``previous_actions`` before it.
 
-    Each action counts towards its own window and the next. So a stream needs a single aggregation,
-    and a late action updates both windows that it affects.
+    One sliding window of twice the length gives both counts, so a stream needs no self-join.
+    With ``max_lateness_ms``, a stream forgets old windows and ignores actions later than that.
     """
+    dated = actions.where("uid IS NOT NULL AND ts IS NOT NULL").select("action_id", "uid", "ts")
+    if max_lateness_ms is not None:
+        dated = dated.withWatermark("ts", f"{max_lateness_ms} milliseconds")
+    both_halves = F.window("ts", f"{2 * window_ms} milliseconds", f"{window_ms} milliseconds")
+    in_second_half = f"unix_millis(ts) >= unix_millis(window.end) - {window_ms}"
     return (
-        actions.where("uid IS NOT NULL AND ts IS NOT NULL")
-        .select("action_id", "uid", window_end(F.unix_millis("ts"), window_ms).alias("own_end"))
-        .dropDuplicates(["action_id"])
-        .selectExpr("*", f"explode(array(own_end, own_end + {window_ms})) AS window_end")
-        .groupBy("uid", "window_end")
+        dated.distinct()
+        .select("uid", "ts", both_halves)
+        .groupBy("uid", "window")
         .agg(
-            F.expr("count_if(own_end = window_end) AS actions"),
-            F.expr("count_if(own_end < window_end) AS previous_actions"),
+            F.expr(f"count_if({in_second_half}) AS actions"),
+            F.expr(f"count_if(NOT {in_second_half}) AS previous_actions"),
         )
+        .selectExpr("uid", "unix_millis(window.end) AS window_end", "actions", "previous_actions")
     )

@@ -167,7 +167,7 @@ def log_coefficients(sends: DataFrame, intents: DataFrame) -> DataFrame:
 
 
 def order_coefficients(lines: DataFrame) -> DataFrame:
-    """Each buyer's mean unweighted coefficients for time, price, brand and category, in one pass."""
+    """Each buyer's mean unweighted coefficients for time, price, brand and category."""
     return (
         _with_line_vectors(lines, dict.fromkeys(RUNNING_WEIGHTS, 1.0))
         .groupBy("uid")
@@ -199,12 +199,9 @@ def with_verdict(coefficients: DataFrame, weights: Weights, band: str = "band")
         for i in _BAND_POSITIONS
     )
     evidence = (f"IF(array_max({name}) * {weight} > 0, 1, 0)" for name, weight in used.items())
-    best = first_label(
-        {
-            label: f"dimensions > 0 AND total[{i}] >= array_max(total) - {TIE_TOLERANCE}"
-            for i, label in enumerate(AGE_BANDS)
-        }
-    )
+    is_best = f"each -> dimensions > 0 AND each >= array_max(total) - {TIE_TOLERANCE}"
+    first_best = F.expr(f"int(array_position(transform(total, {is_best}), true)) - 1")
+    best = F.get(constant(AGE_BANDS, "array<string>"), first_best)
     return coefficients.withColumns(
         {"total": F.expr(f"array({totals})"), "dimensions": F.expr(" + ".join(evidence))}
     ).withColumn(band, best)

@@ -77,7 +77,9 @@ def profile_history(
         )
     )
     gathered = {name: Gathered(name) for name in (*PROFILE_SETS, "found")}
-    return Timeline.of(news, ["uid"], ["window_end"]).running(pv=Total("pv"), **gathered).rows
+    # A busy visitor has few windows for their events, but each of them lists many values.
+    timeline = Timeline.of(news, ["uid"], ["window_end"], weight="pv")
+    return timeline.running(pv=Total("pv"), **gathered).rows
 
 
 def live_profiles(events: DataFrame, intents: DataFrame, period_ms: int = SNAPSHOT_MS) -> DataFrame:
@@ -112,10 +114,11 @@ def with_search_scores(rows: DataFrame, weight: float = 1.0) -> DataFrame:
 
 def scored_profiles(profiles: DataFrame, weights: Weights = RUNNING_WEIGHTS) -> DataFrame:
     """Profiles with their sets as text, their primary system and their twelve age scores."""
+    # The lambda also has Spark compile these columns one by one; as a whole they defeat the JIT.
     findings = {
         name: F.expr(
-            f"IF(array_max(found.{name}) IS NULL, NULL,"
-            f" concat_ws(',', sort_array(array_distinct(found.{name}))))"
+            f"IF(exists(found.{name}, each -> each IS NOT NULL),"
+            f" concat_ws(',', sort_array(array_distinct(found.{name}))), NULL)"
         )
         for name in ("b1_category", "search_category")
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import constant, literal_rows
 from tagloom.functions.demographics import ADULT_AGE, HOUSEHOLD, SIGNS
 from tagloom.functions.times import local_date
 from tagloom.functions.units import HEIGHT_RANGE_CM, WEIGHT_RANGE_KG
@@ -49,9 +50,8 @@ def tag_quality(tags: DataFrame) -> DataFrame:
         )
         .drop("user_id")
     )
-    every_tag = tags.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array{tuple(rules)}) AS tag"
-    )
+    names = constant([{"tag": tag} for tag in rules], "array<struct<tag: string>>")
+    every_tag = literal_rows(tags.sparkSession, names)
     counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_user.columns[1:]]
     return per_user.unionByName(every_tag, allowMissingColumns=True).groupBy("tag").agg(*counts)
 

@@ -109,10 +109,10 @@ def detail_records(feed: DataFrame) -> DataFrame:
     return sound(screened_details(feed))
 
 
-def order_pairs(orders: DataFrame, details: DataFrame) -> DataFrame:
+def order_pairs(orders: DataFrame, details: DataFrame, salted: bool = True) -> DataFrame:
     """One wide row per order record and detail record captured at most two minutes apart.
 
-    Takes two batches or two streams. A pair's ``ts_ms`` and ``create_time`` are the order's.
+    Takes two stored batches or two streams. A pair's ``ts_ms`` and ``create_time`` are the order's.
     """
     pairs = interval_join(
         orders.withColumnRenamed("seq", "order_seq"),
@@ -121,6 +121,7 @@ def order_pairs(orders: DataFrame, details: DataFrame) -> DataFrame:
         times=("ts_ms", "detail_ms"),
         within_ms=PAIRING_MS,
         disorder_ms=DISORDER_MS,
+        salted=salted,
     )
     return pairs.selectExpr(
         "order_seq", "detail_seq", "* EXCEPT (order_seq, detail_seq, detail_ms)"
@@ -137,6 +138,7 @@ def line_candidates(orders: DataFrame, details: DataFrame) -> DataFrame:
     return order_pairs(
         first_per_key(orders, ["order_id", "ts_ms", "create_time"], ["seq"]),
         first_per_key(identified, ["order_id", "detail_id", "ts_ms"], ["seq"]),
+        salted=False,
     )
 
 

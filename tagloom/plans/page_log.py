@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import first_label
 from tagloom.functions.devices import SEARCH_ITEM_TYPE, os_family, search_keyword
 from tagloom.functions.text import ANONYMOUS_UID
+from tagloom.operators.joins import with_watermark
 from tagloom.operators.messages import (
     Field,
     fingerprint,
@@ -70,7 +71,7 @@ def screened_sends(log: DataFrame) -> DataFrame:
             "os": os_family("os"),
             "search_item": search_keyword("item", "item_type"),
         }
-    ).selectExpr("seq", *EVENT_IDENTITY, "fault", "value")
+    ).selectExpr("seq", "ingest_ms", *EVENT_IDENTITY, "fault", "value")
 
 
 def search_sends(log: DataFrame) -> DataFrame:
@@ -80,9 +81,18 @@ def search_sends(log: DataFrame) -> DataFrame:
 
 
 def distinct_events(sends: DataFrame) -> DataFrame:
-    """One row per event, however often it was sent. In a batch, ``seq`` is its first send's."""
-    if sends.isStreaming:
-        events = sends.dropDuplicates(list(EVENT_IDENTITY))
-    else:
-        events = sends.groupBy(*EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
+    """One row per event of a batch, however often it was sent, with its first send's ``seq``."""
+    events = sends.groupBy(*EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
     return events.selectExpr("seq", "* EXCEPT (seq, device_hash)")
+
+
+def first_sends(sends: DataFrame, resend_limit_ms: int | None = None) -> DataFrame:
+    """A stream without resent events.
+
+    With ``resend_limit_ms``, an event is remembered only that long after it arrived. That bounds
+    the state without dropping late events, but an even later resend counts again.
+    """
+    if resend_limit_ms is None:
+        return sends.dropDuplicates(list(EVENT_IDENTITY))
+    arrived = with_watermark(sends, "ingest_ms", resend_limit_ms, "arrived_at")
+    return arrived.dropDuplicatesWithinWatermark(list(EVENT_IDENTITY))

@@ -8,7 +8,7 @@ from tagloom.functions.demographics import age_group, age_years, resolve_gender,
 from tagloom.functions.encoding import encode_json
 from tagloom.functions.times import UTC, local_date
 from tagloom.functions.units import declared_height_cm, declared_weight_kg
-from tagloom.operators.joins import interval_join, with_partner_gap
+from tagloom.operators.joins import interval_join, latest_with_partner, with_partner_gap
 from tagloom.operators.latest import latest_per_key
 from tagloom.periods import DEFAULT_YEAR, MINUTE_MS, SECOND_MS
 
@@ -35,8 +35,8 @@ def _supplement_side(supplements: DataFrame) -> DataFrame:
             "weight_kg": declared_weight_kg("weight", "unit_weight"),
         }
     )
-    prefixed = {name: f"sup_{name}" for name in ("seq", "ts_ms", "ingest_ms", "gender")}
-    return measured.withColumnsRenamed({"uid": "user_id", **prefixed})
+    prefixed = {name: f"sup_{name}" for name in ("seq", "ts_ms", "gender")}
+    return measured.drop("ingest_ms").withColumnsRenamed({"uid": "user_id", **prefixed})
 
 
 def _tag_columns(pairs: DataFrame) -> DataFrame:
@@ -55,14 +55,21 @@ def _tag_columns(pairs: DataFrame) -> DataFrame:
         "weight_kg",
         "constellation",
         "ts",
-        "greatest(ingest_ms, sup_ingest_ms) AS arrived_ms",
     )
 
 
-def arriving_tags(
-    users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = UTC
+def user_tags(
+    users: DataFrame,
+    supplements: DataFrame,
+    year: int = DEFAULT_YEAR,
+    time_zone: str = UTC,
+    salted: bool = True,
 ) -> DataFrame:
-    """The rows of :func:`user_tags`, each with when the later of its two records arrived."""
+    """One tag row per user record and supplementary record at most 30 minutes apart.
+
+    Takes two stored batches or two streams. Each side's tags are worked out before the join, once
+    per record rather than once per pair.
+    """
     pairs = interval_join(
         _user_side(users, year, time_zone),
         _supplement_side(supplements),
@@ -70,24 +77,27 @@ def arriving_tags(
         times=("ts", "sup_ts_ms"),
         within_ms=PAIRING_MS,
         disorder_ms=DISORDER_MS,
+        salted=salted,
     )
     return _tag_columns(pairs)
 
 
-def user_tags(
-    users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = UTC
-) -> DataFrame:
-    """One tag row per user record and supplementary record at most 30 minutes apart.
-
-    Takes two batches or two streams. Each side's tags are worked out before the join, once per
-    record rather than once per pair.
-    """
-    return arriving_tags(users, supplements, year, time_zone).drop("arrived_ms")
+def newest_tags(users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each user's newest row of :func:`user_tags`, found without forming all the user's pairs."""
+    partners = supplements.withColumnRenamed("uid", "id")
+    newest = latest_with_partner(users, partners, "id", ("ts_ms", "ts_ms"), PAIRING_MS, tie="seq")
+    tags = user_tags(newest, supplements, year, salted=False)
+    return latest_per_key(tags, ["user_id"], TAG_ORDER)
 
 
-def newest_tags(tags: DataFrame) -> DataFrame:
-    """Each user's newest tag row."""
-    return latest_per_key(tags, ["user_id"], TAG_ORDER)
+def tags_from_latest_records(
+    users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = UTC
+) -> DataFrame:
+    """One tag row per user from their latest record of each kind, however far apart those are."""
+    main = latest_per_key(users, ["id"], ["ts_ms", "seq"])
+    supplement = latest_per_key(supplements, ["uid"], ["ts_ms", "seq"])
+    pairs = _user_side(main, year, time_zone).join(_supplement_side(supplement), "user_id", "left")
+    return _tag_columns(pairs)
 
 
 def tag_messages(tags: DataFrame) -> DataFrame:

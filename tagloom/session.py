@@ -1,8 +1,10 @@
 """Spark session defaults and the shared folder that holds intermediate results."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ DEFAULTS = {
     # Every micro-batch runs the same generated code; keep it compiled and share it among streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +42,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -60,6 +69,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables side by side."""
+    steps = (partial(materialize, rows) for rows in tables)
+    return side_by_side(tables[0].sparkSession, *steps)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a written table, for use in loops.
+
+    A checkpoint keeps its plan's size estimate, which repeated joins multiply until planning
+    itself takes minutes. A table has a real size.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -23,7 +23,7 @@ from tagloom.plans import (
     users,
 )
 from tagloom.plans.age_model import RUNNING_WEIGHTS, SOCIAL, Weights
-from tagloom.session import materialize, side_by_side
+from tagloom.session import materialize, materialize_all, side_by_side
 from tagloom.sources.inputs import Inputs, Source, read_messages, read_stream, read_table
 
 
@@ -90,10 +90,15 @@ class Shop:
         """The users who exist after the whole feed, aged by the run date's year."""
         return users.current_users(self.user_changes, self.run_date.year)
 
+    @cached_property
+    def tag_records(self) -> list[DataFrame]:
+        """User and supplementary records, parsed once for plans that read them several times."""
+        return materialize_all(self.user_records, self.supplement_records)
+
     @cached_property
     def user_tags(self) -> DataFrame:
         """All demographic tag rows."""
-        return user_tags.user_tags(self.user_records, self.supplement_records, self.run_date.year)
+        return user_tags.user_tags(*self.tag_records, self.run_date.year)
 
     @cached_property
     def order_records(self) -> DataFrame:

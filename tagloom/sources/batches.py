@@ -78,22 +78,25 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge changes as the next batch, or as a stream's ``batch``, which counts only once."""
-        if batch is None:
-            batch = max(self.store.batches(), default=-1) + 1
+        batch = self._next_batch() if batch is None else batch
         if batch % self.batches_per_snapshot == 0:
-            changes = self.versions().unionByName(changes)
+            changes = self.versions(before=batch).unionByName(changes)
         self.store.write(batch, latest_per_key(changes, self.keys, self.order))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or ``only`` of the keys in another table."""
-        versions = self.versions()
-        if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            versions = versions.join(wanted, list(self.keys), "left_semi")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return latest_per_key(self.versions(self._next_batch()), self.keys, self.order)
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that the keys in ``wanted`` had before a batch, even if it is being retried."""
+        keys = wanted.select(*self.keys).distinct()
+        versions = self.versions(before).join(keys, list(self.keys), "left_semi")
         return latest_per_key(versions, self.keys, self.order)
 
-    def versions(self) -> DataFrame:
-        """The last snapshot and the changes since, before they are reduced to one row per key."""
-        batches = self.store.batches()
-        snapshot = max(batches, default=0) // self.batches_per_snapshot * self.batches_per_snapshot
-        return self.store.read([batch for batch in batches if batch >= snapshot]).drop("batch")
+    def versions(self, before: int) -> DataFrame:
+        """The last snapshot before a batch and the changes since, with several rows per key."""
+        snapshot = max(before - 1, 0) // self.batches_per_snapshot * self.batches_per_snapshot
+        return self.store.read(range(snapshot, before)).drop("batch")
+
+    def _next_batch(self) -> int:
+        return max(self.store.batches(), default=-1) + 1

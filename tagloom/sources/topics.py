@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tagloom.functions.columns import constant
+from tagloom.functions.columns import constant, literal_rows
 from tagloom.sources import files
 from tagloom.sources.batches import BatchTable
+from tagloom.sources.schemas import SCHEMAS
 
 VALUE_ONLY = StructType([StructField("value", StringType())])
 MAX_MESSAGE_BYTES = 10 << 20
@@ -143,7 +144,5 @@ Topic = FolderTopic | KafkaTopic
 
 def inline_messages(spark: SparkSession, values: Sequence[str | None]) -> DataFrame:
     """A few literal messages in arrival order, numbered from 1, for trying out a plan."""
-    messages = spark.range(1, numPartitions=1).select(
-        F.posexplode(constant(list(values), "array<string>")).alias("position", "value")
-    )
-    return messages.selectExpr("position + 1L AS seq", "0L AS ingest_ms", "value")
+    rows = [{"seq": seq, "ingest_ms": 0, "value": value} for seq, value in enumerate(values, 1)]
+    return literal_rows(spark, constant(rows, f"array<struct<{SCHEMAS['cdc_feed']}>>"))

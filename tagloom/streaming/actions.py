@@ -19,14 +19,17 @@ def activity_burst_stream(
     *,
     min_actions: int = MIN_SURGE_ACTIONS,
     factor: int = SURGE_FACTOR,
+    max_lateness_ms: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a table of the two-minute windows in which a user's activity suddenly surged.
 
-    A late action counts in its own window, and may raise an alert or withdraw one.
+    A late action counts in its own window, and may raise an alert or withdraw one. That takes
+    state for every action, unless ``max_lateness_ms`` sets a limit on how late one may be.
     """
     outputs = Outputs.of(spark, target)
-    windows = actions.activity_windows(read_stream(spark, source, "user_actions"))
+    stream = read_stream(spark, source, "user_actions")
+    windows = actions.activity_windows(stream, max_lateness_ms=max_lateness_ms)
     # Counts only grow, so a window that was ever stored keeps passing this filter.
     busy = windows.where(f"actions >= {min_actions}").withColumn(
         "alert", F.expr(f"actions > {factor} * previous_actions")

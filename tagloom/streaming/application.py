@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.times import UTC
 from tagloom.periods import DEFAULT_YEAR
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
+from tagloom.plans.behavior import SNAPSHOT_MS
 from tagloom.session import side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
@@ -24,19 +25,23 @@ def tagging_application(
     weights: Weights = RUNNING_WEIGHTS,
     year: int = DEFAULT_YEAR,
     time_zone: str = UTC,
+    drop_anonymous: bool = False,
+    resend_limit_ms: int | None = None,
     echo: bool = False,
     follow: bool = False,
 ) -> DataFrame:
     """Run the three tagging streams together, and summarise what each has delivered per user.
 
     All lookup tables are loaded before any stream starts, so a broken one fails the application
-    before it writes anything. ``echo`` prints the first rows of each batch under its branch's name.
+    before it writes anything. ``echo`` prints each batch's first rows under its branch's name.
     """
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
     branches = side_by_side(
         spark,
         lambda: UserTagBranch(shop, outputs, year, time_zone, echo),
-        lambda: BehaviorBranch(shop, outputs, weights, echo),
+        lambda: BehaviorBranch(
+            shop, outputs, weights, echo, SNAPSHOT_MS, drop_anonymous, resend_limit_ms
+        ),
         lambda: OrderBranch(shop, outputs, weights, time_zone, echo),
     )
     with Streams(outputs, follow) as streams:

@@ -30,7 +30,7 @@ def height_tag_stream(
     table = outputs.keyed_table("live_height_tags", schema, ["uid"], ["records"])
 
     def fold_in(arrived: DataFrame, batch: int) -> None:
-        stored = table.read(only=arrived).select(*arrived.columns)
+        stored = table.look_up(arrived, before=batch).select(*arrived.columns)
         summaries = heights.combined_summaries(arrived.unionByName(stored))
         table.merge(heights.with_measured_height(summaries), batch)
 

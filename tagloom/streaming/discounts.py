@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom.plans import discounts
+from tagloom.session import side_by_side
 from tagloom.sources.inputs import Source, read_stream
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.streaming.runner import Streams, each_batch
@@ -31,11 +32,13 @@ def discount_stream(
 
     def price(lines: DataFrame, batch: int) -> None:
         orders, new_rules = discounts.valid_orders(lines), discounts.valid_rules(lines)
-        rules = new_rules.unionByName(rule_table.read(only=orders))
-        # Orders are stored first, so a retry never prices them after their rules were replaced.
-        priced.write(batch, discounts.priced_orders(orders, rules))
-        rule_table.merge(new_rules, batch)
-        quarantine.write(batch, discounts.invalid_lines(lines))
+        rules = new_rules.unionByName(rule_table.look_up(orders, before=batch))
+        side_by_side(
+            spark,
+            lambda: priced.write(batch, discounts.priced_orders(orders, rules)),
+            lambda: rule_table.merge(new_rules, batch),
+            lambda: quarantine.write(batch, discounts.invalid_lines(lines)),
+        )
 
     with Streams(outputs, follow) as streams:
         streams.start("discounts", each_batch(stream, price))

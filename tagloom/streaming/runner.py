@@ -30,8 +30,8 @@ _CLUSTER_STATE = {
 class Streams:
     """Queries that run side by side. Leaving the ``with`` block waits for all of them.
 
-    If one fails, the others are stopped and its error is raised. Each micro-batch that read rows
-    is recorded in the run log, with the messages that it skipped or dropped as late.
+    If one fails, the others are stopped and its error is raised. Each micro-batch is recorded in
+    the run log, with the messages that it skipped or dropped as late.
     """
 
     def __init__(self, outputs: Outputs, follow: bool = False):
@@ -73,7 +73,8 @@ class Streams:
         query = self._queries[name]
         finished = query.awaitTermination(_POLL_SECONDS)
         for progress in query.recentProgress:
-            if progress.numInputRows and progress.batchId > self._logged.get(name, -1):
+            has_run = "addBatch" in progress.durationMs
+            if has_run and progress.batchId > self._logged.get(name, -1):
                 self._logged[name] = progress.batchId
                 self.outputs.log(
                     name,

@@ -18,7 +18,7 @@ from tagloom.streaming.runner import Streams, each_batch, skipping_faults
 
 
 class BehaviorBranch:
-    """Keeps every visitor's profile in Spark's state, and publishes those that changed each period."""
+    """Keeps every visitor's profile in Spark's state, and publishes each period's changes."""
 
     name = "behavior_scores"
 
@@ -30,13 +30,13 @@ class BehaviorBranch:
         echo: bool,
         period_ms: int = behavior.SNAPSHOT_MS,
         drop_anonymous: bool = False,
+        resend_limit_ms: int | None = None,
     ):
         sends = skipping_faults(page_log.screened_sends(shop.stream("page_log")), "page_log")
         if drop_anonymous:
             sends = sends.where(f"uid != '{ANONYMOUS_UID}'")
-        profiles = behavior.live_profiles(
-            page_log.distinct_events(sends), broadcast_if_small(shop.intents), period_ms
-        )
+        events = page_log.first_sends(sends, resend_limit_ms)
+        profiles = behavior.live_profiles(events, broadcast_if_small(shop.intents), period_ms)
         self._snapshots = behavior.scored_profiles(profiles, weights)
         self._topic = outputs.topic(self.name)
         self._period_ms = period_ms
@@ -66,15 +66,19 @@ def behavior_scores_stream(
     weights: Weights = RUNNING_WEIGHTS,
     period_ms: int = behavior.SNAPSHOT_MS,
     drop_anonymous: bool = False,
+    resend_limit_ms: int | None = None,
     echo: bool = False,
     follow: bool = False,
 ) -> DataFrame:
     """Publish each active visitor's cumulative profile and twelve age scores every two minutes.
 
-    A resent event counts once however late it comes, so the state remembers every event.
+    A resent event counts once however late it comes, so the state remembers every event unless
+    ``resend_limit_ms`` says how long after the first send a copy can still arrive.
     """
     outputs = Outputs.of(spark, target)
-    branch = BehaviorBranch(Shop(spark, source), outputs, weights, echo, period_ms, drop_anonymous)
+    branch = BehaviorBranch(
+        Shop(spark, source), outputs, weights, echo, period_ms, drop_anonymous, resend_limit_ms
+    )
     with Streams(outputs, follow) as streams:
         branch.start(streams)
     return branch.published()

@@ -17,18 +17,20 @@ CATEGORIES = ["个护化妆", "手机", "厨具", "母婴", "珠宝", "图书、
 TERMS = ["口红", "口红 ", "耳机", "a,b", "Pan", "pan", "😊", "ｚ", "true", "{x", ""]
 UNREADABLE = [None, "", "  ", "\t", "null", "7", "[]", '[{"ts":1}]', "{oops", '{"ts":1} x', "{}{}"]
 WRONG_TYPES = [None, True, [1], {"id": 1}, "", "seven", 1.5, " 7", "+7"]
+AMOUNTS = ["999.99", "1000", 1000.005, "3999.995", 4000, 12345678.9, " 5 ", "1e3", None]
+RARE_SYSTEMS = ["iOS 17.4", "ios", " x"]
 OFFSETS = [0, 0, 1, -1, 2999, 3000, 20000, 2 * MINUTE_MS, 2 * MINUTE_MS + 1, -2 * MINUTE_MS]
 OFFSETS += [30 * MINUTE_MS, 30 * MINUTE_MS + 1, HOUR_MS - 1, HOUR_MS, 2 * HOUR_MS]
 
 
 class _Dirt(Random):
     def moment(self) -> int:
-        day = self.choice([START_MS - 9 * DAY_MS, START_MS, START_MS + DAY_MS, END_MS - DAY_MS, END_MS])
-        return day + self.choice(OFFSETS)
+        return START_MS + self.choice([-9, 0, 1, 29, 30]) * DAY_MS + self.choice(OFFSETS)
 
     def timestamp(self) -> datetime | None:
-        millis = self.moment() if self.random() < 0.5 else self.randrange(START_MS - 14 * DAY_MS, END_MS)
-        exact = datetime(1970, 1, 1) + timedelta(milliseconds=millis, microseconds=self.choice([0, 7]))
+        earliest = START_MS - 14 * DAY_MS
+        millis = self.moment() if self.random() < 0.5 else self.randrange(earliest, END_MS)
+        exact = datetime(1970, 1, 1) + timedelta(microseconds=1000 * millis + self.choice([0, 7]))
         return self.mostly(exact, [None])
 
     def user(self) -> int:
@@ -49,7 +51,8 @@ class _Dirt(Random):
     def text(self, message: dict) -> str | None:
         entries = list(self.spoil(message).items())
         self.shuffle(entries)
-        text = json.dumps(dict(entries), ensure_ascii=self.random() < 0.5, indent=self.mostly(None, [1]))
+        style = {"ensure_ascii": self.random() < 0.5, "indent": self.mostly(None, [1])}
+        text = json.dumps(dict(entries), **style)
         escaped = text.replace("_", "\\u005f")
         return self.mostly(text, [escaped, text[: len(text) // 2], text[:-1], *UNREADABLE])
 
@@ -66,7 +69,7 @@ class _Dirt(Random):
 
 
 def _image(dirt: _Dirt, table: str | None) -> dict:
-    money = dirt.choice(["999.99", "1000", 1000.005, "3999.995", 4000, 12345678.9, " 5 ", "1e3", None])
+    money = dirt.choice(AMOUNTS)
     order = 1 if dirt.random() < 0.2 else dirt.randrange(60)
     gender = dirt.choice(["M", "F", "F", "f", "", None])
     if table == "user_info":
@@ -77,11 +80,18 @@ def _image(dirt: _Dirt, table: str | None) -> dict:
     if table == "order_info":
         amounts = {"original_total_amount": "1.005", "total_amount": money}
         created = dirt.moment() + dirt.randrange(24) * HOUR_MS
-        return {"id": order, "user_id": dirt.user(), "create_time": created, "province_id": 3, **amounts}
+        ids = {"id": order, "user_id": dirt.user()}
+        return {**ids, "create_time": created, "province_id": 3, **amounts}
     if table == "order_detail":
-        amounts = {"order_price": "-0.005", "split_total_amount": money, "split_coupon_amount": None}
-        detail = 1 if dirt.random() < 0.3 else dirt.randrange(200)
-        return {"id": detail, "order_id": order, "sku_id": dirt.randrange(32), "sku_num": 2, **amounts}
+        return {
+            "id": 1 if dirt.random() < 0.3 else dirt.randrange(200),
+            "order_id": order,
+            "sku_id": dirt.randrange(32),
+            "sku_num": 2,
+            "order_price": "-0.005",
+            "split_total_amount": money,
+            "split_coupon_amount": None,
+        }
     return {
         "uid": dirt.user(),
         "gender": gender,
@@ -93,7 +103,7 @@ def _image(dirt: _Dirt, table: str | None) -> dict:
 
 
 def _change(dirt: _Dirt) -> dict:
-    tables = ["user_info", "user_info_sup_msg", "order_info", "order_info", "order_detail", "order_detail"]
+    tables = ["user_info", "user_info_sup_msg", *["order_info"] * 2, *["order_detail"] * 2]
     table = dirt.mostly(dirt.choice(tables), ["parcel_info", "USER_INFO", "包裹/x", "", None])
     source = dirt.spoil({"db": dirt.mostly("shop", ["other"]), "table": table})
     envelope = {"source": source, "ts_ms": dirt.moment()}
@@ -111,7 +121,7 @@ def _page_view(dirt: _Dirt) -> dict:
         "uid": dirt.choice([user, user, user, None, dirt.mostly(None, ["", "-1", "007", "guest"])]),
         "mid": dirt.mostly(f"m{user // 2 + dirt.mostly(0, [1])}", ["", "kiosk", "kiosk"]),
         "sid": dirt.randrange(3),
-        "os": dirt.choice(["Android 13", "Android", dirt.mostly("Android 9", ["iOS 17.4", "ios", " x"])]),
+        "os": dirt.choice(["Android 13", "Android", dirt.mostly("Android 9", RARE_SYSTEMS)]),
         "ch": dirt.choice(["web", "", None]),
         "md": dirt.mostly("Model 1", ["模型", "😊", "ｚ"]),
         "ba": "Maker",
@@ -141,16 +151,19 @@ def _actions(dirt: _Dirt) -> list[tuple]:
         kind = dirt.mostly(dirt.choice(kinds), ["VIEW", None])
         rows.append((dirt.mostly(user, [None]), kind, 1, category, dirt.timestamp()))
     noon = datetime(2025, 5, 1, 12)
-    for user, minute, count in [(2, 0, 21), (3, 0, 20), (4, 0, 4), (4, 2, 20), (5, 0, 4), (5, 3, 21)]:
+    bursts = [(2, 0, 21), (3, 0, 20), (4, 0, 4), (4, 2, 20), (5, 0, 4), (5, 3, 21)]
+    for user, minute, count in bursts:
         rows += [(user, "cart", 1, "手机", noon + timedelta(minutes=minute))] * count
     rows.append((3, "VIEW", 1, "手机", noon))
     return dirt.with_copies([(number, *row) for number, row in enumerate(rows)])
 
 
 def _measurement(dirt: _Dirt) -> tuple:
-    heights = [("170", None), ("160", "CM "), ("1.65", "m"), ("180", ""), ("50", "in"), ("170", "cm")]
-    heights += [("111", "cm"), ("170.5", "cm"), ("250", "cm"), ("99", "cm"), ("6", "ft"), ("NaN", "x")]
-    weights = [("60.5", None), ("60", "斤"), ("150", "LB"), ("200001", "g"), ("约60", "kg"), ("9", "st")]
+    heights = [("170", None), ("160", "CM "), ("1.65", "m"), ("180", ""), ("50", "in")]
+    heights += [("170", "cm"), ("111", "cm"), ("170.5", "cm"), ("250", "cm"), ("99", "cm")]
+    heights += [("6", "ft"), ("NaN", "x")]
+    weights = [("60.5", None), ("60", "斤"), ("150", "LB"), ("200001", "g")]
+    weights += [("约60", "kg"), ("9", "st")]
     kind, (value, unit) = dirt.choice(
         [
             ("height", dirt.choice(heights)),
@@ -177,7 +190,9 @@ def _dimensions(dirt: _Dirt) -> Tables:
     intents = ["时尚与潮流", "科技与数码", "性价比", "家庭与育儿", "unlisted", "", None]
     return {
         "base_category1": level1,
-        "base_category2": [(i, dirt.mostly("b2", [None]), dirt.mostly(i % 10, [None, 99])) for i in range(20)],
+        "base_category2": [
+            (i, dirt.mostly("b2", [None]), dirt.mostly(i % 10, [None, 99])) for i in range(20)
+        ],
         "base_category3": [(i, dirt.choice([*TERMS, None]), dirt.randrange(22)) for i in range(24)],
         "base_trademark": list(enumerate(brands)),
         "spu_info": [(i, dirt.mostly(i, [None]), dirt.mostly(i % 9, [None])) for i in range(27)],

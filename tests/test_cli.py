@@ -12,7 +12,8 @@ from tests.support import change, feed_rows, run_log, values_of, write_tables
 
 
 def parse(job, *options, source="in", target="out"):
-    return cli.build_parser().parse_args([job, f"--source={source}", f"--target={target}", *options])
+    arguments = [job, f"--source={source}", f"--target={target}", *options]
+    return cli.build_parser().parse_args(arguments)
 
 
 def test_every_job_has_help(capsys):

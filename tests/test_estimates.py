@@ -1,5 +1,7 @@
 """The sketch-based jobs stay within their error bounds of the exact answers."""
 
+from itertools import combinations
+
 import pytest
 
 from tagloom import catalog
@@ -42,7 +44,7 @@ def test_audience_overlap(spark, folder):
     )
     buyers = {row["category"]: set(row["buyers"]) for row in rows}
     found = jobs.approx_audience_overlap(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    assert sorted(row[:2] for row in found) == list(combinations(sorted(buyers), 2))
     for a, b, either, both in found:
         union = len(buyers[a] | buyers[b])
         assert is_near(either, union, union) and is_near(both, len(buyers[a] & buyers[b]), union)
@@ -73,7 +75,8 @@ def test_body_percentiles(spark, folder):
 
 def assert_frequent_terms(found, exact):
     total = sum(exact.values())
-    assert {term for term, count in exact.items() if count >= 0.005 * total} <= {r[0] for r in found}
+    frequent = {term for term, count in exact.items() if count >= 0.005 * total}
+    assert frequent <= {row.term for row in found}
     for term, searches, total_searches in found:
         assert total_searches == total and exact[term] >= 0.004 * total
         assert abs(searches - exact[term]) <= 0.001 * total

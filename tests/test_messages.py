@@ -35,17 +35,16 @@ def is_one_json_object(message: str) -> bool:
 
 def test_readable_agrees_with_a_strict_parser_on_damaged_messages(spark):
     intact = '{"common":{"os":"a\\"b","n":-1.5e3},"page":{"item":[1,{"x":null}]},"ts":17,"z":"y"}'
-    random = Random(0)
+    random, noise = Random(0), [*'{}[]",:\\\' \t0x', "", "NaN"]
     damaged = [intact[:end] for end in range(len(intact))]
     for _ in range(20_000):
         characters = list(intact)
         for _ in range(random.randint(1, 3)):
             at = random.randrange(len(characters) + 1)
-            characters[at : at + random.randrange(3)] = random.choice([*'{}[]",:\\\' \t0x', "", "NaN"])
+            characters[at : at + random.randrange(3)] = random.choice(noise)
         damaged.append("".join(characters))
-    parsed = parse_messages(
-        inline_messages(spark, damaged), common=entries("common"), item=text("page.item"), ts=long("ts")
-    )
+    fields = {"common": entries("common"), "item": text("page.item"), "ts": long("ts")}
+    parsed = parse_messages(inline_messages(spark, damaged), **fields)
     wrong = [row.value for row in parsed.collect() if row.readable != is_one_json_object(row.value)]
     assert wrong == []
 
@@ -95,4 +94,5 @@ def test_user_records_are_screened_with_a_reason(spark):
         ],
     )
     faults = [None, None, "no_key", "bad_birthday", "no_source", "unreadable"]
-    assert values_of(users.screened_users(feed).select("seq", "fault")) == list(enumerate(faults, 1))
+    screened = users.screened_users(feed).select("seq", "fault")
+    assert values_of(screened) == list(enumerate(faults, 1))

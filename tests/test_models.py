@@ -44,7 +44,7 @@ def test_age_band_is_learned_well_above_the_commonest_band(spark, data_dir):
 
 def test_held_out_labels_and_repeated_rows_do_not_move_predictions(spark, awkward_dir):
     def chances(actions, held_out_label):
-        label = f"CASE WHEN id % 5 = 0 THEN '{held_out_label}' WHEN id % 3 = 0 THEN 'F' ELSE 'M' END"
+        label = f"IF(id % 5 = 0, '{held_out_label}', IF(id % 3 = 0, 'F', 'M'))"
         _, users = learn_labels(actions, spark.range(40).selectExpr("id AS uid", f"{label} label"))
         return dict(users.select("uid", chance_of("F", 0.5)).collect())
 
@@ -70,7 +70,7 @@ def test_hidden_buyers_outrank_other_users(spark, data_dir, tmp_path):
     ranked = models.lookalike_audience(spark, data_dir / "sf0.1", tmp_path).collect()
     ranked.sort(key=lambda row: (-row.score, row.uid))
     tenth = -(-len(ranked) // 10)
-    assert [(r.place, r.selected) for r in ranked] == [(n + 1, n < tenth) for n in range(len(ranked))]
+    assert all((row.place, row.selected) == (n + 1, n < tenth) for n, row in enumerate(ranked))
     assert spark.read.parquet(str(tmp_path / "lookalikes")).count() == tenth
     hidden = np.array([row.score for row in ranked if row.hidden_buyer])
     others = np.array([row.score for row in ranked if not row.hidden_buyer])
@@ -79,10 +79,12 @@ def test_hidden_buyers_outrank_other_users(spark, data_dir, tmp_path):
 
 def test_taste_clusters_are_tight_exactly_measured_and_repeatable(spark, data_dir):
     folder = data_dir / "sf0.01"
-    uids, actions, clusters, distances = zip(*values_of(models.taste_clusters(spark, folder)), strict=True)
+    users = values_of(models.taste_clusters(spark, folder))
+    uids, actions, clusters, distances = zip(*users, strict=True)
     rows = run_sql(
         folder,
-        """PIVOT (SELECT DISTINCT * FROM user_actions WHERE uid IS NOT NULL AND category IS NOT NULL)
+        """PIVOT (SELECT DISTINCT * FROM user_actions
+                  WHERE uid IS NOT NULL AND category IS NOT NULL)
            ON category USING count(*) GROUP BY uid ORDER BY uid""",
     )
     assert uids == tuple(row.pop("uid") for row in rows)

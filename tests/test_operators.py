@@ -7,14 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.operators import joins, timeline
 from tagloom.operators.broadcasts import broadcast_if_files_small, broadcast_if_small
 from tagloom.operators.compare import count_on_both_sides, snapshot_changes
 from tagloom.operators.graphs import connected_components
-from tagloom.operators.joins import as_of_join, interval_join
+from tagloom.operators.joins import as_of_join, interval_join, latest_with_partner
 from tagloom.operators.monotonic import RepeatRule, dedupe_monotonic
 from tagloom.operators.statistics import exact_median, smallest, with_position
 from tagloom.operators.timeline import Distinct, Gathered, Greatest, Nearest, Timeline, Total
 from tagloom.operators.validation import ValidationError, validate
+from tagloom.session import materialize_all
 from tests.support import frame, values_of
 
 RULE = RepeatRule(key="k", time="t", ties=["n"], version="v", ttl_ms=10)
@@ -38,7 +40,8 @@ def by_key(rows: list[tuple]) -> list[list[tuple]]:
 
 
 @pytest.mark.parametrize("min_slice_rows", [3, 10_000])
-def test_running_aggregates_do_not_depend_on_the_slices(spark, min_slice_rows):
+def test_running_aggregates_do_not_depend_on_the_slices(spark, monkeypatch, min_slice_rows):
+    monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", min_slice_rows)
     rows = skewed_rows(seed=1, count=400, times=30, values=[None] * 30 + list(range(-5, 20)))
     expected = {}
     for group in by_key(rows):
@@ -54,7 +57,7 @@ def test_running_aggregates_do_not_depend_on_the_slices(spark, min_slice_rows):
                 sorted(set(so_far)),
                 sorted(so_far),
             )
-    result = Timeline.of(frame(spark, rows, ROWS), ["k"], ["t", "n"], min_slice_rows).running(
+    result = Timeline.of(frame(spark, rows, ROWS), ["k"], ["t", "n"]).running(
         total=Total("v"),
         highest=Greatest("v", inclusive=False),
         last=Nearest("v"),
@@ -75,8 +78,8 @@ def test_a_hot_key_is_cut_even_if_all_its_rows_share_one_time(spark):
 
 @pytest.mark.usefixtures("tiny_limits")
 def test_positions_without_a_key_run_over_all_rows(spark):
-    rows = spark.range(200).selectExpr("-id AS x")
-    assert values_of(with_position(rows, [], ["x"], "place")) == [(x - 200, x) for x in range(1, 201)]
+    placed = with_position(spark.range(200).selectExpr("-id AS x"), [], ["x"], "place")
+    assert values_of(placed) == [(x - 200, x) for x in range(1, 201)]
 
 
 def kept_by_walking(rows: list[tuple]) -> list[int]:
@@ -110,15 +113,36 @@ def test_crowded_keys_are_decided_like_walked_ones(spark, max_walked_rows):
     assert sorted(row.n for row in kept.collect()) == kept_by_walking(rows)
 
 
-def test_interval_join_finds_each_pair_once_bounds_included(spark):
+@pytest.mark.parametrize("pairs_per_salt", [10, 50_000])
+def test_interval_join_finds_each_pair_once_bounds_included(spark, monkeypatch, pairs_per_salt):
+    monkeypatch.setattr(joins, "PAIRS_PER_SALT", pairs_per_salt)
     times = [*range(-60, 60), -(2**63), 2**63 - 1]
     left = frame(spark, [(key, t) for key in (1, None) for t in times], "k int, a bigint")
     pairs = interval_join(left, left.toDF("k", "b"), "k", ("a", "b"), within_ms=3)
     assert values_of(pairs) == sorted((1, a, b) for a in times for b in times if abs(a - b) <= 3)
 
 
+def test_the_pairs_of_one_burst_are_spread_over_all_tasks(spark):
+    left = spark.range(2000).selectExpr("1 AS k", "0L AS a", "id AS n")
+    right = spark.range(500).selectExpr("1 AS k", "0L AS b")
+    pairs = interval_join(*materialize_all(left, right), "k", ("a", "b"), within_ms=3)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 500_000
+
+
+def test_latest_with_partner_equals_reducing_all_pairs(spark):
+    random = Random(3)
+    left = [(key, random.randrange(-40, 40), n) for key in range(200) for n in range(4)]
+    right = [(key, random.randrange(-9, 9) + key % 40) for key in range(200) for _ in range(6)]
+    paired = [row for row in left for key, b in right if key == row[0] and abs(row[1] - b) <= 5]
+    expected = list({row[0]: row for row in sorted(paired)}.values())
+    sides = frame(spark, left, "k int, a bigint, n int"), frame(spark, right, "k int, b bigint")
+    assert values_of(latest_with_partner(*sides, "k", ("a", "b"), 5, tie="n")) == expected
+
+
 def test_as_of_join_takes_the_last_version_at_or_before_each_fact(spark):
-    versions = frame(spark, [("a", 5, 1, 10), ("a", 5, 2, 20), ("a", 9, 3, 30), (None, 0, 4, 0)], ROWS)
+    rows = [("a", 5, 1, 10), ("a", 5, 2, 20), ("a", 9, 3, 30), (None, 0, 4, 0)]
+    versions = frame(spark, rows, ROWS)
     facts = frame(spark, [("a", 4), ("a", 5), ("a", 8), ("b", 9), (None, 9)], "k string, t bigint")
     matched = as_of_join(facts, versions, "k", "t", ["n"], "version").select("k", "t", "version.v")
     expected = [(None, 9, None), ("a", 4, None), ("a", 5, 20), ("a", 8, 20), ("b", 9, None)]
@@ -126,10 +150,11 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_fact(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain, star = range(600), range(1000, 1200)
-    edges = [(n, n + 1) for n in chain[:-1]] + [(n, 1000) for n in star] + [(-1, -2), (-2, -1)]
+    chain, star = range(50_000), range(60_000, 60_200)
+    edges = [(n, n + 1) for n in chain[:-1]] + [(n, star[0]) for n in star] + [(-1, -2), (-2, -1)]
     members = defaultdict(list)
-    for node, component in values_of(connected_components(frame(spark, edges, "a bigint, b bigint"))):
+    labels = connected_components(frame(spark, edges, "a bigint, b bigint"))
+    for node, component in values_of(labels):
         members[component].append(node)
     assert sorted(members.values()) == [[-2, -1], list(chain), list(star)]
 

@@ -45,10 +45,11 @@ def test_a_backfill_keeps_rejected_messages_with_their_fault(spark, tmp_path):
         keyless,
     ]
     source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(feed)})
-    lines = orders.order_scores_backfill(
-        spark, source, tmp_path, time_zone="Asia/Shanghai", weights={**RUNNING_WEIGHTS, "price": 0.5}
-    )
-    assert values_of(lines.select("pay_time_slot", "amount_50", "tname_50")) == [("早晨", 0.3, None)]
+    weights = {**RUNNING_WEIGHTS, "price": 0.5}
+    (line,) = orders.order_scores_backfill(
+        spark, source, tmp_path, time_zone="Asia/Shanghai", weights=weights
+    ).collect()
+    assert (line.pay_time_slot, line.amount_50, line.tname_50) == ("早晨", 0.3, None)
     rejected = stored(spark, tmp_path / "order_records" / "outcome=rejected")
     assert values_of(rejected.select("seq", "fault", "value")) == [(3, "no_key", keyless)]
 
@@ -96,7 +97,7 @@ def test_the_tag_table_does_not_depend_on_where_loads_are_cut(spark, awkward_dir
     assert_same_rows(rows_of(table), stated_rows(awkward_dir, "tag_table_upsert"))
 
 
-def test_publishing_again_adds_nothing_and_oversized_messages_stay_out(spark, awkward_dir, tmp_path):
+def test_publishing_adds_no_copies_and_no_oversized_messages(spark, awkward_dir, tmp_path):
     sizes = sorted(len(r["value"].encode()) for r in stated_rows(awkward_dir, "tag_table_publish"))
     limit = sizes[len(sizes) // 2]
     for _ in range(2):

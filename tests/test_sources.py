@@ -21,9 +21,9 @@ VERSIONED = "k int, version int, tag string"
 
 
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "﻿", "😊", "null", "\\N"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "😊", "null", "\\N"]
     texts = [None, "x" * 100_000, *map("".join, product(pieces, repeat=3))]
-    rows = frame(spark, [(n, text, text) for n, text in enumerate(texts)], "n int, a string, b string")
+    rows = frame(spark, enumerate(texts), "n int, middle string").selectExpr("*", "middle AS last")
     write_csv(rows, str(tmp_path / "export"))
     assert values_of(read_csv(spark, str(tmp_path / "export"), rows.schema)) == values_of(rows)
 
@@ -115,8 +115,8 @@ def test_the_newest_version_wins_across_snapshots(spark, table):
     for load in [*loads, loads[0]]:
         table.merge(frame(spark, load, VERSIONED))
     assert values_of(table.read()) == [(1, 5, "a"), (2, 2, None), (3, 1, "c")]
-    assert values_of(table.read(only=frame(spark, [(3,), (4,)], "k int"))) == [(3, 1, "c")]
-    assert "late" not in {row.tag for row in table.versions().collect()}
+    assert values_of(table.look_up(frame(spark, [(2,), (4,)], "k int"), before=4)) == [(2, 1, "b")]
+    assert "late" not in {row.tag for row in table.versions(before=6).collect()}
 
 
 def test_an_interrupted_merge_leaves_the_table_readable_and_can_be_repeated(spark, table):

@@ -166,7 +166,7 @@ def test_tags_are_published_as_json_strings_and_skips_are_logged(spark, tmp_path
         **{"login_name": "", "name": "A", "phone": "", "email": "", "gender": "home"},
         **{"age": "35", "age_group": "35-39", "constellation": "双子座", "height_cm": "177.8"},
     }
-    first_batch, late_batch = run_log(tmp_path / "target")
+    first_batch, late_batch = (entry for entry in run_log(tmp_path / "target") if entry["rows"])
     assert first_batch["skipped"]["users"] == {"unreadable": 1, "invalid": 1}
     assert late_batch["late"] == 1
 
@@ -180,6 +180,25 @@ def test_a_late_action_withdraws_an_alert(spark, tmp_path):
         assert values_of(alerts.select("actions", "previous_actions")) == expected
 
 
+def test_a_lateness_limit_empties_the_alert_state(spark, awkward_dir, tmp_path):
+    alerts = activity_burst_stream(spark, awkward_dir, tmp_path, max_lateness_ms=HOUR_MS)
+    assert_same_rows(rows_of(alerts), stated_rows(awkward_dir, "activity_burst_stream"))
+    first, last = (entry["state_rows"] for entry in run_log(tmp_path))
+    assert last < first / 10
+
+
+def test_a_resend_limit_forgets_events_but_keeps_late_ones(spark, tmp_path):
+    def view(seq, hours, ts):
+        message = {"common": {"uid": "1", "os": "iOS"}, "ts": ts}
+        return seq, START_MS + hours * HOUR_MS, None, json.dumps(message)
+
+    parts = [[view(1, 0, 5), view(2, 0, 5), view(3, 9, 4)], [view(4, 9, 4), view(5, 9, 5)]]
+    for part, page_views in zip(parts, [2, 3], strict=True):
+        source = write_tables(tmp_path / "source", {"page_log": part})
+        profiles = behavior_scores_stream(spark, source, tmp_path, resend_limit_ms=HOUR_MS)
+        assert values_of(profiles.select("pv")) == [(page_views,)]
+
+
 def test_the_relay_takes_a_table_pattern_a_start_and_a_batch_size(spark, tmp_path):
     tables = ["user_info", "user_info", "order_info", "my_user_info", None, "user_info_sup_msg"]
     for row in feed_rows(change(table, {}, HOUR_MS) for table in tables):

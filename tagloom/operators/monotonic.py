@@ -96,29 +96,34 @@ def _decide_by_blocks(rows: DataFrame, rule: RepeatRule) -> DataFrame:
         keys=[rule.key, "_block"],
         order=rule.order,
     )
-    handed_over = _last_kept_per_block(blocks, rule).selectExpr(
-        rule.key, "_block + 1 AS _block", f"{rule.state_sql} AS _handed_over"
-    )
-    admitted = (
-        blocks.rows.join(broadcast_if_small(handed_over), [rule.key, "_block"], "left")
-        .where(rule.passes_sql(rule.state_sql, "_handed_over"))
-        .drop("_handed_over")
+    links = materialize(_links_between_peaks(blocks, rule))
+    starts = broadcast_if_small(_certain_peaks(links, rule))
+    # Ending each chain where a certain peak starts another keeps them short.
+    open_links = links.select("node", "next").join(starts.toDF("next"), "next", "left_anti")
+    handed_over = broadcast_if_small(
+        links.join(reachable(starts, open_links), "node", "left_semi").selectExpr(
+            rule.key, "_block + 1 AS _block", f"{rule.state_sql} AS _handed_over"
+        )
     )
+
+    def admit(rows: DataFrame) -> DataFrame:
+        met = rows.join(handed_over, [rule.key, "_block"], "left")
+        return met.where(rule.passes_sql(rule.state_sql, "_handed_over")).drop("_handed_over")
+
     return (
-        Timeline.of(admitted, [rule.key, "_block"], rule.order)
+        blocks.transform(admit)
         .running(_highest=Greatest(rule.version, inclusive=False))
         .rows.where(f"_highest IS NULL OR {rule.version} > _highest")
         .drop("_block", "_highest")
     )
 
 
-def _last_kept_per_block(blocks: Timeline, rule: RepeatRule) -> DataFrame:
-    """The last kept row of every block that keeps any.
+def _links_between_peaks(blocks: Timeline, rule: RepeatRule) -> DataFrame:
+    """For every row that could be the last kept one of its block, the ``next`` such row.
 
-    Only a *peak*, a row that no later version in its block exceeds, can be that row. If a peak is,
-    the next such row is the following block's first peak when that has a greater version, and
-    otherwise the first peak after the time to live. These links form a chain from the key's first
-    peak.
+    Only a *peak*, a row that no later version in its block exceeds, can be a block's last kept
+    row. If it is, the next is the following block's first peak when that has a greater version,
+    and otherwise the first peak after the time to live.
     """
     key, time, version = rule.key, rule.time, rule.version
     peaks = (
@@ -128,18 +133,33 @@ def _last_kept_per_block(blocks: Timeline, rule: RepeatRule) -> DataFrame:
     )
     # Every peak appears once as itself and twice as a probe for the first peak from some moment.
     # The probes' roles sort before 'peak', so that they also find a peak at that very moment.
-    roles = f"""inline(array(
-        struct('peak' AS _role, {time} AS _at),
-        struct('after_ttl' AS _role, try_add({time}, {rule.ttl_ms}) AS _at),
-        struct('next_block' AS _role, try_multiply(_block + 1, {rule.ttl_ms}) AS _at)))"""
+    roles = f"""stack(3,
+        'peak', {time},
+        'after_ttl', try_add({time}, {rule.ttl_ms}),
+        'next_block', try_multiply(_block + 1, {rule.ttl_ms})) AS (_role, _at)"""
     as_peak = F.expr(f"IF(_role = 'peak', struct(node, {version} AS version), NULL)")
     probed = Timeline.of(
         peaks.selectExpr("*", roles).where("_at IS NOT NULL"), [key], ["_at", "_role", "node"]
     ).running(_found=Nearest(as_peak, backward=True))
     following = F.expr(
-        f"coalesce(max(_found.node) FILTER (WHERE _role = 'next_block'"
-        f" AND _found.version > {version}), max(_found.node) FILTER (WHERE _role = 'after_ttl'))"
+        f"""coalesce(
+            max(_found.node) FILTER (WHERE _role = 'next_block' AND _found.version > {version}),
+            max(_found.node) FILTER (WHERE _role = 'after_ttl'))"""
+    )
+    return probed.rows.groupBy(*peaks.columns).agg(following.alias("next"))
+
+
+def _certain_peaks(peaks: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The peaks that end their block whatever came before.
+
+    They are the first peaks of blocks that follow an empty block or one of lower versions.
+    """
+    # A key has one row per block here, so this window is as small as the calendar.
+    block_before = Window.partitionBy(rule.key).orderBy("_block").rangeBetween(-1, -1)
+    return (
+        peaks.groupBy(rule.key, "_block")
+        .agg(F.min("node").alias("node"), F.max(rule.version).alias("_highest"))
+        .withColumn("_before", F.max("_highest").over(block_before))
+        .where("_before IS NULL OR _highest > _before")
+        .select("node")
     )
-    links = materialize(probed.rows.groupBy(*peaks.columns).agg(following.alias("next")))
-    starts = links.groupBy(key).agg(F.min("node").alias("node")).select("node")
-    return links.join(reachable(starts, links.select("node", "next")), "node", "left_semi")

@@ -9,7 +9,7 @@ the few keys that span a cut get the totals of their other slices joined in::
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -173,9 +173,9 @@ class Timeline:
         """The rows with the running columns added so far."""
         return self.sliced.drop("_slice")
 
-    def where(self, condition: Column | str) -> "Timeline":
-        """The timeline of the rows that meet a condition, with the same slices."""
-        return replace(self, sliced=self.sliced.where(condition))
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """The timeline after a step that filters the rows or adds columns, with the same slices."""
+        return replace(self, sliced=step(self.sliced))
 
     def running(self, **measures: Running) -> "Timeline":
         """Add one column per measure, replacing any column of the same name."""

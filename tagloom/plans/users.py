@@ -106,7 +106,7 @@ def user_versions(changes: DataFrame) -> DataFrame:
     turns = (
         Timeline.of(changes.drop(*_USER_TEXTS), ["uid"], ["ts_ms", "seq"])
         .running(previous=Nearest(F.expr(state), inclusive=False))
-        .where(f"previous IS DISTINCT FROM {state}")
+        .transform(lambda rows: rows.where(f"previous IS DISTINCT FROM {state}"))
         .running(valid_to=Nearest("ts_ms", inclusive=False, backward=True))
     )
     return turns.rows.where("NOT is_delete").selectExpr(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tagloom.operators import monotonic, timeline
+from tagloom.operators import joins, monotonic, timeline
 from tagloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Tests run each piece of code too briefly for the JVM's slower compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -44,3 +46,4 @@ def tiny_limits(monkeypatch):
     """Make a few dozen rows count as a hot key, so that small inputs take the paths for skew."""
     monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(monotonic, "MAX_WALKED_ROWS", 20)
+    monkeypatch.setattr(joins, "PAIRS_PER_SALT", 10)

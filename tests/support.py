@@ -2,20 +2,34 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tagloom import catalog
+from tagloom.session import side_by_side
 from tagloom.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, Sequence[tuple]]
 
 
+def in_groups(names: Sequence[str], size: int = 4) -> list:
+    """Test parameters of a few job names each. Small jobs mostly wait, so they share a test."""
+    groups = (names[start : start + size] for start in range(0, len(names), size))
+    return [pytest.param(group, id="+".join(group)) for group in groups]
+
+
+def check_jobs(spark, check: Callable, folder: Path, names: Sequence[str]) -> None:
+    """Run ``check(spark, folder, name)`` for several jobs at once."""
+    side_by_side(spark, *(partial(check, spark, folder, name) for name in names))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table with the columns of a SQL schema."""
     with duckdb.connect() as connection:

@@ -3,7 +3,7 @@
 import pytest
 
 from tagloom import catalog
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, check_jobs, in_groups, rows_of, stated_rows
 
 EXACT_JOBS = sorted(filter(catalog.has_sql, catalog.jobs()))
 
@@ -11,19 +11,21 @@ EXACT_JOBS = sorted(filter(catalog.has_sql, catalog.jobs()))
 JSON_COLUMNS = {"tag_table_publish": "value", "cdc_table_mirror": "image"}
 
 # Jobs that take another path once a key is hot.
-ORDER_DEPENDENT_JOBS = [
+SKEW_AWARE_JOBS = [
     "anonymous_attribution",
     "behavior_scores_backfill",
     "birthday_edit_monitor",
     "discount_reprice_latest",
     "discount_stream",
     "late_message_audit",
+    "order_detail_pairs",
     "order_join_loss_audit",
     "order_lines_user_as_of",
     "running_user_profile",
     "schema_change_log",
     "segment_spending",
     "user_join_loss_audit",
+    "user_tags_backfill",
     "user_version_history",
 ]
 
@@ -35,17 +37,17 @@ def assert_job_matches_sql(spark, folder, name):
     assert_same_rows(actual, expected, JSON_COLUMNS.get(name))
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_data(spark, data_dir, name):
-    assert_job_matches_sql(spark, data_dir / "sf0.01", name)
+@pytest.mark.parametrize("names", in_groups(EXACT_JOBS))
+def test_on_sample_data(spark, data_dir, names):
+    check_jobs(spark, assert_job_matches_sql, data_dir / "sf0.01", names)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_job_matches_sql(spark, awkward_dir, name)
+@pytest.mark.parametrize("names", in_groups(EXACT_JOBS))
+def test_on_awkward_data(spark, awkward_dir, names):
+    check_jobs(spark, assert_job_matches_sql, awkward_dir, names)
 
 
 @pytest.mark.usefixtures("tiny_limits")
-@pytest.mark.parametrize("name", ORDER_DEPENDENT_JOBS)
-def test_with_hot_keys_cut_into_slices(spark, awkward_dir, name):
-    assert_job_matches_sql(spark, awkward_dir, name)
+@pytest.mark.parametrize("names", in_groups(SKEW_AWARE_JOBS))
+def test_on_the_paths_for_hot_keys(spark, awkward_dir, names):
+    check_jobs(spark, assert_job_matches_sql, awkward_dir, names)

@@ -27,6 +27,9 @@ from tagloom.sources.inputs import Inputs
 from tagloom.sources.outputs import Outputs
 from tagloom.sources.topics import KafkaTopic
 
+# A scheduled run that fell back on a fixed date would publish stale tags without any sign of it.
+_REQUIRED_OPTIONS = ("run_date", "first_run_date", "last_run_date", "year")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
@@ -49,56 +52,76 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_common_options(command)
         for parameter in _options_of(job):
-            flag = f"--{parameter.name.replace('_', '-')}"
-            if parameter.annotation is bool:
-                command.add_argument(flag, action="store_true")
-            else:
-                convert = partial(_from_text, parameter.annotation)
-                command.add_argument(
-                    flag, type=convert, default=parameter.default, help="default: %(default)s"
-                )
+            _add_job_option(command, parameter)
     return parser
 
 
 def run(spark: SparkSession, parsed: argparse.Namespace) -> DataFrame:
     """Run a parsed command. A job without outputs of its own has its result stored by name."""
     job = catalog.jobs()[parsed.job]
+    inputs, outputs = _connect(spark, parsed)
+    if parsed.append_to and inputs.database is None:
+        raise ValueError("--append-to needs a database in --connections")
+    options = {parameter.name: getattr(parsed, parameter.name) for parameter in _options_of(job)}
+    if "target" in inspect.signature(job).parameters:
+        result = job(spark, inputs, outputs, **options)
+    else:
+        result = outputs.write(f"results/{parsed.job}", job(spark, inputs, **options))
+    if parsed.append_to:
+        inputs.database.append(result, parsed.append_to)
+    outputs.log(parsed.job, finished=True, options=options)
+    if parsed.show:
+        print_rows(result, parsed.job, parsed.show)
+    return result
+
+
+def _connect(spark: SparkSession, parsed: argparse.Namespace) -> tuple[Inputs, Outputs]:
     connections = json.loads(parsed.connections.read_text()) if parsed.connections else {}
     kafka = connections.get("kafka", {})
+    kafka_options = kafka.get("options", {})
+    since = {"cdc_feed": parsed.feed_since, "page_log": parsed.log_since}
     inputs = Inputs(
         parsed.source,
         database=Database(**connections["database"]) if "database" in connections else None,
         topics={
-            table: KafkaTopic(kafka["servers"], topic, options=kafka.get("options", {}))
+            table: KafkaTopic(kafka["servers"], topic, options=kafka_options)
             for table, topic in kafka.get("read", {}).items()
         },
+        archive=parsed.archive,
+        since={topic: day for topic, day in since.items() if day},
         birthdays=BirthdayFormat(parsed.birthdays_in_days, parsed.birthdays_before_1970),
         files_per_batch=parsed.files_per_batch,
     )
     servers = kafka["servers"] if kafka.get("write") else None
-    outputs = Outputs(spark, parsed.target, servers, kafka.get("options", {}))
-    options = {parameter.name: getattr(parsed, parameter.name) for parameter in _options_of(job)}
-    if "target" in inspect.signature(job).parameters:
-        result = job(spark, inputs, outputs, **options)
-    else:
-        result = outputs.write(f"results/{parsed.job}", job(spark, inputs, **options))
-    outputs.log(parsed.job, finished=True, options=options)
-    if parsed.show:
-        print_rows(result, parsed.job, parsed.show)
-    return result
+    return inputs, Outputs(spark, parsed.target, servers, kafka_options)
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
-    add = command.add_argument
+    add = command.add_argument_group("inputs and outputs").add_argument
     add("--source", required=True, help="the folder of input tables")
     add("--target", required=True, help="the folder for outputs, progress and the run log")
     add("--connections", type=Path, help="a JSON file with database and Kafka settings")
+    add("--archive", help="read the two JSON topics from this archive (batch jobs)")
+    add("--feed-since", type=date.fromisoformat, help="skip earlier change messages (batch jobs)")
+    add("--log-since", type=date.fromisoformat, help="skip earlier log messages (batch jobs)")
+    add("--files-per-batch", type=int, help="how many input files to take at a time (streams)")
     add("--birthdays-in-days", action="store_true", help="the feed states birthdays in epoch days")
     add("--birthdays-before-1970", action="store_true", help="accept negative birthdays")
-    add("--files-per-batch", type=int, help="how many input files a stream takes at a time")
+    add("--append-to", metavar="TABLE", help="also append the result to this database table")
     add("--show", type=int, metavar="ROWS", help="print this many rows of the result")
 
 
+def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    add = partial(command.add_argument, f"--{parameter.name.replace('_', '-')}")
+    convert = partial(_from_text, parameter.annotation)
+    if parameter.annotation is bool:
+        add(action="store_true")
+    elif parameter.name in _REQUIRED_OPTIONS:
+        add(type=convert, required=True)
+    else:
+        add(type=convert, default=parameter.default, help="default: %(default)s")
+
+
 def _options_of(job: catalog.Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
@@ -107,9 +130,12 @@ def _options_of(job: catalog.Job) -> list[inspect.Parameter]:
 def _from_text(kind: Any, text: str) -> Any:
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
-    if kind is date:
-        return date.fromisoformat(text)
-    return kind(text) if kind in (int, float, str) else _from_json(kind, json.loads(text))
+    try:
+        if kind is date:
+            return date.fromisoformat(text)
+        return kind(text) if kind in (int, float, str) else _from_json(kind, json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _from_json(kind: Any, value: Any) -> Any:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.broadcasts import broadcast_if_files_small
+from tagloom.operators.broadcasts import as_lookup
 from tagloom.operators.validation import validate
 from tagloom.periods import DEFAULT_RUN_DATE
 from tagloom.plans import age, profiles
@@ -36,7 +36,7 @@ def search_age_scores(
     """Score each user for the six age bands by the intent of their searches in the last 30 days."""
     shop = Shop(spark, source, run_date)
     recent = age.of_known_users(shop.search_sends, "ts", shop.lookback)
-    return age.search_scores(recent, broadcast_if_files_small(shop.intents), weight)
+    return age.search_scores(recent, as_lookup(shop.intents), weight)
 
 
 def time_slot_age_scores(

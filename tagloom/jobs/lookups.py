@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.broadcasts import broadcast_if_files_small
+from tagloom.operators.broadcasts import as_lookup
 from tagloom.plans import dimensions
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
@@ -26,5 +26,5 @@ def search_intent_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def lookup_miss_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show which SKUs, categories and search terms go unscored because a lookup lacks them."""
     shop = Shop(spark, source)
-    lookups = map(broadcast_if_files_small, (shop.skus, shop.categories, shop.intents))
+    lookups = map(as_lookup, (shop.skus, shop.categories, shop.intents))
     return dimensions.lookup_misses(shop.order_lines("uid", "sku_id"), shop.searches, *lookups)

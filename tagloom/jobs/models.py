@@ -20,44 +20,65 @@ from tagloom.sources.inputs import Source, read_table
 from tagloom.sources.outputs import Outputs, Target
 
 
-def _publish(outputs: Outputs, job: str, classifier: Classifier, predictions: DataFrame) -> None:
-    classifier.save(outputs.spark, outputs.path("models", job))
-    outputs.log(job, **held_out_accuracy(predictions))
+def _chances(shop: Shop, labels: DataFrame, model_path: str, reuse_model: bool) -> DataFrame:
+    saved = Classifier.load(shop.spark, model_path) if reuse_model else None
+    classifier, users = learn_labels(shop.table("user_actions"), labels, saved)
+    if not reuse_model:
+        classifier.save(shop.spark, model_path)
+    return users
+
+
+def _publish(outputs: Outputs, name: str, predictions: DataFrame) -> DataFrame:
+    stored = outputs.write(name, predictions)
+    outputs.log(name, **held_out_accuracy(stored))
+    return stored
 
 
 def learned_age_band(
-    spark: SparkSession, source: Source, target: Target = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    reuse_model: bool = False,
 ) -> DataFrame:
-    """Learn to predict age bands from shopping actions; save the model and log its accuracy."""
-    shop = Shop(spark, source, run_date)
+    """Learn to predict users' age bands from their shopping actions, and log the accuracy.
+
+    The model is saved below the target; ``reuse_model`` scores with it instead of training.
+    """
+    shop, outputs = Shop(spark, source, run_date), Outputs.of(spark, target)
     labels = age.known_adults(shop.current_users).withColumnRenamed("age_group", "label")
-    classifier, users = learn_labels(shop.table("user_actions"), labels)
+    users = _chances(shop, labels, outputs.path("models", "age_band"), reuse_model)
     predictions = users.withColumn("best", likeliest_label()).select(
         "uid", "split", "label", "best.predicted", "best.confidence"
     )
-    _publish(Outputs.of(spark, target), "learned_age_band", classifier, predictions)
-    return predictions
+    return _publish(outputs, "learned_age_bands", predictions)
 
 
-def learned_gender(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Learn to predict declared gender from shopping actions; save the model, log its accuracy."""
-    shop = Shop(spark, source)
+def learned_gender(
+    spark: SparkSession, source: Source, target: Target = None, *, reuse_model: bool = False
+) -> DataFrame:
+    """Learn to predict users' declared gender from their shopping actions, and log the accuracy.
+
+    The model is saved below the target; ``reuse_model`` scores with it instead of training.
+    """
+    shop, outputs = Shop(spark, source), Outputs.of(spark, target)
     labels = shop.current_users.where("gender IN ('F', 'M')").selectExpr("uid", "gender AS label")
-    classifier, users = learn_labels(shop.table("user_actions"), labels)
+    users = _chances(shop, labels, outputs.path("models", "gender"), reuse_model)
     predictions = users.select(
         "uid", "split", "label", chance_of("F", untrained=0.5).alias("p_female")
     ).withColumn("predicted", F.expr("IF(p_female >= 0.5, 'F', 'M')"))
-    _publish(Outputs.of(spark, target), "learned_gender", classifier, predictions)
-    return predictions
+    return _publish(outputs, "learned_genders", predictions)
 
 
 def taste_clusters(
     spark: SparkSession, source: Source, target: Target = None, *, clusters: int = tastes.CLUSTERS
 ) -> DataFrame:
-    """Discover groups of users with similar category tastes, and store the groups' centres."""
+    """Discover groups of users with similar category tastes, and store them with their centres."""
     users, centres = tastes.cluster_tastes(read_table(spark, source, "user_actions"), clusters)
-    Outputs.of(spark, target).write("taste_centres", centres)
-    return users
+    outputs = Outputs.of(spark, target)
+    outputs.write("taste_centres", centres)
+    return outputs.write("taste_clusters", users)
 
 
 def lookalike_audience(

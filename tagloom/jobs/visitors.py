@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.text import ANONYMOUS_UID
-from tagloom.operators.broadcasts import broadcast_if_files_small
+from tagloom.operators.broadcasts import as_lookup
 from tagloom.plans import behavior, identity, page_log
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
 from tagloom.shop import Shop
@@ -39,7 +39,7 @@ def behavior_scores_backfill(
     if drop_anonymous:
         sends = sends.where(f"uid != '{ANONYMOUS_UID}'")
     history = behavior.profile_history(
-        page_log.distinct_events(sends), broadcast_if_files_small(shop.intents)
+        page_log.distinct_events(sends), as_lookup(shop.intents)
     )
     return outputs.write("behavior_scores", behavior.scored_profiles(history, weights))
 

@@ -53,11 +53,6 @@ class Classifier:
         chances = F.map_from_arrays(labels, vector_to_array("probability"))
         return self.model.transform(users).select(*users.columns, chances.alias("chances"))
 
-    def score(self, actions: DataFrame) -> DataFrame:
-        """The ``chances`` of every user in a table of shopping actions."""
-        users = shopping_features(signal_counts(actions), self.vocabulary)
-        return self.predict(users).drop("features")
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier for later scoring."""
         if self.model is not None:
@@ -74,19 +69,20 @@ class Classifier:
         return cls(description["vocabulary"], description["labels"], model)
 
 
-def with_labels(counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Every active user's features, ``label`` and ``split``, and the features' vocabulary."""
-    counts = materialize(counts)
-    vocabulary = common_signals(counts)
+def with_labels(users: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each user's ``label``, if any, and their ``split``: train, test or unlabeled."""
     split = first_label({"unlabeled": "label IS NULL", "test": HELD_OUT}, otherwise="train")
-    users = shopping_features(counts, vocabulary).join(labels, "uid", "left")
-    return materialize(users.withColumn("split", split)), vocabulary
+    return materialize(users.join(labels, "uid", "left").withColumn("split", split))
 
 
-def learn_labels(actions: DataFrame, labels: DataFrame) -> tuple[Classifier, DataFrame]:
-    """Train on the labelled users who are not held out, and predict for all active users."""
-    users, vocabulary = with_labels(signal_counts(actions), labels)
-    classifier = Classifier.fit(users.where("split = 'train'"), vocabulary)
+def learn_labels(
+    actions: DataFrame, labels: DataFrame, trained: Classifier | None = None
+) -> tuple[Classifier, DataFrame]:
+    """Predict for all active users, with the ``trained`` classifier or else a new one."""
+    counts = materialize(signal_counts(actions))
+    vocabulary = trained.vocabulary if trained else common_signals(counts)
+    users = with_labels(shopping_features(counts, vocabulary), labels)
+    classifier = trained or Classifier.fit(users.where("split = 'train'"), vocabulary)
     return classifier, classifier.predict(users)
 
 

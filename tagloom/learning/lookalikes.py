@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.learning.classifier import Classifier, chance_of, with_labels
-from tagloom.learning.features import signal_counts
+from tagloom.learning.features import common_signals, shopping_features, signal_counts
 from tagloom.operators.statistics import with_position
+from tagloom.session import materialize
 
 SEED_CATEGORY = "珠宝"
 SELECT_ONE_IN = 10
@@ -28,7 +29,9 @@ def ranked_lookalikes(actions: DataFrame, category: str = SEED_CATEGORY) -> Data
         .selectExpr("uid", "'buyer' AS label")
         .distinct()
     )
-    users, vocabulary = with_labels(signal_counts(actions, counted=~in_category), buyers)
+    counts = materialize(signal_counts(actions, counted=~in_category))
+    vocabulary = common_signals(counts)
+    users = with_labels(shopping_features(counts, vocabulary), buyers)
     membership = F.expr(f"IF(split = 'train', '{_MEMBER}', 'other')")
     classifier = Classifier.fit(users.withColumn("label", membership), vocabulary)
 

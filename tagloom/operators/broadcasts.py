@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 from tagloom.session import materialize
 from tagloom.sources.files import size_in_bytes
 
-MAX_BROADCAST_BYTES = 64 << 20
-MAX_BROADCAST_FILE_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 32 << 20
+TINY_FILE_BYTES = 256 << 10
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize and measure computed rows, and mark them for broadcast if they fit."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize and measure rows, and mark them for broadcast if they fit."""
     rows = materialize(rows)
     size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
-def broadcast_if_files_small(
-    dimension: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES
-) -> DataFrame:
-    """Mark a dimension for broadcast if the files behind it are small, without running a job.
+def as_lookup(dimension: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small`, but without running a job if the files behind it are tiny.
 
     The dimension must have no more rows than its largest table, as when it is flattened along
     unique ids. Spark cannot know that, and would estimate it as the product of its tables.
     """
     size = 0
     for path in dimension.inputFiles():
-        size += size_in_bytes(dimension.sparkSession, unquote(path), stop_above=max_bytes)
-        if size > max_bytes:
-            return dimension
-    return F.broadcast(dimension) if size else dimension
+        size += size_in_bytes(dimension.sparkSession, unquote(path), stop_above=TINY_FILE_BYTES)
+        if size > TINY_FILE_BYTES:
+            break
+    return F.broadcast(dimension) if 0 < size <= TINY_FILE_BYTES else broadcast_if_small(dimension)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.session import store
+from tagloom.session import materialize, store
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = store(edges.where("a != b"))
     while not edges.isEmpty():
         ranked = [f"struct(xxhash64({end}, {len(passes)}) AS rank, {end} AS node)" for end in "ab"]
-        labels = store(
+        labels = materialize(
             edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS first")
             .groupBy("node")
             .agg(F.expr("min(first).node AS component"))

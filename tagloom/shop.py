@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.broadcasts import broadcast_if_files_small
+from tagloom.operators.broadcasts import as_lookup
 from tagloom.operators.latest import latest_per_key
 from tagloom.operators.messages import sound
 from tagloom.periods import DEFAULT_RUN_DATE, Lookback
@@ -121,11 +121,11 @@ class Shop:
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Order lines with their brand and their level-3 category."""
-        return dimensions.with_product(lines, broadcast_if_files_small(self.skus))
+        return dimensions.with_product(lines, as_lookup(self.skus))
 
     def with_product_and_category(self, lines: DataFrame) -> DataFrame:
         """Order lines with their brand and their categories."""
-        categories = broadcast_if_files_small(self.categories)
+        categories = as_lookup(self.categories)
         return dimensions.with_category(self.with_product(lines), categories)
 
     @cached_property
@@ -166,7 +166,7 @@ class Shop:
     def with_gender_scores(self, clean: DataFrame) -> DataFrame:
         """Clean actions with what each adds to the gender scores."""
         affinities = dimensions.category_affinities(self.table("base_category1"))
-        return gender.scored_actions(clean, broadcast_if_files_small(affinities))
+        return gender.scored_actions(clean, as_lookup(affinities))
 
     @cached_property
     def gender_tags(self) -> DataFrame:
@@ -183,7 +183,7 @@ class Shop:
 
     def _log_coefficients(self) -> DataFrame:
         recent = age.of_known_users(self.sends, "ts", self.lookback)
-        return materialize(age.log_coefficients(recent, broadcast_if_files_small(self.intents)))
+        return materialize(age.log_coefficients(recent, as_lookup(self.intents)))
 
     def _order_coefficients(self) -> DataFrame:
         lines = self.recent_lines("pay_time_slot", "total_amount", "sku_id")

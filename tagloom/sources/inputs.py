@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom.functions.demographics import EPOCH_MILLIS, BirthdayFormat
+from tagloom.periods import DAY_MS, epoch_day
 from tagloom.sources import files
 from tagloom.sources.database import Database
 from tagloom.sources.schemas import DIMENSION_TABLES, JSON_TOPICS, SCHEMAS
@@ -23,9 +25,12 @@ _PARSE_TASK_BYTES = 256 << 10
 class Inputs:
     """Where a job's tables come from.
 
-    ``folder`` holds each table as ``<name>.parquet``, a file or a folder of files. A ``database``
-    serves the catalogue and category tables instead, and ``topics`` serve the tables they name.
-    ``birthdays`` says how the change feed states them.
+    ``folder`` holds each table as ``<name>.parquet``, a file or a folder of files. Instead, a
+    ``database`` may serve the catalogue and category tables, ``topics`` the tables that they name,
+    and the ``archive`` written by ``raw_topic_archive`` the two JSON topics for batch jobs.
+
+    ``since`` gives, per topic, the first arrival day that batch jobs read. ``birthdays`` says how
+    the change feed states them.
 
     A stream takes all waiting files in one micro-batch, so their order does not matter. Set
     ``files_per_batch`` to work off a backlog in steps; files must then land in ``seq`` order.
@@ -34,6 +39,8 @@ class Inputs:
     folder: str
     database: Database | None = None
     topics: Mapping[str, KafkaTopic] = field(default_factory=dict)
+    archive: str | None = None
+    since: Mapping[str, date] = field(default_factory=dict)
     birthdays: BirthdayFormat = EPOCH_MILLIS
     files_per_batch: int | None = None
 
@@ -46,6 +53,12 @@ class Inputs:
         """Where a table lies in the folder."""
         return files.join(self.folder, f"{name}.parquet")
 
+    def batch_path(self, name: str) -> str:
+        """Where batch jobs read a table."""
+        if self.archive and name in JSON_TOPICS:
+            return files.join(self.archive, f"topic={name}")
+        return self.path(name)
+
     def topic(self, name: str) -> KafkaTopic:
         """The topic that serves a table."""
         return replace(self.topics[name], schema=StructType.fromDDL(SCHEMAS[name]))
@@ -57,16 +70,23 @@ Source = str | PathLike | Inputs
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as a batch."""
     inputs = Inputs.of(source)
-    if name in inputs.topics:
-        return inputs.topic(name).read(spark)
     if inputs.database and name in DIMENSION_TABLES:
         return inputs.database.table(spark, name, SCHEMAS[name])
-    return _declared_columns(spark.read.schema(SCHEMAS[name]).parquet(inputs.path(name)), name)
+    if name in inputs.topics:
+        rows = inputs.topic(name).read(spark)
+    else:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(inputs.batch_path(name))
+    if first_day := inputs.since.get(name):
+        rows = rows.where(f"ingest_ms >= {epoch_day(first_day) * DAY_MS}")
+        if "arrival_day" in rows.columns:
+            rows = rows.where(f"arrival_day >= DATE '{first_day}'")
+    return _declared_columns(rows, name)
 
 
 def read_messages(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A JSON topic as a batch, split finely enough for parsing."""
-    return _spread(read_table(spark, source, name), Inputs.of(source), name)
+    inputs, messages = Inputs.of(source), read_table(spark, source, name)
+    return messages if name in inputs.topics else _spread(messages, inputs.batch_path(name))
 
 
 def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -81,7 +101,8 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if inputs.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inputs.files_per_batch)
-    return _spread(_declared_columns(reader.parquet(path), name), inputs, name)
+    rows = _declared_columns(reader.parquet(path), name)
+    return _spread(rows, inputs.path(name)) if name in JSON_TOPICS else rows
 
 
 def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
@@ -89,13 +110,11 @@ def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def _spread(messages: DataFrame, inputs: Inputs, name: str) -> DataFrame:
+def _spread(messages: DataFrame, path: str) -> DataFrame:
     """Spread a JSON topic that is too small to give every core a scan task. Others stay put."""
-    if name not in JSON_TOPICS or name in inputs.topics:
-        return messages
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     enough = cores * _SMALLEST_SCAN_BYTES // 2
-    size = files.size_in_bytes(spark, inputs.path(name), stop_above=enough)
+    size = files.size_in_bytes(spark, path, stop_above=enough)
     tasks = min(cores, size // _PARSE_TASK_BYTES)
     return messages.repartition(tasks, "seq") if tasks > 1 and size <= enough else messages

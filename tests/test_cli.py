@@ -24,15 +24,24 @@ def test_every_job_has_help(capsys):
 
 
 def test_options_are_converted_by_their_types():
-    assert parse("age_tag_daily", "--run-date=2025-05-01").run_date == date(2025, 5, 1)
-    assert parse("age_tag_daily", '--weights={"brand": 1}').weights == {"brand": 1}
+    today = "--run-date=2025-05-01"
+    daily = parse("age_tag_daily", today, '--weights={"brand": 1}')
+    assert (daily.run_date, daily.weights) == (date(2025, 5, 1), {"brand": 1})
     relay = parse("cdc_relay", "--from-seq=7", "--follow")
     assert (relay.from_seq, relay.follow, relay.table_pattern) == (7, True, None)
     chart = {"clothing": {"M": 165}, "shoes": []}
-    assert parse("height_from_sizes", f"--chart={json.dumps(chart)}").chart == SizeChart(**chart)
+    sized = parse("height_from_sizes", today, f"--chart={json.dumps(chart)}")
+    assert sized.chart == SizeChart(**chart)
     campaign = {"name": "a", "gender": "male", "age_bands": ["50+"], "category": "x"}
-    parsed = parse("audience_export", f"--campaigns={json.dumps([campaign])}")
-    assert parsed.campaigns == [Campaign(**campaign)]
+    export = parse("audience_export", today, f"--campaigns={json.dumps([campaign])}")
+    assert export.campaigns == [Campaign(**campaign)]
+
+
+@pytest.mark.parametrize("options", [(), ("--run-date=yesterday",)])
+def test_a_daily_job_needs_a_valid_run_date(capsys, options):
+    with pytest.raises(SystemExit, match="2"):
+        parse("age_tag_daily", *options)
+    assert "--run-date" in capsys.readouterr().err.splitlines()[-1]
 
 
 def test_a_job_without_outputs_has_its_result_stored(spark, awkward_dir, tmp_path, capsys):

@@ -9,7 +9,7 @@ import pytest
 from tagloom import catalog
 from tagloom.functions.demographics import AGE_BANDS
 from tagloom.jobs import models
-from tagloom.learning.classifier import Classifier, chance_of, learn_labels
+from tagloom.learning.classifier import chance_of, learn_labels
 from tagloom.plans.age_model import RUNNING_WEIGHTS
 from tagloom.sources.inputs import read_table
 from tests.support import change, feed_rows, run_log, run_sql, stated_rows, values_of, write_tables
@@ -28,11 +28,11 @@ def test_gender_is_learned_and_the_saved_model_scores_alike(spark, data_dir, tmp
     _, accuracy = held_out(predictions)
     assert accuracy >= 0.78
     assert run_log(tmp_path)[0]["accuracy"] == pytest.approx(accuracy)
-    saved = Classifier.load(spark, str(tmp_path / "models" / "learned_gender"))
-    rescored = saved.score(read_table(spark, data_dir / "sf0.1", "user_actions"))
-    assert values_of(rescored.select("uid", chance_of("F", 0.5).alias("p"))) == values_of(
-        predictions.select("uid", "p_female")
-    )
+    trained = values_of(predictions)
+    unlabeled = write_tables(tmp_path / "source", {}) / "user_actions.parquet" / "all.parquet"
+    unlabeled.symlink_to(data_dir / "sf0.1" / "user_actions.parquet")
+    rescored = models.learned_gender(spark, tmp_path / "source", tmp_path, reuse_model=True)
+    assert [row[3:] for row in values_of(rescored)] == [row[3:] for row in trained]
 
 
 def test_age_band_is_learned_well_above_the_commonest_band(spark, data_dir):
@@ -77,8 +77,9 @@ def test_hidden_buyers_outrank_other_users(spark, data_dir, tmp_path):
     assert len(hidden) >= 50 and (hidden[:, None] > others).mean() >= 0.65
 
 
-def test_taste_clusters_are_tight_exactly_measured_and_repeatable(spark, data_dir):
-    folder = data_dir / "sf0.01"
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_taste_clusters_are_tight_exactly_measured_and_repeatable(spark, data_dir, size):
+    folder = data_dir / size
     users = values_of(models.taste_clusters(spark, folder))
     uids, actions, clusters, distances = zip(*users, strict=True)
     rows = run_sql(

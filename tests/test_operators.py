@@ -7,8 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators import joins, timeline
-from tagloom.operators.broadcasts import broadcast_if_files_small, broadcast_if_small
+from tagloom.operators import broadcasts, joins, timeline
 from tagloom.operators.compare import count_on_both_sides, snapshot_changes
 from tagloom.operators.graphs import connected_components
 from tagloom.operators.joins import as_of_join, interval_join, latest_with_partner
@@ -198,10 +197,15 @@ def test_validation_counts_values_and_refuses_broken_tables(spark):
         validate(frame(spark, [(1, 5), (1, -5)], "k int, x int"), "k", rules)
 
 
-def test_only_tables_within_the_size_limit_are_marked_for_broadcast(spark, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("file_limit", "limit", "expected"),
+    [(1 << 20, 0, True), (100, 1 << 20, True), (100, 100, False)],
+)
+def test_only_a_table_within_a_size_limit_is_marked_for_broadcast(
+    spark, tmp_path, capsys, monkeypatch, file_limit, limit, expected
+):
+    monkeypatch.setattr(broadcasts, "TINY_FILE_BYTES", file_limit)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", limit)
     spark.range(1000).write.parquet(str(tmp_path / "a table"))
-    table = spark.read.parquet(str(tmp_path / "a table"))
-    for mark in (broadcast_if_small, broadcast_if_files_small):
-        for max_bytes, expected in [(1 << 20, True), (100, False)]:
-            mark(table, max_bytes).explain(extended=True)
-            assert ("strategy=broadcast" in capsys.readouterr().out) == expected
+    broadcasts.as_lookup(spark.read.parquet(str(tmp_path / "a table"))).explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == expected

@@ -1,11 +1,15 @@
 """Properties of the query plans that decide whether the jobs scale."""
 
+from datetime import date
+
 import pytest
 
 from tagloom import catalog
-from tagloom.jobs import lookups, orders, visitors
+from tagloom.jobs import feeds, lookups, orders, visitors
+from tagloom.operators import broadcasts
 from tagloom.periods import Lookback
 from tagloom.shop import Shop
+from tagloom.sources.inputs import Inputs
 from tests.support import assert_same_rows, rows_of, stated_rows
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -53,10 +57,22 @@ def test_the_lookback_reaches_the_scan_of_actions(spark, awkward_dir, plan_of):
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
 
 
+def test_a_job_reads_only_the_wanted_days_of_the_archive(spark, awkward_dir, tmp_path, plan_of):
+    feeds.raw_topic_archive(spark, awkward_dir, tmp_path)
+    since = {"page_log": date(2025, 5, 14)}
+    archived = Inputs("no-such-folder", archive=str(tmp_path / "archive"), since=since)
+    events = visitors.device_events(spark, archived)
+    assert "PartitionFilters: [isnotnull(arrival_day" in plan_of(events)
+    expected = rows_of(visitors.device_events(spark, Inputs(str(awkward_dir), since=since)))
+    assert 0 < len(expected) < len(stated_rows(awkward_dir, "device_events"))
+    assert_same_rows(rows_of(events), expected)
+
+
 def test_lookups_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(
     spark, awkward_dir, plan_of, monkeypatch
 ):
-    monkeypatch.setattr("tagloom.operators.broadcasts.size_in_bytes", lambda *_, **__: 1 << 40)
+    monkeypatch.setattr(broadcasts, "TINY_FILE_BYTES", 0)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     report = lookups.lookup_miss_report(session, awkward_dir)

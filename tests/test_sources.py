@@ -1,5 +1,9 @@
-"""Reading and writing: CSV, databases, topics and tables that grow by batches."""
+"""Reading and writing: CSV, databases, topics and tables that grow by batches.
 
+The broker address is made up for the tests; nothing connects to it.
+"""
+
+import json
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import product
@@ -8,6 +12,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from tagloom import cli
 from tagloom.jobs.lookups import category_dimension, sku_dimension
 from tagloom.sources.csv import read_csv, write_csv
 from tagloom.sources.database import Database
@@ -55,6 +60,15 @@ def test_a_database_query_can_name_its_columns_in_camel_case(spark, database):
     assert rows.first().asDict() == {"id": 0, "tmName": "TCL"}
 
 
+def test_the_command_line_reads_from_and_appends_to_a_database(spark, database, tmp_path):
+    connections = tmp_path / "connections.json"
+    connections.write_text(json.dumps({"database": {"url": database.url}}))
+    places = ["--source=none", f"--target={tmp_path}", f"--connections={connections}"]
+    parsed = cli.build_parser().parse_args(["sku_dimension", *places, "--append-to=skus"])
+    result = cli.run(spark, parsed)
+    assert database.query(spark, "SELECT * FROM skus").count() == result.count() > 0
+
+
 def as_consumed(records):
     """Written records in the shape in which the Kafka connector returns them."""
     sent = datetime(2025, 5, 1, tzinfo=UTC)

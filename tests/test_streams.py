@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is cut, stopped, retried and resumed."""
+"""Streams give the same result however their input is cut, stopped, retried and resumed.
+
+All messages, damaged ones included, are made up for the tests.
+"""
 
 import json
 from datetime import datetime

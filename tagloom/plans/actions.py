@@ -27,18 +27,16 @@ def marked_actions(actions: DataFrame, max_per_minute: int = MAX_ACTIONS_PER_MIN
             "unknown_action": f"action IS NULL OR action NOT IN {ACTIONS}",
         }
     )
-    distinct = (
-        actions.selectExpr("action_id", "uid", "action", "category", "unix_millis(ts) AS ts_ms")
-        .groupBy("action_id", "uid", "action", "category", "ts_ms")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"fault": fault, "minute": period_number("ts_ms", MINUTE_MS)})
-    )
+    rows = actions.selectExpr("action_id", "uid", "action", "category", "unix_millis(ts) AS ts_ms")
+    marks = {"fault": fault, "minute": period_number("ts_ms", MINUTE_MS)}
     bursts = (
-        distinct.where("fault IS NULL")
+        rows.withColumns(marks)
+        .where("fault IS NULL")
         .groupBy("uid", "minute")
-        .agg(F.expr(f"count(*) > {max_per_minute} AS is_burst"))
+        .agg(F.expr(f"count(DISTINCT action_id) > {max_per_minute} AS is_burst"))
         .where("is_burst")
     )
+    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")).withColumns(marks)
     return distinct.join(broadcast_if_small(bursts), ["uid", "minute"], "left").selectExpr(
         "action_id",
         "uid",

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tagloom.operators.latest import latest_per_key
 from tagloom.sources import files
 
-BATCHES_PER_SNAPSHOT = 50
+MERGE_FAN_IN = 10
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -64,39 +64,51 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, in which the row with the greatest ``order`` wins.
 
-    A merge writes only its own changes, and every ``batches_per_snapshot``-th merge writes the
-    whole table instead, so that readers can ignore all batches before it. As ``order`` and not
-    arrival decides, loads may be cut anywhere, come in any order and be repeated.
+    As ``order`` and not arrival decides, loads may be cut anywhere, come in any order and be
+    repeated. A merge writes only its own changes, but every tenth also takes in the nine batches
+    before it, every hundredth the 99 before it, and so on. So a row is rewritten only a few times
+    in the table's life, and a reader needs only a few dozen batches.
 
-    There is one writer at a time, and ``batches_per_snapshot`` stays fixed for a table's life.
+    There is one writer at a time, and ``fan_in`` stays fixed for a table's life.
     """
 
     store: BatchTable
     keys: Sequence[str]
     order: Sequence[str]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    fan_in: int = MERGE_FAN_IN
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge changes as the next batch, or as a stream's ``batch``, which counts only once."""
         batch = self._next_batch() if batch is None else batch
-        if batch % self.batches_per_snapshot == 0:
-            changes = self.versions(before=batch).unionByName(changes)
-        self.store.write(batch, latest_per_key(changes, self.keys, self.order))
+        taken_in = set(self.needed_batches(batch)) - set(self.needed_batches(batch + 1))
+        self.store.write(batch, self._latest(self._stored(sorted(taken_in)).unionByName(changes)))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return latest_per_key(self.versions(self._next_batch()), self.keys, self.order)
+        needed = self.needed_batches(self._next_batch())
+        return self._stored(needed) if len(needed) == 1 else self._latest(self._stored(needed))
 
     def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that the keys in ``wanted`` had before a batch, even if it is being retried."""
+        versions = self._stored(self.needed_batches(before))
         keys = wanted.select(*self.keys).distinct()
-        versions = self.versions(before).join(keys, list(self.keys), "left_semi")
-        return latest_per_key(versions, self.keys, self.order)
-
-    def versions(self, before: int) -> DataFrame:
-        """The last snapshot before a batch and the changes since, with several rows per key."""
-        snapshot = max(before - 1, 0) // self.batches_per_snapshot * self.batches_per_snapshot
-        return self.store.read(range(snapshot, before)).drop("batch")
+        return self._latest(versions.join(keys, list(self.keys), "left_semi"))
+
+    def needed_batches(self, before: int) -> list[int]:
+        """The batches that together hold all changes before a batch. The others may be expired."""
+        needed, span = [], 1
+        while before > 0:
+            while before % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            needed.append(before - 1)
+            before -= span
+        return needed
 
     def _next_batch(self) -> int:
         return max(self.store.batches(), default=-1) + 1
+
+    def _stored(self, batches: Sequence[int]) -> DataFrame:
+        return self.store.read(batches).drop("batch")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, self.order)

@@ -121,16 +121,20 @@ def test_a_folder_topic_takes_each_batch_once(spark, tmp_path):
 def table(spark, tmp_path):
     schema = StructType.fromDDL(VERSIONED)
     stored = Outputs.of(spark, tmp_path).keyed_table("tags", schema, ["k"], ["version"])
-    return replace(stored, batches_per_snapshot=3)
+    return replace(stored, fan_in=2)
 
 
-def test_the_newest_version_wins_across_snapshots(spark, table):
+def test_the_newest_version_wins_across_merged_batches(spark, table):
     loads = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "late")], [], [(3, 1, "c")], [(2, 2, None)]]
     for load in [*loads, loads[0]]:
         table.merge(frame(spark, load, VERSIONED))
     assert values_of(table.read()) == [(1, 5, "a"), (2, 2, None), (3, 1, "c")]
     assert values_of(table.look_up(frame(spark, [(2,), (4,)], "k int"), before=4)) == [(2, 1, "b")]
-    assert "late" not in {row.tag for row in table.versions(before=6).collect()}
+
+
+def test_a_reader_needs_few_of_many_batches(table):
+    needed = replace(table, fan_in=10).needed_batches(before=1203)
+    assert needed == [1202, 1201, 1200, 1199, 1099, 999]
 
 
 def test_an_interrupted_merge_leaves_the_table_readable_and_can_be_repeated(spark, table):

@@ -26,6 +26,14 @@ def literal_rows(spark: SparkSession, structs: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(structs))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Named columns for a ``select`` that later filters read, rather than compute again.
+
+    Spark pushes a filter below a projection by copying in each expression wherever it is used.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def mapped(key: ColumnOrName, table: Mapping[str, Any], value_type: str) -> Column:
     """The entry of a small rule table for ``key``, or null if it has none."""
     return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), as_column(key))

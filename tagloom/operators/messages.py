@@ -78,6 +78,11 @@ def entries(path: str, value_type: str = "string") -> Field:
     return Field(path, f"map<string, {value_type}>", _parsed(path))
 
 
+def variant(path: str) -> Field:
+    """Whatever the field holds, as a variant, whose decimals keep all their digits."""
+    return Field(path, "variant", _parsed(path))
+
+
 def fingerprint(path: str, ignoring: Iterable[str]) -> Field:
     """A 64-bit hash of an object's non-null entries as text, whatever their order and escapes."""
     ignored = ", ".join(f"'{key}'" for key in ignoring)

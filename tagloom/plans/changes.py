@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import first_label
+from tagloom.functions.columns import computed_once, first_label
 from tagloom.functions.text import filled
 from tagloom.operators.messages import (
     Field,
@@ -13,6 +13,7 @@ from tagloom.operators.messages import (
     may_hold_sql,
     parse_messages,
     text,
+    variant,
     variant_text_sql,
 )
 from tagloom.operators.statistics import with_position
@@ -98,23 +99,23 @@ def row_changes(feed: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
         feed,
         db=text("source.db"),
         op=text("op"),
-        before=entries("before", "variant"),
-        after=entries("after", "variant"),
+        old_id=text("before.id"),
+        old_uid=text("before.uid"),
+        after=variant("after"),
     )
-    key = (
-        "try_element_at(IF(op <=> 'd', before, after),"
-        f" IF(table_name = '{SUPPLEMENT_TABLE}', 'uid', 'id'))"
+    new_id, new_uid = (
+        variant_text_sql(f"try_variant_get(after, '$.{name}')") for name in ("id", "uid")
     )
+    key = f"""IF(table_name = '{SUPPLEMENT_TABLE}',
+        IF(op <=> 'd', old_uid, {new_uid}),
+        IF(op <=> 'd', old_id, {new_id}))"""
     return (
         parsed.where((F.col("db") == database) & F.isnotnull("table_name"))
+        .select("*", computed_once(row_key=F.expr(key)))
+        .where(filled("row_key"))
         .selectExpr(
-            "table_name",
-            f"{variant_text_sql(key)} AS row_key",
-            "seq",
-            "ts_ms",
-            "IF(op <=> 'd', NULL, to_json(after)) AS image",
+            "table_name", "row_key", "seq", "ts_ms", "IF(op <=> 'd', NULL, to_json(after)) AS image"
         )
-        .where(filled("row_key"))
     )
 
 

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import constant, mapped
+from tagloom.functions.columns import computed_once, constant, mapped
 from tagloom.functions.text import to_number
 from tagloom.operators.latest import latest_per_key
 from tagloom.periods import Lookback
@@ -114,12 +114,12 @@ def heights_from_sizes(
     by_shoe = F.coalesce(
         *(F.when((shoe >= low) & (shoe < high), cm) for low, high, cm in chart.shoes), F.lit(None)
     )
-    by_clothing = mapped(F.expr(_SIZE_LABEL_SQL), chart.clothing, "int")
+    by_clothing = mapped("label", chart.clothing, "int")
     height = F.when(F.expr("kind = 'shoe_size'"), by_shoe).otherwise(by_clothing)
     sizes = (
         measurements.where("uid IS NOT NULL AND kind IN ('clothing_size', 'shoe_size')")
         .where(lookback.holds_timestamp("ts"))
-        .withColumn("shoe", to_number("value"))
+        .select("*", computed_once(shoe=to_number("value"), label=F.expr(_SIZE_LABEL_SQL)))
         .withColumn("height_cm", height)
         .where("height_cm IS NOT NULL")
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import first_label, mapped
+from tagloom.functions.columns import computed_once, first_label, mapped
 from tagloom.functions.text import to_number
 from tagloom.functions.units import (
     CM_PER_UNIT,
@@ -54,8 +54,8 @@ def marked_measurements(
     )
     return (
         measurements.where("kind IN ('height', 'weight')")
-        .withColumn("number", to_number("value"))
-        .withColumn("amount", F.col("number") * factor)
+        .select("*", computed_once(number=to_number("value")))
+        .select("*", computed_once(amount=F.col("number") * factor))
         .withColumn("status", status)
         .selectExpr("seq", "uid", "kind", "source", "unix_millis(ts) AS ts_ms", "amount", "status")
     )

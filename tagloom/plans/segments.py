@@ -79,8 +79,9 @@ def top_search_terms(events: DataFrame, users: DataFrame, top: int = TOP_TERMS)
     )
     # Spark applies the limit within each task before it gathers an age group.
     ranking = Window.partitionBy("age_group").orderBy(F.desc("users"), F.desc("searches"), "term")
+    # Spark splits a busy user's terms over tasks only if the other side is not a fresh aggregate.
     return (
-        per_user.join(_age_groups(users), "uid")
+        per_user.join(materialize(_age_groups(users)), "uid")
         .groupBy("age_group", "term")
         .agg(F.expr("count(*) AS users"), F.expr("sum(count) AS searches"))
         .withColumn("place", F.row_number().over(ranking))

@@ -24,7 +24,9 @@ from tests.awkward import START_MS, awkward_tables
 from tests.support import (
     assert_same_rows,
     change,
+    check_jobs,
     feed_rows,
+    in_groups,
     rows_of,
     run_log,
     stated_rows,
@@ -33,6 +35,17 @@ from tests.support import (
 )
 
 TABLES = awkward_tables(seed=2)
+UNORDERED_TABLES = ("body_measurements", "user_actions")
+STREAM_INPUTS = {
+    "cdc_relay": "cdc_feed",
+    "cdc_router": "cdc_feed",
+    "zodiac_tag_stream": "cdc_feed",
+    "log_identity_stream": "page_log",
+    "cdc_table_mirror": "cdc_feed",
+    "discount_stream": "price_feed",
+    "height_tag_stream": "body_measurements",
+    "activity_burst_stream": "user_actions",
+}
 
 
 def run_in_parts(spark, folder, job, table, parts):
@@ -62,32 +75,19 @@ def in_parts(rows, count=3):
     return [rows[start:end] for start, end in pairwise(bounds)]
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("cdc_relay", "cdc_feed"),
-        ("cdc_router", "cdc_feed"),
-        ("cdc_table_mirror", "cdc_feed"),
-        ("zodiac_tag_stream", "cdc_feed"),
-        ("log_identity_stream", "page_log"),
-        ("discount_stream", "price_feed"),
-    ],
-)
-def test_topic_streams_resume_without_losing_or_repeating(spark, tmp_path, name, table):
-    parts = in_parts(sorted(TABLES[table]))
-    source, result = run_in_parts(spark, tmp_path, catalog.jobs()[name], table, parts)
+def assert_resumes_to_the_stated_result(spark, folder, name):
+    table = STREAM_INPUTS[name]
+    rows = TABLES[table]
+    arrival = Random(0).sample(rows, len(rows)) if table in UNORDERED_TABLES else sorted(rows)
+    job = catalog.jobs()[name]
+    source, result = run_in_parts(spark, folder / name, job, table, in_parts(arrival))
     json_column = "image" if "image" in result.columns else None
     assert_same_rows(rows_of(result), stated_rows(source, name), json_column)
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [("height_tag_stream", "body_measurements"), ("activity_burst_stream", "user_actions")],
-)
-def test_table_streams_count_copies_once_in_any_order(spark, tmp_path, name, table):
-    parts = in_parts(Random(0).sample(TABLES[table], len(TABLES[table])))
-    source, result = run_in_parts(spark, tmp_path, catalog.jobs()[name], table, parts)
-    assert_same_rows(rows_of(result), stated_rows(source, name))
+@pytest.mark.parametrize("names", in_groups(list(STREAM_INPUTS)))
+def test_streams_resume_without_losing_or_repeating_rows(spark, tmp_path, names):
+    check_jobs(spark, assert_resumes_to_the_stated_result, tmp_path, names)
 
 
 def test_last_behavior_snapshots_cover_all_events(spark, tmp_path):

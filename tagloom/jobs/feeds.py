@@ -8,7 +8,7 @@ from tagloom.operators.statistics import smallest
 from tagloom.periods import Lookback
 from tagloom.plans import changes, feeds
 from tagloom.shop import Shop
-from tagloom.sources.csv import read_csv, write_csv
+from tagloom.sources.csv import export_csv
 from tagloom.sources.inputs import Source, read_table
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.sources.schemas import JSON_TOPICS
@@ -35,10 +35,8 @@ def raw_csv_export(
 ) -> DataFrame:
     """Export the earliest page log rows as one CSV file, and return them as read back."""
     outputs, log = Outputs.of(spark, target), read_table(spark, source, "page_log")
-    path = outputs.path("page_log_csv")
-    write_csv(smallest(log, "seq", max_rows), path)
-    exported = read_csv(spark, path, log.schema)
-    outputs.log("raw_csv_export", path=path, rows=exported.count())
+    exported = export_csv(outputs, "page_log", smallest(log, "seq", max_rows))
+    outputs.log("raw_csv_export", rows=exported.count())
     return exported
 
 

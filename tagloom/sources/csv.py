@@ -5,8 +5,9 @@ Quotes inside a field are doubled. Null is an empty field, and empty text is a p
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+
+from tagloom.sources.outputs import Outputs
 
 _DIALECT = {
     "header": "true",
@@ -19,13 +20,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as UTF-8 CSV files with a header, replacing an earlier export."""
+def export_csv(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
+    """Replace an export by UTF-8 CSV files with a header, and return it as read back."""
+    path = outputs.path("exports", name)
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote."""
     # Spark reads quoted empty text as null unless null is given a spelling that no text has.
     options = {**_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return outputs.spark.read.schema(rows.schema).options(**options).csv(path)

@@ -18,14 +18,21 @@ from tagloom.sources.outputs import Outputs
 DEFAULT_INTERVAL_MS = 30 * SECOND_MS
 _POLL_SECONDS = 10
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # On a cluster, state grows far beyond what executors' heaps can hold.
 _CLUSTER_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's usual way to rename a state file starts several processes.
+_LOCAL_STATE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Streams:
     """Queries that run side by side. Leaving the ``with`` block waits for all of them.
@@ -90,7 +97,8 @@ class Streams:
 def _state_settings(spark: SparkSession) -> Mapping[str, str]:
     if runs_locally(spark):
         # Every partition opens its own state stores, and Spark's 200 are too many for one machine.
-        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = spark.sparkContext.defaultParallelism
+        return {**_LOCAL_STATE, "spark.sql.shuffle.partitions": str(cores)}
     return _CLUSTER_STATE
 
 

@@ -76,7 +76,7 @@ def test_archiving_one_day_leaves_the_others(spark, tmp_path):
 
 def test_the_export_is_plain_csv_of_the_earliest_rows(spark, awkward_dir, tmp_path):
     feeds.raw_csv_export(spark, awkward_dir, tmp_path, max_rows=50)
-    (path,) = (tmp_path / "page_log_csv").glob("*.csv")
+    (path,) = (tmp_path / "exports" / "page_log").glob("*.csv")
     with path.open(encoding="utf-8", newline="") as file:
         exported = [(int(row["seq"]), row["value"]) for row in csv.DictReader(file)]
     earliest = stated_rows(awkward_dir, "raw_csv_export")[:50]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tagloom import cli
 from tagloom.jobs.lookups import category_dimension, sku_dimension
-from tagloom.sources.csv import read_csv, write_csv
+from tagloom.sources.csv import export_csv
 from tagloom.sources.database import Database
 from tagloom.sources.inputs import Inputs, read_table
 from tagloom.sources.outputs import Outputs
@@ -29,8 +29,7 @@ def test_csv_keeps_every_awkward_text(spark, tmp_path):
     pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "😊", "null", "\\N"]
     texts = [None, "x" * 100_000, *map("".join, product(pieces, repeat=3))]
     rows = frame(spark, enumerate(texts), "n int, middle string").selectExpr("*", "middle AS last")
-    write_csv(rows, str(tmp_path / "export"))
-    assert values_of(read_csv(spark, str(tmp_path / "export"), rows.schema)) == values_of(rows)
+    assert values_of(export_csv(Outputs.of(spark, tmp_path), "texts", rows)) == values_of(rows)
 
 
 @pytest.fixture(scope="module")

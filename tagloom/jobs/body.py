@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.periods import DEFAULT_RUN_DATE, Lookback
-from tagloom.plans import heights, measurements, service_notes
+from tagloom.plans import heights, measurements, monitoring, service_notes
 from tagloom.plans.heights import CHILD_HEIGHTS, SIZE_CHART, SizeChart
 from tagloom.sources.inputs import Source, read_table
 from tagloom.sources.outputs import Outputs, Target
@@ -28,6 +28,20 @@ def measurement_cleaning(
     return stored.drop("outcome")
 
 
+def measurement_drift_alerts(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    max_shift: float = monitoring.MAX_SHIFT,
+    min_records: int = monitoring.MIN_SHIFT_RECORDS,
+) -> DataFrame:
+    """Flag the days on which a source's mean height or weight jumps, as after a change of unit."""
+    marked = measurements.distinct_measurements(read_table(spark, source, _TABLE))
+    drift = monitoring.measurement_drift(marked, max_shift, min_records)
+    return Outputs.of(spark, target).write("measurement_drift", drift)
+
+
 def weight_tag_daily(
     spark: SparkSession,
     source: Source,

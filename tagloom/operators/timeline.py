@@ -130,7 +130,11 @@ class Gathered(Running):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order per key. ``order`` must tell any two rows of a key apart."""
+    """Rows in order per key. ``order`` must tell any two rows of a key apart.
+
+    ``cut_keys`` holds the keys that are cut into slices, if any are. ``tasks`` is how many tasks
+    the rows go to, or ``None`` once they have been shuffled.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import constant, literal_rows
-from tagloom.functions.demographics import ADULT_AGE, HOUSEHOLD, SIGNS
+from tagloom.functions.demographics import ADULT_AGE, HOUSEHOLD, SIGNS, UNKNOWN
 from tagloom.functions.times import local_date
 from tagloom.functions.units import HEIGHT_RANGE_CM, WEIGHT_RANGE_KG
 from tagloom.plans.gender import DECLARED_GENDERS
@@ -13,6 +13,8 @@ from tagloom.session import materialize
 BASELINE_DAYS = 7
 MAX_DEVIATIONS = 3.0
 MAX_DISTANCE = 0.2
+MAX_SHIFT = 0.1
+MIN_SHIFT_RECORDS = 30
 DRIFTING_TAGS = ("age_group", "gender", "constellation")
 
 # A measure must pass its limit by more than floating-point error to raise an alert.
@@ -119,6 +121,34 @@ def action_drift(actions: DataFrame, max_deviations: float = MAX_DEVIATIONS) ->
     )
 
 
+def measurement_drift(
+    marked: DataFrame, max_shift: float = MAX_SHIFT, min_records: int = MIN_SHIFT_RECORDS
+) -> DataFrame:
+    """Per kind, source and day, the mean of its sound measurements against last week's.
+
+    ``shift`` is the relative change. A day with few sound records raises no alert.
+    """
+    daily = (
+        marked.where("ts_ms IS NOT NULL")
+        .fillna(UNKNOWN, ["source"])
+        .groupBy("kind", "source", local_date("ts_ms").alias("day"))
+        .agg(
+            F.expr("count_if(status = 'ok') AS records"),
+            F.expr("count_if(status != 'ok') AS rejected"),
+            F.expr("sum(amount) FILTER (WHERE status = 'ok') AS total"),
+        )
+    )
+    by_day = Window.partitionBy("kind", "source").orderBy(F.unix_date("day"))
+    week_before = by_day.rangeBetween(-BASELINE_DAYS, -1)
+    baseline = F.try_divide(F.sum("total").over(week_before), F.sum("records").over(week_before))
+    stands_out = f"records >= {min_records} AND abs(shift) > {max_shift} + {_SLACK}"
+    return (
+        daily.withColumns({"mean_amount": F.try_divide("total", "records"), "baseline": baseline})
+        .selectExpr("* EXCEPT (total)", "mean_amount / baseline - 1 AS shift")
+        .selectExpr("*", f"coalesce({stands_out}, false) AS alert")
+    )
+
+
 def reconciliation_by_day(counted: DataFrame) -> DataFrame:
     """Per day, the totals of tag rows counted as ``direct_rows`` and ``layered_rows``."""
     return counted.groupBy(local_date("ts").alias("day")).agg(

@@ -25,7 +25,10 @@ class Database:
         return rows.toDF(*map(_camel_case, rows.columns)) if camel_case else rows
 
     def table(self, spark: SparkSession, name: str, schema: str, key: str = "id") -> DataFrame:
-        """A table read in parallel ranges of a numeric key, with columns bound by name."""
+        """A table read in parallel ranges of a numeric key, with columns bound by name.
+
+        A declared column that the table lacks is left out, and fails only the jobs that need it.
+        """
         low, high = self.query(spark, f"SELECT MIN({key}) lo, MAX({key}) hi FROM {name}").first()
         reader = self._reader(spark).option("dbtable", name)
         if low is not None:
@@ -35,8 +38,10 @@ class Database:
                 upperBound=int(high),
                 numPartitions=self.connections,
             )
-        columns = StructType.fromDDL(schema)
-        return reader.load().select(
+        stored = reader.load()
+        present = {column.lower() for column in stored.columns}
+        columns = (column for column in StructType.fromDDL(schema) if column.name in present)
+        return stored.select(
             *(F.col(column.name).cast(column.dataType).alias(column.name) for column in columns)
         )
 

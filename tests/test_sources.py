@@ -9,10 +9,11 @@ from datetime import UTC, datetime
 from itertools import product
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from tagloom import cli
+from tagloom.jobs.gender import gender_tag_daily
 from tagloom.jobs.lookups import category_dimension, sku_dimension
 from tagloom.sources.csv import export_csv
 from tagloom.sources.database import Database
@@ -34,12 +35,15 @@ def test_csv_keeps_every_awkward_text(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir, tmp_path_factory):
-    """The dimension tables in the in-process database that ships with Spark, columns reversed."""
+    """The dimension tables in the in-process database that ships with Spark.
+
+    Their columns are in reverse order, and those that only the gender tag needs are missing.
+    """
     log = tmp_path_factory.mktemp("database") / "derby.log"
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     embedded = Database("jdbc:derby:memory:shop;create=true", connections=3)
     for name in DIMENSION_TABLES:
-        table = read_table(spark, awkward_dir, name)
+        table = read_table(spark, awkward_dir, name).drop("affinity", "weight")
         embedded.append(table.select([column.upper() for column in table.columns[::-1]]), name)
     return embedded
 
@@ -50,6 +54,11 @@ def test_dimensions_from_a_database_equal_those_from_files(spark, awkward_dir, d
     assert values_of(from_database) == values_of(job(spark, awkward_dir))
 
 
+def test_a_missing_database_column_fails_the_job_that_needs_it(spark, awkward_dir, database):
+    with pytest.raises(AnalysisException, match="affinity"):
+        gender_tag_daily(spark, Inputs(str(awkward_dir), database=database))
+
+
 def test_a_database_table_is_read_in_parallel(spark, database):
     assert database.table(spark, "sku_info", "id bigint").rdd.getNumPartitions() == 3
 

@@ -36,7 +36,7 @@ def cluster_tastes(actions: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFr
         "uid", "actions", "cluster", "signal AS category", "count / actions AS share"
     )
     cluster = F.col("cluster").cast("string")
-    centres = broadcast_if_small(
+    centres = materialize(
         tastes.groupBy("cluster", "category").agg(
             (F.sum("share") / mapped(cluster, sizes, "bigint")).alias("centre")
         )
@@ -45,7 +45,7 @@ def cluster_tastes(actions: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFr
     norms = dict(centres.groupBy("cluster").agg(F.expr("sum(centre * centre)")).collect())
     distance = F.expr("sum(share * (share - 2 * centre))") + mapped(cluster, norms, "double")
     users = (
-        tastes.join(centres, ["cluster", "category"])
+        tastes.join(broadcast_if_small(centres), ["cluster", "category"])
         .groupBy("uid", "actions", "cluster")
         .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
     )

@@ -45,7 +45,8 @@ def interval_join(
     )
     left = left.selectExpr("*", f"{left_time} DIV {within_ms} DIV {INTERVALS_PER_BUCKET} _bucket")
     right = right.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
-    conditions = [f"try_subtract({left_time}, {right_time}) BETWEEN {-within_ms} AND {within_ms}"]
+    # An equality, because a stream join takes every inequality for a bound on its watermark.
+    conditions = [f"try_subtract({left_time}, {right_time}) DIV {within_ms + 1} = 0"]
     if left.isStreaming and right.isStreaming:
         left = with_watermark(left, left_time, disorder_ms, "_left_at")
         right = with_watermark(right, right_time, disorder_ms, "_right_at")

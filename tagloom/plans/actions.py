@@ -70,9 +70,11 @@ def activity_windows(
         dated.distinct()
         .select("uid", "ts", both_halves)
         .groupBy("uid", "window")
-        .agg(
-            F.expr(f"count_if({in_second_half}) AS actions"),
-            F.expr(f"count_if(NOT {in_second_half}) AS previous_actions"),
+        .agg(F.expr(f"count_if({in_second_half}) AS actions"), F.expr("count(*) AS in_both"))
+        .selectExpr(
+            "uid",
+            "unix_millis(window.end) AS window_end",
+            "actions",
+            "in_both - actions AS previous_actions",
         )
-        .selectExpr("uid", "unix_millis(window.end) AS window_end", "actions", "previous_actions")
     )

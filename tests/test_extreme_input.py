@@ -1,7 +1,9 @@
 """No job fails on tables without rows, or on messages that state absurd numbers."""
 
 import json
+import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -41,8 +43,16 @@ def absurd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("absurd"), {**awkward_tables(seed=3), **feeds})
 
 
+def documented_columns(name: str) -> list[tuple[str, str]]:
+    guide = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    section = guide.split(f"## {name}\n")[1].split("\n## ")[0]
+    return re.findall(r"`(\w+) (\S+)`", section.split("- Returns:")[1])
+
+
 def assert_nothing_found(spark, folder, name):
-    rows = catalog.jobs()[name](spark, folder).collect()
+    result = catalog.jobs()[name](spark, folder)
+    assert result.dtypes == documented_columns(name)
+    rows = result.collect()
     if name == "tag_quality_report":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0)] * 5
     else:
@@ -54,7 +64,7 @@ def run_to_the_end(spark, folder, name):
 
 
 @pytest.mark.parametrize("names", ALL_JOBS)
-def test_empty_tables_give_empty_results(spark, empty_dir, names):
+def test_empty_tables_give_no_rows_and_the_documented_columns(spark, empty_dir, names):
     check_jobs(spark, assert_nothing_found, empty_dir, names)
 
 

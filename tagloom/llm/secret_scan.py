@@ -57,7 +57,7 @@ CHARACTER_CLASSES = (
 # Strings that are varied enough to pass for random, but are no secrets.
 ALLOW_LIST = {
     "words, numbers, identifiers and paths": (
-        r"^(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+(?:[+/_-]|$))++$"
+        r"^(?:(?:(?:[A-Z]?[a-z]++)++|[A-Z]++)?+[0-9]*+(?:[+/_-]|$))++$"
     ),
     "UUIDs": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "integrity hashes": r"^sha(?:256|384|512)-",

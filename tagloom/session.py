@@ -82,11 +82,25 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, which repeated joins multiply until planning
     itself takes minutes. A table has a real size.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    path = _new_table_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`store`, but laid out so that a join on ``key`` need not shuffle these rows."""
+    spark, name = rows.sparkSession, f"tagloom_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=_new_table_path(spark))
+    stored = spark.table(name)
+    # Only the name is dropped. The files stay, and the DataFrame remembers their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    shared_folder(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import constant, first_label, mapped
-from tagloom.learning.features import (
-    common_signals,
-    in_fixed_layout,
-    shopping_features,
-    signal_counts,
-)
+from tagloom.learning.features import Vocabulary, in_fixed_layout, shopping_features, signal_counts
 from tagloom.session import materialize
 from tagloom.sources import files
 
@@ -28,12 +23,12 @@ HELD_OUT = f"uid % {HOLD_OUT_EVERY} = 0"
 class Classifier:
     """A trained model with its vocabulary and the labels it saw. It takes two to need a model."""
 
-    vocabulary: Sequence[str]
+    vocabulary: Vocabulary
     labels: Sequence[str]
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, vocabulary: Sequence[str]) -> "Classifier":
+    def fit(cls, examples: DataFrame, vocabulary: Vocabulary) -> "Classifier":
         """Train on users with ``features`` and one of a few text ``label`` values."""
         sizes = dict(examples.groupBy("label").count().collect())
         labels = sorted(sizes)
@@ -57,16 +52,15 @@ class Classifier:
         """Store the classifier for later scoring."""
         if self.model is not None:
             self.model.write().overwrite().save(files.join(path, "model"))
-        description = {"vocabulary": self.vocabulary, "labels": self.labels}
-        files.write_text(spark, files.join(path, "classifier.json"), json.dumps(description))
+        self.vocabulary.table.write.mode("overwrite").parquet(files.join(path, "vocabulary"))
+        files.write_text(spark, files.join(path, "labels.json"), json.dumps(self.labels))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """A classifier that :meth:`save` stored."""
-        description = json.loads(files.read_text(spark, files.join(path, "classifier.json")))
-        has_model = len(description["labels"]) > 1
-        model = LogisticRegressionModel.load(files.join(path, "model")) if has_model else None
-        return cls(description["vocabulary"], description["labels"], model)
+        labels = json.loads(files.read_text(spark, files.join(path, "labels.json")))
+        model = LogisticRegressionModel.load(files.join(path, "model")) if len(labels) > 1 else None
+        return cls(Vocabulary.of(spark.read.parquet(files.join(path, "vocabulary"))), labels, model)
 
 
 def with_labels(users: DataFrame, labels: DataFrame) -> DataFrame:
@@ -80,7 +74,7 @@ def learn_labels(
 ) -> tuple[Classifier, DataFrame]:
     """Predict for all active users, with the ``trained`` classifier or else a new one."""
     counts = materialize(signal_counts(actions))
-    vocabulary = trained.vocabulary if trained else common_signals(counts)
+    vocabulary = trained.vocabulary if trained else Vocabulary.of(counts)
     users = with_labels(shopping_features(counts, vocabulary), labels)
     classifier = trained or Classifier.fit(users.where("split = 'train'"), vocabulary)
     return classifier, classifier.predict(users)

@@ -1,16 +1,17 @@
 """Feature vectors that describe how a user shops."""
 
 import math
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tagloom.functions.columns import constant
 from tagloom.functions.times import time_slot
+from tagloom.operators.broadcasts import broadcast_if_small
+from tagloom.operators.statistics import with_position
 
-MAX_SIGNALS = 200
 USERS_PER_TASK = 50_000
 
 # Added to every user's number of actions, so that one action is not taken for a strong taste.
@@ -44,38 +45,49 @@ def signal_counts(actions: DataFrame, counted: Column | None = None) -> DataFram
     )
 
 
-def common_signals(counts: DataFrame, limit: int = MAX_SIGNALS) -> list[str]:
-    """The vocabulary of a model: the signals that the most users show."""
-    users = counts.where("signal IS NOT NULL").groupBy("signal").agg(F.expr("count(*) AS users"))
-    return sorted(row.signal for row in users.orderBy(F.desc("users"), "signal").take(limit))
+@dataclass(frozen=True)
+class Vocabulary:
+    """The signals that a model knows, however many: a table of ``signal`` and its ``index``."""
 
+    table: DataFrame
+    size: int
 
-def counts_in(vocabulary: Sequence[str]) -> Column:
-    """An aggregate that gathers a user's counts of the vocabulary's signals into a map."""
-    listed = F.when(F.col("signal").isin(list(vocabulary)), F.struct("signal", "count"))
-    return F.map_from_entries(F.collect_list(listed))
+    @classmethod
+    def of(cls, counts: DataFrame) -> "Vocabulary":
+        """All the signals in a table, numbered from 0 in their order."""
+        signals = counts.select("signal").where("signal IS NOT NULL").distinct()
+        placed = with_position(signals, [], ["signal"], "place")
+        table = broadcast_if_small(placed.selectExpr("signal", "int(place - 1) AS index"))
+        return cls(table, table.count())
 
+    def per_user(self, counts: DataFrame, actions: str) -> DataFrame:
+        """Each user's ``shown`` indices and counts in order, and the aggregate ``actions``."""
+        shown = "sort_array(collect_list(struct(index, count)) FILTER (WHERE index IS NOT NULL))"
+        indexed = counts.join(self.table, "signal", "left")
+        return indexed.groupBy("uid").agg(
+            F.expr(shown).alias("shown"), F.expr(actions).alias("actions")
+        )
 
-def in_vocabulary_order(
-    counts: str, vocabulary: Sequence[str], scale: Callable[[Column], Column]
-) -> Column:
-    """A map of counts as an array with one scaled value per signal of the vocabulary."""
-    return F.transform(
-        constant(list(vocabulary), "array<string>"),
-        lambda signal: scale(F.coalesce(F.try_element_at(counts, signal), F.lit(0))),
-    )
+
+def sparse_vector(size: int, indices: str, values: str) -> Column:
+    """A vector that stores only the given entries, which are SQL for two arrays.
+
+    Spark has no function that builds one, but reads one from the JSON of its fields.
+    """
+    fields = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.expr(f"""'{{"vector":' || to_json({fields}) || '}}'"""), schema)["vector"]
 
 
-def shopping_features(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def shopping_features(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per user, the ``features`` vector: their damped share of each signal, and their activity."""
-    per_user = counts.groupBy("uid").agg(
-        counts_in(vocabulary).alias("counts"), F.expr("max(count) AS actions")
-    )
-    shares = in_vocabulary_order(
-        "counts", vocabulary, lambda count: F.sqrt(count / (F.col("actions") + _PRIOR_ACTIONS))
+    shares = f"transform(shown.count, count -> sqrt(count / (actions + {_PRIOR_ACTIONS})))"
+    features = sparse_vector(
+        vocabulary.size + 1,
+        f"array_append(shown.index, {vocabulary.size})",
+        f"array_append({shares}, log1p(actions))",
     )
-    features = array_to_vector(F.array_append(shares, F.log1p("actions")))
-    return per_user.select("uid", features.alias("features"))
+    return vocabulary.per_user(counts, "max(count)").select("uid", features.alias("features"))
 
 
 def in_fixed_layout(users: DataFrame, count: int) -> DataFrame:

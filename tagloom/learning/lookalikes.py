@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.learning.classifier import Classifier, chance_of, with_labels
-from tagloom.learning.features import common_signals, shopping_features, signal_counts
+from tagloom.learning.features import Vocabulary, shopping_features, signal_counts
 from tagloom.operators.statistics import with_position
 from tagloom.session import materialize
 
@@ -30,7 +30,7 @@ def ranked_lookalikes(actions: DataFrame, category: str = SEED_CATEGORY) -> Data
         .distinct()
     )
     counts = materialize(signal_counts(actions, counted=~in_category))
-    vocabulary = common_signals(counts)
+    vocabulary = Vocabulary.of(counts)
     users = with_labels(shopping_features(counts, vocabulary), buyers)
     membership = F.expr(f"IF(split = 'train', '{_MEMBER}', 'other')")
     classifier = Classifier.fit(users.withColumn("label", membership), vocabulary)

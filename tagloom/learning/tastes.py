@@ -1,17 +1,11 @@
 """Groups of users with similar tastes. A taste is a user's share of actions in each category."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import mapped
-from tagloom.learning.features import (
-    common_signals,
-    counts_in,
-    in_fixed_layout,
-    in_vocabulary_order,
-)
+from tagloom.learning.features import Vocabulary, in_fixed_layout, sparse_vector
 from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.session import materialize
 
@@ -22,8 +16,7 @@ _SEED = 1
 def cluster_tastes(actions: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
     """Each user's cluster and squared distance to its centre, and the centres by category.
 
-    The grouping is learned from the commonest categories. Centres and distances are then worked
-    out exactly, over all categories.
+    Every category counts, but a user's taste holds only those that they have acted in.
     """
     counts = materialize(
         actions.where("uid IS NOT NULL AND category IS NOT NULL")
@@ -53,14 +46,13 @@ def cluster_tastes(actions: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFr
 
 
 def _assign(counts: DataFrame, clusters: int) -> DataFrame:
-    vocabulary = common_signals(counts)
-    shares = in_vocabulary_order("counts", vocabulary, lambda count: count / F.col("actions"))
+    vocabulary = Vocabulary.of(counts)
+    shares = "transform(shown.count, count -> count / actions)"
+    taste = sparse_vector(vocabulary.size, "shown.index", shares)
     users = materialize(
-        counts.groupBy("uid")
-        .agg(counts_in(vocabulary).alias("counts"), F.sum("count").alias("actions"))
-        .select("uid", "actions", array_to_vector(shares).alias("features"))
+        vocabulary.per_user(counts, "sum(count)").select("uid", "actions", taste.alias("features"))
     )
-    if not vocabulary:
+    if not vocabulary.size:
         return users.selectExpr("uid", "actions", "0 AS cluster")
     learner = KMeans(k=clusters, seed=_SEED, maxIter=20, tol=1e-3, predictionCol="cluster")
     model = learner.fit(in_fixed_layout(users, users.count()))

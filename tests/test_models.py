@@ -101,6 +101,32 @@ def test_taste_clusters_are_tight_exactly_measured_and_repeatable(spark, data_di
     assert again == list(zip(uids, clusters, strict=True))
 
 
+@pytest.fixture(scope="module")
+def rare_tastes(tmp_path_factory):
+    """300 categories that everybody views, and eight rare ones that tell the users apart."""
+    seen = [(uid, f"common {n}") for uid in range(80) for n in range(300)]
+    seen += [(uid, f"rare {uid % 8}") for uid in range(80)] * 100
+    actions = [(uid, "view", name) for uid, name in seen]
+    actions += [(uid, "purchase", "珠宝") for uid in range(0, 80, 8)]
+    users = [change("user_info", {"id": uid, "gender": "FM"[uid % 2]}, 1) for uid in range(80)]
+    rows = [(n, uid, kind, 1, name, None) for n, (uid, kind, name) in enumerate(actions)]
+    tables = {"user_actions": rows, "cdc_feed": feed_rows(users)}
+    return write_tables(tmp_path_factory.mktemp("rare"), tables)
+
+
+def test_clusters_follow_the_rarest_of_many_categories(spark, rare_tastes):
+    users = models.taste_clusters(spark, rare_tastes).collect()
+    assert len({(row.uid % 8, row.cluster) for row in users}) == 8
+    assert sum(row.distance for row in users) == pytest.approx(0, abs=1e-9)
+
+
+def test_classifiers_learn_from_the_rarest_of_many_categories(spark, rare_tastes):
+    genders = models.learned_gender(spark, rare_tastes)
+    assert genders.where("predicted = label").count() == 80
+    ranked = models.lookalike_audience(spark, rare_tastes)
+    assert values_of(ranked.where("hidden_buyer").select("place")) == [(1,), (2,)]
+
+
 def test_tuned_weights_are_as_good_as_a_long_search(spark, data_dir):
     folder, names = data_dir / "sf0.01", list(RUNNING_WEIGHTS)
     labels = {row["uid"]: row["age_group"] for row in stated_rows(folder, "user_current_state")}

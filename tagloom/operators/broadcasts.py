@@ -1,5 +1,6 @@
 """Broadcast hints behind a size check. Beyond the limit a join shuffles, and Spark splits skew."""
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,30 @@ TINY_FILE_BYTES = 256 << 10
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize and measure rows, and mark them for broadcast if they fit."""
     rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return hinted_by_size(rows, _size_of(rows))
+
+
+def hinted_by_size(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows of a known size in bytes for broadcast if they fit, and else for a shuffle."""
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
+def repeated_lookup(dimension: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Load a dimension once for many small joins. Returns what to join, given a column of keys.
+
+    A dimension too large to broadcast is first cut down to those keys, so it is never shuffled.
+    """
+    dimension = materialize(dimension)
+    if _size_of(dimension) <= MAX_BROADCAST_BYTES:
+        return lambda _: F.broadcast(dimension)
+
+    def rows_for(keys: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(keys.toDF(key).distinct())
+        return broadcast_if_small(dimension.join(wanted, key, "left_semi"))
+
+    return rows_for
+
+
 def as_lookup(dimension: DataFrame) -> DataFrame:
     """Like :func:`broadcast_if_small`, but without running a job if the files behind it are tiny.
 
@@ -31,3 +52,7 @@ def as_lookup(dimension: DataFrame) -> DataFrame:
         if size > TINY_FILE_BYTES:
             break
     return F.broadcast(dimension) if 0 < size <= TINY_FILE_BYTES else broadcast_if_small(dimension)
+
+
+def _size_of(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

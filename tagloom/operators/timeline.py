@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tagloom.functions.columns import ColumnOrName, as_column, constant, literal_rows
-from tagloom.operators.broadcasts import broadcast_if_small
+from tagloom.operators.broadcasts import broadcast_if_small, hinted_by_size
 from tagloom.session import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS = 1000
@@ -123,10 +123,6 @@ class Gathered(Running):
     def combine(self, carried: Column, own: Column) -> Column:
         return F.coalesce(F.concat(carried, own), own)
 
-    def carry(self, summary: Column, earlier_slices: WindowSpec) -> Column:
-        # Sorting once per slice leaves little to do for a caller who sorts every row's array.
-        return F.sort_array(self.over(summary, earlier_slices))
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -168,9 +164,9 @@ class Timeline:
         if not cuts:
             return cls(rows, keys, order, None, tasks)
         cut_array = constant(cuts, ArrayType(positions.schema))
-        cut_keys = literal_rows(rows.sparkSession, cut_array)
+        cut_keys = literal_rows(rows.sparkSession, cut_array).select(F.struct(*keys).alias("_cut"))
         sliced = _with_slice(rows, F.struct(*keys, *order), cut_array, len(cuts))
-        return cls(sliced, keys, order, cut_keys.selectExpr(*keys), tasks)
+        return cls(sliced, keys, order, hinted_by_size(cut_keys, len(json.dumps(cuts))), tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -199,14 +195,14 @@ class Timeline:
                 name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
                 for name, measure in measures.items()
             }
-            joined = within.join(self._carried(measures), _same("_carried", piece), "left")
+            carried = self._carried(measures).select(F.struct("*").alias("_carried"))
+            joined = within.join(broadcast_if_small(carried), _same("_carried", piece), "left")
             within = joined.withColumns(combined).drop("_carried")
         return replace(self, sliced=within, tasks=None)
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a key that spans a cut, the measures over its other slices."""
-        cut_keys = F.broadcast(self.cut_keys.select(F.struct("*").alias("_cut")))
-        spanning = self.sliced.join(cut_keys, _same("_cut", self.keys), "left_semi")
+        spanning = self.sliced.join(self.cut_keys, _same("_cut", self.keys), "left_semi")
         position = F.struct(*self.order)
         summaries = spanning.groupBy(*self.keys, "_slice").agg(
             *(
@@ -214,16 +210,40 @@ class Timeline:
                 for name, measure in measures.items()
             )
         )
-        carried = summaries.withColumns(
+        growing = [name for name, measure in measures.items() if isinstance(measure, Gathered)]
+        if growing:
+            summaries = materialize(summaries)
+        carried = summaries.drop(*growing).withColumns(
             {
                 name: each.carry(F.col(name), _frame(self.keys, ["_slice"], each.backward, False))
                 for name, each in measures.items()
+                if name not in growing
             }
-        ).select(F.struct("*").alias("_carried"))
-        # At most two rows are carried per cut, which bounds their size unless they hold arrays.
-        if any(isinstance(measure, Distinct | Gathered) for measure in measures.values()):
-            return broadcast_if_small(carried)
-        return F.broadcast(carried)
+        )
+        for backward in {measures[name].backward for name in growing}:
+            names = [name for name in growing if measures[name].backward == backward]
+            handed = self._handed_on(summaries, names, backward)
+            carried = carried.join(handed, _same("_to", [*self.keys, "_slice"]), "left").drop("_to")
+        return carried
+
+    def _handed_on(self, summaries: DataFrame, arrays: Sequence[str], backward: bool) -> DataFrame:
+        """Send each slice's arrays ``_to`` every later slice, whose own task joins them up.
+
+        A window over a key's slices would build all their ever longer arrays in a single task.
+        """
+        last = (F.min if backward else F.max)("_slice").alias("_last")
+        ends = summaries.groupBy(F.struct(*self.keys).alias("_of")).agg(last)
+        target = F.struct(*self.keys, F.col("_target").alias("_slice")).alias("_to")
+        return (
+            summaries.join(broadcast_if_small(ends), _same("_of", self.keys))
+            .withColumn("_target", F.explode(F.sequence("_slice", "_last")))
+            .where("_target != _slice")
+            .select(target, *arrays)
+            .repartition(shuffle_partitions(summaries.sparkSession), "_to")
+            .groupBy("_to")
+            # Sorting once per slice leaves little to do for a caller who sorts every row's array.
+            .agg(*(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in arrays))
+        )
 
 
 def _frame(

@@ -11,10 +11,12 @@ from tagloom.functions.demographics import UNKNOWN
 from tagloom.functions.text import filled
 from tagloom.functions.times import local_date
 from tagloom.operators.statistics import with_position
+from tagloom.session import materialize, shuffle_partitions
 
 REACH_DAYS = 30
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 MIN_TERM_SHARE = 0.005
+SKETCHES_PER_BLOCK = 64
 
 # A HyperLogLog sketch of 2^15 registers has a standard error below 0.6%.
 _USER_SKETCH = "hll_sketch_agg(uid, 15) AS sketch"
@@ -44,21 +46,31 @@ def rolling_reach(actions: DataFrame) -> DataFrame:
 def audience_overlap(actions: DataFrame) -> DataFrame:
     """For every two categories, the users who bought from either and those who bought from both.
 
-    Users are reduced to one sketch per category first; only the sketches are paired.
+    Users are reduced to one sketch per category first; only the sketches are paired. They travel
+    in blocks, and each pair of blocks is a tile that some task works through.
     """
     sketches = (
         actions.where("action = 'purchase' AND uid IS NOT NULL AND category IS NOT NULL")
         .groupBy("category")
         .agg(F.expr(_USER_SKETCH))
     )
-    numbered = with_position(sketches, [], ["category"], "position")
-    first = numbered.selectExpr("category AS category_a", "sketch AS a", "position")
-    second = numbered.where("position > 1").selectExpr(
-        "category AS category_b", "sketch AS b", "explode(sequence(1, position - 1)) AS position"
+    blocks = materialize(
+        with_position(sketches, [], ["category"], "position")
+        .groupBy(F.expr(f"position div {SKETCHES_PER_BLOCK} AS block"))
+        .agg(F.expr("collect_list(struct(category, sketch)) AS members"))
     )
+    last = blocks.selectExpr("coalesce(max(block), 0)").first()[0]
+    tile, tasks = ["row", "column"], shuffle_partitions(actions.sparkSession)
+    rows = blocks.selectExpr("members", "block", f"explode(sequence(block, {last}))")
+    columns = blocks.selectExpr("members", "explode(sequence(0, block))", "block")
+    first = rows.toDF("firsts", *tile).repartition(tasks, *tile)
+    second = columns.toDF("seconds", *tile).repartition(tasks, *tile)
     both = "hll_sketch_estimate(a) + hll_sketch_estimate(b) - either_users"
     return (
-        first.join(second, "position")
+        first.join(second.hint("merge"), tile)
+        .selectExpr("inline(firsts) AS (category_a, a)", "seconds")
+        .selectExpr("category_a", "a", "inline(seconds) AS (category_b, b)")
+        .where("category_a < category_b")
         .withColumn("either_users", F.expr("hll_sketch_estimate(hll_union(a, b))"))
         .selectExpr(
             "category_a",

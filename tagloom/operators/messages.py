@@ -7,6 +7,7 @@ Callers name the fields they need, by path and type::
 A field that is missing, null or of another type is null. Works on batches and streams alike.
 """
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,21 +15,33 @@ from pyspark.sql import DataFrame
 
 from tagloom.functions.text import long_sql, number_sql
 
-_WRAPPED = """concat('{"pair":[', value, ',null]}')"""
+# A key that no message can know, so that none can close the wrapper around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_WRAPPED = f"""concat('{{"{_SEAL}":[', value, ',{{"{_SEAL}":true}}]}}')"""
 
 _PARSER_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'suspect')"""
 
-_WELL_FORMED = """size(parsed.pair) = 2 AND parsed.pair[1] IS NULL
+_WELL_FORMED = f"""size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL}
     AND (parsed.suspect IS NULL OR try_parse_json(parsed.suspect) IS NOT NULL)"""
 
-# Spark reads any JSON value into a string field. Text of these forms may have been an object,
-# an array, a boolean or a decimal that lost digits, so its JSON type is looked up.
-_DOUBTFUL_TEXT = r"\A([{\[]|true\z|false\z|-?[0-9]\.[0-9]+E)"
+# Spark reads any JSON value into a string field. Text of these forms may have been an object, an
+# array or a boolean, so its JSON type is looked up.
+_DOUBTFUL_TEXT = r"\A([{\[]|true\z|false\z)"
 _TEXT_TYPES = r"\A(STRING|BIGINT|DECIMAL|DOUBLE)"
 
+# Spark also passes a number with a fraction or an exponent through a double. These are the forms
+# that it then prints, and the numbers that may not come out as they were written.
+_PRINTED_DOUBLE = r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
+_FRAGILE_NUMBER = r"-?([0-9.]*+[eE]|[0-9]++\.[0-9]+0(?![0-9])|0\.000|[0-9.]{9})"
+
+# All up to the next number outside any string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+
+_HAS_ESCAPES = r"contains(value, r'\u00')"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -52,10 +65,17 @@ def variant_text_sql(variant: str) -> str:
 
 
 def text(path: str) -> Field:
-    """A string, or the digits of a number."""
-    leaf = _parsed(path)
+    """A string, or a number exactly as it is written."""
+    leaf, key = _parsed(path), path.rpartition(".")[2]
     checked = variant_text_sql(f"try_variant_get(try_parse_json(value), '$.{path}')")
-    return Field(path, "string", f"IF({leaf} RLIKE r'{_DOUBTFUL_TEXT}', {checked}, {leaf})")
+    is_fragile = rf"""value RLIKE r'"{key}"\s*+:\s*+{_FRAGILE_NUMBER}' OR {_HAS_ESCAPES}"""
+    with_quoted_numbers = f"""regexp_replace(value, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    sql = f"""CASE WHEN {leaf} RLIKE r'{_DOUBTFUL_TEXT}|{_PRINTED_DOUBLE}' THEN CASE
+            WHEN {leaf} RLIKE r'{_DOUBTFUL_TEXT}' THEN {checked}
+            WHEN {is_fragile} THEN get_json_object({with_quoted_numbers}, '$.{path}')
+            ELSE {leaf} END
+        ELSE {leaf} END"""
+    return Field(path, "string", sql)
 
 
 def long(path: str) -> Field:
@@ -87,7 +107,11 @@ def fingerprint(path: str, ignoring: Iterable[str]) -> Field:
     """A 64-bit hash of an object's non-null entries as text, whatever their order and escapes."""
     ignored = ", ".join(f"'{key}'" for key in ignoring)
     kept = f"map_filter({_parsed(path)}, (k, v) -> v IS NOT NULL AND k NOT IN ({ignored}))"
-    return Field(path, "map<string, string>", f"xxhash64(sort_array(map_entries({kept})))")
+    # A variant prints the keys of an object in order, and a string as it is.
+    variants = f"try_variant_get(try_parse_json(value), '$.{path}', 'map<string, variant>')"
+    is_nested = "startswith(v, '{') OR startswith(v, '[')"
+    normal = f"transform_values({kept}, (k, v) -> IF({is_nested}, string({variants}[k]), v))"
+    return Field(path, "map<string, string>", f"xxhash64(sort_array(map_entries({normal})))")
 
 
 def is_object(path: str) -> Field:
@@ -119,10 +143,15 @@ def parse_messages(messages: DataFrame, **fields: Field) -> DataFrame:
     tell. It ignores trailing text, so the message is parsed as the first of two array elements and
     must leave the second intact. And it reports a field of the wrong type like broken syntax, so
     the few messages that it reports get a second, strict parse.
+
+    A key may repeat within an object. The session is set to let variants accept that too, so that
+    a message is readable or not whichever fields are asked for.
     """
-    schema = _struct_type((field.path.split("."), field.parsed_as) for field in fields.values())
-    parsed = f"from_json({_WRAPPED}, 'pair array<{schema}>, suspect string', {_PARSER_OPTIONS})"
-    message = _let("parsed", parsed, f"CASE WHEN {_WELL_FORMED} THEN parsed.pair[0] END")
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    leaves = [(field.path.split("."), field.parsed_as) for field in fields.values()]
+    schema = _struct_type([*leaves, ([_SEAL], "boolean")])
+    parsed = f"from_json({_WRAPPED}, '{_SEAL} array<{schema}>, suspect string', {_PARSER_OPTIONS})"
+    message = _let("parsed", parsed, f"CASE WHEN {_WELL_FORMED} THEN parsed.{_SEAL}[0] END")
     typed = "".join(f", {field.sql} AS `{name}`" for name, field in fields.items())
     row = _let("_message", message, f"struct(_message IS NOT NULL AS readable{typed})")
     # The generator keeps Spark from copying the parse into later filters, and from compiling all
@@ -137,7 +166,9 @@ def _let(name: str, value: str, body: str) -> str:
 
 def require_readable(parsed: DataFrame) -> DataFrame:
     """Strict mode: fail the job at the first unreadable message, naming its ``seq``."""
-    return parsed.where("assert_true(readable, concat('unreadable message at seq ', seq)) IS NULL")
+    # Spark moves no later filter below one that it takes for non-deterministic.
+    holds = "readable AND uuid() != ''"
+    return parsed.where(f"assert_true({holds}, concat('unreadable message at seq ', seq)) IS NULL")
 
 
 def sound(screened: DataFrame) -> DataFrame:
@@ -151,4 +182,4 @@ def may_hold_sql(name: str) -> str:
     It spares parsing most messages of a mixed topic. ``name`` must be plain ASCII; a message could
     also spell it with escapes, so any message with an escaped ASCII character passes too.
     """
-    return rf"""(contains(value, '{name}"') OR contains(value, r'\u00'))"""
+    return f"""(contains(value, '{name}"') OR {_HAS_ESCAPES})"""

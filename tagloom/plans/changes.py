@@ -12,6 +12,7 @@ from tagloom.operators.messages import (
     long,
     may_hold_sql,
     parse_messages,
+    require_readable,
     text,
     variant,
     variant_text_sql,
@@ -30,13 +31,18 @@ ROUTES = (USER_TABLE, SUPPLEMENT_TABLE, REJECTED_ROUTE)
 
 ENVELOPE_FAULTS = {"unreadable": "NOT readable", "no_source": "NOT has_source"}
 
+_SOURCE_TABLE_IN_FULL = r'"source": ?\{[^{}]*?"table": ?"[^"\\]*+"'
 
-def parse_changes(feed: DataFrame, **fields: Field) -> DataFrame:
+
+def parse_changes(feed: DataFrame, strict: bool = False, **fields: Field) -> DataFrame:
     """Add ``readable``, ``table_name``, the event time ``ts_ms`` and the named fields.
 
-    A message that states no usable time takes the time at which it arrived.
+    A message that states no usable time takes the time at which it arrived. With ``strict``, an
+    unreadable message fails the job.
     """
     parsed = parse_messages(feed, table_name=text("source.table"), ts_ms=long("ts_ms"), **fields)
+    if strict:
+        parsed = require_readable(parsed)
     return parsed.withColumn("ts_ms", F.expr("coalesce(ts_ms, ingest_ms)"))
 
 
@@ -45,9 +51,8 @@ def table_changes(feed: DataFrame, table: str, **fields: Field) -> DataFrame:
 
     Adds ``has_source`` and ``is_delete``. Messages that plainly name another table are not parsed.
     """
-    candidates = feed.where(
-        f"""value IS NULL OR {may_hold_sql(table)} OR NOT contains(value, 'table"')"""
-    )
+    names_a_table = f"value RLIKE r'{_SOURCE_TABLE_IN_FULL}'"
+    candidates = feed.where(f"value IS NULL OR {may_hold_sql(table)} OR NOT {names_a_table}")
     parsed = parse_changes(
         candidates,
         has_source=is_object("source"),
@@ -69,27 +74,30 @@ def screen(changes: DataFrame, faults: dict[str, str]) -> DataFrame:
 
 
 def relayed(
-    feed: DataFrame, database: str = SHOP_DATABASE, table_pattern: str | None = None
+    feed: DataFrame,
+    database: str = SHOP_DATABASE,
+    table_pattern: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The readable messages of a database, unchanged, with their ``table_name``.
 
     ``table_pattern`` is a regular expression for whole table names. Messages that name no table
     concern the whole database, and always pass.
     """
-    messages = parse_changes(feed, db=text("source.db")).where(F.col("db") == database)
+    messages = parse_changes(feed, strict, db=text("source.db")).where(F.col("db") == database)
     if table_pattern is not None:
         table = F.col("table_name")
         messages = messages.where(table.isNull() | table.rlike(rf"\A(?:{table_pattern})\z"))
     return messages.select("seq", "ingest_ms", "table_name", "value")
 
 
-def routed(feed: DataFrame) -> DataFrame:
+def routed(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Every message with its ``route``: the main user topic, the side topic, or rejected."""
     route = first_label(
         {REJECTED_ROUTE: "NOT has_source", USER_TABLE: f"table_name = '{USER_TABLE}'"},
         otherwise=SUPPLEMENT_TABLE,
     )
-    parsed = parse_changes(feed, has_source=is_object("source"))
+    parsed = parse_changes(feed, strict, has_source=is_object("source"))
     return parsed.select("seq", "ingest_ms", route.alias("route"), "table_name", "value")
 
 

@@ -14,9 +14,10 @@ from tagloom.operators.messages import (
     money,
     parse_messages,
     require_readable,
+    sound,
     text,
 )
-from tagloom.plans import users
+from tagloom.plans import changes, page_log, users
 from tagloom.sources.topics import inline_messages
 from tests.support import change, values_of
 
@@ -96,3 +97,40 @@ def test_user_records_are_screened_with_a_reason(spark):
     faults = [None, None, "no_key", "bad_birthday", "no_source", "unreadable"]
     screened = users.screened_users(feed).select("seq", "fault")
     assert values_of(screened) == list(enumerate(faults, 1))
+
+
+def test_a_message_cut_anywhere_is_reported_unless_it_names_another_table(spark):
+    whole = change("user_info", {"id": 1, "table": "other"}, 5)
+    cuts = [whole[:end] for end in range(len(whole))]
+    feed = inline_messages(spark, [*cuts, change("order_info", {"id": 1}, 5)[:-1]])
+    screened = users.screened_users(feed).select("seq", "fault")
+    assert values_of(screened) == [(seq, "unreadable") for seq in range(1, len(cuts) + 1)]
+
+
+def test_no_message_can_close_the_wrapper_around_it(spark):
+    endings = [",null]} junk", ',null],"x":[1', "]}", ',{"seal":true}]}', ",{}"]
+    messages = inline_messages(spark, ['{"n": 1}' + ending for ending in endings])
+    assert not any(row.readable for row in parse_messages(messages, n=long("n")).collect())
+
+
+def test_a_number_keeps_its_own_text(spark):
+    numbers = ["1.80", "-170.00", "170.0", "1e3", "1.5E+300", "1e999", "0.0001", "0." + "3" * 40]
+    assert field_values(spark, text("a.b"), numbers) == numbers
+    crowded = '{"note": "\\"b\\": 2.50, -", "x": [-1.0e1], "a": {"c": 3, "b" : 1.80}}'
+    assert parse_messages(inline_messages(spark, [crowded]), b=text("a.b")).first().b == "1.80"
+
+
+def test_key_order_inside_device_info_does_not_make_a_new_event(spark):
+    extras = ['{"w": 1, "h": [{"a": 1, "b": 2}]}', '{"h":[{"b":2,"a":1}],"w":1}', '{"w": 2}']
+    extras += ['"[1, 2]"', '"[1,  2]"']
+    log = inline_messages(spark, [f'{{"common": {{"os": "iOS", "x": {x}}}}}' for x in extras])
+    events = page_log.distinct_events(sound(page_log.screened_sends(log)))
+    assert values_of(events.select("seq")) == [(1,), (3,), (4,), (5,)]
+
+
+def test_a_repeated_key_is_readable_for_every_job(spark):
+    message = change("user_info", {"id": 1, "name": "a", "again": "b"}, 5, before=[])
+    feed = inline_messages(spark, [message.replace("again", "name")])
+    assert changes.relayed(feed).count() == 1
+    assert users.user_records(feed).first().name == "b"
+    assert json.loads(changes.row_changes(feed).first().image) == {"id": 1, "name": "b"}

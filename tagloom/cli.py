@@ -51,8 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_common_options(command)
-        for parameter in _options_of(job):
-            _add_job_option(command, parameter)
+        _add_job_options(command, _options_of(job))
     return parser
 
 
@@ -60,15 +59,18 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> DataFrame:
     """Run a parsed command. A job without outputs of its own has its result stored by name."""
     job = catalog.jobs()[parsed.job]
     inputs, outputs = _connect(spark, parsed)
-    if parsed.append_to and inputs.database is None:
-        raise ValueError("--append-to needs a database in --connections")
+    database = inputs.required_database() if parsed.append_to else None
+    if database and getattr(parsed, "follow", False):
+        raise ValueError("a following stream has no final result to append; see --database-table")
     options = {parameter.name: getattr(parsed, parameter.name) for parameter in _options_of(job)}
     if "target" in inspect.signature(job).parameters:
         result = job(spark, inputs, outputs, **options)
     else:
         result = outputs.write(f"results/{parsed.job}", job(spark, inputs, **options))
-    if parsed.append_to:
-        inputs.database.append(result, parsed.append_to)
+    if database and parsed.key:
+        database.upsert(result, parsed.append_to, parsed.key)
+    elif database:
+        database.append(result, parsed.append_to)
     outputs.log(parsed.job, finished=True, options=options)
     if parsed.show:
         print_rows(result, parsed.job, parsed.show)
@@ -88,6 +90,7 @@ def _connect(spark: SparkSession, parsed: argparse.Namespace) -> tuple[Inputs, O
             for table, topic in kafka.get("read", {}).items()
         },
         archive=parsed.archive,
+        records=parsed.records,
         since={topic: day for topic, day in since.items() if day},
         birthdays=BirthdayFormat(parsed.birthdays_in_days, parsed.birthdays_before_1970),
         files_per_batch=parsed.files_per_batch,
@@ -102,24 +105,32 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add("--target", required=True, help="the folder for outputs, progress and the run log")
     add("--connections", type=Path, help="a JSON file with database and Kafka settings")
     add("--archive", help="read the two JSON topics from this archive (batch jobs)")
+    add("--records", help="read parsed records from this folder, not the JSON topics (batch jobs)")
     add("--feed-since", type=date.fromisoformat, help="skip earlier change messages (batch jobs)")
     add("--log-since", type=date.fromisoformat, help="skip earlier log messages (batch jobs)")
     add("--files-per-batch", type=int, help="how many input files to take at a time (streams)")
     add("--birthdays-in-days", action="store_true", help="the feed states birthdays in epoch days")
     add("--birthdays-before-1970", action="store_true", help="accept negative birthdays")
     add("--append-to", metavar="TABLE", help="also append the result to this database table")
+    add("--key", metavar="COLUMN", help="with --append-to, overwrite the rows with the same key")
     add("--show", type=int, metavar="ROWS", help="print this many rows of the result")
 
 
-def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    add = partial(command.add_argument, f"--{parameter.name.replace('_', '-')}")
-    convert = partial(_from_text, parameter.annotation)
-    if parameter.annotation is bool:
-        add(action="store_true")
-    elif parameter.name in _REQUIRED_OPTIONS:
-        add(type=convert, required=True)
-    else:
-        add(type=convert, default=parameter.default, help="default: %(default)s")
+def _add_job_options(command: argparse.ArgumentParser, options: list[inspect.Parameter]) -> None:
+    # A stream that follows its input takes its date from the clock, so it needs one or the other.
+    names = {option.name for option in options}
+    is_dated_stream = "follow" in names and not names.isdisjoint(_REQUIRED_OPTIONS)
+    timing = command.add_mutually_exclusive_group(required=True) if is_dated_stream else command
+    for option in options:
+        group = timing if option.name in ("follow", *_REQUIRED_OPTIONS) else command
+        add = partial(group.add_argument, f"--{option.name.replace('_', '-')}")
+        convert = partial(_from_text, option.annotation)
+        if option.annotation is bool:
+            add(action="store_true")
+        elif option.name in _REQUIRED_OPTIONS:
+            add(type=convert, required=not is_dated_stream)
+        else:
+            add(type=convert, default=option.default, help="default: %(default)s")
 
 
 def _options_of(job: catalog.Job) -> list[inspect.Parameter]:

@@ -12,6 +12,13 @@ from tagloom.sources import files
 
 MERGE_FAN_IN = 10
 
+# A lookup skips whole row groups, so they are kept small.
+ROW_GROUP_BYTES = 4 << 20
+
+# Up to this many keys, of so many characters, are pushed into a scan. More would skip little.
+MAX_PUSHED_KEYS = 1000
+_KEY_CHARACTERS = 200
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from any plan."""
@@ -44,9 +51,13 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Write a batch, unless an earlier attempt already finished it."""
-        if self.has(batch):
-            return
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if not self.has(batch):
+            self.replace(batch, rows)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Write a batch in place of whatever it held."""
+        options = {"partitionOverwriteMode": "static", "parquet.block.size": ROW_GROUP_BYTES}
+        writer = rows.write.mode("overwrite").options(**options)
         writer.format(self.file_format).partitionBy(*self.partition_by).save(self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -67,7 +78,8 @@ class KeyedTable:
     As ``order`` and not arrival decides, loads may be cut anywhere, come in any order and be
     repeated. A merge writes only its own changes, but every tenth also takes in the nine batches
     before it, every hundredth the 99 before it, and so on. So a row is rewritten only a few times
-    in the table's life, and a reader needs only a few dozen batches.
+    in the table's life, and a reader needs only a few dozen batches. Files are sorted by key, and
+    those of merged batches hold a range of keys each, so that a lookup reads little of them.
 
     There is one writer at a time, and ``fan_in`` stays fixed for a table's life.
     """
@@ -81,7 +93,10 @@ class KeyedTable:
         """Merge changes as the next batch, or as a stream's ``batch``, which counts only once."""
         batch = self._next_batch() if batch is None else batch
         taken_in = set(self.needed_batches(batch)) - set(self.needed_batches(batch + 1))
-        self.store.write(batch, self._latest(self._stored(sorted(taken_in)).unionByName(changes)))
+        rows = self._latest(self._stored(sorted(taken_in)).unionByName(changes))
+        layout = [*self.store.partition_by, *self.keys]
+        ranged = rows.repartitionByRange(*layout) if taken_in else rows
+        self.store.write(batch, ranged.sortWithinPartitions(*layout))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -89,10 +104,16 @@ class KeyedTable:
         return self._stored(needed) if len(needed) == 1 else self._latest(self._stored(needed))
 
     def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that the keys in ``wanted`` had before a batch, even if it is being retried."""
-        versions = self._stored(self.needed_batches(before))
-        keys = wanted.select(*self.keys).distinct()
-        return self._latest(versions.join(keys, list(self.keys), "left_semi"))
+        """The rows whose first key is in ``wanted``, as before a batch, even if it is retried."""
+        key, needed = self.keys[0], self.needed_batches(before)
+        versions, keys = self._stored(needed), wanted.select(key).distinct()
+        if not needed:
+            return versions
+        pushable = keys.selectExpr(f"IF(length(string({key})) <= {_KEY_CHARACTERS}, {key}, NULL)")
+        values = [row[0] for row in pushable.take(MAX_PUSHED_KEYS + 1)]
+        if len(values) > MAX_PUSHED_KEYS or None in values:
+            return self._latest(versions.join(keys, key, "left_semi"))
+        return self._latest(versions.where(F.col(key).isin(values)))
 
     def needed_batches(self, before: int) -> list[int]:
         """The batches that together hold all changes before a batch. The others may be expired."""

@@ -1,23 +1,45 @@
 """A relational database reached over JDBC, as a source of dimensions and a home for tag tables."""
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.sources import files
+
 FETCH_ROWS = 10_000
 
+# Databases index only text of a bounded length.
+_TEXT_KEY_TYPE = "VARCHAR(255)"
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL with Spark's JDBC options, and how many connections a job may open at once."""
+    """A JDBC URL with Spark's JDBC options, and how many connections a job may open at once.
+
+    Without ``serves_dimensions`` it is only written to, and the catalogue is read from files.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    serves_dimensions: bool = True
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, folder: str) -> "Database":
+        """The Derby database that ships with Spark, in a folder, for trials within one process."""
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("executors cannot reach an embedded database; name one to connect to")
+        path = files.qualified(spark, folder).removeprefix("file:")
+        files.write_text(spark, f"{folder}.log", "")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
+        # Derby cannot compare the type in which Spark stores text.
+        return cls(f"jdbc:derby:{path};create=true", {"pushDownPredicate": "false"})
 
     def query(self, spark: SparkSession, sql: str, camel_case: bool = False) -> DataFrame:
         """The result of a query that the database runs, optionally with camelCase column names."""
@@ -29,8 +51,12 @@ class Database:
 
         A declared column that the table lacks is left out, and fails only the jobs that need it.
         """
-        low, high = self.query(spark, f"SELECT MIN({key}) lo, MAX({key}) hi FROM {name}").first()
         reader = self._reader(spark).option("dbtable", name)
+        spellings = {column.lower(): column for column in reader.load().columns}
+        with self._connection(spark) as connection:
+            quoted = _quoted(connection, spellings.get(key, key))
+        bounds = f"SELECT MIN({quoted}) lo, MAX({quoted}) hi FROM {name}"
+        low, high = self.query(spark, bounds).first()
         if low is not None:
             reader = reader.options(
                 partitionColumn=key,
@@ -45,11 +71,60 @@ class Database:
             *(F.col(column.name).cast(column.dataType).alias(column.name) for column in columns)
         )
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add rows to a table, which is created if it is missing."""
+    def append(self, rows: DataFrame, name: str, key: str | None = None) -> None:
+        """Add rows to a table. If it is missing, it is created so that ``key`` can be indexed."""
         settings = {**self.options, "numPartitions": str(self.connections)}
+        if dict(rows.dtypes).get(key) == "string":
+            settings["createTableColumnTypes"] = f"{key} {_TEXT_KEY_TYPE}"
         rows.write.jdbc(self.url, name, mode="append", properties=settings)
 
+    def create(self, like: DataFrame, name: str, key: str) -> None:
+        """Make sure of a table with these columns and a unique key."""
+        self.append(like.limit(0), name, key)
+        with self._connection(like.sparkSession) as connection:
+            if not _has_unique_index(connection, name):
+                index = f"{name.rpartition('.')[2]}_key ON {name} ({_quoted(connection, key)})"
+                connection.createStatement().execute(f"CREATE UNIQUE INDEX {index}")
+
+    def upsert(self, rows: DataFrame, name: str, key: str, gone: DataFrame | None = None) -> None:
+        """Overwrite or insert rows by a distinct, non-null key, and delete the keys in ``gone``.
+
+        Executors fill a staging table in parallel, and the database applies it in one transaction.
+        So readers see all of a load or none, and a load can be repeated after any failure.
+        """
+        self.create(rows, name, key)
+        staging = f"{name}_load_{uuid.uuid4().hex[:12]}"
+        load = rows.withColumn("load_keeps", F.lit(1))
+        if gone is not None:
+            load = load.unionByName(gone.select(key), allowMissingColumns=True)
+        self.append(load, staging, key)
+        try:
+            with self._connection(rows.sparkSession) as connection:
+                own_key, keeps = _quoted(connection, key), _quoted(connection, "load_keeps")
+                columns = ", ".join(_quoted(connection, column) for column in rows.columns)
+                kept = f"SELECT {columns} FROM {staging} WHERE {keeps} = 1"
+                run = connection.createStatement().execute
+                run(f"DELETE FROM {name} WHERE {own_key} IN (SELECT {own_key} FROM {staging})")
+                run(f"INSERT INTO {name} ({columns}) {kept}")
+        finally:
+            with self._connection(rows.sparkSession) as connection:
+                connection.createStatement().execute(f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        """One transaction, for the statements that Spark's JDBC source cannot run."""
+        properties = spark._jvm.java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": FETCH_ROWS, **self.options}
         return spark.read.format("jdbc").options(**settings)
@@ -57,3 +132,19 @@ class Database:
 
 def _camel_case(name: str) -> str:
     return re.sub(r"_(\w)", lambda match: match[1].upper(), name.lower())
+
+
+def _quoted(connection, column: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return quote + column.replace(quote, 2 * quote) + quote
+
+
+def _has_unique_index(connection, name: str) -> bool:
+    described = connection.getMetaData()
+    stored_as = name.upper() if described.storesUpperCaseIdentifiers() else name
+    schema, _, table = stored_as.rpartition(".")
+    indexes = described.getIndexInfo(None, schema or None, table, True, True)
+    try:
+        return indexes.next()
+    finally:
+        indexes.close()

@@ -1,4 +1,4 @@
-"""Reading the input tables, as batches or as streams, always with their declared schemas."""
+"""Reading the input tables, as batches or as streams, with their declared schemas."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -28,9 +28,11 @@ class Inputs:
     ``folder`` holds each table as ``<name>.parquet``, a file or a folder of files. Instead, a
     ``database`` may serve the catalogue and category tables, ``topics`` the tables that they name,
     and the ``archive`` written by ``raw_topic_archive`` the two JSON topics for batch jobs.
+    ``records`` is the folder in which that job stored them parsed, which spares parsing them again.
 
-    ``since`` gives, per topic, the first arrival day that batch jobs read. ``birthdays`` says how
-    the change feed states them.
+    ``since`` gives, per topic, the first arrival day that batch jobs read. ``arrived_before`` shows
+    them both JSON topics as they stood when a day began. ``birthdays`` says how the change feed
+    states them.
 
     A stream takes all waiting files in one micro-batch, so their order does not matter. Set
     ``files_per_batch`` to work off a backlog in steps; files must then land in ``seq`` order.
@@ -40,7 +42,9 @@ class Inputs:
     database: Database | None = None
     topics: Mapping[str, KafkaTopic] = field(default_factory=dict)
     archive: str | None = None
+    records: str | None = None
     since: Mapping[str, date] = field(default_factory=dict)
+    arrived_before: date | None = None
     birthdays: BirthdayFormat = EPOCH_MILLIS
     files_per_batch: int | None = None
 
@@ -49,6 +53,17 @@ class Inputs:
         """The inputs themselves, or those in a folder."""
         return source if isinstance(source, Inputs) else cls(str(source))
 
+    def in_arrival_order(self, needed: bool = True) -> "Inputs":
+        """The inputs of a job that takes ``seq`` for the order of arrival across a whole topic."""
+        topics = {name: replace(topic, arrival_order=needed) for name, topic in self.topics.items()}
+        return replace(self, topics=topics)
+
+    def required_database(self) -> Database:
+        """The database, for a job that cannot do without."""
+        if self.database is None:
+            raise ValueError("writing to a database table needs a database in the connections")
+        return self.database
+
     def path(self, name: str) -> str:
         """Where a table lies in the folder."""
         return files.join(self.folder, f"{name}.parquet")
@@ -70,17 +85,29 @@ Source = str | PathLike | Inputs
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as a batch."""
     inputs = Inputs.of(source)
-    if inputs.database and name in DIMENSION_TABLES:
+    if inputs.database and inputs.database.serves_dimensions and name in DIMENSION_TABLES:
         return inputs.database.table(spark, name, SCHEMAS[name])
     if name in inputs.topics:
         rows = inputs.topic(name).read(spark)
     else:
         rows = spark.read.schema(SCHEMAS[name]).parquet(inputs.batch_path(name))
-    if first_day := inputs.since.get(name):
-        rows = rows.where(f"ingest_ms >= {epoch_day(first_day) * DAY_MS}")
-        if "arrival_day" in rows.columns:
-            rows = rows.where(f"arrival_day >= DATE '{first_day}'")
-    return _declared_columns(rows, name)
+    return _declared_columns(of_wanted_arrivals(rows, inputs, name), name)
+
+
+def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table of the folder with all its own columns and types, for copying it unchanged."""
+    return spark.read.option("mergeSchema", True).parquet(Inputs.of(source).path(name))
+
+
+def of_wanted_arrivals(rows: DataFrame, inputs: Inputs, topic: str) -> DataFrame:
+    """A topic's rows that arrived on the days that the inputs ask for."""
+    end = inputs.arrived_before if topic in JSON_TOPICS else None
+    for comparison, day in ((">=", inputs.since.get(topic)), ("<", end)):
+        if day and "arrival_day" in rows.columns:
+            rows = rows.where(f"arrival_day {comparison} DATE '{day}'")
+        elif day:
+            rows = rows.where(f"ingest_ms {comparison} {epoch_day(day) * DAY_MS}")
+    return rows
 
 
 def read_messages(spark: SparkSession, source: Source, name: str) -> DataFrame:

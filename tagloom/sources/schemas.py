@@ -11,6 +11,7 @@ SCHEMAS = {
         "seq bigint, uid bigint, kind string, value string, unit string, source string,"
         " ts timestamp"
     ),
+    "service_chats": "seq bigint, uid bigint, sender string, value string, ts timestamp",
     "sku_info": "id bigint, spu_id bigint",
     "spu_info": "id bigint, category3_id bigint, tm_id bigint",
     "base_trademark": "id bigint, tm_name string",

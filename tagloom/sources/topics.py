@@ -35,6 +35,8 @@ _RECORD_FIELDS = {
     "seq": "shiftleft(offset, 16) + partition",
     "ingest_ms": "unix_millis(timestamp)",
 }
+_ORDERED_SEQ = f"""IF(partition = 0, {_RECORD_FIELDS["seq"]},
+    raise_error('this job needs a seq header on a topic with several partitions'))"""
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,16 @@ class KafkaTopic:
 
     Messages with a ``route`` column go to the topic of that name; ``name`` then lists those topics,
     separated by commas. ``options`` are passed on to the connector.
+
+    Partitions have no order among each other. So if a reader needs ``arrival_order``, a record
+    outside the first partition must bring its ``seq`` as a header, or the job fails.
     """
 
     servers: str
     name: str
     schema: StructType = VALUE_ONLY
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    arrival_order: bool = False
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -114,9 +120,10 @@ class KafkaTopic:
     def from_records(self, records: DataFrame) -> DataFrame:
         """The connector's records as messages. A null payload stays a null ``value``."""
         columns = []
+        fallbacks = _RECORD_FIELDS | ({"seq": _ORDERED_SEQ} if self.arrival_order else {})
         for column in self.schema:
             header = f"get(filter(headers, header -> header.key = '{column.name}'), 0).value"
-            fallback = _RECORD_FIELDS.get(column.name, "NULL")
+            fallback = fallbacks.get(column.name, "NULL")
             as_text = f"coalesce(CAST({header} AS STRING), CAST({fallback} AS STRING))"
             columns.append(f"try_cast({as_text} AS {column.dataType.simpleString()}) {column.name}")
         return records.selectExpr(*columns)

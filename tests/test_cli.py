@@ -44,6 +44,13 @@ def test_a_daily_job_needs_a_valid_run_date(capsys, options):
     assert "--run-date" in capsys.readouterr().err.splitlines()[-1]
 
 
+def test_a_dated_stream_needs_its_date_or_follows_the_clock():
+    assert parse("user_tags_stream", "--follow").follow
+    for options in [(), ("--year=2025", "--follow")]:
+        with pytest.raises(SystemExit, match="2"):
+            parse("user_tags_stream", *options)
+
+
 def test_a_job_without_outputs_has_its_result_stored(spark, awkward_dir, tmp_path, capsys):
     result = cli.run(spark, parse("sku_dimension", "--show=2", source=awkward_dir, target=tmp_path))
     stored = spark.read.parquet(str(tmp_path / "results" / "sku_dimension"))

@@ -9,12 +9,14 @@ from datetime import UTC, datetime
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from tagloom import cli
 from tagloom.jobs.gender import gender_tag_daily
 from tagloom.jobs.lookups import category_dimension, sku_dimension
+from tagloom.sources import batches
 from tagloom.sources.csv import export_csv
 from tagloom.sources.database import Database
 from tagloom.sources.inputs import Inputs, read_table
@@ -77,6 +79,30 @@ def test_the_command_line_reads_from_and_appends_to_a_database(spark, database,
     assert database.query(spark, "SELECT * FROM skus").count() == result.count() > 0
 
 
+def test_a_repeated_keyed_write_leaves_one_row_per_key(spark, database, tmp_path):
+    connections = tmp_path / "connections.json"
+    settings = {"url": database.url, "options": {"pushDownPredicate": "false"}}
+    connections.write_text(json.dumps({"database": settings}))
+    places = ["--source=none", f"--target={tmp_path}", f"--connections={connections}"]
+    command = ["search_intent_lookup", *places, "--append-to=intents", "--key=term"]
+    for _ in range(2):
+        result = cli.run(spark, cli.build_parser().parse_args(command))
+    assert sorted(database.query(spark, "SELECT * FROM intents").collect()) == values_of(result)
+
+
+def test_a_failed_load_changes_nothing_and_can_be_repeated(spark, database):
+    def stored():
+        return sorted(database.query(spark, "SELECT * FROM loaded").collect())
+
+    database.upsert(frame(spark, [(1, 1, "a"), (2, 1, "b")], VERSIONED), "loaded", "k")
+    load, gone = frame(spark, [(1, 2, None), (3, 1, "中")], VERSIONED), frame(spark, [(2,)], "k int")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.upsert(load.union(load), "loaded", "k", gone)
+    assert stored() == [(1, 1, "a"), (2, 1, "b")]
+    database.upsert(load, "loaded", "k", gone)
+    assert stored() == [(1, 2, None), (3, 1, "中")]
+
+
 def as_consumed(records):
     """Written records in the shape in which the Kafka connector returns them."""
     sent = datetime(2025, 5, 1, tzinfo=UTC)
@@ -108,6 +134,15 @@ def test_kafka_records_without_headers_are_numbered_by_offset(spark):
     assert values_of(messages) == [(2 * 65536 + 3, 1746057600000, "k", "{}")]
 
 
+def test_a_job_that_needs_arrival_order_refuses_several_partitions_without_seq(spark):
+    plain = KafkaTopic("broker:9092", "log")
+    ordered = Inputs("unused", topics={"page_log": plain}).in_arrival_order().topic("page_log")
+    numbered = frame(spark, [(7, "{}")], "seq bigint, value string")
+    assert ordered.from_records(as_consumed(plain.to_records(numbered))).first().seq == 7
+    with pytest.raises(SparkRuntimeException, match="needs a seq header"):
+        ordered.from_records(as_consumed(plain.to_records(numbered.drop("seq")))).collect()
+
+
 def test_kafka_options_are_safe_by_default_and_can_be_overridden():
     topic = KafkaTopic("broker:9092", "log")
     assert topic.read_options["startingOffsets"] == "earliest"
@@ -140,6 +175,15 @@ def test_the_newest_version_wins_across_merged_batches(spark, table):
     assert values_of(table.look_up(frame(spark, [(2,), (4,)], "k int"), before=4)) == [(2, 1, "b")]
 
 
+def test_a_lookup_pushes_few_keys_into_the_scan_and_joins_many(spark, table, capsys, monkeypatch):
+    table.merge(frame(spark, [(k, 1, "a") for k in range(9)], VERSIONED))
+    wanted = frame(spark, [(2,), (4,)], "k int")
+    table.look_up(wanted, before=1).explain("formatted")
+    assert "PushedFilters: [In(k, [2,4])]" in capsys.readouterr().out
+    monkeypatch.setattr(batches, "MAX_PUSHED_KEYS", 1)
+    assert values_of(table.look_up(wanted, before=1)) == [(2, 1, "a"), (4, 1, "a")]
+
+
 def test_a_reader_needs_few_of_many_batches(table):
     needed = replace(table, fan_in=10).needed_batches(before=1203)
     assert needed == [1202, 1201, 1200, 1199, 1099, 999]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.periods import DEFAULT_RUN_DATE, Lookback
 from tagloom.plans import heights, measurements, monitoring, service_notes
 from tagloom.plans.heights import CHILD_HEIGHTS, SIZE_CHART, SizeChart
-from tagloom.sources.inputs import Source, read_table
+from tagloom.sources.inputs import Inputs, Source, read_table
 from tagloom.sources.outputs import Outputs, Target
 
 _TABLE = "body_measurements"
@@ -35,10 +35,11 @@ def measurement_drift_alerts(
     *,
     max_shift: float = monitoring.MAX_SHIFT,
     min_records: int = monitoring.MIN_SHIFT_RECORDS,
+    max_rejected_rise: float = monitoring.MAX_REJECTED_RISE,
 ) -> DataFrame:
-    """Flag the days on which a source's mean height or weight jumps, as after a change of unit."""
+    """Flag the days on which a source's values jump or turn unusable, as after a change of unit."""
     marked = measurements.distinct_measurements(read_table(spark, source, _TABLE))
-    drift = monitoring.measurement_drift(marked, max_shift, min_records)
+    drift = monitoring.measurement_drift(marked, max_shift, min_records, max_rejected_rise)
     return Outputs.of(spark, target).write("measurement_drift", drift)
 
 
@@ -54,7 +55,7 @@ def weight_tag_daily(
 
     A nightly load may skip the records before ``from_seq``. Loads may overlap or be repeated.
     """
-    load = read_table(spark, source, _TABLE)
+    load = read_table(spark, Inputs.of(source).in_arrival_order(from_seq is not None), _TABLE)
     if from_seq is not None:
         load = load.where(f"seq >= {from_seq}")
     candidates = measurements.weight_candidates(load, run_date)
@@ -73,14 +74,16 @@ def height_tag_daily(
     run_date: date = DEFAULT_RUN_DATE,
     chart: SizeChart = SIZE_CHART,
     with_service_notes: bool = False,
+    with_chats: bool = False,
 ) -> DataFrame:
     """Settle one height per user from several sources, falling back on the sizes they chose.
 
-    ``with_service_notes`` also counts the heights that users state to the help desk.
+    ``with_service_notes`` also counts the heights that users state to the help desk, and
+    ``with_chats`` those and the ones in its chats.
     """
     records = read_table(spark, source, _TABLE)
-    if with_service_notes:
-        stated = service_notes.stated_heights(records)
+    if with_service_notes or with_chats:
+        stated = height_from_service_text(spark, source, with_chats=with_chats)
         records = records.unionByName(service_notes.as_measurements(stated))
     tags = heights.height_tags(records, run_date, chart)
     return Outputs.of(spark, target).write_for_date("height_tags", tags, run_date)
@@ -97,9 +100,16 @@ def height_from_sizes(
     return heights.heights_from_sizes(read_table(spark, source, _TABLE), Lookback(run_date), chart)
 
 
-def height_from_service_text(spark: SparkSession, source: Source) -> DataFrame:
-    """Extract the heights that users state about themselves in help-desk notes, one per note."""
-    return service_notes.stated_heights(read_table(spark, source, _TABLE))
+def height_from_service_text(
+    spark: SparkSession, source: Source, *, with_chats: bool = False
+) -> DataFrame:
+    """Extract the heights that users state about themselves in help-desk notes, one per note.
+
+    ``with_chats`` also reads the customers' messages in ``service_chats``.
+    """
+    chats = read_table(spark, source, "service_chats") if with_chats else None
+    notes = service_notes.written_by_users(read_table(spark, source, _TABLE), chats)
+    return service_notes.stated_heights(notes)
 
 
 def child_height_estimate(

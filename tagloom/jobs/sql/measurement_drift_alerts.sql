@@ -7,12 +7,14 @@ WITH dated AS (
 ), daily AS (
     SELECT kind, source, day, count(sound) AS records, count(*) - count(sound) AS rejected,
            avg(sound) AS mean_amount,
-           (SELECT avg(b.sound) FROM dated b
+           (SELECT {'mean': avg(b.sound), 'rejected': avg((b.sound IS NULL)::INT)} FROM dated b
             WHERE b.kind = d.kind AND b.source = d.source AND b.day BETWEEN d.day - 7 AND d.day - 1
-           ) AS baseline
+           ) AS usual
     FROM dated d
     GROUP BY kind, source, day
 )
-SELECT *, mean_amount / baseline - 1 AS shift,
-       coalesce(records >= 30 AND abs(shift) > 0.1 + 1e-9, false) AS alert
+SELECT * EXCLUDE (usual), usual.mean AS baseline, mean_amount / baseline - 1 AS shift,
+       rejected / (records + rejected) - usual.rejected AS rejected_rise,
+       coalesce(records >= 30 AND abs(shift) > 0.1 + 1e-9
+                OR records + rejected >= 30 AND rejected_rise > 0.3 + 1e-9, false) AS alert
 FROM daily

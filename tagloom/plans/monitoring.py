@@ -14,6 +14,7 @@ BASELINE_DAYS = 7
 MAX_DEVIATIONS = 3.0
 MAX_DISTANCE = 0.2
 MAX_SHIFT = 0.1
+MAX_REJECTED_RISE = 0.3
 MIN_SHIFT_RECORDS = 30
 DRIFTING_TAGS = ("age_group", "gender", "constellation")
 
@@ -122,11 +123,16 @@ def action_drift(actions: DataFrame, max_deviations: float = MAX_DEVIATIONS) ->
 
 
 def measurement_drift(
-    marked: DataFrame, max_shift: float = MAX_SHIFT, min_records: int = MIN_SHIFT_RECORDS
+    marked: DataFrame,
+    max_shift: float = MAX_SHIFT,
+    min_records: int = MIN_SHIFT_RECORDS,
+    max_rejected_rise: float = MAX_REJECTED_RISE,
 ) -> DataFrame:
-    """Per kind, source and day, the mean of its sound measurements against last week's.
+    """Per kind, source and day, its measurements against those of the week before.
 
-    ``shift`` is the relative change. A day with few sound records raises no alert.
+    ``shift`` is the relative change in the mean of the sound ones. Most changes of unit leave none
+    sound, so ``rejected_rise`` gives the change in the share that was rejected. Neither raises an
+    alert if it rests on few records.
     """
     daily = (
         marked.where("ts_ms IS NOT NULL")
@@ -139,13 +145,27 @@ def measurement_drift(
         )
     )
     by_day = Window.partitionBy("kind", "source").orderBy(F.unix_date("day"))
-    week_before = by_day.rangeBetween(-BASELINE_DAYS, -1)
-    baseline = F.try_divide(F.sum("total").over(week_before), F.sum("records").over(week_before))
-    stands_out = f"records >= {min_records} AND abs(shift) > {max_shift} + {_SLACK}"
+    total, records, rejected = (
+        F.sum(name).over(by_day.rangeBetween(-BASELINE_DAYS, -1))
+        for name in ("total", "records", "rejected")
+    )
+    compared = {
+        "mean_amount": F.try_divide("total", "records"),
+        "baseline": F.try_divide(total, records),
+        "usual": F.try_divide(rejected, records + rejected),
+    }
+    has_moved = f"records >= {min_records} AND abs(shift) > {max_shift} + {_SLACK}"
+    has_broken = (
+        f"records + rejected >= {min_records} AND rejected_rise > {max_rejected_rise} + {_SLACK}"
+    )
     return (
-        daily.withColumns({"mean_amount": F.try_divide("total", "records"), "baseline": baseline})
-        .selectExpr("* EXCEPT (total)", "mean_amount / baseline - 1 AS shift")
-        .selectExpr("*", f"coalesce({stands_out}, false) AS alert")
+        daily.withColumns(compared)
+        .selectExpr(
+            "* EXCEPT (total, usual)",
+            "mean_amount / baseline - 1 AS shift",
+            "rejected / (records + rejected) - usual AS rejected_rise",
+        )
+        .selectExpr("*", f"coalesce(({has_moved}) OR ({has_broken}), false) AS alert")
     )
 
 

@@ -1,58 +1,106 @@
 """Heights that users state about themselves in the free text of help-desk records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import computed_once
 from tagloom.functions.units import HEIGHT_RANGE_CM
 from tagloom.plans.measurements import PLACEHOLDER_HEIGHTS
 
-# Chinese and full-width digits, and the full-width point, with their plain forms.
-_DIGIT_FORMS = ("零一二三四五六七八九０１２３４５６７８９．", "01234567890123456789.")
+# Chinese digits, and full-width digits and units, with their plain forms.
+_PLAIN_FORMS = (
+    "零一二两三四五六七八九０１２３４５６７８９．ｃｍｋｇ’",
+    "012234567890123456789.cmkg'",
+)
+
+# How Chinese numerals read once their digits are plain: 1百7十5, 1百05, 1百7, 1百, 1米7十5, 1点75.
+_NUMERALS = (
+    (r"(?<=[0-9])百([0-9])十?([0-9])", "$1$2"),
+    (r"(?<=[0-9])百(?<tens>[0-9])十?", "${tens}0"),
+    (r"(?<=[0-9])百", "00"),
+    (r"(?<=米[0-9])十", ""),
+    (r"(?<=[0-9])点(?=[0-9]{1,2} ?[米m])", "."),
+)
 
-# Words for someone other than the writer.
+# Words for someone other than the writer, and for the writer.
 _OTHER_PEOPLE = (
     "朋友|对方|同事|同学|室友|老公|老婆|丈夫|妻子|男友|女友|孩子|小孩|宝宝|儿子|女儿"
     "|爸|妈|父亲|母亲|哥|姐|弟|妹|模特|(?<!其)他|她"
+    r"|\b(?:(?:boy|girl)?friend|wife|husband|son|daughter|kid|child|dad|father|m[ou]m|mother"
+    r"|brother|sister|model|s?he)\b"
 )
+_WRITER = r"(?<![给帮])我|本人|(?<![a-z])(?:i am|i'm)"
 
 # What follows such a word is about that person, until the sentence ends or turns to the writer.
-_ABOUT_OTHERS = rf"(?:{_OTHER_PEOPLE})[^。！？!?\n]*?(?=我|本人|[。！？!?\n]|\z)"
+_ABOUT_OTHERS = rf"(?:{_OTHER_PEOPLE})[^。！？!?\n]*?(?={_WRITER}|my height|[。！？!?\n]|\z)"
 
-# A length of a product or of a part of the body, as in "裤长105cm" or "腰围 100".
-_OTHER_LENGTHS = r"(?:长|宽|深|厚|围|径|(?<!身)高)度?[是为约有:： ]*[0-9.]+"
+# "1.75米", "1米75", "1米7" and "175cm"; and a number that needs no unit after the word for height.
+_LENGTH = (
+    r"[12](?:\.[0-9]{1,2} ?(?:米|m(?![a-z]))|[米m][0-9]{1,2}(?![0-9]))"
+    r"|[12][0-9]{2} ?(?:cm|厘米|公分)"
+)
+_BARE_NUMBER = r"[12](?:[0-9]{2}|\.[0-9]{1,2})(?![0-9]|\.[0-9])"
+_LINKING_WORDS = r"(?:[是为大概约有才:： ]|is|about){0,6}"
+_WEIGHT_OR_FIT = r"[ ，,]*(?:(?:体重)?[0-9.]+ ?(?:斤|公斤|kg)|[能该]?穿)"
+
+# A height that is called one, unless it is that of a size chart or of people in general.
+_NAMED_HEIGHT = (
+    rf"(?<!适合)(?:身高|个子|my height){_LINKING_WORDS}((?>{_LENGTH}|{_BARE_NUMBER}))(?!的人|建议)"
+)
 
-# "1.75米", "1米75" and "1米7"; "175cm"; and a bare number after the word for height.
-_IN_METRES = r"[12](?:\.[0-9]{1,2} ?(?:米|m(?![a-z]))|[米m][0-9]{1,2}(?![0-9]))"
-_IN_CENTIMETRES = r"[12][0-9]{2} ?(?:cm|厘米|公分)"
-_AFTER_THE_WORD = r"(?<=身高[是为大概约有:： ]{0,4})[12](?:[0-9]{2}|\.[0-9]{1,2})(?![0-9]|\.[0-9])"
-_NOT_OF_A_THING = r"(?! ?的?(?:床|长|宽|深|厚))"
-_STATEMENT = rf"(?<![0-9.])(?:{_IN_METRES}|{_IN_CENTIMETRES}|{_AFTER_THE_WORD}){_NOT_OF_A_THING}"
+# A length right after a word for the writer, or opening a clause that goes on about weight or fit.
+_IMPLIED_HEIGHT = (
+    rf"(?:(?:{_WRITER}){_LINKING_WORDS}|(?<![\p{{L}}\p{{N}}. ]) *(?=(?:{_LENGTH}){_WEIGHT_OR_FIT}))"
+    rf"((?>{_LENGTH}))(?! ?的?[床长宽深厚]|的(?!身高|个))"
+)
 
 
-def stated_heights(measurements: DataFrame) -> DataFrame:
-    """One row per help-desk record in which the user states a plausible height of their own.
+def stated_heights(notes: DataFrame) -> DataFrame:
+    """One row per note in which its writer states a plausible height of their own.
 
-    The whole text is searched. If it holds several statements the last counts, as a correction.
+    A length counts only with a cue that it is the writer's height. The whole text is searched. One
+    that is called a height beats one that is implied. Of equals the last counts, as a correction.
     """
-    plain = F.translate(F.lower("value"), *_DIGIT_FORMS)
-    own_words = F.regexp_replace(plain, f"{_ABOUT_OTHERS}|{_OTHER_LENGTHS}", "。")
+    own_words = F.regexp_replace(_with_plain_numbers("value"), _ABOUT_OTHERS, "。")
+    phrases = F.concat(
+        *(F.regexp_extract_all("own", F.lit(form)) for form in (_IMPLIED_HEIGHT, _NAMED_HEIGHT))
+    )
     low, high = HEIGHT_RANGE_CM
     # In every form the digits are those of the centimetres, less any trailing zero.
     heights = "transform(phrases, p -> int(rpad(regexp_replace(p, '[^0-9]', ''), 3, '0')))"
     plausible = f"cm -> cm BETWEEN {low} AND {high} AND cm NOT IN {PLACEHOLDER_HEIGHTS}"
     return (
-        measurements.where("kind = 'service_note' AND uid IS NOT NULL")
-        .withColumn("phrases", F.regexp_extract_all(own_words, F.lit(_STATEMENT), 0))
+        notes.where("uid IS NOT NULL")
+        .select("*", computed_once(own=own_words))
+        .withColumn("phrases", phrases)
         .selectExpr(
             "seq",
             "uid",
             "unix_millis(ts) AS ts_ms",
             f"explode(slice(filter({heights}, {plausible}), -1, 1)) AS height_cm",
+            "channel",
         )
         .distinct()
     )
 
 
+def written_by_users(measurements: DataFrame, chats: DataFrame | None = None) -> DataFrame:
+    """The help-desk notes among the measurements, and what customers wrote in any chats."""
+    columns = ("seq", "uid", "ts", "value")
+    notes = measurements.where("kind = 'service_note'").selectExpr(*columns, "'note' AS channel")
+    if chats is None:
+        return notes
+    own = chats.where("lower(trim(sender)) = 'customer'")
+    return notes.union(own.selectExpr(*columns, "'chat' AS channel"))
+
+
+def _with_plain_numbers(name: str) -> Column:
+    text = F.translate(F.lower(name), *_PLAIN_FORMS)
+    for numeral, digits in _NUMERALS:
+        text = F.regexp_replace(text, numeral, digits)
+    return text
+
+
 def as_measurements(stated: DataFrame) -> DataFrame:
     """Stated heights as measurement records, so that the height tag can take them as a source."""
     return stated.selectExpr(

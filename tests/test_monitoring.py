@@ -19,6 +19,19 @@ def test_a_source_that_starts_sending_catties_as_kilograms_raises_an_alert(spark
     assert values_of(drift.where("alert").select("day", "shift")) == [(date(2025, 5, 3), 1.0)]
 
 
+def test_changes_to_inches_metres_and_grams_raise_alerts(spark, tmp_path):
+    switches = [("height", "170", "67"), ("height", "170", "1.7"), ("weight", "65", "65000")]
+    records = [
+        (kind, value, None, after, datetime(2025, 5, day))
+        for kind, before, after in switches
+        for day, value in [(1, before), (2, before), (3, after)] * 50
+    ]
+    rows = [(n, n, *record) for n, record in enumerate(records)]
+    drift = measurement_drift_alerts(spark, write_tables(tmp_path, {"body_measurements": rows}))
+    alerts = values_of(drift.where("alert").select("source", "day", "rejected_rise"))
+    assert alerts == [(source, date(2025, 5, 3), 1.0) for source in ("1.7", "65000", "67")]
+
+
 def test_reconciliation_finds_a_message_that_a_layer_lost(spark, tmp_path, monkeypatch):
     feed = [change("user_info", {"id": 1}, 5), *[change("user_info_sup_msg", {"uid": 1}, 5)] * 2]
     source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(feed)})

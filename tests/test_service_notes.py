@@ -18,6 +18,21 @@ NOTES = {
     "帮朋友问的，对方180cm。我身高158": 158,
     "老公180cm，我162cm": 162,
     "包装很结实。" * 5000 + "我身高171": 171,
+    "我身高170，想买1.5米数据线": 170,
+    "我身高一百七十五": 175,
+    "你好我的身高是一百六十厘米": 160,
+    "床垫一米五，我身高1.61，够睡吗？": 161,
+    "身高168，我173cm是穿鞋量的": 168,
+    "回购第二次了😊１８３公分 １４２斤选多大？": 183,
+    "My wife is 160cm and I'm 178 cm": 178,
+    "数据线1.5米够用吗": None,
+    "这个柜子180cm能放下吗": None,
+    "这个柜子 180cm 50kg": None,
+    "My friend is 180cm": None,
+    "给我一米六的那款。": None,
+    "这款适合身高1.79的人吗？": None,
+    "给孩子买，一米四四 28kg能穿吗？": None,
+    "我１９１元买的": None,
     "帮朋友问的，对方180cm。": None,
     "我儿子身高120": None,
     "给妈妈买的，身高155": None,
@@ -50,6 +65,14 @@ def test_stated_heights_feed_the_tag_only_on_request(spark, tmp_path):
     assert values_of(tags) == [(0, 172, "priority", 1)]
 
 
+def test_only_the_customers_side_of_a_chat_is_read(spark, tmp_path):
+    chats = [(n, 7, sender, "我身高172", None) for n, sender in enumerate(["agent", "Customer", None])]
+    source = write_tables(tmp_path, {"service_chats": chats})
+    assert values_of(height_from_service_text(spark, source)) == []
+    stated = height_from_service_text(spark, source, with_chats=True)
+    assert values_of(stated) == [(1, 7, None, 172, "chat")]
+
+
 def test_stated_heights_agree_with_measured_ones(spark, data_dir):
     measured = run_sql(
         data_dir / "sf0.1",

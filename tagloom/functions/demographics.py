@@ -59,7 +59,7 @@ class BirthdayFormat:
 EPOCH_MILLIS = BirthdayFormat()
 
 
-def age_years(birth_date: ColumnOrName, year: int) -> Column:
+def age_years(birth_date: ColumnOrName, year: int | Column) -> Column:
     """The age reached in ``year``; month and day do not count."""
     return F.lit(year) - F.year(birth_date)
 

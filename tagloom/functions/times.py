@@ -68,3 +68,8 @@ def time_slot(millis: ColumnOrName, time_zone: str = UTC) -> Column:
     """The slot of the day that a time falls in."""
     slot_by_hour = [slot for slot, hours in TIME_SLOTS.items() for _ in hours]
     return F.get(constant(slot_by_hour, "array<string>"), local_hour(millis, time_zone))
+
+
+def today(time_zone: str = UTC) -> Column:
+    """The date by the clock. A micro-batch that is run again sees the date of its first attempt."""
+    return local_date(F.unix_millis(F.current_timestamp()), time_zone)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.operators.broadcasts import as_lookup
 from tagloom.operators.validation import validate
 from tagloom.periods import DEFAULT_RUN_DATE
-from tagloom.plans import age, profiles
+from tagloom.plans import age, page_log, profiles
 from tagloom.plans.age_model import DESIGN_WEIGHTS, RUNNING_WEIGHTS, Weights
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Source
@@ -23,7 +23,8 @@ def device_age_scores(
 ) -> DataFrame:
     """Score each user for the six age bands by the operating system of their last 30 days."""
     shop = Shop(spark, source, run_date)
-    return age.device_scores(age.of_known_users(shop.events, "ts", shop.lookback), weight)
+    events = page_log.distinct_events(shop.recent_sends())
+    return age.device_scores(age.of_known_users(events, "ts", shop.lookback), weight)
 
 
 def search_age_scores(
@@ -35,7 +36,7 @@ def search_age_scores(
 ) -> DataFrame:
     """Score each user for the six age bands by the intent of their searches in the last 30 days."""
     shop = Shop(spark, source, run_date)
-    recent = age.of_known_users(shop.search_sends, "ts", shop.lookback)
+    recent = age.of_known_users(shop.recent_sends(only_searches=True), "ts", shop.lookback)
     return age.search_scores(recent, as_lookup(shop.intents), weight)
 
 

@@ -1,40 +1,77 @@
-"""Jobs on the raw topics: archiving, exporting, quarantining and auditing them."""
+"""Jobs on the raw topics: archiving, purging, exporting, quarantining and auditing them."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.operators.statistics import smallest
 from tagloom.periods import Lookback
-from tagloom.plans import changes, feeds
-from tagloom.shop import Shop
+from tagloom.plans import changes, feeds, purge
+from tagloom.session import side_by_side, store
+from tagloom.shop import RECORD_TOPICS, Shop
 from tagloom.sources.csv import export_csv
-from tagloom.sources.inputs import Source, read_table
+from tagloom.sources.inputs import Inputs, Source, read_as_stored, read_table
 from tagloom.sources.outputs import Outputs, Target
+from tagloom.sources.records import write_records
 from tagloom.sources.schemas import JSON_TOPICS
 
 MAX_EXPORT_ROWS = 99_999
 
 
 def raw_topic_archive(
-    spark: SparkSession, source: Source, target: Target = None, *, day: date | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    day: date | None = None,
+    with_records: bool = False,
 ) -> DataFrame:
     """Archive both raw topics by arrival day, and return what the archive then holds.
 
     Only the days that are archived are replaced; ``day`` limits a run to one of them.
+    ``with_records`` also stores their messages parsed, so that no later job parses them again.
     """
-    rows = feeds.archive_rows({name: read_table(spark, source, name) for name in JSON_TOPICS})
-    if day is not None:
-        rows = rows.where(Lookback.only(day).holds("ingest_ms"))
-    archive = Outputs.of(spark, target).write_partitions("archive", rows, ["topic", "arrival_day"])
-    return feeds.archive_inventory(archive)
+    shop, outputs = Shop(spark, source), Outputs.of(spark, target)
+    is_wanted = "true" if day is None else Lookback.only(day).holds("ingest_ms")
+    topics = {name: shop.table(name).where(is_wanted) for name in JSON_TOPICS}
+    if with_records:
+        for kind, topic in RECORD_TOPICS.items():
+            records = shop.parsed(kind, topics[topic])
+            if "ingest_ms" not in records.columns:
+                records = records.join(topics[topic].select("seq", "ingest_ms"), "seq")
+            write_records(outputs, kind, records, JSON_TOPICS[topic])
+    folders = ["topic", "arrival_day"]
+    rows = feeds.archive_rows(topics).hint("rebalance", *folders)
+    return feeds.archive_inventory(outputs.write_partitions("archive", rows, folders))
+
+
+def deleted_user_purge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Copy the raw tables without the rows of users who deleted their account, and count both.
+
+    The copies lie in ``purged``, named like the inputs, which stay as they are. Users who came back
+    are kept, and so are rows that name no user.
+    """
+    shop, outputs = Shop(spark, source), Outputs.of(spark, target)
+    deleted = broadcast_if_small(purge.deleted_users(shop.user_changes))
+
+    def purge_table(name: str) -> DataFrame:
+        rows = read_as_stored(spark, source, name)
+        marked = store(purge.with_deleted_owner(rows, name, deleted))
+        copy = outputs.write(f"purged/{name}.parquet", purge.remaining(marked))
+        return purge.report(name, marked, copy)
+
+    reports = side_by_side(spark, *(partial(purge_table, name) for name in purge.PERSONAL_TABLES))
+    return reduce(lambda first, second: first.union(second), reports)
 
 
 def raw_csv_export(
     spark: SparkSession, source: Source, target: Target = None, *, max_rows: int = MAX_EXPORT_ROWS
 ) -> DataFrame:
     """Export the earliest page log rows as one CSV file, and return them as read back."""
-    outputs, log = Outputs.of(spark, target), read_table(spark, source, "page_log")
+    outputs = Outputs.of(spark, target)
+    log = read_table(spark, Inputs.of(source).in_arrival_order(), "page_log")
     exported = export_csv(outputs, "page_log", smallest(log, "seq", max_rows))
     outputs.log("raw_csv_export", rows=exported.count())
     return exported
@@ -50,7 +87,7 @@ def message_quarantine(spark: SparkSession, source: Source, target: Target = Non
 
 def late_message_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of each topic arrives beyond the streams' allowances for disorder."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, Inputs.of(source).in_arrival_order())
     return feeds.lateness_by_day({"cdc_feed": shop.feed, "page_log": shop.log})
 
 

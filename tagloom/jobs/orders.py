@@ -48,7 +48,7 @@ def order_scores_backfill(
         lambda: outputs.set_faults_aside("order_records", orders.screened_orders(feed, time_zone)),
         lambda: outputs.set_faults_aside("order_detail_records", orders.screened_details(feed)),
     )
-    lines = shop.with_product_and_category(orders.order_lines(orders.line_candidates(*records)))
+    lines = shop.with_product_and_category(orders.order_lines(*records))
     return outputs.write("order_scores", age.scored_lines(lines, weights))
 
 

@@ -8,9 +8,9 @@ from tagloom.functions.times import UTC
 from tagloom.operators.compare import count_on_both_sides
 from tagloom.periods import DAY_MS, DEFAULT_RUN_DATE, DEFAULT_YEAR, epoch_day
 from tagloom.plans import changes, monitoring, user_tags, users
-from tagloom.session import materialize, materialize_all, side_by_side
+from tagloom.session import materialize, side_by_side
 from tagloom.shop import Shop
-from tagloom.sources.inputs import Source
+from tagloom.sources.inputs import Inputs, Source
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.sources.topics import MAX_MESSAGE_BYTES
 
@@ -44,23 +44,25 @@ def tag_table_upsert(
     *,
     year: int = DEFAULT_YEAR,
     first_load_before: date = FIRST_LOAD_BEFORE,
+    from_seq: int | None = None,
 ) -> DataFrame:
     """Maintain one tag row per user, in which newer rows overwrite older ones.
 
     The records that had arrived before ``first_load_before`` make the first table, unless one is
-    stored already. The tag rows that later records add to those are then merged into it.
+    stored already. The tag rows that later records add to those are then merged into it. With
+    ``from_seq``, a stored table is updated only for the users who have a record from there on.
     """
-    records = Shop(spark, source).tag_records
-    is_early = f"ingest_ms < {epoch_day(first_load_before) * DAY_MS}"
-    first, newest = materialize_all(
-        user_tags.newest_tags(*(side.where(is_early) for side in records), year),
-        user_tags.newest_tags(*records, year),
-    )
+    inputs = Inputs.of(source).in_arrival_order(from_seq is not None)
+    records = Shop(spark, inputs).tag_records
+    newest = user_tags.newest_tags(*records, year)
     table = Outputs.of(spark, target).keyed_table(
-        "current_tags", first.schema, ["user_id"], user_tags.TAG_ORDER
+        "current_tags", newest.schema, ["user_id"], user_tags.TAG_ORDER
     )
     if not table.store.batches():
-        table.merge(first)
+        is_early = f"ingest_ms < {epoch_day(first_load_before) * DAY_MS}"
+        table.merge(user_tags.newest_tags(*(side.where(is_early) for side in records), year))
+    elif from_seq is not None:
+        newest = user_tags.newest_tags(*user_tags.of_users_changed(*records, from_seq), year)
     table.merge(newest.join(table.read(), ["user_seq", "sup_seq"], "left_anti"))
     return table.read().selectExpr("user_id", "* EXCEPT (user_id)")
 
@@ -97,9 +99,9 @@ def user_join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
 def user_tags_latest(
     spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, time_zone: str = UTC
 ) -> DataFrame:
-    """Tag every user from their latest records, also those whom the 30-minute limit leaves out."""
+    """Tag every current user from their latest records, however far apart those arrived."""
     shop = Shop(spark, source)
-    records = (shop.user_records, shop.supplement_records)
+    records = (shop.user_changes, shop.supplement_records)
     return user_tags.tags_from_latest_records(*records, year, time_zone)
 
 

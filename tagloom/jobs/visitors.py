@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.functions.text import ANONYMOUS_UID
 from tagloom.operators.broadcasts import as_lookup
 from tagloom.plans import behavior, identity, page_log
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
 from tagloom.shop import Shop
-from tagloom.sources.inputs import Source
+from tagloom.sources.inputs import Inputs, Source
 from tagloom.sources.outputs import Outputs, Target
 
 
@@ -18,7 +17,7 @@ def device_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def running_user_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Give each event its visitor's lifetime page views and devices as of its arrival."""
-    return behavior.running_profiles(Shop(spark, source).events)
+    return behavior.running_profiles(Shop(spark, Inputs.of(source).in_arrival_order()).events)
 
 
 def behavior_scores_backfill(
@@ -27,20 +26,15 @@ def behavior_scores_backfill(
     target: Target = None,
     *,
     weights: Weights = RUNNING_WEIGHTS,
-    drop_anonymous: bool = False,
 ) -> DataFrame:
     """Rebuild each visitor's two-minute history of cumulative profiles with twelve age scores.
 
     All anonymous traffic shares one profile, whose rows list every term ever searched for without
-    a login. ``drop_anonymous`` leaves that profile out.
+    a login.
     """
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
     sends = outputs.set_faults_aside("page_events", page_log.screened_sends(shop.log))
-    if drop_anonymous:
-        sends = sends.where(f"uid != '{ANONYMOUS_UID}'")
-    history = behavior.profile_history(
-        page_log.distinct_events(sends), as_lookup(shop.intents)
-    )
+    history = behavior.profile_history(page_log.distinct_events(sends), as_lookup(shop.intents))
     return outputs.write("behavior_scores", behavior.scored_profiles(history, weights))
 
 

@@ -19,6 +19,9 @@ INTERVALS_PER_BUCKET = 8
 PAIRS_PER_SALT = 50_000
 SALTS_PER_TASK = 4
 
+# A stream cannot know its hot keys beforehand, so every key is spread over a square of this side.
+FAN_OUT = 2
+
 
 def interval_join(
     left: DataFrame,
@@ -27,6 +30,7 @@ def interval_join(
     times: tuple[str, str],
     within_ms: int,
     disorder_ms: int = 0,
+    fan_out: int = FAN_OUT,
     salted: bool = True,
 ) -> DataFrame:
     """Pair rows with the same key whose times are at most ``within_ms`` apart, bounds included.
@@ -35,8 +39,11 @@ def interval_join(
     a time bucket, so a busy key is spread over many tasks and only nearby rows are compared.
 
     On streams, rows may arrive up to ``disorder_ms`` out of order, and are held only while a
-    partner can still come. On batches, ``salted`` also spreads a key's burst within one bucket.
-    It reads both sides twice, so they should be stored or materialized.
+    partner can still come. Each row is held ``fan_out`` times, which spreads a key's burst within
+    one bucket over the square of that many tasks; it must stay fixed for a stream's life.
+
+    On batches, ``salted`` spreads just the buckets that are crowded. It reads both sides twice, so
+    they should be stored or materialized.
     """
     left_time, right_time = times
     first, last = (
@@ -48,6 +55,7 @@ def interval_join(
     # An equality, because a stream join takes every inequality for a bound on its watermark.
     conditions = [f"try_subtract({left_time}, {right_time}) DIV {within_ms + 1} = 0"]
     if left.isStreaming and right.isStreaming:
+        left, right = _salt_in_a_grid(left, right, fan_out)
         left = with_watermark(left, left_time, disorder_ms, "_left_at")
         right = with_watermark(right, right_time, disorder_ms, "_right_at")
         interval = f"INTERVAL {within_ms} MILLISECONDS"
@@ -63,6 +71,17 @@ def interval_join(
     return joined.drop("_bucket", "_salt", "_left_at", "_right_at", *shared.values())
 
 
+def _salt_in_a_grid(left: DataFrame, right: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    """Copy each left row along a row of a grid and each right one down a column: they meet once."""
+    own, last = f"pmod(hash(*), {side})", side - 1
+    across = f"sequence({own} * {side}, {own} * {side} + {last})"
+    down = f"sequence({own}, {own} + {last * side}, {side})"
+    return (
+        left.selectExpr("*", f"explode({across}) AS _salt"),
+        right.selectExpr("*", f"explode({down}) AS _salt"),
+    )
+
+
 def _salt_crowded_buckets(
     left: DataFrame, right: DataFrame, bucket: list[str]
 ) -> tuple[DataFrame, DataFrame]:

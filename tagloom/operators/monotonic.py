@@ -60,8 +60,10 @@ class RepeatRule:
 def dedupe_monotonic(
     rows: DataFrame, rule: RepeatRule, max_walked_rows: int | None = None
 ) -> DataFrame:
-    """The rows that ``rule`` keeps, unchanged. No task walks more than ``max_walked_rows``."""
-    rows = materialize(rows)
+    """The rows that ``rule`` keeps, unchanged. No task walks more than ``max_walked_rows``.
+
+    The rows are read more than once, so they should be stored or materialized.
+    """
     limit = max_walked_rows or MAX_WALKED_ROWS
     crowded = rows.groupBy(rule.key).count().where(f"count > {limit}").select(rule.key)
     if crowded.isEmpty():

@@ -11,7 +11,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# Jobs never read the clock for their run date, so that a rerun gives the same tags.
+# Only streams that follow their input read the clock, so that a rerun gives the same tags.
 DEFAULT_RUN_DATE = date(2025, 5, 15)
 DEFAULT_YEAR = DEFAULT_RUN_DATE.year
 LOOKBACK_DAYS = 30
@@ -22,6 +22,11 @@ def epoch_day(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def midnight_ms(day: date | Column) -> Column:
+    """The epoch millisecond at which a UTC day starts."""
+    return F.unix_date(F.lit(day)).cast("long") * DAY_MS
+
+
 @dataclass(frozen=True)
 class Lookback:
     """The whole UTC days before a run date; the run date itself is left out."""

@@ -1,6 +1,6 @@
 """Cumulative visitor profiles from device events, with their device and search age scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.devices import comma_joined, primary_os
@@ -14,6 +14,7 @@ from tagloom.session import materialize
 
 SNAPSHOT_MS = 2 * MINUTE_MS
 PROFILE_SETS = (*DEVICE_ATTRIBUTES, "search_item")
+SIGHTING_KEYS = ("uid", "attribute", "seen")
 
 
 def running_profiles(events: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def profile_history(
     Events are first reduced to a count per window and to the window in which each value is new.
     The running pass then touches every value once, however often a busy visitor repeats it.
     """
-    sightings = ", ".join(f"'{name}', {name}" for name in PROFILE_SETS)
+    values = ", ".join(f"'{name}', {name}" for name in PROFILE_SETS)
     first_seen = (
         events.withColumn("window_end", window_end("ts", window_ms))
         .selectExpr(
             "uid",
             "window_end",
-            f"stack({len(PROFILE_SETS) + 1}, 'window', string(window_end), {sightings})"
+            f"stack({len(PROFILE_SETS) + 1}, 'window', string(window_end), {values})"
             " AS (attribute, seen)",
         )
         .where("seen IS NOT NULL OR attribute = 'window'")
@@ -64,36 +65,46 @@ def profile_history(
         .agg(F.expr("min(window_end) AS window_end"), F.expr("count(*) AS events"))
         .withColumn("search_item", F.expr("IF(attribute = 'search_item', seen, NULL)"))
     )
-    news = (
-        with_intent(first_seen, intents)
-        .groupBy("uid", "window_end")
-        .agg(
-            F.expr("sum(events) FILTER (WHERE attribute = 'window') AS pv"),
-            F.expr("collect_list(found) AS found"),
-            *(
-                F.expr(f"collect_list(seen) FILTER (WHERE attribute = '{name}') AS {name}")
-                for name in PROFILE_SETS
-            ),
-        )
-    )
+    by_window = with_intent(first_seen, intents).groupBy("uid", "window_end")
+    news = by_window.agg(*_profile_columns(counted="window"))
     gathered = {name: Gathered(name) for name in (*PROFILE_SETS, "found")}
     # A busy visitor has few windows for their events, but each of them lists many values.
     timeline = Timeline.of(news, ["uid"], ["window_end"], weight="pv")
     return timeline.running(pv=Total("pv"), **gathered).rows
 
 
-def live_profiles(events: DataFrame, intents: DataFrame, period_ms: int = SNAPSHOT_MS) -> DataFrame:
-    """Each visitor's cumulative profile over a stream, dated by the period of processing time."""
-    profiles = (
-        with_intent(events, intents)
-        .groupBy("uid")
-        .agg(
-            F.expr("count(*) AS pv"),
-            *(F.expr(f"collect_set({name}) AS {name}") for name in (*PROFILE_SETS, "found")),
-        )
+def sightings(events: DataFrame) -> DataFrame:
+    """Per visitor, how many ``events`` they have and a row for each value ``seen`` of each set."""
+    values = ", ".join(f"'{name}', {name}" for name in PROFILE_SETS)
+    facts = f"stack({len(PROFILE_SETS) + 1}, 'pv', '', {values}) AS (attribute, seen)"
+    return (
+        events.selectExpr("uid", facts)
+        .where("seen IS NOT NULL")
+        .groupBy(*SIGHTING_KEYS)
+        .agg(F.count("*").alias("events"))
+    )
+
+
+def updated_sightings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Both added up. ``changed`` marks what must be stored: page views and values that are new."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
     )
-    now = F.unix_millis(F.current_timestamp())
-    return profiles.withColumn("window_end", window_end(now, period_ms))
+    return both.groupBy(*SIGHTING_KEYS).agg(
+        F.expr("sum(events) AS events"), F.expr("attribute = 'pv' OR bool_and(is_new) AS changed")
+    )
+
+
+def assembled_profiles(seen: DataFrame, intents: DataFrame) -> DataFrame:
+    """Each visitor's profile from all their sightings."""
+    terms = seen.withColumn("search_item", F.expr("IF(attribute = 'search_item', seen, NULL)"))
+    return with_intent(terms, intents).groupBy("uid").agg(*_profile_columns(counted="pv"))
+
+
+def _profile_columns(counted: str) -> list[Column]:
+    sets = (f"collect_list(seen) FILTER (WHERE attribute = '{x}') AS {x}" for x in PROFILE_SETS)
+    views = f"sum(events) FILTER (WHERE attribute = '{counted}') AS pv"
+    return [F.expr(sql) for sql in (views, "collect_list(found) AS found", *sets)]
 
 
 def with_search_scores(rows: DataFrame, weight: float = 1.0) -> DataFrame:

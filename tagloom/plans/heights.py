@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import computed_once, constant, mapped
 from tagloom.functions.text import to_number
 from tagloom.operators.latest import latest_per_key
-from tagloom.periods import Lookback
+from tagloom.periods import DAY_MS, LOOKBACK_DAYS, Lookback, midnight_ms
 from tagloom.plans.measurements import RECORD_ORDER, source_priority, usable_records
 
 # Sources of heights, the most trusted first. All others come last, alike.
@@ -43,13 +43,14 @@ _SIZE_LABEL_SQL = f"translate(trim(value), '{ascii_lowercase}', '{ascii_uppercas
 _SUMS = ("records", "total", "squares")
 
 
-def height_summaries(measurements: DataFrame, run_date: date) -> DataFrame:
+def height_summaries(measurements: DataFrame, run_date: date | Column) -> DataFrame:
     """Each distinct usable height as a summary of one record. Takes a batch or a stream.
 
     A summary holds all that the tag depends on in a fixed size: the number of ``records``, their
     ``total`` and ``squares``, the ``best`` record by source, and the latest three as ``recent``.
     """
-    fresh = F.expr("source IS DISTINCT FROM 'order'") | Lookback(run_date).holds("ts_ms")
+    is_recent = F.col("ts_ms") >= midnight_ms(run_date) - LOOKBACK_DAYS * DAY_MS
+    fresh = F.expr("source IS DISTINCT FROM 'order'") | is_recent
     return (
         usable_records(measurements, "height", run_date)
         .where(fresh)

@@ -15,7 +15,7 @@ from tagloom.functions.units import (
     WEIGHT_RANGE_KG,
     measured_factor,
 )
-from tagloom.periods import Lookback
+from tagloom.periods import midnight_ms
 
 # Heights that people type to get past a form.
 PLACEHOLDER_HEIGHTS = (111, 123, 222)
@@ -69,10 +69,10 @@ def distinct_measurements(
     return marked.withColumn("amount", F.col("amount").cast("double")).distinct()
 
 
-def usable_records(measurements: DataFrame, kind: str, run_date: date) -> DataFrame:
+def usable_records(measurements: DataFrame, kind: str, run_date: date | Column) -> DataFrame:
     """The sound records of one kind that were measured before the run date."""
-    end_ms = Lookback(run_date).end_ms
-    wanted = measurements.where(f"kind = '{kind}' AND ts < timestamp_millis({end_ms})")
+    is_earlier = F.col("ts") < F.timestamp_millis(midnight_ms(run_date))
+    wanted = measurements.where(F.col("kind") == kind).where(is_earlier)
     return marked_measurements(wanted).where("status = 'ok'")
 
 

@@ -1,17 +1,19 @@
 """Orders and their details from the change feed, matched into order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import first_label
 from tagloom.functions.text import to_long
 from tagloom.functions.times import UTC, time_slot
-from tagloom.operators.joins import as_of_join, interval_join, with_partner_gap
-from tagloom.operators.latest import first_per_key
+from tagloom.operators.joins import FAN_OUT, as_of_join, interval_join, with_partner_gap
 from tagloom.operators.messages import long, money, sound, text
 from tagloom.operators.monotonic import RepeatRule, dedupe_monotonic
 from tagloom.periods import HOUR_MS, MINUTE_MS, SECOND_MS
 from tagloom.plans.changes import DETAIL_TABLE, ORDER_TABLE, screen, table_changes
+from tagloom.session import materialize, materialize_all
 
 PAIRING_MS = 2 * MINUTE_MS
 DISORDER_MS = 3 * SECOND_MS
@@ -32,6 +34,7 @@ _DETAIL_AMOUNTS = (
     "split_activity_amount",
     "split_total_amount",
 )
+_ZERO_IN_PAIRS = ("split_activity_amount", "split_total_amount")
 _NO_ORDER_ID = {"no_key": "coalesce(order_id, '') = ''"}
 
 
@@ -109,47 +112,69 @@ def detail_records(feed: DataFrame) -> DataFrame:
     return sound(screened_details(feed))
 
 
-def order_pairs(orders: DataFrame, details: DataFrame, salted: bool = True) -> DataFrame:
+def order_pairs(orders: DataFrame, details: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     """One wide row per order record and detail record captured at most two minutes apart.
 
     Takes two stored batches or two streams. A pair's ``ts_ms`` and ``create_time`` are the order's.
     """
-    pairs = interval_join(
-        orders.withColumnRenamed("seq", "order_seq"),
-        details.drop("create_time").withColumnsRenamed({"seq": "detail_seq", "ts_ms": "detail_ms"}),
-        key="order_id",
-        times=("ts_ms", "detail_ms"),
-        within_ms=PAIRING_MS,
-        disorder_ms=DISORDER_MS,
-        salted=salted,
-    )
-    return pairs.selectExpr(
-        "order_seq", "detail_seq", "* EXCEPT (order_seq, detail_seq, detail_ms)"
-    ).fillna(0, ["split_activity_amount", "split_total_amount"])
+    return _pair_columns(_paired(_order_side(orders), _detail_side(details), fan_out))
 
 
 def line_candidates(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """The pairs that can become order lines.
+    """The pairs of two stored batches that can become lines, with only the columns that decide it.
 
     A later copy of a record only ever forms repeats, so copies are dropped before the join, where
     they would multiply.
     """
-    identified = details.where("detail_id IS NOT NULL")
-    return order_pairs(
-        first_per_key(orders, ["order_id", "ts_ms", "create_time"], ["seq"]),
-        first_per_key(identified, ["order_id", "detail_id", "ts_ms"], ["seq"]),
-        salted=False,
+    updates = _order_side(orders).groupBy("order_id", "ts_ms", "create_time")
+    identified = _detail_side(details).where("detail_id IS NOT NULL")
+    versions = identified.groupBy("order_id", "detail_id", "detail_ms")
+    sides = materialize_all(
+        updates.agg(F.min("order_seq").alias("order_seq")),
+        versions.agg(F.min("detail_seq").alias("detail_seq")),
     )
+    return _paired(*sides).select(*REPEATED_LINES.columns)
 
 
-def order_lines(pairs: DataFrame, *columns: str) -> DataFrame:
-    """The pairs that are not repeats of an earlier line.
+def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """The pairs of two stored batches that are not repeats of an earlier line.
 
-    Naming the ``columns`` that are needed keeps the others out of the shuffles.
+    Only the pairs that are kept get the other columns of their two records.
     """
-    if columns:
-        pairs = pairs.selectExpr(*dict.fromkeys([*REPEATED_LINES.columns, *columns]))
-    return dedupe_monotonic(pairs, REPEATED_LINES)
+    kept = dedupe_monotonic(materialize(line_candidates(orders, details)), REPEATED_LINES)
+    return _pair_columns(
+        kept.select("order_seq", "detail_seq")
+        .join(_order_side(orders), "order_seq")
+        .join(_detail_side(details).drop("order_id"), "detail_seq")
+    )
+
+
+def for_lines(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Order or detail records with only what :func:`order_lines` needs to give ``columns``."""
+    needed = {"seq", "order_id", *REPEATED_LINES.columns, *columns}
+    return records.select(*(name for name in records.columns if name in needed))
+
+
+def _order_side(orders: DataFrame) -> DataFrame:
+    return orders.withColumnRenamed("seq", "order_seq")
+
+
+def _detail_side(details: DataFrame) -> DataFrame:
+    zero_if_missing = [name for name in _ZERO_IN_PAIRS if name in details.columns]
+    renamed = details.drop("create_time").withColumnsRenamed(
+        {"seq": "detail_seq", "ts_ms": "detail_ms"}
+    )
+    return renamed.fillna(0, zero_if_missing)
+
+
+def _paired(orders: DataFrame, details: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
+    times = ("ts_ms", "detail_ms")
+    return interval_join(orders, details, "order_id", times, PAIRING_MS, DISORDER_MS, fan_out)
+
+
+def _pair_columns(pairs: DataFrame) -> DataFrame:
+    keys = "order_seq, detail_seq"
+    return pairs.selectExpr("order_seq", "detail_seq", f"* EXCEPT ({keys}, detail_ms)")
 
 
 def lines_with_buyer(lines: DataFrame, versions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ CAMPAIGNS = (
     Campaign("kitchen", HOUSEHOLD, ("35-39", "40-49", "50+"), "厨具"),
 )
 
+STORED_PROFILE = (
+    "uid bigint, age_band string, age_basis string, gender string, declared_gender string,"
+    " weight_kg int, height_cm int, constellation string, changed_on date"
+)
+
 _CAMPAIGNS_TYPE = (
     "array<struct<name: string, gender: string, age_bands: array<string>, category: string>>"
 )
@@ -73,6 +79,13 @@ def user_profiles(tagged: DataFrame, inferred: DataFrame) -> DataFrame:
     )
 
 
+def differences(stored: DataFrame, current: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The current profiles that are not stored as they are, dated, and the users who are gone."""
+    changed = current.subtract(stored.select(*current.columns))
+    gone = stored.select("uid").join(current, "uid", "left_anti")
+    return changed.withColumn("changed_on", F.lit(day)), gone
+
+
 def campaign_audiences(
     actions: DataFrame, ages: DataFrame, genders: DataFrame, campaigns: Sequence[Campaign]
 ) -> DataFrame:

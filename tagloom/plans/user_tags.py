@@ -1,6 +1,6 @@
 """Demographic tags, from each user record and the supplementary records captured around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import first_label
@@ -8,7 +8,7 @@ from tagloom.functions.demographics import age_group, age_years, resolve_gender,
 from tagloom.functions.encoding import encode_json
 from tagloom.functions.times import UTC, local_date
 from tagloom.functions.units import declared_height_cm, declared_weight_kg
-from tagloom.operators.joins import interval_join, latest_with_partner, with_partner_gap
+from tagloom.operators.joins import FAN_OUT, interval_join, latest_with_partner, with_partner_gap
 from tagloom.operators.latest import latest_per_key
 from tagloom.periods import DEFAULT_YEAR, MINUTE_MS, SECOND_MS
 
@@ -19,7 +19,7 @@ DISORDER_MS = 20 * SECOND_MS
 TAG_ORDER = ("ts", "user_seq", "sup_seq")
 
 
-def _user_side(users: DataFrame, year: int, time_zone: str) -> DataFrame:
+def _user_side(users: DataFrame, year: int | Column, time_zone: str) -> DataFrame:
     dated = users.withColumn("birth_date", local_date("birthday", time_zone))
     aged = dated.withColumn("age", age_years("birth_date", year))
     tagged = aged.withColumns(
@@ -61,8 +61,9 @@ def _tag_columns(pairs: DataFrame) -> DataFrame:
 def user_tags(
     users: DataFrame,
     supplements: DataFrame,
-    year: int = DEFAULT_YEAR,
+    year: int | Column = DEFAULT_YEAR,
     time_zone: str = UTC,
+    fan_out: int = FAN_OUT,
     salted: bool = True,
 ) -> DataFrame:
     """One tag row per user record and supplementary record at most 30 minutes apart.
@@ -77,6 +78,7 @@ def user_tags(
         times=("ts", "sup_ts_ms"),
         within_ms=PAIRING_MS,
         disorder_ms=DISORDER_MS,
+        fan_out=fan_out,
         salted=salted,
     )
     return _tag_columns(pairs)
@@ -90,11 +92,27 @@ def newest_tags(users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YE
     return latest_per_key(tags, ["user_id"], TAG_ORDER)
 
 
+def of_users_changed(
+    users: DataFrame, supplements: DataFrame, from_seq: int
+) -> tuple[DataFrame, DataFrame]:
+    """All records of both kinds of the users who have either kind from ``from_seq`` on."""
+    both = users.select("id", "seq").union(supplements.select("uid", "seq"))
+    changed = both.where(f"seq >= {from_seq}").select("id").distinct()
+    return (
+        users.join(changed, "id", "left_semi"),
+        supplements.join(changed.toDF("uid"), "uid", "left_semi"),
+    )
+
+
 def tags_from_latest_records(
-    users: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = UTC
+    changes: DataFrame, supplements: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = UTC
 ) -> DataFrame:
-    """One tag row per user from their latest record of each kind, however far apart those are."""
-    main = latest_per_key(users, ["id"], ["ts_ms", "seq"])
+    """One tag row per user from their latest record of each kind, however far apart those are.
+
+    A user whose latest change is a delete has no row.
+    """
+    latest = latest_per_key(changes, ["uid"], ["ts_ms", "seq"])
+    main = latest.where("NOT is_delete").withColumnRenamed("uid", "id")
     supplement = latest_per_key(supplements, ["uid"], ["ts_ms", "seq"])
     pairs = _user_side(main, year, time_zone).join(_supplement_side(supplement), "user_id", "left")
     return _tag_columns(pairs)

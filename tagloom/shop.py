@@ -25,6 +25,14 @@ from tagloom.plans import (
 from tagloom.plans.age_model import RUNNING_WEIGHTS, SOCIAL, Weights
 from tagloom.session import materialize, materialize_all, side_by_side
 from tagloom.sources.inputs import Inputs, Source, read_messages, read_stream, read_table
+from tagloom.sources.records import read_records
+from tagloom.sources.topics import inline_messages
+
+# The kinds of record that can be stored parsed, each with the topic that it comes from.
+RECORD_TOPICS = {
+    **dict.fromkeys(("users", "user_changes", "supplements", "orders", "details"), "cdc_feed"),
+    "sends": "page_log",
+}
 
 
 class Shop:
@@ -54,6 +62,26 @@ class Shop:
         """The stored page log."""
         return read_messages(self.spark, self.inputs, "page_log")
 
+    def parsed(self, kind: str, messages: DataFrame) -> DataFrame:
+        """The sound records of one of the :data:`RECORD_TOPICS` among some messages."""
+        birthdays = self.inputs.birthdays
+        parsers = {
+            "users": lambda: users.user_records(messages, birthdays),
+            "user_changes": lambda: users.user_changes(messages, birthdays),
+            "supplements": lambda: users.supplement_records(messages),
+            "orders": lambda: orders.order_records(messages),
+            "details": lambda: orders.detail_records(messages),
+            "sends": lambda: sound(page_log.screened_sends(messages)),
+        }
+        return parsers[kind]()
+
+    def _records(self, kind: str, lookback: Lookback | None = None) -> DataFrame:
+        topic = RECORD_TOPICS[kind]
+        if self.inputs.records is None:
+            return self.parsed(kind, self.feed if topic == "cdc_feed" else self.log)
+        like = self.parsed(kind, inline_messages(self.spark, []))
+        return read_records(self.inputs, topic, kind, like, lookback)
+
     @cached_property
     def categories(self) -> DataFrame:
         """The flattened category levels."""
@@ -73,17 +101,17 @@ class Shop:
     @cached_property
     def user_records(self) -> DataFrame:
         """The sound inserts and updates of users."""
-        return users.user_records(self.feed, self.inputs.birthdays)
+        return self._records("users")
 
     @cached_property
     def supplement_records(self) -> DataFrame:
         """The sound supplementary records."""
-        return users.supplement_records(self.feed)
+        return self._records("supplements")
 
     @cached_property
     def user_changes(self) -> DataFrame:
         """User records and deletes."""
-        return users.user_changes(self.feed, self.inputs.birthdays)
+        return self._records("user_changes")
 
     @cached_property
     def current_users(self) -> DataFrame:
@@ -103,17 +131,19 @@ class Shop:
     @cached_property
     def order_records(self) -> DataFrame:
         """The sound inserts and updates of orders."""
-        return orders.order_records(self.feed)
+        return self._records("orders")
 
     @cached_property
     def detail_records(self) -> DataFrame:
         """The sound inserts and updates of order details."""
-        return orders.detail_records(self.feed)
+        return self._records("details")
 
     def order_lines(self, *columns: str) -> DataFrame:
         """All order lines, with at least the named columns, or with all if none is named."""
-        candidates = orders.line_candidates(self.order_records, self.detail_records)
-        return orders.order_lines(candidates, *columns)
+        records = (self.order_records, self.detail_records)
+        if columns:
+            records = (orders.for_lines(side, columns) for side in records)
+        return orders.order_lines(*materialize_all(*records))
 
     def recent_lines(self, *columns: str) -> DataFrame:
         """The order lines that known users created in the lookback."""
@@ -136,7 +166,14 @@ class Shop:
     @cached_property
     def sends(self) -> DataFrame:
         """Every usable log message as an event, resent ones included."""
-        return sound(page_log.screened_sends(self.log))
+        return self._records("sends")
+
+    def recent_sends(self, only_searches: bool = False) -> DataFrame:
+        """The sends in the lookback. Of stored records, only those days are read."""
+        if only_searches and self.inputs.records is None:
+            return self.search_sends.where(self.lookback.holds("ts"))
+        recent = self._records("sends", self.lookback).where(self.lookback.holds("ts"))
+        return recent.where("search_item IS NOT NULL") if only_searches else recent
 
     @cached_property
     def events(self) -> DataFrame:
@@ -146,7 +183,9 @@ class Shop:
     @cached_property
     def search_sends(self) -> DataFrame:
         """The usable log messages that are searches, resent ones included."""
-        return page_log.search_sends(self.log)
+        if self.inputs.records is None:
+            return page_log.search_sends(self.log)
+        return self.sends.where("search_item IS NOT NULL")
 
     @cached_property
     def searches(self) -> DataFrame:
@@ -182,7 +221,7 @@ class Shop:
         return from_log.join(from_orders, "uid", "full")
 
     def _log_coefficients(self) -> DataFrame:
-        recent = age.of_known_users(self.sends, "ts", self.lookback)
+        recent = age.of_known_users(self.recent_sends(), "ts", self.lookback)
         return materialize(age.log_coefficients(recent, as_lookup(self.intents)))
 
     def _order_coefficients(self) -> DataFrame:

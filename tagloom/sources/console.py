@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tagloom.functions.encoding import encode_json
 
-PRINTED_ROWS = 20
 
-
-def print_rows(rows: DataFrame, label: str, limit: int = PRINTED_ROWS) -> None:
-    """Print the first rows as JSON, one per line, each after ``label``."""
-    for row in encode_json(rows).take(limit):
+def print_rows(rows: DataFrame, label: str, limit: int) -> None:
+    """Print up to ``limit`` rows as JSON, each after ``label``, and then how many were left out."""
+    shown = encode_json(rows).take(limit + 1) if limit else []
+    for row in shown[:limit]:
         print(f"{label}> {row.value}")
+    if len(shown) > limit:
+        print(f"{label}> ... and {rows.count() - limit} more")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import UTC
+from tagloom.operators.joins import FAN_OUT
 from tagloom.periods import DEFAULT_YEAR
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
 from tagloom.plans.behavior import SNAPSHOT_MS
@@ -13,7 +14,7 @@ from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.streaming.orders import OrderBranch
 from tagloom.streaming.runner import Streams
-from tagloom.streaming.users import UserTagBranch
+from tagloom.streaming.users import UserTagBranch, year_for_ages
 from tagloom.streaming.visitors import BehaviorBranch
 
 
@@ -25,24 +26,23 @@ def tagging_application(
     weights: Weights = RUNNING_WEIGHTS,
     year: int = DEFAULT_YEAR,
     time_zone: str = UTC,
-    drop_anonymous: bool = False,
+    fan_out: int = FAN_OUT,
     resend_limit_ms: int | None = None,
-    echo: bool = False,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Run the three tagging streams together, and summarise what each has delivered per user.
 
     All lookup tables are loaded before any stream starts, so a broken one fails the application
-    before it writes anything. ``echo`` prints each batch's first rows under its branch's name.
+    before it writes anything. ``echo`` prints so many rows of each batch under its branch's name.
     """
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
+    ages_in = year_for_ages(year, time_zone, follow)
     branches = side_by_side(
         spark,
-        lambda: UserTagBranch(shop, outputs, year, time_zone, echo),
-        lambda: BehaviorBranch(
-            shop, outputs, weights, echo, SNAPSHOT_MS, drop_anonymous, resend_limit_ms
-        ),
-        lambda: OrderBranch(shop, outputs, weights, time_zone, echo),
+        lambda: UserTagBranch(shop, outputs, ages_in, time_zone, fan_out, echo),
+        lambda: BehaviorBranch(shop, outputs, weights, echo, SNAPSHOT_MS, resend_limit_ms),
+        lambda: OrderBranch(shop, outputs, weights, time_zone, fan_out, echo),
     )
     with Streams(outputs, follow) as streams:
         for branch in branches:

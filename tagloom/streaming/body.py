@@ -3,12 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagloom.functions.times import today
 from tagloom.periods import DEFAULT_RUN_DATE
 from tagloom.plans import heights
-from tagloom.sources.inputs import Source, read_stream
+from tagloom.sources.inputs import Inputs, Source, read_stream
 from tagloom.sources.outputs import Outputs, Target
-from tagloom.streaming.runner import Streams, each_batch
+from tagloom.streaming.runner import Streams, each_batch, merging_into
+
+_TAG_COLUMNS = ("uid", "height_cm", "method", "records")
 
 
 def height_tag_stream(
@@ -17,23 +21,28 @@ def height_tag_stream(
     target: Target = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    database_table: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Update the stored height tags as measurements from before the run date arrive, in any order.
 
     Each stored tag carries a fixed-size summary of the user's records, so a new record is folded
-    in without reading the earlier ones again.
+    in without reading the earlier ones again. When following, the run date is always tomorrow, so
+    that today's measurements count. With ``database_table``, each micro-batch also overwrites its
+    users' rows in that table.
     """
     outputs = Outputs.of(spark, target)
-    stream = heights.height_summaries(read_stream(spark, source, "body_measurements"), run_date)
+    until = F.date_add(today(), 1) if follow else run_date
+    stream = heights.height_summaries(read_stream(spark, source, "body_measurements"), until)
     schema = heights.with_measured_height(stream).schema
     table = outputs.keyed_table("live_height_tags", schema, ["uid"], ["records"])
+    merge = merging_into(table, Inputs.of(source), database_table, _TAG_COLUMNS)
 
     def fold_in(arrived: DataFrame, batch: int) -> None:
         stored = table.look_up(arrived, before=batch).select(*arrived.columns)
         summaries = heights.combined_summaries(arrived.unionByName(stored))
-        table.merge(heights.with_measured_height(summaries), batch)
+        merge(heights.with_measured_height(summaries), batch)
 
     with Streams(outputs, follow) as streams:
         streams.start("height_tags", each_batch(stream, fold_in))
-    return table.read().select("uid", "height_cm", "method", "records")
+    return table.read().select(*_TAG_COLUMNS)

@@ -1,11 +1,14 @@
 """Streams that pass the change feed on: relaying, routing and mirroring it."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.periods import SECOND_MS
 from tagloom.plans import changes
-from tagloom.sources.inputs import Source, read_stream
+from tagloom.sources import files
+from tagloom.sources.inputs import Inputs, Source, read_stream, read_table
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.streaming.runner import Streams
 
@@ -20,35 +23,60 @@ def cdc_relay(
     database: str = changes.SHOP_DATABASE,
     table_pattern: str | None = None,
     from_seq: int | None = None,
+    from_latest: bool = False,
     interval_ms: int = RELAY_INTERVAL_MS,
+    strict: bool = False,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Relay one database's change feed, schema changes included, to a durable topic.
 
-    The relay starts at ``from_seq``, or else at the earliest message.
+    The relay starts at ``from_seq``, with ``from_latest`` after the messages that were there at its
+    first start, or else at the earliest. With ``strict``, an unreadable message fails the job.
     """
-    outputs, feed = Outputs.of(spark, target), read_stream(spark, source, "cdc_feed")
+    inputs = Inputs.of(source).in_arrival_order(from_latest or from_seq is not None)
+    outputs, feed = Outputs.of(spark, target), read_stream(spark, inputs, "cdc_feed")
+    if from_latest:
+        from_seq = _seq_after_first_start(inputs, outputs)
     if from_seq is not None:
         feed = feed.where(f"seq >= {from_seq}")
-    messages = changes.relayed(feed, database, table_pattern)
+    messages = changes.relayed(feed, database, table_pattern, strict)
     topic = outputs.topic("changes", messages.schema)
     with Streams(outputs, follow) as streams:
         streams.start("cdc_relay", topic.stream_writer(messages), interval_ms)
+        streams.echo("cdc_relay", messages, echo)
     return topic.read(spark).drop("ingest_ms")
 
 
+def _seq_after_first_start(inputs: Inputs, outputs: Outputs) -> int | None:
+    """Noted once, so that a restart does not skip what arrived in the meantime."""
+    spark, note = outputs.spark, outputs.path("progress", "cdc_relay_start.json")
+    if not files.exists(spark, note):
+        start = read_table(spark, inputs, "cdc_feed").agg(F.max("seq") + 1).first()[0]
+        files.write_text(spark, note, json.dumps(start))
+    return json.loads(files.read_text(spark, note))
+
+
 def cdc_router(
-    spark: SparkSession, source: Source, target: Target = None, *, follow: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    strict: bool = False,
+    echo: int = 0,
+    follow: bool = False,
 ) -> DataFrame:
     """Split the change feed into the main user topic, a side topic and rejected messages.
 
-    One write serves all three, so a message cannot land in two of them or in none.
+    One write serves all three, so a message cannot land in two of them or in none. With
+    ``strict``, an unreadable message fails the job instead of being rejected.
     """
     outputs = Outputs.of(spark, target)
-    messages = changes.routed(read_stream(spark, source, "cdc_feed"))
+    messages = changes.routed(read_stream(spark, source, "cdc_feed"), strict)
     topics = outputs.topic("routed", messages.schema, changes.ROUTES)
     with Streams(outputs, follow) as streams:
         streams.start("cdc_router", topics.stream_writer(messages), RELAY_INTERVAL_MS)
+        streams.echo("cdc_router", messages, echo)
     return topics.read(spark).drop("ingest_ms")
 
 
@@ -65,10 +93,11 @@ def cdc_table_mirror(
     Deletes stay stored as rows without an image, so that a late, older upsert cannot undo them.
     """
     outputs = Outputs.of(spark, target)
-    # Table names come from the data, so they are made safe for use as folder names.
-    rows = changes.row_changes(read_stream(spark, source, "cdc_feed"), database).withColumn(
-        "copy_of", F.expr("left(regexp_replace(table_name, '[^A-Za-z0-9_]', '_'), 100)")
-    )
+    # Table names come from the data. One that is no safe folder name is told apart by its hash.
+    safe = "left(regexp_replace(table_name, '[^a-z0-9_]', '_'), 100)"
+    folder = F.expr(f"IF({safe} = table_name, table_name, {safe} || '-' || md5(table_name))")
+    feed = read_stream(spark, source, "cdc_feed")
+    rows = changes.row_changes(feed, database).withColumn("copy_of", folder)
     mirror = outputs.keyed_table(
         "mirror", rows.schema, ["table_name", "row_key"], ["ts_ms", "seq"], ["copy_of"]
     )

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tagloom.plans import discounts
 from tagloom.session import side_by_side
+from tagloom.sources.console import print_rows
 from tagloom.sources.inputs import Source, read_stream
 from tagloom.sources.outputs import Outputs, Target
 from tagloom.streaming.runner import Streams, each_batch
@@ -16,7 +17,12 @@ _PRICED_ORDER = (
 
 
 def discount_stream(
-    spark: SparkSession, source: Source, target: Target = None, *, follow: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    echo: int = 0,
+    follow: bool = False,
 ) -> DataFrame:
     """Price each order under the discount rule in force when it arrives; quarantine bad lines.
 
@@ -39,6 +45,8 @@ def discount_stream(
             lambda: rule_table.merge(new_rules, batch),
             lambda: quarantine.write(batch, discounts.invalid_lines(lines)),
         )
+        if echo:
+            print_rows(priced.read([batch]).drop("batch"), "discounts", echo)
 
     with Streams(outputs, follow) as streams:
         streams.start("discounts", each_batch(stream, price))

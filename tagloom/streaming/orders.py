@@ -3,7 +3,8 @@
 Spark's stream join pairs orders with their details. Which pair of a detail is *the* line depends
 on event order, and an earlier pair can still form until the feed has moved two minutes and the
 allowed disorder past it. So lines before that horizon are *settled* and never change, while newer
-ones are published at once as provisional, and decided again with the next micro-batch.
+ones form a provisional *tail* that each micro-batch decides again and replaces. The tail is one
+subfolder among the settled batches, so a plain reader of the folder finds each line once.
 """
 
 import json
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import FIRST_MS, UTC
-from tagloom.operators.broadcasts import broadcast_if_small
+from tagloom.operators.broadcasts import broadcast_if_small, repeated_lookup
+from tagloom.operators.joins import FAN_OUT
+from tagloom.operators.monotonic import dedupe_monotonic
 from tagloom.plans import age, dimensions, orders
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
+from tagloom.session import materialize, side_by_side
 from tagloom.shop import Shop
 from tagloom.sources import files
 from tagloom.sources.console import print_rows
@@ -26,6 +30,7 @@ from tagloom.streaming.runner import Streams, each_batch, skipping_faults
 
 SETTLING_MS = orders.PAIRING_MS + orders.DISORDER_MS
 MEMORY_MS = orders.REPEATED_LINES.ttl_ms
+TAIL_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -51,18 +56,27 @@ class OrderBranch:
 
     name = "order_scores"
 
-    def __init__(self, shop: Shop, outputs: Outputs, weights: Weights, time_zone: str, echo: bool):
+    def __init__(
+        self,
+        shop: Shop,
+        outputs: Outputs,
+        weights: Weights,
+        time_zone: str,
+        fan_out: int,
+        echo: int,
+    ):
         feed = shop.stream("cdc_feed")
         details = skipping_faults(orders.screened_details(feed), "details")
         self._pairs = orders.order_pairs(
             skipping_faults(orders.screened_orders(feed, time_zone), "orders"),
             details.where("detail_id IS NOT NULL"),
+            fan_out,
         )
-        self._skus = broadcast_if_small(shop.skus)
+        self._skus_for = repeated_lookup(shop.skus, "skuid")
         self._categories = broadcast_if_small(shop.categories)
         self._outputs, self._weights, self._echo = outputs, weights, echo
         self._waiting = outputs.batch_table("live_order_scores/waiting", self._pairs.schema)
-        schema = self._scored(self._waiting.read([]).drop("batch"), FIRST_MS).schema
+        schema = self._scored(self._waiting.read([]).drop("batch"), shop.skus).schema
         self._lines = outputs.batch_table("live_order_scores/lines", schema)
 
     def start(self, streams: Streams) -> None:
@@ -70,41 +84,42 @@ class OrderBranch:
         streams.start(self.name, each_batch(self._pairs, self._publish))
 
     def published(self) -> DataFrame:
-        """All settled lines, and the provisional ones of the last batch."""
-        batches = self._lines.batches()
-        current = f"settled OR batch = {max(batches, default=0)}"
-        return self._lines.read(batches).where(current).drop("settled", "batch")
+        """All lines in the folder."""
+        return self._lines.read().drop("batch")
 
     def _publish(self, new_pairs: DataFrame, batch: int) -> None:
         spark, memory = self._outputs.spark, _Memory()
         if batch > 0:
             memory = _Memory(**json.loads(files.read_text(spark, self._memory_path(batch - 1))))
-        if not new_pairs.isEmpty():
-            memory = self._decide(new_pairs, batch, memory)
-            if self._echo:
-                print_rows(self._lines.read([batch]).drop("batch"), self.name)
+        newest = new_pairs.agg(F.max("ts_ms")).first()[0]
+        if newest is not None:
+            horizon = max(FIRST_MS, newest - SETTLING_MS, *(end for _, end in memory.horizons))
+            pairs = new_pairs.unionByName(self._waiting.read(memory.waiting).drop("batch"))
+            side_by_side(
+                spark,
+                lambda: self._write_lines(pairs, batch, horizon, memory),
+                lambda: self._waiting.write(batch, pairs.where(f"ts_ms > {horizon}")),
+            )
+            memory = memory.after(batch, horizon)
         files.write_text(spark, self._memory_path(batch), json.dumps(asdict(memory)))
 
-    def _decide(self, new_pairs: DataFrame, batch: int, memory: _Memory) -> _Memory:
-        pairs = new_pairs.unionByName(self._waiting.read(memory.waiting).drop("batch"))
-        newest = pairs.selectExpr(f"greatest(max(ts_ms), {FIRST_MS})").first()[0]
-        horizon = newest - SETTLING_MS
+    def _write_lines(self, pairs: DataFrame, batch: int, horizon: int, memory: _Memory) -> None:
         remembered = (
             self._lines.read([number for number, _ in memory.horizons])
-            .where("settled")
             .join(pairs.select("detail_id").distinct(), "detail_id", "left_semi")
             .selectExpr(*orders.REPEATED_LINES.columns, "batch")
         )
-        kept = orders.order_lines(pairs.unionByName(remembered, allowMissingColumns=True))
-        self._lines.write(batch, self._scored(kept.where("batch IS NULL").drop("batch"), horizon))
-        self._waiting.write(batch, pairs.where(f"ts_ms > {horizon}"))
-        return memory.after(batch, horizon)
-
-    def _scored(self, lines: DataFrame, horizon: int) -> DataFrame:
-        branded = dimensions.with_product(lines, self._skus)
-        enriched = dimensions.with_category(branded, self._categories)
-        scored = age.scored_lines(enriched, self._weights)
-        return scored.withColumn("settled", F.expr(f"ts_ms <= {horizon}"))
+        rivals = pairs.unionByName(remembered, allowMissingColumns=True)
+        kept = dedupe_monotonic(rivals, orders.REPEATED_LINES).where("batch IS NULL").drop("batch")
+        lines = materialize(self._scored(kept, self._skus_for(pairs.select("sku_id"))))
+        # The old tail goes first, so that no line is ever in the folder twice.
+        self._lines.replace(TAIL_BATCH, lines.where(f"ts_ms > {horizon}"))
+        self._lines.write(batch, lines.where(f"ts_ms <= {horizon}"))
+        print_rows(lines, self.name, self._echo)
+
+    def _scored(self, lines: DataFrame, skus: DataFrame) -> DataFrame:
+        enriched = dimensions.with_category(dimensions.with_product(lines, skus), self._categories)
+        return age.scored_lines(enriched, self._weights)
 
     def _memory_path(self, batch: int) -> str:
         return self._outputs.path("live_order_scores", "memory", f"{batch}.json")
@@ -117,16 +132,18 @@ def order_scores_stream(
     *,
     weights: Weights = RUNNING_WEIGHTS,
     time_zone: str = UTC,
-    echo: bool = False,
+    fan_out: int = FAN_OUT,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Score order lines as they arrive, by time of day, amount, brand and category.
 
     The lines equal the backfill's, except for details with a message 3 seconds or more out of
-    order. The catalogue and the categories are loaded once, at the start.
+    order. The catalogue and the categories are loaded once, at the start. ``fan_out`` spreads a
+    burst of one order over tasks, and ``echo`` prints so many rows of each micro-batch.
     """
     outputs = Outputs.of(spark, target)
-    branch = OrderBranch(Shop(spark, source), outputs, weights, time_zone, echo)
+    branch = OrderBranch(Shop(spark, source), outputs, weights, time_zone, fan_out, echo)
     with Streams(outputs, follow) as streams:
         branch.start(streams)
     return branch.published()

@@ -1,6 +1,6 @@
 """Starting streaming queries, waiting for them and reporting what they skipped."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from types import TracebackType
 from typing import Self
@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tagloom.operators.messages import sound
 from tagloom.periods import SECOND_MS
 from tagloom.session import materialize, runs_locally
-from tagloom.sources.batches import no_rows
+from tagloom.sources.batches import KeyedTable, no_rows
+from tagloom.sources.console import print_rows
+from tagloom.sources.inputs import Inputs
 from tagloom.sources.outputs import Outputs
 
 DEFAULT_INTERVAL_MS = 30 * SECOND_MS
@@ -20,6 +22,10 @@ _POLL_SECONDS = 10
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# Both sides of a join read the same feed, so the side that is ahead tells the time for both.
+# Otherwise a quiet side would keep all the rows of the other in state.
+_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
 # On a cluster, state grows far beyond what executors' heaps can hold.
 _CLUSTER_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -56,9 +62,15 @@ class Streams:
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", self.outputs.path("progress", name))
-        with _defaults(self.outputs.spark, _state_settings(self.outputs.spark)):
+        with _defaults(self.outputs.spark, {**_WATERMARK, **_state_settings(self.outputs.spark)}):
             self._queries[name] = writer.start()
 
+    def echo(self, name: str, rows: DataFrame, limit: int) -> None:
+        """Print up to ``limit`` rows of each micro-batch of a stream, in a query of its own."""
+        if limit:
+            writer = each_batch(rows, lambda batch, _: print_rows(batch, name, limit))
+            self.start(f"{name}_echo", writer)
+
     def __enter__(self) -> Self:
         return self
 
@@ -90,6 +102,8 @@ class Streams:
                     skipped={kind: row.asDict() for kind, row in progress.observedMetrics.items()},
                     late=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
                     state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
+                    state_bytes=sum(state.memoryUsedBytes for state in progress.stateOperators),
+                    seconds=progress.batchDuration / SECOND_MS,
                 )
         return finished
 
@@ -140,3 +154,22 @@ def each_batch(
         handle(in_outer_session.unionByName(materialize(rows)), batch)
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)
+
+
+def merging_into(
+    table: KeyedTable, inputs: Inputs, database_table: str | None, columns: Sequence[str]
+) -> Callable[[DataFrame, int], None]:
+    """A handler that merges a micro-batch, and copies its keys' rows to a database table if named.
+
+    The copy overwrites by key, so a micro-batch that is run again leaves one row per key.
+    """
+    if database_table is None:
+        return table.merge
+    database = inputs.required_database()
+
+    def merge(changes: DataFrame, batch: int) -> None:
+        table.merge(changes, batch)
+        current = table.look_up(changes, before=batch + 1)
+        database.upsert(current.select(*columns), database_table, table.keys[0])
+
+    return merge

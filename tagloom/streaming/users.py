@@ -1,16 +1,18 @@
 """Streams of tags that follow from what users declare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.functions.encoding import decode_json
-from tagloom.functions.times import UTC
+from tagloom.functions.times import UTC, today
+from tagloom.operators.joins import FAN_OUT
 from tagloom.periods import DEFAULT_YEAR
 from tagloom.plans import user_tags, users
 from tagloom.shop import Shop
 from tagloom.sources.console import print_rows
 from tagloom.sources.inputs import Source
 from tagloom.sources.outputs import Outputs, Target
-from tagloom.streaming.runner import Streams, each_batch, skipping_faults
+from tagloom.streaming.runner import Streams, each_batch, merging_into, skipping_faults
 
 
 class UserTagBranch:
@@ -18,13 +20,22 @@ class UserTagBranch:
 
     name = "user_tags"
 
-    def __init__(self, shop: Shop, outputs: Outputs, year: int, time_zone: str, echo: bool):
+    def __init__(
+        self,
+        shop: Shop,
+        outputs: Outputs,
+        year: int | Column,
+        time_zone: str,
+        fan_out: int,
+        echo: int,
+    ):
         feed = shop.stream("cdc_feed")
         self._tags = user_tags.user_tags(
             skipping_faults(users.screened_users(feed, shop.inputs.birthdays), "users"),
             skipping_faults(users.screened_supplements(feed), "supplements"),
             year,
             time_zone,
+            fan_out,
         )
         self._topic = outputs.topic(self.name)
         self._echo = echo
@@ -39,8 +50,12 @@ class UserTagBranch:
 
     def _publish(self, tags: DataFrame, batch: int) -> None:
         self._topic.publish(user_tags.tag_messages(tags), batch)
-        if self._echo:
-            print_rows(tags, self.name)
+        print_rows(tags, self.name, self._echo)
+
+
+def year_for_ages(year: int, time_zone: str, follow: bool) -> int | Column:
+    """The given year, but for a stream that follows its input whichever year it is by then."""
+    return F.year(today(time_zone)) if follow else year
 
 
 def user_tags_stream(
@@ -50,30 +65,42 @@ def user_tags_stream(
     *,
     year: int = DEFAULT_YEAR,
     time_zone: str = UTC,
-    echo: bool = False,
+    fan_out: int = FAN_OUT,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Publish demographic tags as JSON as soon as a user's two records have both arrived.
 
     A record that is 20 seconds or more out of order may miss its partner; the backfill finds it.
+    Ages are those in ``year``, or when following in the current year. ``fan_out`` spreads a burst
+    of one user over tasks, and ``echo`` prints so many rows of each micro-batch.
     """
-    outputs = Outputs.of(spark, target)
-    branch = UserTagBranch(Shop(spark, source), outputs, year, time_zone, echo)
+    outputs, ages_in = Outputs.of(spark, target), year_for_ages(year, time_zone, follow)
+    branch = UserTagBranch(Shop(spark, source), outputs, ages_in, time_zone, fan_out, echo)
     with Streams(outputs, follow) as streams:
         branch.start(streams)
     return branch.published()
 
 
 def zodiac_tag_stream(
-    spark: SparkSession, source: Source, target: Target = None, *, follow: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    database_table: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
-    """Update a user's stored zodiac sign as soon as they change their birthday."""
+    """Update a user's stored zodiac sign as soon as they change their birthday.
+
+    With ``database_table``, each micro-batch also overwrites its users' rows in that table.
+    """
     shop, outputs = Shop(spark, source), Outputs.of(spark, target)
     screened = users.screened_users(shop.stream("cdc_feed"), shop.inputs.birthdays)
     signs = users.with_zodiac_tag(skipping_faults(screened, "users")).selectExpr(
         "id AS uid", "birthday", "constellation", "ts_ms", "seq"
     )
     table = outputs.keyed_table("live_zodiac_tags", signs.schema, ["uid"], ["ts_ms", "seq"])
+    merge = merging_into(table, shop.inputs, database_table, ["uid", "constellation"])
     with Streams(outputs, follow) as streams:
-        streams.start("zodiac_tags", signs.writeStream.foreachBatch(table.merge))
+        streams.start("zodiac_tags", each_batch(signs, merge))
     return table.read().drop("seq")

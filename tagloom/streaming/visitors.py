@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.encoding import decode_json, encode_json
-from tagloom.functions.text import ANONYMOUS_UID
+from tagloom.functions.times import window_end
 from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.operators.latest import latest_per_key
+from tagloom.operators.messages import sound
 from tagloom.plans import behavior, page_log
 from tagloom.plans.age_model import RUNNING_WEIGHTS, Weights
+from tagloom.session import materialize, side_by_side
 from tagloom.shop import Shop
 from tagloom.sources.console import print_rows
 from tagloom.sources.inputs import Source, read_stream
@@ -18,7 +20,11 @@ from tagloom.streaming.runner import Streams, each_batch, skipping_faults
 
 
 class BehaviorBranch:
-    """Keeps every visitor's profile in Spark's state, and publishes each period's changes."""
+    """Keeps every visitor's profile, and publishes those that changed in each period.
+
+    A profile is stored as one row per value, so a busy visitor's terms are spread over tasks and
+    written once each. Their list exists only in the message that publishes it.
+    """
 
     name = "behavior_scores"
 
@@ -27,35 +33,47 @@ class BehaviorBranch:
         shop: Shop,
         outputs: Outputs,
         weights: Weights,
-        echo: bool,
+        echo: int,
         period_ms: int = behavior.SNAPSHOT_MS,
-        drop_anonymous: bool = False,
         resend_limit_ms: int | None = None,
     ):
         sends = skipping_faults(page_log.screened_sends(shop.stream("page_log")), "page_log")
-        if drop_anonymous:
-            sends = sends.where(f"uid != '{ANONYMOUS_UID}'")
         events = page_log.first_sends(sends, resend_limit_ms)
-        profiles = behavior.live_profiles(events, broadcast_if_small(shop.intents), period_ms)
-        self._snapshots = behavior.scored_profiles(profiles, weights)
-        self._topic = outputs.topic(self.name)
-        self._period_ms = period_ms
-        self._echo = echo
+        self._events = events.select("uid", *behavior.PROFILE_SETS)
+        self._intents = broadcast_if_small(shop.intents)
+        self._weights, self._period_ms, self._echo = weights, period_ms, echo
+        self._spark, self._topic = outputs.spark, outputs.topic(self.name)
+        seen = behavior.sightings(self._events)
+        self._schema = self._snapshots(seen).schema
+        self._sightings = outputs.keyed_table(
+            "live_profiles", seen.schema, behavior.SIGHTING_KEYS, ["events"]
+        )
 
     def start(self, streams: Streams) -> None:
         """Start or resume the branch."""
-        writer = each_batch(self._snapshots, self._publish, mode="update")
-        streams.start(self.name, writer, self._period_ms)
+        streams.start(self.name, each_batch(self._events, self._publish), self._period_ms)
 
     def published(self) -> DataFrame:
         """Each visitor's last snapshot in the topic."""
-        messages = self._topic.read(self._snapshots.sparkSession)
-        return latest_per_key(decode_json(messages, self._snapshots.schema), ["uid"], ["pv"])
+        snapshots = decode_json(self._topic.read(self._spark), self._schema)
+        return latest_per_key(snapshots, ["uid"], ["pv"])
 
-    def _publish(self, snapshots: DataFrame, batch: int) -> None:
-        self._topic.publish(encode_json(snapshots), batch)
-        if self._echo:
-            print_rows(snapshots, self.name)
+    def _publish(self, events: DataFrame, batch: int) -> None:
+        stored = self._sightings.look_up(events, before=batch)
+        seen = materialize(behavior.updated_sightings(stored, behavior.sightings(events)))
+        snapshots = self._snapshots(seen)
+        side_by_side(
+            self._spark,
+            lambda: self._sightings.merge(seen.where("changed").drop("changed"), batch),
+            lambda: self._topic.publish(encode_json(snapshots), batch),
+        )
+        print_rows(snapshots, self.name, self._echo)
+
+    def _snapshots(self, seen: DataFrame) -> DataFrame:
+        period_end = window_end(F.unix_millis(F.current_timestamp()), self._period_ms)
+        profiles = behavior.assembled_profiles(seen, self._intents)
+        dated = profiles.withColumn("window_end", period_end)
+        return behavior.scored_profiles(dated, self._weights)
 
 
 def behavior_scores_stream(
@@ -65,9 +83,8 @@ def behavior_scores_stream(
     *,
     weights: Weights = RUNNING_WEIGHTS,
     period_ms: int = behavior.SNAPSHOT_MS,
-    drop_anonymous: bool = False,
     resend_limit_ms: int | None = None,
-    echo: bool = False,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Publish each active visitor's cumulative profile and twelve age scores every two minutes.
@@ -76,9 +93,7 @@ def behavior_scores_stream(
     ``resend_limit_ms`` says how long after the first send a copy can still arrive.
     """
     outputs = Outputs.of(spark, target)
-    branch = BehaviorBranch(
-        Shop(spark, source), outputs, weights, echo, period_ms, drop_anonymous, resend_limit_ms
-    )
+    branch = BehaviorBranch(Shop(spark, source), outputs, weights, echo, period_ms, resend_limit_ms)
     with Streams(outputs, follow) as streams:
         branch.start(streams)
     return branch.published()
@@ -90,6 +105,7 @@ def log_identity_stream(
     target: Target = None,
     *,
     strict: bool = False,
+    echo: int = 0,
     follow: bool = False,
 ) -> DataFrame:
     """Extract device id, user id and time from every log message, storing skipped ones apart.
@@ -107,4 +123,5 @@ def log_identity_stream(
     folder = FolderTopic(outputs.path("log_identities"), rows.schema)
     with Streams(outputs, follow) as streams:
         streams.start("log_identities", folder.stream_writer(rows))
+        streams.echo("log_identities", sound(screened), echo)
     return folder.read(spark).where("route = 'identities'").select("seq", "mid", "uid", "ts")

@@ -55,6 +55,8 @@ def assert_nothing_found(spark, folder, name):
     rows = result.collect()
     if name == "tag_quality_report":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0)] * 5
+    elif name == "deleted_user_purge":
+        assert [row[1:] for row in rows] == [(0, 0, 0, 0)] * 5
     else:
         assert rows == []
 

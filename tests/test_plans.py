@@ -1,16 +1,20 @@
 """Properties of the query plans that decide whether the jobs scale."""
 
 from datetime import date
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom import catalog
 from tagloom.jobs import feeds, lookups, orders, visitors
 from tagloom.operators import broadcasts
 from tagloom.periods import Lookback
+from tagloom.plans import estimates
+from tagloom.plans import orders as order_plans
 from tagloom.shop import Shop
 from tagloom.sources.inputs import Inputs
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, rows_of, stated_rows, values_of
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -78,3 +82,43 @@ def test_lookups_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(
     report = lookups.lookup_miss_report(session, awkward_dir)
     assert "Broadcast" not in plan_of(report)
     assert_same_rows(rows_of(report), stated_rows(awkward_dir, "lookup_miss_report"))
+
+
+def largest_share_of_a_task(rows) -> tuple[int, float]:
+    per_task = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(per_task), max(per_task) / sum(per_task)
+
+
+def test_the_pairs_of_one_hot_order_are_narrow_and_spread_over_tasks(spark):
+    records = spark.range(1000).selectExpr("id AS seq", "'hot' AS order_id", "id * 100 AS ts_ms")
+    updates = records.selectExpr("*", "seq * 7919 % 1009 AS create_time", "seq AS consignee")
+    details = records.selectExpr("*", "string(seq) AS detail_id", "seq AS sku_id")
+    candidates = order_plans.line_candidates(updates, details)
+    pairs, share = largest_share_of_a_task(candidates)
+    assert pairs == 1_000_000 and share < 0.6 and len(candidates.columns) == 5
+
+    created = [seq * 7919 % 1009 for seq in range(1000)]
+    rises = [seq for seq in range(1000) if created[seq] > max(created[:seq], default=-1)]
+    lines = order_plans.order_lines(updates, details.where("seq < 100"))
+    assert values_of(lines.select("consignee", "sku_id")) == list(product(rises, range(100)))
+
+
+def test_the_pairs_of_many_categories_are_spread_and_never_broadcast(spark, plan_of):
+    bought = spark.range(900).selectExpr("id AS uid", "string(id) AS category", "'purchase' action")
+    overlap = estimates.audience_overlap(bought)
+    pairs, share = largest_share_of_a_task(overlap)
+    assert pairs == 900 * 899 // 2 and share < 0.4
+    assert "Broadcast" not in plan_of(overlap)
+
+
+def test_daily_tags_from_stored_records_parse_nothing_and_prune_by_event_day(
+    spark, awkward_dir, tmp_path, plan_of
+):
+    feeds.raw_topic_archive(spark, awkward_dir, tmp_path, with_records=True)
+    feeds.raw_topic_archive(spark, awkward_dir, tmp_path, with_records=True, day=date(2025, 5, 14))
+    parsed = Inputs(str(awkward_dir), records=str(tmp_path / "records"))
+    plan = plan_of(Shop(spark, parsed).recent_sends())
+    assert "PartitionFilters: [(isnull(event_day" in plan and "from_json" not in plan
+    for name in ("device_age_scores", "search_age_scores", "user_profile_table"):
+        result = catalog.jobs()[name](spark, parsed)
+        assert_same_rows(rows_of(result), stated_rows(awkward_dir, name))

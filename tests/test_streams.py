@@ -4,7 +4,7 @@ All messages, damaged ones included, are made up for the tests.
 """
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import pairwise
 from random import Random
 
@@ -12,11 +12,15 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tagloom import catalog
-from tagloom.periods import HOUR_MS, MINUTE_MS
+from tagloom.operators import broadcasts
+from tagloom.periods import DAY_MS, HOUR_MS, MINUTE_MS
+from tagloom.sources.database import Database
 from tagloom.sources.inputs import Inputs
+from tagloom.streaming import runner
 from tagloom.streaming.actions import activity_burst_stream
 from tagloom.streaming.application import tagging_application
-from tagloom.streaming.changes import cdc_relay
+from tagloom.streaming.body import height_tag_stream
+from tagloom.streaming.changes import cdc_relay, cdc_router, cdc_table_mirror
 from tagloom.streaming.orders import order_scores_stream
 from tagloom.streaming.users import user_tags_stream
 from tagloom.streaming.visitors import behavior_scores_stream, log_identity_stream
@@ -35,6 +39,10 @@ from tests.support import (
 )
 
 TABLES = awkward_tables(seed=2)
+ONE_PAIR = [
+    change("user_info", {"id": 1, "birthday": 1}, START_MS),
+    change("user_info_sup_msg", {"uid": 1}, START_MS),
+]
 UNORDERED_TABLES = ("body_measurements", "user_actions")
 STREAM_INPUTS = {
     "cdc_relay": "cdc_feed",
@@ -135,7 +143,77 @@ def test_order_scores_equal_the_backfill_within_the_allowed_disorder(spark, tmp_
     rows = nearly_ordered(2, 3000, order_or_detail)
     parts = [rows[start:end] for start, end in pairwise([0, 200, 203, 215, 240, 241, 450, 600])]
     source, result = run_in_parts(spark, tmp_path, order_scores_stream, "cdc_feed", parts)
-    assert_same_rows(rows_of(result), stated_rows(source, "order_scores_backfill"))
+    expected = stated_rows(source, "order_scores_backfill")
+    assert_same_rows(rows_of(result), expected)
+    folder = spark.read.parquet(str(tmp_path / "target" / "live_order_scores" / "lines"))
+    assert_same_rows(rows_of(folder.drop("batch")), expected)
+
+
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_lines(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    lines = rows_of(order_scores_stream(spark, awkward_dir))
+    assert_same_rows(lines, stated_rows(awkward_dir, "order_scores_backfill"))
+
+
+def test_a_quiet_side_does_not_hold_the_state_of_a_join_resumed_on_rocksdb(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "runs_locally", lambda _: False)
+    for day in range(3):
+        feed = [change("user_info", {"id": n}, START_MS + day * DAY_MS) for n in range(20)]
+        feed += [change("user_info_sup_msg", {"uid": 1}, START_MS)] * (day == 0)
+        source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(feed, 100 * day)})
+        tags = user_tags_stream(spark, source, tmp_path / "target", fan_out=1)
+    assert values_of(tags.select("user_seq", "sup_seq")) == [(1, 20)]
+    assert run_log(tmp_path / "target")[-1]["state_rows"] == 20
+    assert any((tmp_path / "target" / "progress").rglob("*.changelog"))
+
+
+def test_a_burst_of_one_user_is_joined_in_several_tasks(spark, tmp_path):
+    source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(ONE_PAIR * 60)})
+    tags = user_tags_stream(spark, source, tmp_path, fan_out=4)
+    assert tags.count() == tags.distinct().count() == 3600
+    per_task = [path.read_text().count("\n") for path in tmp_path.glob("topics/*/batch=0/*.txt")]
+    assert max(per_task) < 0.6 * 3600
+
+
+@pytest.fixture
+def until_idle(monkeypatch):
+    """Make a stream that would follow its input stop once it has caught up."""
+    start = runner.Streams.__init__
+    monkeypatch.setattr(runner.Streams, "__init__", lambda self, outputs, _: start(self, outputs))
+
+
+@pytest.mark.usefixtures("until_idle")
+def test_following_streams_go_by_the_clock_and_can_fill_a_database(spark, tmp_path):
+    now = datetime.now(UTC).replace(tzinfo=None)
+    source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(ONE_PAIR)})
+    assert user_tags_stream(spark, source, year=2000, follow=True).first().age == now.year - 1970
+
+    inputs = Inputs(str(source), Database.embedded(spark, str(tmp_path / "database")))
+    for seq, height in enumerate((170, 171)):
+        record = (seq, 1, "height", str(height), "cm", "device", now)
+        write_tables(source, {"body_measurements": [record]})
+        height_tag_stream(spark, inputs, tmp_path, database_table="heights", follow=True)
+        stored = inputs.database.query(spark, "SELECT * FROM heights")
+        assert values_of(stored.select("uid", "height_cm")) == [(1, height)]
+
+
+def test_the_relay_can_start_at_the_latest_message_and_echo(spark, tmp_path, capsys):
+    for first_seq in (1, 4):
+        rows = feed_rows([change("user_info", {}, 1)] * 3, first_seq)
+        source = write_tables(tmp_path / "source", {"cdc_feed": rows})
+        relayed = cdc_relay(spark, source, tmp_path, from_latest=True, echo=2)
+    assert values_of(relayed.select("seq")) == [(4,), (5,), (6,)]
+    *rows, rest = capsys.readouterr().out.splitlines()
+    assert len(rows) == 2 and rest == "cdc_relay> ... and 1 more"
+
+
+def test_tables_with_similar_names_are_mirrored_apart(spark, tmp_path):
+    names = ["a_b", "a/b", "A_b", "x" * 101, "x" * 102]
+    feed = feed_rows(change(name, {"id": 1}, 1) for name in names)
+    cdc_table_mirror(spark, write_tables(tmp_path / "source", {"cdc_feed": feed}), tmp_path)
+    assert len(list(tmp_path.glob("mirror/batch=0/copy_of=*"))) == len(names)
 
 
 def test_a_provisional_line_gives_way_to_an_earlier_pair(spark, tmp_path):
@@ -162,7 +240,7 @@ def test_tags_are_published_as_json_strings_and_skips_are_logged(spark, tmp_path
     late = [change("user_info", {"id": 1}, START_MS - MINUTE_MS)]
     for values, seq in [(first, 1), (late, 10)]:
         source = write_tables(tmp_path / "source", {"cdc_feed": feed_rows(values, seq)})
-        user_tags_stream(spark, source, tmp_path / "target")
+        user_tags_stream(spark, source, tmp_path / "target", fan_out=1)
     topic = (tmp_path / "target" / "topics" / "user_tags").glob("*/*.txt")
     assert json.loads("".join(path.read_text() for path in topic)) == {
         **{"user_seq": "1", "sup_seq": "2", "user_id": "1", "ts": str(START_MS)},
@@ -212,14 +290,15 @@ def test_the_relay_takes_a_table_pattern_a_start_and_a_batch_size(spark, tmp_pat
     assert [entry["batch"] for entry in run_log(tmp_path / "target")] == [0, 1]
 
 
-def test_strict_mode_fails_the_stream(spark, awkward_dir):
+@pytest.mark.parametrize("job", [log_identity_stream, cdc_relay, cdc_router])
+def test_strict_mode_fails_the_stream(spark, awkward_dir, job):
     with pytest.raises(StreamingQueryException, match="unreadable message at seq"):
-        log_identity_stream(spark, awkward_dir, strict=True)
+        job(spark, awkward_dir, strict=True)
     assert spark.streams.active == []
 
 
 def test_the_application_prints_each_branch_and_restarts_idly(spark, awkward_dir, tmp_path, capsys):
-    first = values_of(tagging_application(spark, awkward_dir, tmp_path, echo=True))
+    first = values_of(tagging_application(spark, awkward_dir, tmp_path, echo=3))
     labels = {line.split("> ")[0] for line in capsys.readouterr().out.splitlines()}
     assert labels == {"user_tags", "behavior_scores", "order_scores"}
     assert values_of(tagging_application(spark, awkward_dir, tmp_path)) == first

@@ -58,7 +58,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Null and empty texts have no tokens."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Null and empty texts have none."""
     encoded = bpe.encode(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -149,7 +149,7 @@ def _source_budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
         F.lit(exponent).alias("exponent"),
         F.expr("budget div size AS epochs"),
         F.expr("budget % size AS remain"),
-        # About sqrt(n) blocks of sqrt(n) documents keep both steps of the search for the stop small.
+        # About sqrt(n) blocks of sqrt(n) documents keep both searches for the stop small.
         F.expr("shiftleft(1L, int(ceil(log2(n) / 2))) AS blocks"),
     )
 

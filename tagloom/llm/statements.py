@@ -44,8 +44,8 @@ WITH RECURSIVE split AS (
 ),
 sets AS MATERIALIZED (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4], words[i + 5])
+        generate_series(1, greatest(len(words) - 4, least(len(words), 1))),
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
     )) AS shingles
     FROM split
 ),

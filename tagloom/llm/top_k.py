@@ -124,7 +124,7 @@ def _tiles(blocks: DataFrame, groups: int, stripes: int | None, ranges: DataFram
 
 
 def _narrowed(ranges: DataFrame, counts: DataFrame) -> DataFrame:
-    """Shrink each range to the bin of its last ``needed`` score, or else to its lowest filled bin."""
+    """Shrink each range to the bin of its last ``needed`` score, or else its lowest filled one."""
     downward = Window.partitionBy("query").orderBy(F.desc("bin"))
     histograms = (
         counts.groupBy("query", "bin")

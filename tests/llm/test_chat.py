@@ -16,7 +16,8 @@ from tests.llm.support import prose, with_clashes
 from tests.support import frame
 
 CONTROLS = [*DEFAULT_TEMPLATE.markers, *DEFAULT_TEMPLATE.reserved]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "<|im_", "end|>", "\n", "é"])).map("".join)
+PIECES = [*CONTROLS, "\\", "<", "<|im_", "end|>", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def turns(spark, rows):

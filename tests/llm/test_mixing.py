@@ -12,7 +12,8 @@ from tests.llm.support import as_table, prose, with_clashes
 from tests.support import frame, values_of
 
 SIZES, COUNTS = np.array([100.0, 5000, 90_000]), np.array([3.0, 2, 1])
-SKEWED = [(n, "web" if n % 20 > 2 else ("books", "books", None)[n % 20], n % 7 + 1) for n in range(4000)]
+SOURCES = ["web"] * 17 + ["books", "books", None]
+SKEWED = [(n, SOURCES[n % 20], n % 7 + 1) for n in range(4000)]
 SCHEMA = "doc_id bigint, source string, n bigint"
 
 

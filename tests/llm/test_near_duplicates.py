@@ -63,7 +63,8 @@ def test_the_hamming_join_loses_no_link_in_crowded_buckets(spark, monkeypatch):
     found = dict(hamming_components(table, index).collect())
     expected = smallest_reachable(range(400), lambda a, b: (matrix[a] != matrix[b]).sum() <= 3)
     assert 30 < len(found) < 134
-    assert smallest_reachable(range(400), lambda a, b: found.get(a, a) == found.get(b, b)) == expected
+    joined = smallest_reachable(range(400), lambda a, b: found.get(a, a) == found.get(b, b))
+    assert joined == expected
 
 
 def test_signature_distance_estimates_jaccard_without_bias():

@@ -34,7 +34,8 @@ def test_the_stages_one_by_one(spark, tmp_path, vocabulary):
 
     assert Counter(good) == Counter(clean + copies + odd)
     assert Counter(distinct) == Counter(clean + odd)
-    assert Counter(redacted) == Counter([*clean, *odd[1:], document(300, leaked.format("[REDACTED]"))])
+    mended = document(300, leaked.format("[REDACTED]"))
+    assert Counter(redacted) == Counter([*clean, mended, *odd[1:]])
     before, after = (Counter(row[3] for row in rows) for rows in (redacted, mixed))
     assert set(mixed) < set(redacted) and after["books"] > before["books"]
     encode = vocabulary.encoder().encode_ordinary

@@ -36,7 +36,8 @@ def test_flat_trees_learn_an_interaction_and_equal_a_plain_walk():
 
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_dir):
     folder = data_dir / "sf0.1"
-    judged = quality_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    known = read_corpus_table(spark, folder, "labels")
+    judged = quality_scores(spark, folder).join(known, "doc_id")
     right = F.expr("avg(int(predicted = quality))")
     recall = dict(judged.where("held_out").groupBy("quality").agg(right).collect())
     assert recall[0] >= 0.9 and recall[1] >= 0.98

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tagloom.llm import statements
 from tagloom.llm import top_k as search
 from tagloom.llm.queries import nearest_vectors

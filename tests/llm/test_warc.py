@@ -35,7 +35,8 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, da
         plain = decompressor.decompress(content[offset : offset + length], allow_extra_data=False)
         (record,) = parse_records(BytesIO(plain))
         assert record["payload"].decode() == html.pop(page_id)
-        with_dictionary, without = with_dictionary + length, without + len(zstandard.compress(plain))
+        with_dictionary += length
+        without += len(zstandard.compress(plain))
     assert not html and with_dictionary < 0.8 * without
     assert warc.read_archives(spark, str(folder)).count() == table.count()
 

@@ -87,10 +87,11 @@ class Database:
                 connection.createStatement().execute(f"CREATE UNIQUE INDEX {index}")
 
     def upsert(self, rows: DataFrame, name: str, key: str, gone: DataFrame | None = None) -> None:
-        """Overwrite or insert rows by a distinct, non-null key, and delete the keys in ``gone``.
+        """Overwrite or insert rows by key, and delete the keys in ``gone``.
 
         Executors fill a staging table in parallel, and the database applies it in one transaction.
-        So readers see all of a load or none, and a load can be repeated after any failure.
+        So readers see all of a load or none, and a load can be repeated after any failure. Keys
+        must not be null, nor equal as the database compares them, which may ignore case or padding.
         """
         self.create(rows, name, key)
         staging = f"{name}_load_{uuid.uuid4().hex[:12]}"

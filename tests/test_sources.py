@@ -81,13 +81,18 @@ def test_the_command_line_reads_from_and_appends_to_a_database(spark, database,
 
 def test_a_repeated_keyed_write_leaves_one_row_per_key(spark, database, tmp_path):
     connections = tmp_path / "connections.json"
-    settings = {"url": database.url, "options": {"pushDownPredicate": "false"}}
-    connections.write_text(json.dumps({"database": settings}))
+    connections.write_text(json.dumps({"database": {"url": database.url}}))
     places = ["--source=none", f"--target={tmp_path}", f"--connections={connections}"]
-    command = ["search_intent_lookup", *places, "--append-to=intents", "--key=term"]
+    command = ["sku_dimension", *places, "--append-to=keyed", "--key=skuid"]
     for _ in range(2):
         result = cli.run(spark, cli.build_parser().parse_args(command))
-    assert sorted(database.query(spark, "SELECT * FROM intents").collect()) == values_of(result)
+    assert sorted(database.query(spark, "SELECT * FROM keyed").collect()) == values_of(result)
+
+
+def test_a_database_key_can_be_text(spark, database):
+    for version in (1, 2):
+        database.upsert(frame(spark, [(1, version, "中")], VERSIONED), "by_text", "tag")
+    assert database.query(spark, "SELECT * FROM by_text").collect() == [(1, 2, "中")]
 
 
 def test_a_failed_load_changes_nothing_and_can_be_repeated(spark, database):

@@ -1,5 +1,8 @@
 """Each corpus operator as a job over the whole tables of a folder, with a report per row."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,13 +117,19 @@ def near_duplicate_classes(spark: SparkSession, source: Folder) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: Folder, ranks: Folder | None = None) -> DataFrame:
     """Encode and decode each document, with digests that show whether both came out right."""
+
+    # Spark runs this in the worker that decodes, so only the digests travel back.
+    @F.arrow_udf("string")
+    def digest(contents: pa.Array) -> pa.Array:
+        return pa.array([sha256(content).hexdigest() for content in contents.to_pylist()])
+
     vocabulary = load_vocabulary(ranks)
     encoded = bpe.encode(read_corpus_table(spark, source, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest(bpe.packed_ids("token_ids")).alias("ids_sha256"),
+        digest("decoded").alias("decoded_sha256"),
     )
 
 

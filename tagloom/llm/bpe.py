@@ -4,7 +4,8 @@
    block of documents: its distinct words, and which of them stands at each position. So a word
    that makes up a third of the corpus is still shuffled only once per block.
 2. Words are shuffled by their hash, and each distinct word of the corpus is encoded once.
-3. The ids are joined back to the blocks, and each document is reassembled by position.
+3. The ids are joined back to the blocks, and each document is reassembled by position. Blocks
+   are stored in buckets, so the positions, which are most of the data, are never shuffled.
 
 The words that go from one block to one shard share a compressed row, as a Spark row for each would
 be several times the size of the word itself.
@@ -26,11 +27,18 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.columns import ColumnOrName
 from tagloom.llm.arrays import offsets_of, pack, pack_texts, places_by_value, unpack, unpack_texts
-from tagloom.llm.batches import Batches, chunked, each_row, in_small_batches, map_batches
+from tagloom.llm.batches import (
+    Batches,
+    chunked,
+    each_row,
+    in_small_batches,
+    map_batches,
+    utf8_texts,
+)
 from tagloom.llm.vocabulary import Vocabulary, pre_tokenizer
-from tagloom.session import store
+from tagloom.session import store_in_buckets
 
-BLOCK_CHARACTERS = 16 << 20
+BLOCK_BYTES = 16 << 20
 SHARD_WORDS = 750_000
 _OUTPUT_WORDS = 250_000
 # What a row counts for even if its text is empty, so that blocks of such rows are bounded too.
@@ -46,13 +54,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special tokens are recognised or added. Null and empty texts get no ids. Rows with null or
     repeated ids are encoded each on its own, other columns are ignored, and an empty table gives
-    an empty result.
+    an empty result. As with all the usual patterns, no match of the vocabulary's may hold a space
+    after a visible character.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     split = pre_tokenizer(vocabulary.pattern)
     exploded = map_batches(texts, partial(_explode_blocks, split), _BLOCK)
     # Stored, so that both sides of the join see the same blocks even after a task is run again.
-    blocks = store(exploded.withColumn("block", F.monotonically_increasing_id()))
+    numbered = exploded.withColumn("block", F.monotonically_increasing_id())
+    blocks = store_in_buckets(numbered, "block")
 
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = n_words // SHARD_WORDS + 1
@@ -102,16 +112,16 @@ def _bounds(lists: pa.Array) -> np.ndarray:
 
 def _explode_blocks(split: Callable[[str], list[str]], batches: Batches) -> Batches:
     """Per block: its distinct words, commonest first, and the slot among them of each position."""
-    for rows in chunked(each_row(batches), lambda r: len(r["text"]) + _ROW_SIZE, BLOCK_CHARACTERS):
-        seen = defaultdict(count().__next__)
-        docs = [np.fromiter(map(seen.__getitem__, split(row["text"])), np.int32) for row in rows]
-        words, positions = list(seen), np.concatenate(docs)
+    for own in chunked(batches, lambda batch: batch.nbytes + _ROW_SIZE * len(batch), BLOCK_BYTES):
+        block = pa.Table.from_batches(own)
+        words, docs = _numbered_words(split, _stretches(utf8_texts(block["text"])))
+        positions = docs.values.to_numpy()
         # Small slots for common words make the positions compress well.
         order = np.argsort(-np.bincount(positions), kind="stable")
         yield pa.record_batch(
             {
-                "doc_ids": pa.array([[row["doc_id"] for row in rows]], pa.list_(pa.int64())),
-                "lengths": [pack(list(map(len, docs)))],
+                "doc_ids": pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "lengths": [pack(docs.value_lengths())],
                 "positions": [pack(np.argsort(order).astype(np.uint32)[positions])],
                 "words": [pack_texts([words[index].encode() for index in order.tolist()])],
                 "n_words": [len(words)],
@@ -119,6 +129,39 @@ def _explode_blocks(split: Callable[[str], list[str]], batches: Batches) -> Batc
         )
 
 
+def _numbered_words(
+    split: Callable[[str], list[str]], stretches: pa.ListArray
+) -> tuple[list[str], pa.ListArray]:
+    """The distinct words of some texts, and each text as a list of their numbers."""
+    distinct = stretches.values.dictionary_encode()
+    seen, numbers, bounds = defaultdict(count().__next__), array("i"), array("i", [0])
+    for stretch in distinct.dictionary.to_numpy(zero_copy_only=False):
+        numbers.extend(map(seen.__getitem__, split(stretch)))
+        bounds.append(len(numbers))
+    by_stretch = pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(numbers))
+    return list(seen), _expanded(by_stretch, distinct.indices, stretches.offsets)
+
+
+def _stretches(texts: list[bytes]) -> pa.ListArray:
+    """Each text cut before every space that follows a visible ASCII character.
+
+    No word spans such a cut, so the slow pattern has to split each distinct stretch only once.
+    """
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), pieces)
+
+
+def _expanded(lists: pa.ListArray, numbers, bounds) -> pa.ListArray:
+    """For the numbers between each two bounds, the lists that they name, joined into one."""
+    named = lists.take(numbers)
+    return pa.ListArray.from_arrays(named.offsets.take(bounds), named.values)
+
+
 def _deal_words(shards: int, batches: Batches) -> Batches:
     """Send each word of a block, with its slot, to the shard that owns the word."""
     for block in each_row(batches):
@@ -160,8 +203,7 @@ def _reassemble(batches: Batches) -> Batches:
         starts = offsets_of(lengths)
         for docs in chunked(range(len(lengths)), lengths.__getitem__, _OUTPUT_WORDS):
             bounds = starts[docs[0] : docs[-1] + 2]
-            words = ids_by_slot.take(positions[bounds[0] : bounds[-1]])
-            ids = pa.ListArray.from_arrays(words.offsets.take(bounds - bounds[0]), words.values)
+            ids = _expanded(ids_by_slot, positions[bounds[0] : bounds[-1]], bounds - bounds[0])
             doc_ids = pa.array(block["doc_ids"][docs[0] : docs[-1] + 1], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids})
 

@@ -101,7 +101,7 @@ def _closure(links: DataFrame) -> DataFrame:
 
 
 def _spanning_links(comparer: Comparer, batches: Batches) -> Batches:
-    """Compare each row with the next of its cell, then with the one after, for all cells at once."""
+    """Compare each row with the next of its cell, then the one after, in all cells at once."""
     for table in _whole_cells(batches):
         are_linked = comparer(table)
         names, name_of = np.unique(table["component"].to_numpy(), return_inverse=True)
@@ -115,7 +115,8 @@ def _spanning_links(comparer: Comparer, batches: Batches) -> Batches:
             apart = rows[roots[name_of[rows]] != roots[name_of[rows + gap]]]
             found = apart[are_linked(apart, apart + gap)]
             roots = _united(roots, name_of[found], name_of[found + gap])
-        yield pa.record_batch({"node": names, "component": names[roots]})
+        joined = roots != np.arange(len(roots))
+        yield pa.record_batch({"node": names[joined], "component": names[roots[joined]]})
 
 
 def _whole_cells(batches: Batches) -> Iterator[pa.Table]:

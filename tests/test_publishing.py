@@ -1,10 +1,12 @@
 """What the batch jobs leave in their output folders, and how reruns and settings change it."""
 
 import csv
-from datetime import date
+import re
+from datetime import date, timedelta
 
 import pytest
 
+from tagloom import catalog
 from tagloom.jobs import actions, age, audiences, body, feeds, gender, orders, user_tags
 from tagloom.operators.validation import ValidationError
 from tagloom.periods import DAY_MS
@@ -18,11 +20,14 @@ from tests.support import (
     feed_rows,
     rows_of,
     run_log,
+    run_sql,
     stated_rows,
     values_of,
     write_tables,
 )
 
+FORTNIGHT = timedelta(days=14)
+
 
 def stored(spark, path):
     return spark.read.parquet(str(path))
@@ -138,3 +143,19 @@ def test_the_social_dimension_counts_when_it_has_a_weight(spark, awkward_dir):
     assert max(row.dimensions for row in inferred.collect()) == 7
     with pytest.raises(ValueError, match="colour"):
         age.age_band_inference(spark, awkward_dir, weights={"colour": 1.0})
+
+
+def test_the_profile_database_equals_two_stated_loads(spark, data_dir):
+    folder, sql = data_dir / "sf0.01", catalog.sql_for("user_profile_table")
+    arrived = ", ".join(
+        f"{topic} AS (FROM main.{topic} WHERE ingest_ms < epoch_ms(DATE '2025-05-01'))"
+        for topic in ("cdc_feed", "page_log")
+    )
+    moved = re.sub(r"2025-\d\d-\d\d", lambda day: f"{date.fromisoformat(day[0]) - FORTNIGHT}", sql)
+    first_load = run_sql(folder, f"WITH {arrived} FROM ({moved})")
+    expected = [
+        row | {"changed_on": date(2025, 5, 1 if row in first_load else 15)}
+        for row in run_sql(folder, sql)
+    ]
+    assert len({row["changed_on"] for row in expected}) == 2
+    assert_same_rows(rows_of(audiences.profile_database_sync(spark, folder)), expected)

@@ -1,5 +1,7 @@
 """Heights that users state about themselves in the free text of help-desk records."""
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,10 @@ from tagloom.functions.columns import computed_once
 from tagloom.functions.units import HEIGHT_RANGE_CM
 from tagloom.plans.measurements import PLACEHOLDER_HEIGHTS
 
-# Chinese digits, and full-width digits and units, with their plain forms.
-_PLAIN_FORMS = (
-    "零一二两三四五六七八九０１２３４５６７８９．ｃｍｋｇ’",
-    "012234567890123456789.cmkg'",
-)
+# Chinese digits, and full-width letters and digits, with their plain forms.
+_PLAIN = ascii_lowercase + digits + "."
+_FULL_WIDTH = "".join(chr(ord(plain) + 0xFEE0) for plain in _PLAIN)
+_PLAIN_FORMS = ("零一二两三四五六七八九’" + _FULL_WIDTH, "01223456789'" + _PLAIN)
 
 # How Chinese numerals read once their digits are plain: 1百7十5, 1百05, 1百7, 1百, 1米7十5, 1点75.
 _NUMERALS = (
@@ -96,8 +97,8 @@ def written_by_users(measurements: DataFrame, chats: DataFrame | None = None) ->
 
 def _with_plain_numbers(name: str) -> Column:
     text = F.translate(F.lower(name), *_PLAIN_FORMS)
-    for numeral, digits in _NUMERALS:
-        text = F.regexp_replace(text, numeral, digits)
+    for numeral, plain in _NUMERALS:
+        text = F.regexp_replace(text, numeral, plain)
     return text
 
 

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from tagloom.jobs.body import height_from_service_text, height_tag_daily
 from tests.support import run_sql, values_of, write_tables
 
@@ -73,13 +75,15 @@ def test_only_the_customers_side_of_a_chat_is_read(spark, tmp_path):
     assert values_of(stated) == [(1, 7, None, 172, "chat")]
 
 
-def test_stated_heights_agree_with_measured_ones(spark, data_dir):
+@pytest.mark.parametrize("channel", ["note", "chat"])
+def test_stated_heights_agree_with_measured_ones(spark, data_dir, channel):
     measured = run_sql(
         data_dir / "sf0.1",
         """SELECT uid, median(try_cast(value AS INT)) AS cm FROM body_measurements
            WHERE kind = 'height' AND unit = 'cm' GROUP BY uid HAVING cm BETWEEN 140 AND 210""",
     )
     heights = {row["uid"]: row["cm"] for row in measured}
-    stated = height_from_service_text(spark, data_dir / "sf0.1").collect()
+    found = height_from_service_text(spark, data_dir / "sf0.1", with_chats=True)
+    stated = found.where(found.channel == channel).collect()
     gaps = [abs(row.height_cm - heights[row.uid]) for row in stated if row.uid in heights]
     assert len(gaps) > 100 and sum(gap <= 3 for gap in gaps) / len(gaps) > 0.8

@@ -16,12 +16,7 @@ TINY_FILE_BYTES = 256 << 10
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize and measure rows, and mark them for broadcast if they fit."""
     rows = materialize(rows)
-    return hinted_by_size(rows, _size_of(rows))
-
-
-def hinted_by_size(rows: DataFrame, size: int) -> DataFrame:
-    """Mark rows of a known size in bytes for broadcast if they fit, and else for a shuffle."""
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if _size_of(rows) <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def repeated_lookup(dimension: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

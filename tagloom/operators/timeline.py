@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tagloom.functions.columns import ColumnOrName, as_column, constant, literal_rows
-from tagloom.operators.broadcasts import broadcast_if_small, hinted_by_size
+from tagloom.functions.columns import ColumnOrName, as_column, constant
+from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.session import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS = 1000
 MAX_SLICES = 20_000
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 10
+MAX_POSITION_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -128,14 +129,14 @@ class Gathered(Running):
 class Timeline:
     """Rows in order per key. ``order`` must tell any two rows of a key apart.
 
-    ``cut_keys`` holds the keys that are cut into slices, if any are. ``tasks`` is how many tasks
-    the rows go to, or ``None`` once they have been shuffled.
+    ``cut_keys`` holds the hashes of the keys that are cut into slices, if any are. ``tasks`` is how
+    many tasks the rows go to, or ``None`` once they have been shuffled.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cut_keys: DataFrame | None
+    cut_keys: Sequence[int] | None
     tasks: int | None
 
     @classmethod
@@ -151,7 +152,8 @@ class Timeline:
         Slices are equal in ``weight``, SQL for a whole number that says how costly a row is.
         """
         rows = materialize(rows)
-        positions = rows.selectExpr(*keys, *order)
+        # A key stands for itself by its hash, which keeps the cuts small however long it is.
+        position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
         total = rows.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
         partitions = shuffle_partitions(rows.sparkSession)
         slices = max(1, min(partitions * SLICES_PER_TASK, total // MIN_SLICE_ROWS, MAX_SLICES))
@@ -159,14 +161,13 @@ class Timeline:
         cuts = []
         if slices > 1:
             draws = f"{weight} * {slices * SAMPLES_PER_SLICE / total}D"
-            sample = _sorted_sample(rows, positions.columns, draws)
-            cuts = _of_heavy_keys(sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE], keys)
+            sample = _sorted_sample(rows, position, draws)
+            cuts = _of_heavy_keys(sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
         if not cuts:
             return cls(rows, keys, order, None, tasks)
-        cut_array = constant(cuts, ArrayType(positions.schema))
-        cut_keys = literal_rows(rows.sparkSession, cut_array).select(F.struct(*keys).alias("_cut"))
-        sliced = _with_slice(rows, F.struct(*keys, *order), cut_array, len(cuts))
-        return cls(sliced, keys, order, hinted_by_size(cut_keys, len(json.dumps(cuts))), tasks)
+        cut_array = constant(cuts, ArrayType(rows.select(position).schema[0].dataType))
+        sliced = _with_slice(rows, position, cut_array, len(cuts))
+        return cls(sliced, keys, order, sorted({cut["_key"] for cut in cuts}), tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -202,7 +203,7 @@ class Timeline:
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a key that spans a cut, the measures over its other slices."""
-        spanning = self.sliced.join(self.cut_keys, _same("_cut", self.keys), "left_semi")
+        spanning = self.sliced.where(F.xxhash64(*self.keys).isin(self.cut_keys))
         position = F.struct(*self.order)
         summaries = spanning.groupBy(*self.keys, "_slice").agg(
             *(
@@ -261,19 +262,20 @@ def _same(struct: str, names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` <=> {struct}.`{name}`" for name in names))
 
 
-def _sorted_sample(rows: DataFrame, columns: Sequence[str], draws: str) -> list[dict]:
-    """Sampled positions in order. Each row is drawn ``draws`` times on average."""
+def _sorted_sample(rows: DataFrame, position: Column, draws: str) -> list[dict]:
+    """Sampled positions of bounded size, in order. Each row is drawn ``draws`` times on average."""
     drawn = (
         rows.withColumn("_times", F.expr(f"int({draws} + rand(0))"))
         .where("_times > 0")
-        .select(F.explode(F.array_repeat(F.struct(*columns), F.col("_times"))).alias("position"))
+        .select(F.explode(F.array_repeat(position, F.col("_times"))).alias("position"))
+        .where(f"octet_length(to_json(position)) <= {MAX_POSITION_BYTES}")
     )
     return json.loads(drawn.selectExpr("to_json(sort_array(collect_list(position)))").first()[0])
 
 
-def _of_heavy_keys(cuts: list[dict], keys: Sequence[str]) -> list[dict]:
+def _of_heavy_keys(cuts: list[dict]) -> list[dict]:
     """Keep the cuts of keys that fill a whole slice. Lighter keys are better left in one piece."""
-    runs = (list(run) for _, run in groupby(cuts, lambda cut: [cut.get(key) for key in keys]))
+    runs = (list(run) for _, run in groupby(cuts, lambda cut: cut["_key"]))
     return [cut for run in runs if len(run) > 1 for cut in run]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.operators.latest import latest_per_key
 from tagloom.sources import files
 
@@ -112,7 +113,7 @@ class KeyedTable:
         pushable = keys.selectExpr(f"IF(length(string({key})) <= {_KEY_CHARACTERS}, {key}, NULL)")
         values = [row[0] for row in pushable.take(MAX_PUSHED_KEYS + 1)]
         if len(values) > MAX_PUSHED_KEYS or None in values:
-            return self._latest(versions.join(keys, key, "left_semi"))
+            return self._latest(versions.join(broadcast_if_small(keys), key, "left_semi"))
         return self._latest(versions.where(F.col(key).isin(values)))
 
     def needed_batches(self, before: int) -> list[int]:

@@ -17,7 +17,7 @@ def deleted_users(changes: DataFrame) -> DataFrame:
 
 
 def with_deleted_owner(rows: DataFrame, table: str, deleted: DataFrame) -> DataFrame:
-    """Each whole ``row``, whether it is ``readable``, and its user if that one is ``deleted``."""
+    """Whether each row is ``readable``, and either the whole ``row`` or its ``deleted`` user."""
     if table == "cdc_feed":
         owned = _with_owner_of_change(rows.select(F.struct("*").alias("row"), "value"))
     elif table == "page_log":
@@ -26,7 +26,7 @@ def with_deleted_owner(rows: DataFrame, table: str, deleted: DataFrame) -> DataF
     else:
         owned = rows.selectExpr("struct(*) AS row", "true AS readable", "uid AS owner")
     marked = owned.join(deleted, F.expr("owner = deleted"), "left")
-    return marked.select("row", "readable", "deleted")
+    return marked.selectExpr("IF(deleted IS NULL, row, NULL) AS row", "readable", "deleted")
 
 
 def remaining(marked: DataFrame) -> DataFrame:

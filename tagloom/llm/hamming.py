@@ -21,6 +21,8 @@ from tagloom.llm.linking import link_within_groups
 from tagloom.session import store
 
 SHARD_KEYS = 2_000_000
+MAX_CHUNKS = 128
+_HASH_BITS = 56
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class HammingIndex:
     chunk_size: int = 5
     errors: int = 1
 
+    def __post_init__(self):
+        if not (0 < self.chunks <= MAX_CHUNKS and 0 <= self.errors < self.chunk_size):
+            raise ValueError(f"need 1 to {MAX_CHUNKS} chunks, each longer than its errors")
+
     @property
     def symbols(self) -> int:
         """The length of a signature."""
@@ -46,17 +52,32 @@ class HammingIndex:
         return np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, self.symbols)
 
     def keys(self, matrix: np.ndarray) -> np.ndarray:
-        """Per signature, a hash of each chunk without each choice of ``errors`` symbols."""
+        """Per signature, a hash of each chunk without each choice of ``errors`` symbols.
+
+        The first byte is the number of the chunk, so keys sort by it.
+        """
         places = np.arange(1, self.symbols + 1, dtype=np.uint64) << 16
         terms = mix(places | matrix).reshape(len(matrix), self.chunks, self.chunk_size)
         choices = combinations(range(self.chunk_size), self.chunk_size - self.errors)
-        return np.hstack([sum(terms[:, :, place] for place in kept) for kept in choices])
+        hashes = (sum(terms[:, :, place] for place in kept) for kept in choices)
+        chunk = np.arange(self.chunks, dtype=np.uint64) << _HASH_BITS
+        return np.hstack([chunk | own >> (64 - _HASH_BITS) for own in hashes])
 
     def comparer(self, table: pa.Table):
         """A function that says which pairs of the table's rows have close signatures."""
         matrix = self.matrix(table["signature"])
         return lambda a, b: (matrix[a] != matrix[b]).sum(axis=1, dtype="u2") <= self.max_distance
 
+    def owner(self, table: pa.Table):
+        """A function that says which pairs of rows share no key of a chunk before their group's."""
+        matrix, chunk = self.matrix(table["signature"]), table["group"].to_numpy() >> _HASH_BITS
+
+        def meet_here_first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            errors = (matrix[a] != matrix[b]).reshape(-1, self.chunks, self.chunk_size).sum(axis=2)
+            return (errors <= self.errors).argmax(axis=1) == chunk[a]
+
+        return meet_here_first
+
 
 def hamming_components(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """The ``component`` of each ``node`` under all links between close ``signature`` values.
@@ -66,7 +87,7 @@ def hamming_components(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     nodes = signatures.select("node", "signature")
     members = store(_distinct_buckets(_shared_keys(nodes, index)))
     weighted = members.withColumn("weight", F.lit(2 * index.symbols))
-    return link_within_groups(weighted, nodes, index.comparer)
+    return link_within_groups(weighted, nodes, index.comparer, index.owner)
 
 
 def _shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
@@ -83,7 +104,7 @@ def _shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """Keep one of the keys that have the very same nodes, as most keys of a close pair do."""
+    """Keep the first of the keys that have the very same nodes, as most keys of a close pair do."""
     chosen = (
         members.groupBy("group")
         .agg(F.expr("struct(count(*), min(node), bit_xor(xxhash64(node))) AS content"))

@@ -9,7 +9,6 @@ lost. Only that remainder costs more than linear time.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +23,37 @@ from tagloom.session import store
 CELL_BYTES = 2 << 20
 TASK_LINKS = 1_000_000
 
-# Given rows of a table, a function that says which pairs of row numbers are linked.
+# Given rows of a table, a function that answers yes or no for pairs of row numbers.
 Comparer = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _LINK = "node bigint, component bigint"
 
 
-def link_within_groups(members: DataFrame, nodes: DataFrame, comparer: Comparer) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, nodes: DataFrame, comparer: Comparer, owner: Comparer | None = None
+) -> DataFrame:
     """The ``component`` of every ``node`` that is linked with another member of one of its groups.
 
     ``members`` has ``group``, ``node`` and the node's ``weight`` in bytes. ``nodes`` has one row
     per ``node`` with the columns that the comparer reads. Both are read more than once.
+
+    Where groups overlap, ``owner`` can spare reporting a link many times. It says of two rows
+    whether their ``group`` is the first, in some fixed order, that holds them both.
     """
+
+    def compared(cells: DataFrame) -> DataFrame:
+        rows = cells.join(nodes, "node").repartition("cell").sortWithinPartitions("cell")
+        return map_batches(rows, partial(_spanning_links, comparer, owner), _LINK)
+
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / CELL_BYTES).alias("cells"))
     members = store(members.join(sizes, "group"))
     dealt = members.selectExpr("*", "explode(sequence(1, least(cells, 2))) AS deal").selectExpr(
         "xxhash64(group, deal, pmod(xxhash64(node, group, deal), cells)) AS cell",
+        "group",
         "node",
         "node AS component",
     )
-    components = _closure(_compare_in_cells(dealt, nodes, comparer))
+    components = _closure(compared(dealt))
 
     split = members.where("cells > 1")
     if split.isEmpty():
@@ -51,7 +61,7 @@ def link_within_groups(members: DataFrame, nodes: DataFrame, comparer: Comparer)
     known = split.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    return _closure(components.union(_compare_in_cells(_open_tiles(known), nodes, comparer)))
+    return _closure(components.union(compared(_open_tiles(known))))
 
 
 def _open_tiles(known: DataFrame) -> DataFrame:
@@ -81,17 +91,13 @@ def _open_tiles(known: DataFrame) -> DataFrame:
         .where("block != other")
         .selectExpr(
             "xxhash64(group, least(block, other), greatest(block, other)) AS cell",
+            "group",
             "node",
             "component",
         )
     )
 
 
-def _compare_in_cells(cells: DataFrame, nodes: DataFrame, comparer: Comparer) -> DataFrame:
-    rows = cells.join(nodes, "node").repartition("cell").sortWithinPartitions("cell")
-    return map_batches(rows, partial(_spanning_links, comparer), _LINK)
-
-
 def _closure(links: DataFrame) -> DataFrame:
     """Label both ends of all links: in one task if they are counted to fit, else by contraction."""
     links = store(links.where("node != component"))
@@ -100,25 +106,36 @@ def _closure(links: DataFrame) -> DataFrame:
     return store(map_batches(links.coalesce(1), _close_in_task, _LINK))
 
 
-def _spanning_links(comparer: Comparer, batches: Batches) -> Batches:
-    """Compare each row with the next of its cell, then the one after, in all cells at once."""
+def _spanning_links(comparer: Comparer, owner: Comparer | None, batches: Batches) -> Batches:
     for table in _whole_cells(batches):
-        are_linked = comparer(table)
         names, name_of = np.unique(table["component"].to_numpy(), return_inverse=True)
-        starts, lengths = runs(table["cell"].to_numpy())
-        cell_end = np.repeat(starts + lengths, lengths)
-        roots, rows = np.arange(len(names)), np.arange(len(table))
-        for gap in count(1):
-            rows = rows[rows + gap < cell_end[rows]]
-            if not rows.size:
-                break
-            apart = rows[roots[name_of[rows]] != roots[name_of[rows + gap]]]
-            found = apart[are_linked(apart, apart + gap)]
-            roots = _united(roots, name_of[found], name_of[found + gap])
-        joined = roots != np.arange(len(roots))
+        pairs = _connecting_pairs(table["cell"].to_numpy(), name_of, comparer(table))
+        if owner:
+            pairs = pairs[:, owner(table)(*pairs)]
+        roots = _united(np.arange(len(names)), *name_of[pairs])
+        joined = roots != np.arange(len(names))
         yield pa.record_batch({"node": names[joined], "component": names[roots[joined]]})
 
 
+def _connecting_pairs(cells: np.ndarray, known: np.ndarray, are_linked: Callable) -> np.ndarray:
+    """Enough linked pairs of rows to connect what can be, in each cell, beyond ``known`` classes.
+
+    Each row is compared with the next of its cell, then with the one after, in all cells at once.
+    """
+    starts, lengths = runs(cells)
+    cell_end = np.repeat(starts + lengths, lengths)
+    in_cell = cell_end * len(cells) + known
+    _, firsts, classes = np.unique(in_cell, return_index=True, return_inverse=True)
+    roots, rows, pairs = firsts[classes], np.arange(len(cells)), []
+    for gap in range(1, lengths.max() + 1):
+        rows = rows[rows + gap < cell_end[rows]]
+        apart = rows[roots[rows] != roots[rows + gap]]
+        found = apart[are_linked(apart, apart + gap)]
+        roots = _united(roots, found, found + gap)
+        pairs.append((found, found + gap))
+    return np.hstack(pairs)
+
+
 def _whole_cells(batches: Batches) -> Iterator[pa.Table]:
     """Rows that are sorted by cell, in tables that cut no cell in two."""
     waiting = []

@@ -22,6 +22,7 @@ from tagloom.session import store
 
 CELL_BYTES = 2 << 20
 TASK_LINKS = 1_000_000
+_SHORT_SWEEP = 4
 
 # Given rows of a table, a function that answers yes or no for pairs of row numbers.
 Comparer = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -120,19 +121,32 @@ def _spanning_links(comparer: Comparer, owner: Comparer | None, batches: Batches
 def _connecting_pairs(cells: np.ndarray, known: np.ndarray, are_linked: Callable) -> np.ndarray:
     """Enough linked pairs of rows to connect what can be, in each cell, beyond ``known`` classes.
 
-    Each row is compared with the next of its cell, then with the one after, in all cells at once.
+    A sweep compares rows with the next of their cell, then the one after, in all cells at once.
+    After a short one, only the rows outside their cell's largest class need to meet all others.
     """
     starts, lengths = runs(cells)
     cell_end = np.repeat(starts + lengths, lengths)
     in_cell = cell_end * len(cells) + known
     _, firsts, classes = np.unique(in_cell, return_index=True, return_inverse=True)
-    roots, rows, pairs = firsts[classes], np.arange(len(cells)), []
-    for gap in range(1, lengths.max() + 1):
-        rows = rows[rows + gap < cell_end[rows]]
-        apart = rows[roots[rows] != roots[rows + gap]]
-        found = apart[are_linked(apart, apart + gap)]
-        roots = _united(roots, found, found + gap)
-        pairs.append((found, found + gap))
+    pairs = [np.zeros((2, 0), int)]
+
+    def sweep(roots: np.ndarray, order: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+        for gap in range(1, reach + 1):
+            places = places[places + gap < cell_end[places]]
+            if not places.size:
+                break
+            met = order[np.stack([places, places + gap])]
+            apart = met[:, roots[met[0]] != roots[met[1]]]
+            pairs.append(apart[:, are_linked(*apart)])
+            roots = _united(roots, *pairs[-1])
+        return roots
+
+    rows = np.arange(len(cells))
+    roots = sweep(firsts[classes], rows, rows, _SHORT_SWEEP)
+    largest_last = np.lexsort((roots, np.bincount(roots)[roots], cell_end))
+    is_outside = roots[largest_last] != roots[largest_last[cell_end - 1]]
+    is_unfinished = np.repeat(lengths > _SHORT_SWEEP + 1, lengths)
+    sweep(roots, largest_last, rows[is_outside & is_unfinished], len(cells))
     return np.hstack(pairs)
 
 

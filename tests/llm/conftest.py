@@ -1,9 +1,14 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from hypothesis import settings
 
 from tagloom.llm.vocabulary import load_vocabulary
 
+# Spark shares the machine, so examples get no deadline; and every run draws the same ones.
+settings.register_profile("corpus", deadline=None, derandomize=True, database=None)
+settings.load_profile("corpus")
+
 
 @pytest.fixture(scope="session")
 def vocabulary():

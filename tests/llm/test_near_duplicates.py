@@ -6,6 +6,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tagloom.llm import hamming, linking, statements
 from tagloom.llm.hamming import HammingIndex, hamming_components
@@ -57,16 +59,29 @@ def test_the_hamming_join_loses_no_link_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(hamming, "SHARD_KEYS", 500)
     index = HammingIndex(chunks=2, chunk_size=6, errors=1)
     matrix = np.random.default_rng(1).integers(0, 12, (400, 12)).astype("<u2")
-    matrix[::3, :6] = 0
+    matrix[::3, :6] = matrix[1::3, 6:] = 0
+    matrix[2:36:3] = 20 + np.eye(12)
     rows = [(node, row.tobytes()) for node, row in enumerate(matrix)]
     table = frame(spark, rows, "node bigint, signature binary")
     found = dict(hamming_components(table, index).collect())
     expected = smallest_reachable(range(400), lambda a, b: (matrix[a] != matrix[b]).sum() <= 3)
-    assert 30 < len(found) < 134
+    assert 60 < len(found) < 279
     joined = smallest_reachable(range(400), lambda a, b: found.get(a, a) == found.get(b, b))
     assert joined == expected
 
 
+@given(st.lists(st.integers(1, 25), min_size=1, max_size=3), st.floats(0, 0.3), st.integers(0, 99))
+def test_the_sweeps_connect_all_that_testing_every_pair_of_a_cell_would(sizes, density, seed):
+    cells = np.repeat(range(len(sizes)), sizes)
+    rows = np.arange(len(cells))
+    drawn = np.triu(np.random.default_rng(seed).random((len(rows), len(rows))) < density)
+    linked = drawn | drawn.T
+    pairs = linking._connecting_pairs(cells, rows, lambda a, b: linked[a, b])
+    found = set(map(frozenset, pairs.T))
+    expected = smallest_reachable(rows, lambda a, b: cells[a] == cells[b] and linked[a, b])
+    assert smallest_reachable(rows, lambda a, b: {a, b} in found) == expected
+
+
 def test_signature_distance_estimates_jaccard_without_bias():
     base, errors = words(400, 1), []
     for seed in range(200):

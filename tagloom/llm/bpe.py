@@ -38,7 +38,7 @@ from tagloom.llm.batches import (
 from tagloom.llm.vocabulary import Vocabulary, pre_tokenizer
 from tagloom.session import store_in_buckets
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 750_000
 _OUTPUT_WORDS = 250_000
 # What a row counts for even if its text is empty, so that blocks of such rows are bounded too.

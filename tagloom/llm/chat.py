@@ -70,13 +70,13 @@ def format_conversations(
         for conversations in batches:
             yield pa.array(map(example, conversations.to_pylist()), _EXAMPLE)
 
-    ordered = f"array_sort(collect_list(struct({', '.join(_TURN_ORDER)}, text)))"
+    ordered = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)}, text)))"
     return (
         _in_segments(in_small_batches(turns), segment_bytes)
         .groupBy("conv_id", "segment")
         .agg(F.expr(ordered).alias("turns"))
-        .select("conv_id", "segment", formatted("turns").alias("example"))
-        .select("conv_id", "segment", "example.*")
+        # The generator keeps Spark from formatting again for each column that a later UDF reads.
+        .select("conv_id", "segment", F.inline_outer(F.array(formatted("turns"))))
     )
 
 

@@ -64,10 +64,8 @@ class Database:
                 upperBound=int(high),
                 numPartitions=self.connections,
             )
-        stored = reader.load()
-        present = {column.lower() for column in stored.columns}
-        columns = (column for column in StructType.fromDDL(schema) if column.name in present)
-        return stored.select(
+        columns = (column for column in StructType.fromDDL(schema) if column.name in spellings)
+        return reader.load().select(
             *(F.col(column.name).cast(column.dataType).alias(column.name) for column in columns)
         )
 
@@ -98,8 +96,9 @@ class Database:
         load = rows.withColumn("load_keeps", F.lit(1))
         if gone is not None:
             load = load.unionByName(gone.select(key), allowMissingColumns=True)
-        self.append(load, staging, key)
+        self.append(load.limit(0), staging, key)
         try:
+            self.append(load, staging, key)
             with self._connection(rows.sparkSession) as connection:
                 own_key, keeps = _quoted(connection, key), _quoted(connection, "load_keeps")
                 columns = ", ".join(_quoted(connection, column) for column in rows.columns)

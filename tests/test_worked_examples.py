@@ -7,12 +7,14 @@ from decimal import Decimal
 import pytest
 
 from tagloom.jobs import actions, audiences, discounts, feeds, gender, orders, user_tags, users
+from tagloom.jobs.body import size_chart_refit
 from tagloom.jobs.visitors import anonymous_attribution, identity_clusters
 from tagloom.periods import DAY_MS, MINUTE_MS, epoch_day
 from tagloom.plans import user_tags as tag_plans
 from tests.support import change, feed_rows, values_of, write_tables
 
 MAY_1, MAY_15 = date(2025, 5, 1), date(2025, 5, 15)
+AFFINITIES = [(1, "f", "female", Decimal(1)), (2, "m", "male", Decimal(1))]
 
 
 @pytest.fixture
@@ -96,7 +98,7 @@ def test_a_stored_tag_table_is_not_loaded_from_the_start_again(spark, tmp_path,
 
 def test_a_gender_period_ends_when_its_actions_leave_the_thirty_days(run):
     tables = {
-        "base_category1": [(1, "f", "female", Decimal(1)), (2, "m", "male", Decimal(1))],
+        "base_category1": AFFINITIES,
         "user_actions": [
             (1, 7, "purchase", 1, "f", datetime(2025, 4, 1, 23, 59)),
             (2, 7, "purchase", 1, "m", datetime(2025, 4, 10)),
@@ -108,6 +110,63 @@ def test_a_gender_period_ends_when_its_actions_leave_the_thirty_days(run):
     ]
 
 
+def test_gender_tags_come_and_go_at_the_edges_of_the_lookback(run):
+    oldest, newest = datetime(2025, 4, 14), datetime(2025, 5, 14)
+    seen = [(1, "f", oldest), (2, "m", newest), (3, "f", oldest), (3, "m", newest)]
+    tables = {
+        "base_category1": AFFINITIES,
+        "user_actions": [(n, uid, "view", 1, *rest) for n, (uid, *rest) in enumerate(seen)],
+        "cdc_feed": feed_rows(user(uid, 1, gender=own) for uid, own in enumerate("FFm", 1)),
+    }
+    assert run(gender.gender_tag_changes, **tables) == [
+        (1, "removed", "female", None),
+        (2, "added", None, "male"),
+        (3, "changed", "female", "male"),
+    ]
+    assert run(gender.gender_model_confusion, **tables) == [
+        ("female", "male", 1, 0.5, 0.5),
+        ("female", "unknown", 1, 0.5, 1.0),
+        ("unknown", "male", 1, 1.0, 0.5),
+    ]
+
+
+def test_birthday_edits_are_told_apart_by_what_they_change(run):
+    days = [date(1990, 1, 19), date(1990, 1, 19), date(1990, 1, 20), date(1991, 1, 20)]
+    birthdays = [None, *(epoch_day(day) * DAY_MS for day in days), None]
+    feed = feed_rows(user(1, 5, birthday=birthday) for birthday in birthdays)
+    assert run(users.birthday_edit_monitor, cdc_feed=feed) == [(date(1970, 1, 1), 4, 1, 1, 1, 1, 1)]
+
+
+def test_a_user_counts_once_per_size_however_they_spell_it(run):
+    stated = [(1, "height", "160"), (2, "height", "171")]
+    stated += [(1, "clothing_size", " m"), (1, "clothing_size", "M"), (2, "clothing_size", "M ")]
+    rows = [(n, *record, None, "device", datetime(2025, 5, 1)) for n, record in enumerate(stated)]
+    found = run(size_chart_refit, body_measurements=rows)
+    assert found == [("clothing_size", "M", 2, 165.5, 160, 171)]
+
+
+def test_schema_changes_are_numbered_by_time_and_copies_count_once(run):
+    feed = [change("t", None, ts_ms, ddl=ddl) for ts_ms, ddl in [(9, "b"), (5, "a"), (9, "b")]]
+    columns = ("seq", "ddl", "copies", "version")
+    found = run(feeds.schema_change_log, *columns, cdc_feed=feed_rows(feed))
+    assert found == [(1, "b", 2, 2), (2, "a", 1, 1)]
+
+
+def test_typed_records_keep_text_as_written_and_default_only_counts(run):
+    feed = feed_rows(
+        [
+            supplement("7", 5, height=1.81, weight=" 60").replace("1.81", "1.80"),
+            change("parcel_info", {"uid": 7, "weight": 2}, 5),
+            change("order_detail", {"order_id": 3, "order_price": "free", "sku_num": "2"}, 5),
+            change("order_detail", {"order_id": ""}, 5),
+        ]
+    )
+    supplements = run(users.user_sup_records, cdc_feed=feed)
+    assert supplements == [(1, 7, None, "1.80", None, " 60", None, 5)]
+    details = run(orders.order_detail_records, cdc_feed=feed)
+    assert details == [(3, 5, None, "3", 0, None, 2, 0, None, None, None, None)]
+
+
 def test_devices_chain_accounts_unless_more_than_five_share_them(run):
     chain = [(1, "a", 0), (2, "a", 0), (2, "b", 0), (3, "b", 0)]
     no_links = [(-1, "b", 0), (4, "", 0), (5, "", 0)]

@@ -1,16 +1,19 @@
-"""Age scores of a few made-up users, worked out by hand, with their ties and boundaries."""
+"""Age scores and segments of a few made-up users, worked out by hand, with ties and boundaries."""
 
 import json
 from datetime import date, datetime
 
 import pytest
 
-from tagloom.jobs import age, visitors
+from tagloom.jobs import age, audiences, lookups, visitors
 from tagloom.periods import DAY_MS, HOUR_MS, MINUTE_MS, epoch_day
 from tests.support import change, feed_rows, values_of, write_tables
 
 FIRST_MS, END_MS = (epoch_day(date(2025, month, 15)) * DAY_MS for month in (4, 5))
 
+# The last of them stands for a birthday that was not given.
+BIRTHDAYS = {1: date(2001, 1, 1), 2: date(2007, 6, 22), 3: date(1970, 1, 1)}
+
 # User, creation time, the order's total and the SKU of its one line.
 ORDERS = [
     (1, FIRST_MS + 6 * HOUR_MS - 1, "999.99", 1),
@@ -40,6 +43,8 @@ def source(tmp_path_factory):
         order = {"id": n, "user_id": uid, "create_time": created, "total_amount": total}
         detail = {"id": n, "order_id": n, "sku_id": sku}
         feed += [change("order_info", order, 1), *[change("order_detail", detail, 1)] * 2]
+    for uid, born in BIRTHDAYS.items():
+        feed.append(change("user_info", {"id": uid, "birthday": epoch_day(born) * DAY_MS}, 1))
     for n, (uid, minutes, system, term) in enumerate(VIEWS * 2):
         page = {"item": term, "item_type": "keyword"}
         message = {"common": {"uid": uid, "os": system}, "page": page}
@@ -94,6 +99,17 @@ WORKED_ROWS = {
         (2, 4, 0.10, 0.17, 0.28, 0.345, 0.47, 0.505, "50+"),
         (3, 2, 0.21, 0.16, 0.11, 0.075, 0.05, 0.025, "18-24"),
     ],
+    age.age_weight_comparison: [("18-24", "18-24", 2, 1.0), ("50+", "50+", 1, 1.0)],
+    audiences.segment_top_search_terms: [
+        ("18-24", 1, "phone", 1, 2),
+        ("18-24", 2, "pan", 1, 1),
+        ("18-24", 3, "unlisted", 1, 1),
+    ],
+    lookups.search_intent_lookup: [
+        ("pan", 2, "厨具", None),
+        ("phone", 1, "手机", "科技与数码"),
+        ("tea", 3, "茶", None),
+    ],
 }
 
 
@@ -119,3 +135,28 @@ def test_a_running_profile_counts_each_event_and_term_once(spark, source):
         (2, 3, "Android,iOS", 2),
         (3, 4, "Android,iOS", 3),
     ]
+
+
+def test_the_social_dimension_takes_weight_from_search_and_device(spark, source):
+    first = age.age_band_with_social(spark, source).where("uid = 1").first()
+    assert (first.dimensions, first.total_18_24) == (7, pytest.approx(0.5275 - 0.055 + 0.0775))
+
+
+def test_a_refit_compares_smoothed_rates_with_the_best_band(spark, source):
+    refit = age.age_coefficient_refit(spark, source).where("feature = '凌晨'")
+    rows = values_of(refit.select("band", "users", "coefficient"))
+    assert [row[1:] for row in rows] == [(2, 1.0)] + [(0, pytest.approx((1 / 2) / (3 / 4)))] * 5
+
+
+def test_spending_counts_an_order_without_a_total_but_not_in_the_median(spark, source):
+    spending = audiences.segment_spending(spark, source).where("tag = 'age_group'").drop("tag")
+    assert values_of(spending) == [("18-24", 2, 2, 3, 3000, 1000), ("unknown", 1, 1, 1, 0, None)]
+
+
+def test_segments_go_by_birthday_before_behaviour_and_have_subtotals(spark, source):
+    assert values_of(audiences.audience_segment_sizes(spark, source)) == [
+        (band, gender, sign, users, None, None)
+        for band in ("18-24", "all")
+        for gender in ("all", "unknown")
+        for sign, users in [("all", 3), ("巨蟹座", 1), ("摩羯座", 1), ("未填写", 1)]
+    ]

@@ -131,9 +131,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
     Of rows that are equal in id and text, one stays.
     """
-    leaders = _with_leaders(docs, similarity).where("identity = leader").select("identity")
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(leaders.distinct(), "identity", "left_semi").select("row.*")
+    exceptions = store(
+        _with_leaders(docs, similarity)
+        .groupBy("identity", F.expr("identity = leader AS leads"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(exceptions.select("identity")), "identity", "left_anti")
+    repeated = exceptions.where("leads").select("identity")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def _identity() -> Column:

@@ -25,7 +25,8 @@ DEFAULT_TEMPLATE = ChatTemplate()
 _EXAMPLE = pa.struct(
     {"text": pa.string(), "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
 )
-_TURN_ORDER = ("unnumbered", "turn", "role", "text_hash")
+# Short keys that order any two different turns, as the cuts of a huge conversation must be small.
+_TURN_ORDER = ("unnumbered", "turn", "role", "opening", "text_hash")
 # What a turn counts for beyond its role and text, so that empty turns are bounded too.
 _TURN_BYTES = 64
 
@@ -48,9 +49,9 @@ def format_conversations(
     context window. It is then cut between turns and spread over tasks, and its segments in rising
     order add up to exactly the whole.
 
-    A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role
-    and a hash of the text. Repeated rows are a turn each. Rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty result.
+    A null role or text is empty. Null turn numbers come last, and equal ones go by role, then by
+    how the text opens, then by its hash. Repeated rows are a turn each. Rows with a null id
+    form one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
     learned_tail = len(template.turn_end.encode()) if learn_turn_end else 0
 
@@ -95,6 +96,7 @@ def _in_segments(turns: DataFrame, limit: int) -> DataFrame:
     ).selectExpr(
         "*",
         "turn IS NULL AS unnumbered",
+        "left(text, 32) AS opening",
         "xxhash64(text) AS text_hash",
         f"{_TURN_BYTES}L + octet_length(role) + octet_length(text) AS size",
     )

@@ -59,7 +59,7 @@ def test_odd_conversations_read_back(spark, vocabulary):
         None: [("assistant", "lost")],
         1: [("user", hostile), ("assistant", hostile), ("assistant", "  😀 \n\n")],
         2: [("", "no role"), ("assistant", ""), ("user", "last")],
-        3: [("assistant", "twice"), ("assistant", "twice"), ("user", "tied")],
+        3: [("assistant", "twice"), ("assistant", "twice"), ("user", ""), ("user", "tied")],
         4: [("assistant", long_text)],
     }
     rows = [
@@ -71,6 +71,7 @@ def test_odd_conversations_read_back(spark, vocabulary):
         (2, 1, "assistant", None),
         (2, 0, None, "no role"),
         (3, 0, "user", "tied"),
+        (3, 0, "user", None),
         *[(3, 0, "assistant", "twice")] * 2,
         (4, 0, "assistant", long_text),
     ]

@@ -4,11 +4,13 @@ Every query is scored against every vector, a block of each at a time, and no sc
 A pass adds up a histogram of each query's scores over all tasks, and narrows the query's range to
 the bin that holds its kth score. Once every range is a single value, a last pass keeps the scores
 above it and the ties with the smallest ids. Memory does not depend on k.
+
+The corpus is never shuffled. Queries go to it by broadcast, in waves of a measured size.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import ColumnOrName
 from tagloom.llm.batches import Batches, map_batches
 from tagloom.operators import broadcasts
-from tagloom.session import shuffle_partitions, store
+from tagloom.session import store
 
 BINS = 512
 QUERY_BLOCK = 512
@@ -27,6 +29,8 @@ CORPUS_BLOCK = 2048
 
 # Up to this squared length, scores and their differences fit in 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**61
+# Waves are planned this full, so that hashing seldom makes one too large.
+_WAVE_FILL = 0.9
 
 
 def quantize(vector: ColumnOrName, scale: int) -> Column:
@@ -54,7 +58,7 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int, exclude_own: bool = Tru
         raise ValueError("k must be at least 1")
     block_schema = "rows array<struct<vec_id: bigint, vector: array<bigint>>>, length double"
     blocks = store(map_batches(_usable(corpus), _corpus_blocks, block_schema))
-    n_blocks, longest = blocks.selectExpr("count(*)", "coalesce(max(length), 0D)").first()
+    longest = blocks.agg(F.max("length")).first()[0] or 0.0
 
     # By the Cauchy-Schwarz inequality, with a margin for rounding.
     bound = F.ceil(F.col("length") * (longest * (1 + 1e-9)))
@@ -70,23 +74,16 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int, exclude_own: bool = Tru
             F.lit(k).cast("long").alias("needed"),
         )
     )
-    n_queries, size, widest = ranges.selectExpr(
-        "count(*)", "coalesce(sum(8 * size(vector) + 96), 0)", "coalesce(max(high - low), 0)"
-    ).first()
-    fits = size <= broadcasts.MAX_BROADCAST_BYTES
-    stripes = None if fits else max(1, min(n_blocks, shuffle_partitions(corpus.sparkSession)))
-    tiles = partial(_tiles, blocks, math.ceil(max(n_queries, 1) / QUERY_BLOCK), stripes)
+    answers = (_search(blocks, wave, k, exclude_own) for wave in _waves(ranges))
+    return reduce(lambda earlier, later: earlier.union(later), answers)
 
-    while widest > 0:
-        task = partial(_per_tile, _histogram, exclude_own)
-        counts = map_batches(tiles(ranges), task, "query bigint, bin bigint, count bigint")
-        ranges = store(_narrowed(ranges, counts))
-        widest //= BINS
 
-    schema = "query bigint, query_id bigint, vec_id bigint, score bigint"
-    chosen = map_batches(tiles(ranges), partial(_per_tile, _selection, exclude_own), schema)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return chosen.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+class _Wave(NamedTuple):
+    """Queries that fit in one broadcast: their ranges, how many they are, and the widest range."""
+
+    ranges: DataFrame
+    n_queries: int
+    widest: int
 
 
 class _Tile(NamedTuple):
@@ -106,21 +103,44 @@ def _usable(rows: DataFrame) -> DataFrame:
     ).where(f"vec_id IS NOT NULL AND length <= {math.sqrt(_MAX_SQUARED_LENGTH)}")
 
 
-def _tiles(blocks: DataFrame, groups: int, stripes: int | None, ranges: DataFrame) -> DataFrame:
-    """Each block of the corpus beside each of the ``groups`` blocks of queries.
+def _waves(ranges: DataFrame, depth: int = 0) -> Iterator[_Wave]:
+    """Split the queries by hash until each part is measured to fit, or is a single query."""
+    n_queries, size, widest = ranges.selectExpr(
+        "count(*)", "coalesce(sum(8 * size(vector) + 96), 0)", "coalesce(max(high - low), 0)"
+    ).first()
+    if size <= broadcasts.MAX_BROADCAST_BYTES or n_queries == 1:
+        yield _Wave(ranges, n_queries, widest)
+        return
+    parts = min(n_queries, math.ceil(size / (_WAVE_FILL * broadcasts.MAX_BROADCAST_BYTES)))
+    for part in range(parts):
+        own = ranges.where(f"pmod(xxhash64({depth}, query), {parts}) = {part}")
+        yield from (wave for wave in _waves(own, depth + 1) if wave.n_queries)
+
+
+def _search(blocks: DataFrame, wave: _Wave, k: int, exclude_own: bool) -> DataFrame:
+    """The answers to one wave. They are stored, so that its broadcasts can be let go."""
+    ranges, n_queries, widest = wave
+    tiles = partial(_tiles, blocks, math.ceil(max(n_queries, 1) / QUERY_BLOCK))
+    while widest > 0:
+        task = partial(_per_tile, _histogram, exclude_own)
+        counts = map_batches(tiles(ranges), task, "query bigint, bin bigint, count bigint")
+        ranges = store(_narrowed(ranges, counts))
+        widest //= BINS
 
-    Queries that fit are broadcast. Otherwise each block of them is copied to ``stripes`` tasks,
-    which share out the corpus.
-    """
+    schema = "query bigint, query_id bigint, vec_id bigint, score bigint"
+    chosen = map_batches(tiles(ranges), partial(_per_tile, _selection, exclude_own), schema)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    ranked = chosen.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return store(ranked.where(f"rank <= {k}"))
+
+
+def _tiles(blocks: DataFrame, groups: int, ranges: DataFrame) -> DataFrame:
+    """Each block of the corpus beside each of the ``groups`` blocks of a wave's queries."""
     queries = ranges.groupBy(F.expr(f"int(pmod(xxhash64(query), {groups})) AS group")).agg(
         F.collect_list(F.struct(*ranges.columns)).alias("queries")
     )
     corpus = blocks.selectExpr("rows", f"explode(sequence(0, {groups - 1})) AS group")
-    if stripes is None:
-        return corpus.join(F.broadcast(queries), "group")
-    corpus = corpus.selectExpr("*", f"int(pmod(xxhash64(rows.vec_id), {stripes})) AS stripe")
-    queries = queries.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe")
-    return corpus.join(queries.hint("merge"), ["group", "stripe"])
+    return corpus.join(F.broadcast(queries), "group")
 
 
 def _narrowed(ranges: DataFrame, counts: DataFrame) -> DataFrame:

@@ -31,20 +31,37 @@ def test_the_job_equals_its_sql(spark, data_dir):
     assert_same_rows(rows_of(nearest_vectors(spark, folder)), expected)
 
 
-def test_ties_and_copies_over_many_blocks_without_a_broadcast(spark, monkeypatch):
+def test_ties_and_copies_over_many_blocks_and_waves(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(search, "CORPUS_BLOCK", 16)
     monkeypatch.setattr(search, "BINS", 8)
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 1700)
     chance = random.Random(1)
     corpus = [(n, chance.choices(range(-2, 3), k=4) if n % 3 else [2, 1, 0, 2]) for n in range(300)]
     corpus += [corpus[1], (-5, []), (-6, [0, 0, 0, 0]), (-7, [2]), (-8, [1, 1, 1, 1, 1])]
     queries = corpus[:20] + corpus[-4:]
     found = search.top_k(vectors(spark, queries + queries[:2]), vectors(spark, corpus), 40)
-    assert "Broadcast" not in executed_plan(found)
     assert values_of(found) == list(by_sorting(queries, corpus, 40))
 
 
+def test_waves_fit_their_limit_and_leave_the_corpus_in_place(spark, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 400)
+    waves, plans, tiles = set(), [], search._tiles
+
+    def watched(blocks, groups, ranges):
+        waves.add(tuple(sorted(row.vec_id for row in ranges.collect())))
+        plans.append(executed_plan(tiled := tiles(blocks, groups, ranges)))
+        return tiled
+
+    monkeypatch.setattr(search, "_tiles", watched)
+    # Three short vectors fit in a wave. The long one is too large even alone.
+    corpus = [(n, [n - 2, 1]) for n in range(5)] + [(5, [1] * 100)]
+    found = search.top_k(vectors(spark, corpus), vectors(spark, corpus), 2)
+    assert values_of(found) == list(by_sorting(corpus, corpus, 2))
+    assert (5,) in waves and max(map(len, waves)) <= 3
+    assert not any("Exchange" in plan.partition("BroadcastExchange")[0] for plan in plans)
+
+
 def test_scores_beyond_double_precision_and_fewer_rows_than_k(spark):
     corpus = [(n, [10**9 + 1, n]) for n in range(4)]
     found = search.top_k(vectors(spark, corpus), vectors(spark, corpus), 9)

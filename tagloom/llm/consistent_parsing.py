@@ -5,26 +5,29 @@ tossing (Cole and Vishkin), and starts a phrase at every peak of colour (Mehlhor
 "Maintaining dynamic sequences under equality tests"). A cut depends on five names to its left and
 one to its right. So equal substrings have the same phrases inside, wherever they stand.
 
-Many texts are parsed as one array, with flags at their starts.
+Many short texts are parsed as one array, with flags at their starts. A long text goes through each
+level in windows that hand on their last few names, which gives exactly the same phrases.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from tagloom.llm.arrays import mix, offsets_of
+from tagloom.llm.arrays import mix, offsets_of, runs
 from tagloom.llm.batches import chunked
 
-# A longer text is parsed in pieces of this size. That bounds memory, and changes only the few
-# phrases of each level that lie next to a seam.
-PIECE_BYTES = 1 << 20
-_BYTES_AT_ONCE = 128 << 10
+# About how many names are worked on at once. It bounds memory and has no effect on the phrases.
+WINDOW = 128 << 10
 
 # Enough tosses to bring 64-bit names down to six colours.
 _TOSSES = 4
 _BASE = 0x9E3779B97F4A7C15
+_BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64))
+
+# Names, and the byte at which each starts.
+_Placed = tuple[np.ndarray, np.ndarray]
 
 
 class Phrases(NamedTuple):
@@ -43,25 +46,64 @@ def parse(texts: Sequence[bytes], min_level: int) -> Iterator[Phrases]:
     Phrases are about three times as long with each level. A text that becomes a single phrase at a
     lower level gives that one.
     """
-    pieces = [
-        (number, start, text[start : start + PIECE_BYTES])
-        for number, text in enumerate(texts)
-        for start in range(0, len(text), PIECE_BYTES)
-    ]
-    longest = max((len(piece[2]) for piece in pieces), default=0) + _BYTES_AT_ONCE
+    # Enough for a chunk of short texts, and for a window with what the one before hands on.
+    longest = min(sum(map(len, texts)), 2 * WINDOW + 32)
     powers = [np.full(longest, pow(_BASE, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)]
-    for chunk in chunked(pieces, lambda piece: len(piece[2]), _BYTES_AT_ONCE):
-        numbers, offsets, contents = zip(*chunk, strict=True)
-        numbers, offsets = np.array(numbers), np.array(offsets)
-        for level, piece, start, end, name in _parse_together(contents, min_level, powers):
-            yield Phrases(level, numbers[piece], offsets[piece] + start, offsets[piece] + end, name)
+    short = (number for number, text in enumerate(texts) if 0 < len(text) <= WINDOW)
+    for numbers in chunked(short, lambda number: len(texts[number]), WINDOW):
+        for found in _parse_together([texts[number] for number in numbers], min_level, powers):
+            yield found._replace(text=np.take(numbers, found.text))
+    for number, text in enumerate(texts):
+        if len(text) > WINDOW:
+            yield from _parse_alone(number, text, min_level, powers)
+
+
+def _parse_alone(
+    number: int, text: bytes, min_level: int, powers: Sequence[np.ndarray]
+) -> Iterator[Phrases]:
+    data, size = np.frombuffer(text, np.uint8), len(text)
+    places = (np.arange(at, min(at + WINDOW, size)) for at in range(0, size, WINDOW))
+    windows = ((_BYTE_NAMES[data[own]], own) for own in places)
+    for level in count(1):
+        names, starts = map(np.concatenate, zip(*_next_level(windows, powers), strict=True))
+        parts = [slice(at, at + WINDOW) for at in range(0, len(names), WINDOW)]
+        if level >= min_level or len(names) == 1:
+            columns = (np.full(len(names), number), starts, np.append(starts[1:], size), names)
+            yield from (Phrases(level, *(column[part] for column in columns)) for part in parts)
+        if len(names) == 1:
+            return
+        windows = [(names[part], starts[part]) for part in parts]
+
+
+def _next_level(windows: Iterable[_Placed], powers: Sequence[np.ndarray]) -> Iterator[_Placed]:
+    """The phrases of one text's next level, each as soon as no later name can change it."""
+    symbols, lengths, starts = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    begun = 0
+    for entering, places in windows:
+        symbols, starts = np.append(symbols, entering), np.append(starts, places)
+        run_heads = runs(symbols)[0]
+        lengths = np.add.reduceat(np.append(lengths, np.ones_like(entering)), run_heads)
+        symbols, starts = symbols[run_heads], starts[run_heads]
+
+        names, opens = _run_names(symbols, lengths), np.arange(len(symbols)) == 0
+        peaks = _peaks(_colours(names, opens), opens)
+        heads = np.append(begun, peaks[peaks > begun])
+        phrases = _named_phrases(names[begun:], heads - begun, *powers), starts[heads]
+        # The last run may go on in the next window, so a cut just before it can still move.
+        settled = np.count_nonzero(heads[1:] < len(names) - 2)
+        yield tuple(column[:settled] for column in phrases)
+
+        context = max(heads[settled] - _TOSSES, 0)
+        symbols, lengths, starts = symbols[context:], lengths[context:], starts[context:]
+        begun = heads[settled] - context
+    yield tuple(column[settled:] for column in phrases)
 
 
 def _parse_together(
     texts: Sequence[bytes], min_level: int, powers: Sequence[np.ndarray]
 ) -> Iterator[Phrases]:
     bounds = offsets_of(list(map(len, texts)))
-    names = mix(np.arange(1, 257, dtype=np.uint64)).take(np.frombuffer(b"".join(texts), np.uint8))
+    names = _BYTE_NAMES.take(np.frombuffer(b"".join(texts), np.uint8))
     starts, opens = np.arange(len(names), dtype=np.int32), np.zeros(len(names), bool)
     opens[bounds[:-1]] = True
     for level in count(1):
@@ -88,10 +130,13 @@ def _named_runs(names: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.nd
     differs = opens.copy()
     differs[1:] |= names[1:] != names[:-1]
     heads = np.flatnonzero(differs)
-    lengths, names = np.diff(heads, append=len(names)), names[heads]
-    repeated = np.flatnonzero(lengths > 1)
-    names[repeated] = mix(names[repeated] + lengths[repeated].astype(np.uint64))
-    return heads, names
+    return heads, _run_names(names[heads], np.diff(heads, append=len(names)))
+
+
+def _run_names(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    names, repeated = symbols.copy(), np.flatnonzero(lengths > 1)
+    names[repeated] = mix(symbols[repeated] + lengths[repeated].astype(np.uint64))
+    return names
 
 
 def _colours(names: np.ndarray, opens: np.ndarray) -> np.ndarray:

@@ -58,12 +58,29 @@ def test_levels_tile_each_text_whatever_is_parsed_beside_it(texts):
 def test_long_runs_and_long_texts_are_parsed_whole(monkeypatch):
     assert len(phrases_of(b"a" * 100_000)) == 1
     assert max(phrases_of(b"ab" * 100_000))[0] <= 4
-    monkeypatch.setattr(consistent_parsing, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(consistent_parsing, "WINDOW", 1000)
     text = prose(2000, 1).encode()
     assert sum(end - start for level, start, end, _ in phrases_of(text) if level == 1) == len(text)
     assert fingerprint_texts([text]) != fingerprint_texts([text[:-1] + b"!"])
 
 
+@given(st.lists(st.tuples(st.sampled_from(b"ab c"), st.integers(1, 9))), st.integers(1, 20))
+def test_windows_do_not_change_the_phrases_of_runs(runs, window):
+    text = b"".join(bytes([byte]) * length for byte, length in runs * 3)
+    whole = phrases_of(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(consistent_parsing, "WINDOW", window)
+        assert phrases_of(text) == whole
+
+
+@pytest.mark.parametrize("window", [3, 64, 1001])
+def test_windows_do_not_change_the_phrases_of_prose(window, monkeypatch):
+    texts = [b"a", prose(1000, 1).encode(), b"", b"ab" * 900, b"a" * 2000, b"xyz"]
+    whole = list(map(phrases_of, texts)), fingerprint_texts(texts)
+    monkeypatch.setattr(consistent_parsing, "WINDOW", window)
+    assert (list(map(phrases_of, texts)), fingerprint_texts(texts)) == whole
+
+
 def test_likeness_estimates_the_share_of_common_phrases(spark):
     text, other = prose(2000, 1), prose(2000, 2)
     pairs = [(text, other[:cut] + text[cut + 7 :]) for cut in (0, 1000, 4000, 8000, 12_000)]

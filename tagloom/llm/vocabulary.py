@@ -17,6 +17,11 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the public 50k byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The encoder remembers a way back for every character of such a run, and fails at a million.
+# Striding through the run first, while two characters or more remain, gives the same matches.
+_BLANK_RUN = r"\s+(?!\S)"
+_BLANK_STRIDES = r"(?:\s{1024}(?=\s\s))*"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -33,7 +38,7 @@ class Vocabulary:
         """An encoder for this vocabulary. ``special`` strings take the ids after its last."""
         return tiktoken.Encoding(
             "ranks",
-            pat_str=self.pattern,
+            pat_str=self.pattern.replace(_BLANK_RUN, _BLANK_STRIDES + _BLANK_RUN),
             mergeable_ranks={token: rank for rank, token in enumerate(self.tokens)},
             special_tokens={text: rank for rank, text in enumerate(special, len(self.tokens))},
         )

@@ -8,7 +8,8 @@
    are stored in buckets, so the positions, which are most of the data, are never shuffled.
 
 The words that go from one block to one shard share a compressed row, as a Spark row for each would
-be several times the size of the word itself.
+be several times the size of the word itself. So that these rows stay well filled, the number of
+shards follows the distinct words of the corpus, which grow far more slowly than its size.
 """
 
 from array import array
@@ -24,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tagloom.functions.columns import ColumnOrName
 from tagloom.llm.arrays import offsets_of, pack, pack_texts, places_by_value, unpack, unpack_texts
@@ -36,15 +38,21 @@ from tagloom.llm.batches import (
     utf8_texts,
 )
 from tagloom.llm.vocabulary import Vocabulary, pre_tokenizer
-from tagloom.session import store_in_buckets
+from tagloom.session import shuffle_partitions, store_in_buckets
 
 BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 750_000
 _OUTPUT_WORDS = 250_000
+_REPLY_BYTES = 64 << 10
+# One word in so many, chosen by its hash, serves to estimate how many shards are needed.
+_GAUGE_EVERY = 64
 # What a row counts for even if its text is empty, so that blocks of such rows are bounded too.
 _ROW_SIZE = 256
 
-_BLOCK = "doc_ids array<bigint>, lengths binary, positions binary, words binary, n_words bigint"
+_BLOCK = (
+    "doc_ids array<bigint>, lengths binary, positions binary, words binary, n_words bigint,"
+    " gauges array<bigint>"
+)
 _REQUEST = "shard bigint, block bigint, slots binary, words binary"
 _REPLY = "block bigint, slots binary, sizes binary, ids binary"
 
@@ -64,8 +72,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     numbered = exploded.withColumn("block", F.monotonically_increasing_id())
     blocks = store_in_buckets(numbered, "block")
 
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = n_words // SHARD_WORDS + 1
+    shards = _shard_count(blocks)
     requests = map_batches(blocks.select("block", "words"), partial(_deal_words, shards), _REQUEST)
     by_word = requests.repartitionById(shards, F.col("shard").cast("int"))
     replies = map_batches(by_word, partial(_encode_words, vocabulary), _REPLY)
@@ -110,6 +117,18 @@ def _bounds(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _shard_count(blocks: DataFrame) -> int:
+    """Enough shards to keep the session's tasks busy, and more only to bound their memory."""
+    by_load = (blocks.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
+    tasks = shuffle_partitions(blocks.sparkSession)
+    if by_load <= tasks:
+        return by_load
+    gauges = blocks.select(F.explode("gauges").alias("gauge"))
+    distinct = gauges.agg(F.approx_count_distinct("gauge")).first()[0] * _GAUGE_EVERY
+    # Half full, which leaves room for the error of the estimate.
+    return min(by_load, max(tasks, 2 * distinct // SHARD_WORDS + 1))
+
+
 def _explode_blocks(split: Callable[[str], list[str]], batches: Batches) -> Batches:
     """Per block: its distinct words, commonest first, and the slot among them of each position."""
     for own in chunked(batches, lambda batch: batch.nbytes + _ROW_SIZE * len(batch), BLOCK_BYTES):
@@ -118,13 +137,16 @@ def _explode_blocks(split: Callable[[str], list[str]], batches: Batches) -> Batc
         positions = docs.values.to_numpy()
         # Small slots for common words make the positions compress well.
         order = np.argsort(-np.bincount(positions), kind="stable")
+        ordered = [words[index].encode() for index in order.tolist()]
+        hashes = np.fromiter(map(xxh3_64_intdigest, ordered), np.uint64).view(np.int64)
         yield pa.record_batch(
             {
                 "doc_ids": pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 "lengths": [pack(docs.value_lengths())],
                 "positions": [pack(np.argsort(order).astype(np.uint32)[positions])],
-                "words": [pack_texts([words[index].encode() for index in order.tolist()])],
+                "words": [pack_texts(ordered)],
                 "n_words": [len(words)],
+                "gauges": pa.array([hashes[hashes % _GAUGE_EVERY == 0]], pa.list_(pa.int64())),
             }
         )
 
@@ -184,15 +206,19 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     """Answer all requests to one shard, merging the bytes of each distinct word once."""
     unsplit = replace(vocabulary, pattern=r"(?s).+").encoder()
     ids_of = cache(lambda word: array("I", unsplit.encode_ordinary(word.decode())))
-    for request in each_row(batches):
+
+    def reply(request: dict) -> dict:
         ids = list(map(ids_of, unpack_texts(request["words"])))
-        reply = {
+        return {
             "block": request["block"],
             "slots": request["slots"],
             "sizes": pack(list(map(len, ids))),
             "ids": pack(np.frombuffer(b"".join(ids), np.uintc)),
         }
-        yield pa.RecordBatch.from_pylist([reply])
+
+    replies = map(reply, each_row(batches))
+    for own in chunked(replies, lambda row: len(row["ids"]) + _ROW_SIZE, _REPLY_BYTES):
+        yield pa.RecordBatch.from_pylist(own)
 
 
 def _reassemble(batches: Batches) -> Batches:

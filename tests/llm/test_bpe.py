@@ -7,10 +7,12 @@ from collections import Counter
 from operator import add
 
 import regex
+import tiktoken
 
 from tagloom.llm import bpe
 from tagloom.llm.queries import token_round_trip
 from tagloom.llm.tables import read_corpus_table
+from tagloom.session import shuffle_partitions
 from tests.llm.support import documents, prose
 from tests.support import frame, values_of
 
@@ -42,6 +44,18 @@ def test_ids_equal_merging_by_hand(spark, vocabulary):
     assert bpe.encode(documents(spark, [(1, text)]), vocabulary).first().token_ids == expected
 
 
+def test_strides_through_blanks_leave_the_ids_as_they_are(vocabulary):
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    plain = tiktoken.Encoding(
+        "plain", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
+    chance, encoder = random.Random(1), vocabulary.encoder()
+    for size in (1, 2, 3, *range(1022, 1029), *range(2047, 2052)):
+        for blanks in ("\n" * size, " " * size, "".join(chance.choices(" \n\xa0", k=size))):
+            text = f"a{blanks}b{blanks}"
+            assert encoder.encode_ordinary(text) == plain.encode_ordinary(text)
+
+
 def test_odd_rows_over_many_blocks_and_shards(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(bpe, "SHARD_WORDS", 20_000)
@@ -59,6 +73,25 @@ def test_odd_rows_over_many_blocks_and_shards(spark, vocabulary, monkeypatch):
     )
 
 
+def test_shards_follow_the_distinct_words_and_not_the_corpus_size(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "SHARD_WORDS", 1000)
+    counts, shard_count = [], bpe._shard_count
+
+    def watched(blocks):
+        counts.append(shard_count(blocks))
+        return counts[-1]
+
+    monkeypatch.setattr(bpe, "_shard_count", watched)
+    encode = vocabulary.encoder().encode_ordinary
+    # Twelve blocks of a thousand numbers: first the same ones, then others in each.
+    for first in ("0", "1000 * id"):
+        text = f"array_join(sequence({first}, {first} + 999), ' ') AS text"
+        docs = spark.range(0, 12, 1, 12).selectExpr("id AS doc_id", text)
+        expected = {doc_id: encode(text) for doc_id, text in docs.collect()}
+        assert dict(bpe.encode(docs, vocabulary).collect()) == expected
+    assert counts == [shuffle_partitions(spark), 13]
+
+
 def test_lists_that_spell_nothing_decode_to_null(spark, vocabulary):
     rows = enumerate([None, [], [0, None], [-1], [len(vocabulary.tokens)], [0, 1]])
     decoded = bpe.decode(frame(spark, rows, "n int, token_ids int[]"), vocabulary)

@@ -3,9 +3,12 @@
 By the pigeonhole principle, two signatures that differ in fewer than ``chunks * (errors + 1)``
 symbols have a chunk in which they differ in ``errors`` at most. Each signature gets a key for every
 chunk and every choice of that many symbols to leave out, so such a pair always shares a key.
+
+That holds however the symbols are dealt into chunks. So a crowded key, as a passage in many texts
+makes it, is broken up by the keys of a second deal, and still no close pair is parted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 from math import comb
@@ -27,11 +30,15 @@ _HASH_BITS = 56
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Signatures of ``chunks`` times ``chunk_size`` symbols, each symbol stored in 16 bits."""
+    """Signatures of ``chunks`` times ``chunk_size`` symbols, each symbol stored in 16 bits.
+
+    A chunk is a run of neighbouring symbols, unless they are dealt out in turn, ``interleaved``.
+    """
 
     chunks: int = 32
     chunk_size: int = 5
     errors: int = 1
+    interleaved: bool = False
 
     def __post_init__(self):
         if not (0 < self.chunks <= MAX_CHUNKS and 0 <= self.errors < self.chunk_size):
@@ -48,8 +55,11 @@ class HammingIndex:
         return self.chunks * (self.errors + 1) - 1
 
     def matrix(self, signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A column of binary signatures as one row of symbols each."""
-        return np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, self.symbols)
+        """A column of binary signatures as one row of symbols each, chunk after chunk."""
+        symbols = np.frombuffer(b"".join(signatures.to_pylist()), "<u2")
+        if self.interleaved:
+            symbols = symbols.reshape(-1, self.chunk_size, self.chunks).swapaxes(1, 2)
+        return symbols.reshape(-1, self.symbols)
 
     def keys(self, matrix: np.ndarray) -> np.ndarray:
         """Per signature, a hash of each chunk without each choice of ``errors`` symbols.
@@ -79,15 +89,29 @@ class HammingIndex:
         return meet_here_first
 
 
-def hamming_components(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+def hamming_buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Rows of ``group`` and ``node`` in which any two close ``signature`` values share a group."""
+    return store(_distinct_buckets(_shared_keys(signatures.select("node", "signature"), index)))
+
+
+def hamming_components(
+    signatures: DataFrame, index: HammingIndex, buckets: DataFrame | None = None
+) -> DataFrame:
     """The ``component`` of each ``node`` under all links between close ``signature`` values.
 
-    Nodes must be distinct. Those that are close to no other get no row.
+    Nodes must be distinct. Those that are close to no other get no row. A caller that already has
+    their :func:`hamming_buckets` can pass them.
     """
-    nodes = signatures.select("node", "signature")
-    members = store(_distinct_buckets(_shared_keys(nodes, index)))
+    members = hamming_buckets(signatures, index) if buckets is None else buckets
     weighted = members.withColumn("weight", F.lit(2 * index.symbols))
-    return link_within_groups(weighted, nodes, index.comparer, index.owner)
+    nodes = signatures.select("node", "signature")
+
+    def dealt_anew(crowded: DataFrame) -> DataFrame:
+        own = store(nodes.join(crowded, "node", "left_semi"))
+        other = replace(index, interleaved=not index.interleaved)
+        return hamming_buckets(own, other).withColumnRenamed("group", "part")
+
+    return link_within_groups(weighted, nodes, index.comparer, index.owner, dealt_anew)
 
 
 def _shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
@@ -111,7 +135,7 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.min("group").alias("group"))
     )
-    return members.join(chosen, "group")
+    return members.join(chosen.select("group"), "group")
 
 
 def _deal_keys(index: HammingIndex, shards: int, batches: Batches) -> Batches:

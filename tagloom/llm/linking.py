@@ -4,7 +4,8 @@ Pairs never become rows. A task compares the members of one cell, skips those th
 connected, and emits one link per member at most. A group too large for one cell takes two passes.
 The first deals it into cells twice, which connects a dense group at linear cost. The second meets
 every member outside the group's largest component with all others, a tile per task, so no link is
-lost. Only that remainder costs more than linear time.
+lost. Only that remainder costs more than linear time. Where smaller parts of a sparse group are
+known to hold all its links, the second pass works on those instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,21 +18,31 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import runs
 from tagloom.llm.batches import Batches, map_batches
+from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.operators.graphs import connected_components
 from tagloom.session import store
 
 CELL_BYTES = 2 << 20
 TASK_LINKS = 1_000_000
+# Tiles that copy a group's members no more often than this are not worth replacing.
+FEW_COPIES = 4
 _SHORT_SWEEP = 4
 
 # Given rows of a table, a function that answers yes or no for pairs of row numbers.
 Comparer = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given some nodes, rows of ``part`` (from 0 up) and ``node`` in which linked ones share a part.
+Parts = Callable[[DataFrame], DataFrame]
 
+_WHOLE = -1
 _LINK = "node bigint, component bigint"
 
 
 def link_within_groups(
-    members: DataFrame, nodes: DataFrame, comparer: Comparer, owner: Comparer | None = None
+    members: DataFrame,
+    nodes: DataFrame,
+    comparer: Comparer,
+    owner: Comparer | None = None,
+    parts_of: Parts | None = None,
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked with another member of one of its groups.
 
@@ -40,6 +51,8 @@ def link_within_groups(
 
     Where groups overlap, ``owner`` can spare reporting a link many times. It says of two rows
     whether their ``group`` is the first, in some fixed order, that holds them both.
+
+    ``parts_of`` offers a way to break up large groups. It changes the work and never the result.
     """
 
     def compared(cells: DataFrame) -> DataFrame:
@@ -59,39 +72,66 @@ def link_within_groups(
     split = members.where("cells > 1")
     if split.isEmpty():
         return components
-    known = split.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    known = split.join(components, "node", "left").selectExpr(
+        "group", f"{_WHOLE}L AS part", "node", "weight", "coalesce(component, node) AS component"
     )
+    if parts_of:
+        known = _cheaper_groups(store(known), parts_of)
     return _closure(components.union(compared(_open_tiles(known))))
 
 
-def _open_tiles(known: DataFrame) -> DataFrame:
-    """Cells in which every two members of a group meet, unless both lie in its largest component.
-
-    Members outside that component fill the first ``open`` blocks, and those in it the others.
-    A tile is a pair of blocks of which at least one is open.
-    """
-    layout = (
-        known.groupBy("group", "component")
+def _layouts(known: DataFrame) -> DataFrame:
+    """Per unconnected part: its ``main`` component, its blocks, and what its tiles ``cost``."""
+    return (
+        known.groupBy("group", "part", "component")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("group")
+        .groupBy("group", "part")
         .agg(F.expr("max(struct(weight, component)) AS main"), F.expr("sum(weight) AS total"))
         .where("total > main.weight")
+        .withColumn("open", F.expr(f"ceil((total - main.weight) / {CELL_BYTES})"))
+        .withColumn("closed", F.expr(f"ceil(main.weight / {CELL_BYTES})"))
         .selectExpr(
             "group",
+            "part",
             "main.component AS main",
-            f"ceil((total - main.weight) / {CELL_BYTES}) AS open",
-            f"ceil(main.weight / {CELL_BYTES}) AS closed",
+            "open",
+            "closed",
+            "double(total) * open + double(total - main.weight) * (closed - 1) AS cost",
         )
     )
+
+
+def _cheaper_groups(known: DataFrame, parts_of: Parts) -> DataFrame:
+    """Replace each whole group by its parts if their tiles weigh less than its own."""
+    costly = _layouts(known).where(f"open > {FEW_COPIES}")
+    if costly.isEmpty():
+        return known
+    members = known.join(store(costly), "group", "left_semi").drop("part")
+    in_parts = members.join(parts_of(members.select("node").distinct()), "node")
+    either_way = store(known.unionByName(in_parts))
+    is_whole = f"part = {_WHOLE}"
+    is_cheap = f"bool_or({is_whole} AND open <= {FEW_COPIES})"
+    saving = f"sum(IF({is_whole}, cost, -cost))"
+    stays = F.expr(f"{is_cheap} OR {saving} <= 0 AS whole")
+    chosen = broadcast_if_small(_layouts(either_way).groupBy("group").agg(stays))
+    marked = either_way.withColumn("whole", F.expr(is_whole))
+    return marked.join(chosen, ["group", "whole"], "left_semi")
+
+
+def _open_tiles(known: DataFrame) -> DataFrame:
+    """Cells in which every two members of a part meet, unless both lie in its largest component.
+
+    Members outside that component fill the first ``open`` blocks, and those in it the others.
+    A tile is a pair of blocks of which at least one is open.
+    """
     block = "IF(component = main, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open))"
     others = "explode(sequence(0, IF(component = main, open, open + closed) - 1))"
     return (
-        known.join(layout, "group")
+        known.join(_layouts(known), ["group", "part"])
         .selectExpr("*", f"{block} AS block", f"{others} AS other")
         .where("block != other")
         .selectExpr(
-            "xxhash64(group, least(block, other), greatest(block, other)) AS cell",
+            "xxhash64(group, part, least(block, other), greatest(block, other)) AS cell",
             "group",
             "node",
             "component",

@@ -3,6 +3,7 @@
 Documents with equal shingle sets are reduced to one. The Hamming join then gathers the sets into
 neighbourhoods that hold every pair of close signatures, and only their texts are read again. Two
 of them are linked if their signatures are close and their exact Jaccard similarity is high enough.
+A large but sparse neighbourhood, such as a long chain of revisions, is checked bucket by bucket.
 
 At the defaults, a pair at exactly 0.75 has close signatures with a chance of 0.99998, and one at
 0.8 all but certainly. No pair below the threshold is ever linked.
@@ -21,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tagloom.llm.arrays import mix, runs
 from tagloom.llm.batches import in_small_batches, utf8_texts
-from tagloom.llm.hamming import HammingIndex, hamming_components
+from tagloom.llm.hamming import HammingIndex, hamming_buckets, hamming_components
 from tagloom.llm.linking import link_within_groups
 from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.session import store
@@ -179,7 +180,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linked_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a confirmed link."""
-    nearby = sets.join(hamming_components(sets, similarity.index).toDF("node", "group"), "node")
+    buckets = hamming_buckets(sets, similarity.index)
+    neighbourhoods = hamming_components(sets, similarity.index, buckets)
+    nearby = sets.join(neighbourhoods.toDF("node", "group"), "node")
     wanted = broadcast_if_small(nearby.select("identity", "node"))
     their_texts = texts.join(wanted, "identity").select("node", "text").dropDuplicates(["node"])
     weight = F.octet_length("text").cast("long") + _COMPARISON_WEIGHT
@@ -192,4 +195,5 @@ def _linked_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         candidates.select("group", "node", "weight"),
         candidates.select("node", "signature", "text"),
         similarity.comparer,
+        parts_of=lambda _: buckets.withColumnRenamed("group", "part"),
     )

@@ -36,6 +36,19 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each second pass over oversized groups has sent to its tiles."""
+    counts, open_tiles = [], linking._open_tiles
+
+    def watched(known):
+        counts.append((tiles := open_tiles(known)).count())
+        return tiles
+
+    monkeypatch.setattr(linking, "_open_tiles", watched)
+    return counts
+
+
 def test_the_job_equals_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = stated(folder, statements.NEAR_DUPLICATE_CLASSES)
@@ -70,6 +83,21 @@ def test_the_hamming_join_loses_no_link_in_crowded_buckets(spark, monkeypatch):
     assert joined == expected
 
 
+def test_a_key_that_strangers_share_is_broken_up_by_a_second_deal(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(linking, "CELL_BYTES", 10_000)
+    index = HammingIndex()
+    matrix = np.random.default_rng(1).integers(0, 1 << 16, (2000, index.symbols), np.uint16)
+    matrix[:1000, : index.chunk_size], matrix[1000:, : index.chunk_size] = 0, 7
+    # A hundred pairs at the greatest distance, which meet only under the first crowded key.
+    spoilt = np.arange(index.symbols) % index.chunk_size <= index.errors
+    spoilt[0] = False
+    matrix[100:200] = matrix[:100] ^ spoilt
+    rows = [(node, row.astype("<u2").tobytes()) for node, row in enumerate(matrix)]
+    found = hamming_components(frame(spark, rows, "node bigint, signature binary"), index)
+    assert dict(found.collect()) == {node: node % 100 for node in range(200)}
+    assert 0 < max(tile_rows) < len(rows)
+
+
 @given(st.lists(st.integers(1, 25), min_size=1, max_size=3), st.floats(0, 0.3), st.integers(0, 99))
 def test_the_sweeps_connect_all_that_testing_every_pair_of_a_cell_would(sizes, density, seed):
     cells = np.repeat(range(len(sizes)), sizes)
@@ -106,6 +134,17 @@ def test_a_group_larger_than_any_cell_keeps_every_link(spark, monkeypatch):
     assert 20 < len(set(expected.values())) < 150
 
 
+def test_a_long_chain_of_revisions_is_checked_bucket_by_bucket(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(linking, "CELL_BYTES", 40_000)
+    # Each revision moves on by 9 words. Across a gap, signatures are close but sets are not.
+    chain = words(9000, 1)
+    revisions = {n: " ".join(chain[9 * n : 9 * n + 100]) for n in range(900) if n % 300 != 299}
+    found = find_near_duplicates(documents(spark, revisions.items()))
+    expected = {n: n // 300 * 300 for n in revisions}
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+    assert 0 < max(tile_rows) < 20 * len(revisions)
+
+
 def test_odd_rows(spark):
     long_text, eight = prose(200_000, 1), "a b c d e f g h"
     rows = [

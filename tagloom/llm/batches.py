@@ -25,7 +25,13 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` over the batches of each partition."""
-    return in_small_batches(rows).mapInArrow(task, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # Workers are reused, and each would else hold on to the most memory it ever needed.
+        pa.default_memory_pool().release_unused()
+
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def each_row(batches: Batches) -> Iterator[dict]:

@@ -23,11 +23,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tagloom.functions.columns import ColumnOrName
 from tagloom.llm.arrays import offsets_of, pack, pack_texts, places_by_value, unpack, unpack_texts
 from tagloom.llm.batches import (
     Batches,
@@ -65,6 +64,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     an empty result. As with all the usual patterns, no match of the vocabulary's may hold a space
     after a visible character.
     """
+    return map_encoded(docs, vocabulary, lambda rows: rows, "doc_id bigint, token_ids array<int>")
+
+
+def map_encoded(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    step: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What ``step`` makes of each batch of the rows that :func:`encode` describes.
+
+    The step runs in the worker that reassembles the ids. A UDF would need a second one per task.
+    """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     split = pre_tokenizer(vocabulary.pattern)
     exploded = map_batches(texts, partial(_explode_blocks, split), _BLOCK)
@@ -79,8 +91,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_block = replies.groupBy("block").agg(
         F.collect_list(F.struct("slots", "sizes", "ids")).alias("replies")
     )
-    joined = blocks.drop("words").join(by_block.hint("merge"), "block", "left")
-    return map_batches(joined, _reassemble, "doc_id bigint, token_ids array<int>")
+    joined = blocks.drop("words", "gauges").join(by_block.hint("merge"), "block", "left")
+    return map_batches(joined, lambda batches: map(step, _reassemble(batches)), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,9 +101,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every task holds the token-byte table and joins the ids with it in place, so nothing is
     shuffled. A null list, or one with a null or unknown id, decodes to null.
     """
+    decoded = F.arrow_udf(decoder(vocabulary), "binary")("token_ids")
+    return in_small_batches(encoded).withColumn("decoded", decoded)
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """The join of :func:`decode` for use in a task: from lists of ids to their bytes."""
     token_bytes = pa.array(vocabulary.tokens, pa.binary())
 
-    @F.arrow_udf("binary")
     def join_token_bytes(lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
@@ -99,18 +116,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         per_row = pa.ListArray.from_arrays(_bounds(lists), pieces, mask=lists.is_null())
         return pc.binary_join(per_row, b"")
 
-    return in_small_batches(encoded).withColumn("decoded", join_token_bytes("token_ids"))
+    return join_token_bytes
 
 
-def packed_ids(token_ids: ColumnOrName) -> Column:
+def packed_ids(lists: pa.Array) -> pa.Array:
     """Lists of ids as trainers read them: little-endian unsigned 32-bit integers. Null is empty."""
-
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<u4")
-        return pa.array([ids[a:b].tobytes() for a, b in pairwise(_bounds(lists))], pa.binary())
-
-    return little_endian(token_ids)
+    ids = lists.flatten().to_numpy().astype("<u4")
+    return pa.array([ids[a:b].tobytes() for a, b in pairwise(_bounds(lists))], pa.binary())
 
 
 def _bounds(lists: pa.Array) -> np.ndarray:

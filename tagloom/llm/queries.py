@@ -117,20 +117,26 @@ def near_duplicate_classes(spark: SparkSession, source: Folder) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: Folder, ranks: Folder | None = None) -> DataFrame:
     """Encode and decode each document, with digests that show whether both came out right."""
-
-    # Spark runs this in the worker that decodes, so only the digests travel back.
-    @F.arrow_udf("string")
-    def digest(contents: pa.Array) -> pa.Array:
-        return pa.array([sha256(content).hexdigest() for content in contents.to_pylist()])
-
     vocabulary = load_vocabulary(ranks)
-    encoded = bpe.encode(read_corpus_table(spark, source, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest(bpe.packed_ids("token_ids")).alias("ids_sha256"),
-        digest("decoded").alias("decoded_sha256"),
-    )
+    decode = bpe.decoder(vocabulary)
+
+    def digests(contents: pa.Array) -> list[str]:
+        return [sha256(content).hexdigest() for content in contents.to_pylist()]
+
+    def report(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        ids = encoded["token_ids"]
+        return pa.record_batch(
+            {
+                "doc_id": encoded["doc_id"],
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids_sha256": digests(bpe.packed_ids(ids)),
+                "decoded_sha256": digests(decode(ids)),
+            }
+        )
+
+    docs = read_corpus_table(spark, source, "documents")
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return bpe.map_encoded(docs, vocabulary, report, schema)
 
 
 def source_mixture(spark: SparkSession, source: Folder) -> DataFrame:

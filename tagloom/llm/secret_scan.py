@@ -72,11 +72,16 @@ _SUM_CHUNK = 256
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What counts as a secret. ``allowed`` patterns suppress entropy findings, never shapes."""
+    """What counts as a secret. ``allowed`` patterns suppress entropy findings, never shapes.
+
+    A shape's span is its group, such as the value of an assignment. With ``whole_matches`` it is
+    the whole match, from the assigned name on; the least length still applies to the group.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allowed: Sequence[str] = tuple(ALLOW_LIST.values())
+    whole_matches: bool = False
 
     def spans(self, text: ColumnOrName) -> Column:
         """The secrets of a text as structs of ``kind``, ``start`` and ``end``; none if it is null.
@@ -85,7 +90,7 @@ class SecretScanner:
         the order of the shapes and classes. Only spans of different kinds can overlap.
         """
         text = as_column(text)
-        found = [_shaped(text, shape) for shape in self.shapes]
+        found = [_shaped(text, shape, self.whole_matches) for shape in self.shapes]
         found += [_random_looking(text, alphabet, self.allowed) for alphabet in self.classes]
         kinds = F.lit([rule.kind for rule in (*self.shapes, *self.classes)])
 
@@ -166,15 +171,18 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - _bind(codes, lowest_sum) * (_BIT_UNIT / window)
 
 
-def _shaped(text: Column, shape: Shape) -> Column:
-    """The secrets of one shape, each with its ``value`` and ``end``."""
-    secrets = F.transform(
-        _matches(text, shape.pattern),
-        lambda match: match.withField(
-            "value", F.regexp_extract(match["value"], shape.pattern, shape.group)
-        ),
+def _shaped(text: Column, shape: Shape, whole_matches: bool) -> Column:
+    """The secrets of one shape, or their whole matches, each with its ``value`` and ``end``."""
+
+    def secret(match):
+        return F.regexp_extract(match["value"], shape.pattern, shape.group)
+
+    matches = F.filter(
+        _matches(text, shape.pattern), lambda match: F.length(secret(match)) >= shape.min_length
     )
-    return F.filter(secrets, lambda secret: F.length(secret["value"]) >= shape.min_length)
+    if whole_matches:
+        return matches
+    return F.transform(matches, lambda match: match.withField("value", secret(match)))
 
 
 def _random_looking(text: Column, characters: CharacterClass, allowed: Sequence[str]) -> Column:

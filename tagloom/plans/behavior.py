Count events per device first in behavior_scores_stream

Symptom: behavior_scores_stream wrote and read 149 MB of shuffle for 0.05 GB of page log.
Evidence: Each event became up to six rows before it was counted, and deduplication scatters a visitor over all tasks, so that step shuffled 2,050,485 rows (41 MB) and was then summed again with the stored profiles.
Fix: Count events per visitor and device, split only those counts into a row per value, and add them up once together with the search terms and the stored profiles. Results and saved state are unchanged, also in tagging_application.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1358 -> 701 s, shuffle 2.24 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 92 -> 84 MB; at 6 GB of input CPU 3824 -> 2712 s, shuffle 13.34 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 738 -> 668 s, shuffle 2.24 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 92 -> 84 MB.

@@ -74,15 +74,19 @@ def profile_history(
 
 
 def sightings(events: DataFrame) -> DataFrame:
-    """Per visitor, how many ``events`` they have and a row for each value ``seen`` of each set."""
-    values = ", ".join(f"'{name}', {name}" for name in PROFILE_SETS)
-    facts = f"stack({len(PROFILE_SETS) + 1}, 'pv', '', {values}) AS (attribute, seen)"
-    return (
-        events.selectExpr("uid", facts)
-        .where("seen IS NOT NULL")
-        .groupBy(*SIGHTING_KEYS)
-        .agg(F.count("*").alias("events"))
+    """Per visitor, counts of their ``events`` and of each value ``seen`` of each set.
+
+    Events are counted per device before they become a row per value, as a visitor has few devices.
+    A value can still have several rows, which :func:`updated_sightings` adds up.
+    """
+    values = ", ".join(f"'{name}', {name}" for name in DEVICE_ATTRIBUTES)
+    facts = f"stack({len(DEVICE_ATTRIBUTES) + 1}, 'pv', '', {values}) AS (attribute, seen)"
+    devices = events.groupBy("uid", *DEVICE_ATTRIBUTES).agg(F.count("*").alias("events"))
+    searches = events.selectExpr(
+        "uid", "'search_item' AS attribute", "search_item AS seen", "1L AS events"
     )
+    both = devices.selectExpr("uid", facts, "events").unionByName(searches)
+    return both.where("seen IS NOT NULL")
 
 
 def updated_sightings(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -92,6 +92,23 @@ def values_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.orderBy(*result.columns).collect()]
 
 
+def plan_metric(result: DataFrame, kind: str, metric: str) -> int:
+    """Run a DataFrame, and add up a metric over the nodes of one kind in the plan that ran."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name.startswith(kind):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 def run_log(target: Path) -> list[dict]:
     """The entries of a job's run log, oldest first."""
     entries = [json.loads(path.read_text()) for path in (target / "run_log").glob("*.json")]

Count four windows to a row in activity_burst_stream

Symptom: activity_burst_stream wrote and read 53 MB of shuffle for 0.02 GB of actions.
Evidence: The sliding window put every action into two groups, each keyed by two timestamps, so 981,003 actions became 1,892,121 shuffled rows (38 MB).
Fix: Count per user in spans of four windows plus the one before, keyed by one timestamp, so only the actions where spans overlap go twice. Alerts are unchanged, but the state's layout is new: Spark refuses progress saved earlier, so start such a stream again in a new target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 609 -> 454 s, shuffle 0.64 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 103 MB; at 6 GB of input CPU 2337 -> 1955 s, shuffle 3.81 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 151 MB; with hot keys, at 1 GB of input CPU 517 -> 478 s, shuffle 0.62 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 113 -> 103 MB.

@@ -15,6 +15,10 @@ MAX_ACTIONS_PER_MINUTE = 20
 
 SURGE_WINDOW_MS = 2 * MINUTE_MS
 
+# So many windows share a row of counts. More would give fewer rows, but wider ones for a user who
+# rarely acts. A stream's saved state depends on this number.
+WINDOWS_PER_SPAN = 4
+
 
 def marked_actions(actions: DataFrame, max_per_minute: int = MAX_ACTIONS_PER_MINUTE) -> DataFrame:
     """One row per action with its number of ``copies`` and its ``status``.
@@ -58,23 +62,30 @@ def activity_windows(
 ) -> DataFrame:
     """Per user and window, the distinct ``actions`` in it and the ``previous_actions`` before it.
 
-    One sliding window of twice the length gives both counts, so a stream needs no self-join.
+    Actions are counted in spans of a few windows plus the one before them, so a stream needs no
+    self-join, and only the actions in which two spans overlap are shuffled and stored twice.
     With ``max_lateness_ms``, a stream forgets old windows and ignores actions later than that.
     """
     dated = actions.where("uid IS NOT NULL AND ts IS NOT NULL").select("action_id", "uid", "ts")
     if max_lateness_ms is not None:
         dated = dated.withWatermark("ts", f"{max_lateness_ms} milliseconds")
-    both_halves = F.window("ts", f"{2 * window_ms} milliseconds", f"{window_ms} milliseconds")
-    in_second_half = f"unix_millis(ts) >= unix_millis(window.end) - {window_ms}"
-    return (
+    span_ms = WINDOWS_PER_SPAN * window_ms
+    spans = F.window("ts", f"{window_ms + span_ms} milliseconds", f"{span_ms} milliseconds")
+    # A span's last instant is a smaller key than its two bounds, and carries the watermark too.
+    last_instant = F.window_time("window").alias("last_instant")
+    place = F.expr(f"(unix_millis(ts) - unix_millis(window.start)) div {window_ms} AS place")
+    places = range(WINDOWS_PER_SPAN + 1)
+    counts = (
         dated.distinct()
-        .select("uid", "ts", both_halves)
-        .groupBy("uid", "window")
-        .agg(F.expr(f"count_if({in_second_half}) AS actions"), F.expr("count(*) AS in_both"))
-        .selectExpr(
-            "uid",
-            "unix_millis(window.end) AS window_end",
-            "actions",
-            "in_both - actions AS previous_actions",
-        )
+        .select("uid", "ts", spans)
+        .select("uid", last_instant, place)
+        .groupBy("uid", "last_instant")
+        .agg(*(F.expr(f"count_if(place = {n}) AS count_{n}") for n in places))
+        .withColumn("first_end", F.unix_millis("last_instant") + 1 - span_ms)
+    )
+    windows = ", ".join(
+        f"first_end + {n * window_ms}, count_{n}, count_{n - 1}" for n in places[1:]
     )
+    return counts.selectExpr(
+        "uid", f"stack({WINDOWS_PER_SPAN}, {windows}) AS (window_end, actions, previous_actions)"
+    ).where("actions > 0 OR previous_actions > 0")

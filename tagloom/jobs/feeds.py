@@ -9,7 +9,7 @@ from tagloom.operators.broadcasts import broadcast_if_small
 from tagloom.operators.statistics import smallest
 from tagloom.periods import Lookback
 from tagloom.plans import changes, feeds, purge
-from tagloom.session import side_by_side, store
+from tagloom.session import default_settings, materialize, side_by_side, store
 from tagloom.shop import RECORD_TOPICS, Shop
 from tagloom.sources.csv import export_csv
 from tagloom.sources.inputs import Inputs, Source, read_as_stored, read_table
@@ -19,6 +19,9 @@ from tagloom.sources.schemas import JSON_TOPICS
 
 MAX_EXPORT_ROWS = 99_999
 
+# Spark sorts a task's rows by folder, unless it may open more files than a purge has outcomes.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def raw_topic_archive(
     spark: SparkSession,
@@ -58,12 +61,15 @@ def deleted_user_purge(spark: SparkSession, source: Source, target: Target = Non
 
     def purge_table(name: str) -> DataFrame:
         rows = read_as_stored(spark, source, name)
-        marked = store(purge.with_deleted_owner(rows, name, deleted))
+        marked = store(purge.with_deleted_owner(rows, name, deleted), partition_by=["outcome"])
         copy = outputs.write(f"purged/{name}.parquet", purge.remaining(marked))
-        return purge.report(name, marked, copy)
+        return purge.report_entries(name, marked, copy)
 
-    reports = side_by_side(spark, *(partial(purge_table, name) for name in purge.PERSONAL_TABLES))
-    return reduce(lambda first, second: first.union(second), reports)
+    steps = (partial(purge_table, name) for name in purge.PERSONAL_TABLES)
+    with default_settings(spark, _UNSORTED_WRITES):
+        entries = reduce(lambda first, second: first.union(second), side_by_side(spark, *steps))
+    # Counted now, as the tables may be replaced before the report is read.
+    return materialize(purge.report(entries))
 
 
 def raw_csv_export(

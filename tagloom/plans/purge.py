@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import first_label
 from tagloom.operators.latest import latest_per_key
 from tagloom.operators.messages import is_object, long, parse_messages, text
 from tagloom.plans.changes import USER_TABLE
@@ -17,7 +18,10 @@ def deleted_users(changes: DataFrame) -> DataFrame:
 
 
 def with_deleted_owner(rows: DataFrame, table: str, deleted: DataFrame) -> DataFrame:
-    """Whether each row is ``readable``, and either the whole ``row`` or its ``deleted`` user."""
+    """Each row's ``outcome``, and either the whole ``row`` or its ``deleted`` user.
+
+    A row is ``removed``, or it stays as ``unreadable`` or ``ordinary``.
+    """
     if table == "cdc_feed":
         owned = _with_owner_of_change(rows.select(F.struct("*").alias("row"), "value"))
     elif table == "page_log":
@@ -26,22 +30,39 @@ def with_deleted_owner(rows: DataFrame, table: str, deleted: DataFrame) -> DataF
     else:
         owned = rows.selectExpr("struct(*) AS row", "true AS readable", "uid AS owner")
     marked = owned.join(deleted, F.expr("owner = deleted"), "left")
-    return marked.selectExpr("IF(deleted IS NULL, row, NULL) AS row", "readable", "deleted")
+    outcome = first_label(
+        {"removed": "deleted IS NOT NULL", "unreadable": "NOT readable"}, otherwise="ordinary"
+    )
+    return marked.select(
+        F.expr("IF(deleted IS NULL, row, NULL) AS row"), "deleted", outcome.alias("outcome")
+    )
 
 
 def remaining(marked: DataFrame) -> DataFrame:
     """The marked rows that stay, as they were."""
-    return marked.where("deleted IS NULL").select("row.*")
+    return marked.where("outcome != 'removed'").select("row.*")
+
+
+def report_entries(table: str, marked: DataFrame, copy: DataFrame) -> DataFrame:
+    """Counts of a table's stored copy, of its unreadable rows and of each user's removed ones."""
+    size = copy.selectExpr("count(*) AS kept", "0L AS unreadable", "0L AS removed")
+    per_user = (
+        marked.where("outcome != 'ordinary'")
+        .groupBy("deleted")
+        .agg(
+            F.expr("count_if(outcome = 'unreadable') AS unreadable"),
+            F.expr("count(deleted) AS removed"),
+        )
+    )
+    entries = size.unionByName(per_user, allowMissingColumns=True)
+    return entries.withColumn("table_name", F.lit(table))
 
 
-def report(table: str, marked: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row that says what a table's stored copy holds and what was left out of it."""
-    return marked.selectExpr(
-        f"'{table}' AS table_name",
-        f"{copy.count()}L AS kept",
-        "count_if(NOT readable) AS unreadable",
-        "count(deleted) AS removed",
-        "count(DISTINCT deleted) AS removed_users",
+def report(entries: DataFrame) -> DataFrame:
+    """One row per table that says what its stored copy holds and what was left out of it."""
+    return entries.groupBy("table_name").agg(
+        *(F.sum(name).alias(name) for name in ("kept", "unreadable", "removed")),
+        F.expr("count(deleted) AS removed_users"),
     )
 
 

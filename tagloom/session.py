@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -37,6 +38,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until the ``with`` block ends."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -76,14 +90,14 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *steps)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a written table, for use in loops.
 
     A checkpoint keeps its plan's size estimate, which repeated joins multiply until planning
-    itself takes minutes. A table has a real size.
+    itself takes minutes. A table has a real size, and ``partition_by`` lets a reader skip folders.
     """
     path = _new_table_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,6 @@
 """Starting streaming queries, waiting for them and reporting what they skipped."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from types import TracebackType
 from typing import Self
 
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.operators.messages import sound
 from tagloom.periods import SECOND_MS
-from tagloom.session import materialize, runs_locally
+from tagloom.session import default_settings, materialize, runs_locally
 from tagloom.sources.batches import KeyedTable, no_rows
 from tagloom.sources.console import print_rows
 from tagloom.sources.inputs import Inputs
@@ -62,7 +61,9 @@ class Streams:
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", self.outputs.path("progress", name))
-        with _defaults(self.outputs.spark, {**_WATERMARK, **_state_settings(self.outputs.spark)}):
+        spark = self.outputs.spark
+        # A query copies the session's settings as it starts.
+        with default_settings(spark, {**_WATERMARK, **_state_settings(spark)}):
             self._queries[name] = writer.start()
 
     def echo(self, name: str, rows: DataFrame, limit: int) -> None:
@@ -116,19 +117,6 @@ def _state_settings(spark: SparkSession) -> Mapping[str, str]:
     return _CLUSTER_STATE
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
 def skipping_faults(screened: DataFrame, kind: str) -> DataFrame:
     """The sound records of a screened stream. The others are counted for the run log."""
     counted = screened.observe(

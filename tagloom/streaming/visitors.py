Pick each last snapshot whole in behavior_scores_stream

Symptom: behavior_scores_stream shuffled 12 MB only to return the last snapshots of 40,774 visitors, and this step grows with everything the topic has ever published.
Evidence: The latest value was picked field by field, so each shuffled snapshot carried its rank 22 times.
Fix: Pick the snapshot as one column, ranked once by its page views. The rows returned are unchanged, also in tagging_application.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1358 -> 701 s, shuffle 2.24 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 92 -> 84 MB; at 6 GB of input CPU 3824 -> 2712 s, shuffle 13.34 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 738 -> 668 s, shuffle 2.24 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 92 -> 84 MB.

@@ -56,7 +56,9 @@ class BehaviorBranch:
     def published(self) -> DataFrame:
         """Each visitor's last snapshot in the topic."""
         snapshots = decode_json(self._topic.read(self._spark), self._schema)
-        return latest_per_key(snapshots, ["uid"], ["pv"])
+        # As one column, a snapshot is shuffled with its rank once instead of once per field.
+        whole = snapshots.selectExpr("uid", "struct(* EXCEPT (uid)) AS snapshot")
+        return latest_per_key(whole, ["uid"], ["snapshot.pv"]).select("uid", "snapshot.*")
 
     def _publish(self, events: DataFrame, batch: int) -> None:
         stored = self._sightings.look_up(events, before=batch)

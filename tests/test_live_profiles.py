@@ -1,7 +1,11 @@
 """What live visitor profiles hold, and how much they shuffle. All events are made up."""
 
+import json
+
 from tagloom.plans import behavior
-from tests.support import frame, plan_metric, values_of
+from tagloom.session import materialize
+from tagloom.streaming.visitors import behavior_scores_stream
+from tests.support import frame, plan_metric, values_of, write_tables
 
 EVENT = "uid string, os string, ch string, md string, ba string, search_item string"
 SIGHTING = "uid string, attribute string, seen string, events bigint"
@@ -43,3 +47,23 @@ def test_sightings_add_up_across_devices_with_null_empty_and_repeated_values(spa
         ("1", "search_item", "new", 3, True),
         ("1", "search_item", "old", 1, False),
     ]
+
+
+def shuffled_row_bytes(result):
+    size = plan_metric(result, "Exchange", "dataSize")
+    return size / plan_metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+def test_last_snapshots_keep_their_nulls_and_are_shuffled_at_about_their_own_size(spark, tmp_path):
+    def view(seq, uid, os):
+        return seq, 0, None, json.dumps({"common": {"uid": uid, "os": os}, "ts": seq})
+
+    first = [view(0, None, ""), *(view(seq, "1", "Android 14") for seq in range(1, 10))]
+    for part in (first, [view(10, "1", "iOS 17")]):
+        source = write_tables(tmp_path / "source", {"page_log": part})
+        last = behavior_scores_stream(spark, source, tmp_path)
+    assert values_of(last.select("uid", "pv", "os", "search_item", "b1_category")) == [
+        ("-1", 1, "", "", None),
+        ("1", 10, "Android,iOS", "", None),
+    ]
+    assert shuffled_row_bytes(last) < 1.5 * shuffled_row_bytes(materialize(last).repartition("uid"))
